@@ -98,8 +98,7 @@ def impossible_timelines(staging: Tables) -> DataFrame:
     def of_table(table: str) -> DataFrame:
         parsed = staging(table).withColumns({name: parse_time(F.col(name)) for name in TIME_COLUMNS[table]})
         head_starts = parsed.select(
-            seconds_between(F.col(later), F.col(earlier)).alias(rule)
-            for rule, (later, earlier) in TIMELINES[table].items()
+            [seconds_between(*map(F.col, times)).alias(rule) for rule, times in TIMELINES[table].items()]
         )
         return aggregate_rows(
             head_starts,
