@@ -11,6 +11,7 @@ from martforge.functions.numbers import mean, percent, total
 from martforge.functions.times import SECONDS_PER_DAY, seconds_between
 from martforge.operators.combine import union_all
 from martforge.operators.lookup import lookup
+from martforge.operators.skew import HotKeys
 
 
 def freight_by_month(sales: DataFrame) -> DataFrame:
@@ -49,11 +50,11 @@ def sales_by_status(sales: DataFrame) -> DataFrame:
     )
 
 
-def missed_deadlines(items: DataFrame, orders: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def missed_deadlines(items: DataFrame, orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per seller: how often, and by how long, items reach the carrier after the shipping deadline."""
     handovers = orders.select("order_id", HANDED_OVER)
     handled = items.where("seller_id IS NOT NULL")
-    handled = lookup(handled, handovers, "order_id", "inner", spread_by=ITEM_KEY, sample_from=sample_from)
+    handled = lookup(handled, handovers, "order_id", "inner", spread_by=ITEM_KEY, hot=hot)
     delay = seconds_between(F.col("shipping_limit_date"), F.col(HANDED_OVER))
     late_by = F.when(F.col("delay") > 0, F.col("delay").cast("double"))
     return (
@@ -69,13 +70,13 @@ def missed_deadlines(items: DataFrame, orders: DataFrame, sample_from: DataFrame
     )
 
 
-def reviews_by_delivery(reviews: DataFrame, orders: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def reviews_by_delivery(reviews: DataFrame, orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The spread of scores, comment rates and response times for each delivery outcome."""
     outcomes = orders.select("order_id", delivery_status(F.col("is_delivered_to_customer")).alias("delivery_status"))
     scored = reviews.where(f"review_score {VALID_SCORE}")
     count = F.count("*")
     return (
-        lookup(scored, outcomes, "order_id", "inner", spread_by=REVIEW_COLUMNS, sample_from=sample_from)
+        lookup(scored, outcomes, "order_id", "inner", spread_by=REVIEW_COLUMNS, hot=hot)
         .groupBy("delivery_status", "review_score")
         .agg(
             count.alias("review_count"),

@@ -1,53 +1,49 @@
-"""The analyses, computed from a folder of raw tables."""
+"""The analyses, computed from the tables under a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.analysis import experiments, fulfilment, payments, rfm
-from martforge.cleaning.jobs import cleaned
 from martforge.dashboard import measures
+from martforge.mart import Mart
 from martforge.operators.dedup import first_per_key
-from martforge.sources.raw import raw_tables
-from martforge.warehouse.sales import sales_in_folder
+from martforge.runtime import concurrently
 
 
 def freight_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Freight charged and its share of revenue, by month and overall."""
-    return fulfilment.freight_by_month(sales_in_folder(spark, folder))
+    return fulfilment.freight_by_month(Mart(spark, folder).sales())
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, items and revenue by order status and delivery status."""
-    return fulfilment.sales_by_status(sales_in_folder(spark, folder, "order_status"))
+    return fulfilment.sales_by_status(Mart(spark, folder).sales("order_status"))
 
 
 def shipping_deadlines(spark: SparkSession, folder: str) -> DataFrame:
     """How often each seller hands items to the carrier after the deadline."""
-    staging = raw_tables(spark, folder)
-    clean = cleaned(staging)
-    return fulfilment.missed_deadlines(clean("order_items"), clean("orders"), staging("order_items"))
+    mart = Mart(spark, folder)
+    return fulfilment.missed_deadlines(mart.clean("order_items"), mart.clean("orders"), mart.hot_keys("order_items"))
 
 
 def review_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """Scores, comment rates and response times by the delivery outcome of the reviewed order."""
-    staging = raw_tables(spark, folder)
-    clean = cleaned(staging)
-    return fulfilment.reviews_by_delivery(clean("reviews"), clean("orders"), staging("reviews"))
+    mart = Mart(spark, folder)
+    return fulfilment.reviews_by_delivery(mart.clean("reviews"), mart.clean("orders"), mart.hot_keys("reviews"))
 
 
 def installment_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     """How payments spread over installment counts within each payment method."""
-    return payments.installments_by_method(cleaned(raw_tables(spark, folder))("payments"))
+    return payments.installments_by_method(Mart(spark, folder).clean("payments"))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What each order's items cost against what was paid for it."""
-    clean = cleaned(raw_tables(spark, folder))
-    return payments.reconcile(clean("order_items"), clean("payments"))
+    return payments.reconcile(*concurrently(spark, Mart(spark, folder).clean, ["order_items", "payments"]))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's recency, frequency and monetary scores and marketing segment."""
-    return rfm.segment_customers(sales_in_folder(spark, folder, rfm.CUSTOMER))
+    return rfm.segment_customers(Mart(spark, folder).sales(rfm.CUSTOMER))
 
 
 def rfm_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,19 +53,19 @@ def rfm_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ab_customer_value_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether mean revenue per customer differs between two repeatable arms."""
-    sales = sales_in_folder(spark, folder, rfm.CUSTOMER).where(f"{rfm.CUSTOMER} IS NOT NULL")
+    sales = Mart(spark, folder).sales(rfm.CUSTOMER).where(f"{rfm.CUSTOMER} IS NOT NULL")
     customers = sales.groupBy(rfm.CUSTOMER).agg(measures.revenue().alias("revenue"))
     return experiments.compare_means(experiments.assign_arms(customers, rfm.CUSTOMER), "revenue")
 
 
 def ab_on_time_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the on-time rate of delivered orders differs between two repeatable arms."""
-    orders = cleaned(raw_tables(spark, folder))("orders")
+    orders = Mart(spark, folder).clean("orders")
     delivered = orders.where("is_delivered_to_customer").withColumnRenamed("delivered_on_time", "on_time")
     return experiments.compare_rates(experiments.assign_arms(delivered, "order_id"), "on_time")
 
 
 def ab_payment_type_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the method of an order's first payment differs between two repeatable arms."""
-    orders = first_per_key(cleaned(raw_tables(spark, folder))("payments"), ["order_id"], "payment_sequential")
+    orders = first_per_key(Mart(spark, folder).clean("payments"), ["order_id"], "payment_sequential")
     return experiments.compare_mixes(experiments.assign_arms(orders, "order_id"), "payment_type", "orders")

@@ -29,6 +29,11 @@ class CleaningJob:
     rules: TableRules
     count_invalid_values: Callable[[DataFrame], dict[str, int]] = lambda staged: {}
 
+    @property
+    def is_order_detail(self) -> bool:
+        """Whether an order has several rows here. ``clean`` then also takes the staged table's hot keys."""
+        return len(self.screen.key) > 1
+
 
 @dataclass(frozen=True)
 class CleaningReport:

@@ -7,12 +7,19 @@ from martforge.cleaning.screen import Screen, TableRules
 from martforge.functions.numbers import round_to_cents
 from martforge.functions.times import parse_time
 from martforge.operators.rules import filled, in_range, unique
+from martforge.operators.skew import HotKeys
 
 ITEM_KEY = ("order_id", "order_item_id")
 
-# Spark takes NaN to be greater than every number, so it has to be ruled out by name.
+
+def _parse_deadline(staged: DataFrame) -> DataFrame:
+    return staged.withColumn("shipping_limit_date", parse_time(F.col("shipping_limit_date")))
+
+
 SCREEN = Screen(
     key=ITEM_KEY,
+    parse=_parse_deadline,
+    # Spark takes NaN to be greater than every number, so it has to be ruled out by name.
     filters={"price": "price > 0 AND NOT isnan(price)", "freight": "freight_value >= 0 AND NOT isnan(freight_value)"},
 )
 RULES = TableRules(
@@ -21,16 +28,11 @@ RULES = TableRules(
 )
 
 
-def clean_order_items(staged: DataFrame) -> DataFrame:
+def clean_order_items(staged: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per order item, from its first staged row with a positive price and no negative freight."""
-    return describe_items(SCREEN.apply(staged))
+    return describe_items(SCREEN.apply(staged, hot))
 
 
 def describe_items(items: DataFrame) -> DataFrame:
-    """Parse the shipping deadline and add the total value, row by row."""
-    return items.withColumns(
-        {
-            "shipping_limit_date": parse_time(F.col("shipping_limit_date")),
-            "total_item_value": round_to_cents(F.col("price") + F.col("freight_value")),
-        }
-    )
+    """Add the total value, row by row."""
+    return items.withColumn("total_item_value", round_to_cents(F.col("price") + F.col("freight_value")))

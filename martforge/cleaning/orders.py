@@ -36,7 +36,12 @@ DURATIONS = {
 # Of two exported versions of an order, the one greater in these columns is newer; null is oldest.
 VERSION = ("exported_at", SOURCE_ROW)
 
-SCREEN = Screen(key=("order_id",))
+
+def _parse_times(staged: DataFrame) -> DataFrame:
+    return staged.withColumns({name: parse_time(F.col(name)) for name in ORDER_TIMES})
+
+
+SCREEN = Screen(key=("order_id",), parse=_parse_times)
 RULES = TableRules(guaranteed=[*filled("order_id"), unique("order_id")], expected=in_range(">= 0", "days_to_deliver"))
 
 
@@ -47,19 +52,14 @@ def clean_orders(staged: DataFrame) -> DataFrame:
 
 def latest_versions(updates: DataFrame) -> DataFrame:
     """The newest exported version of each order, cleaned, with its ``VERSION`` columns."""
-    return describe_orders(last_per_key(SCREEN.usable(updates), SCREEN.key, F.struct(*VERSION)))
-
-
-def parse_order_times(orders: DataFrame) -> DataFrame:
-    """The orders with their five time texts as times, null where invalid."""
-    return orders.withColumns({name: parse_time(F.col(name)) for name in ORDER_TIMES})
+    return describe_orders(last_per_key(SCREEN.usable(updates), SCREEN.key, *VERSION))
 
 
 def describe_orders(orders: DataFrame) -> DataFrame:
-    """Parse the times and add what follows from them, row by row."""
+    """Add what follows from the parsed times, row by row."""
     time = {name: F.col(name) for name in ORDER_TIMES}
     issues = {flag: is_before(time[later], time[earlier]) for flag, (later, earlier) in TIMELINE_FLAGS.items()}
-    return parse_order_times(orders).withColumns(
+    return orders.withColumns(
         {
             **{flag: time[step].isNotNull() for flag, step in PROGRESS_FLAGS.items()},
             **issues,

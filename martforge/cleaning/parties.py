@@ -1,5 +1,7 @@
 """Customers and sellers: one spelling per place, so that reports group them together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,23 @@ from martforge.cleaning.screen import Screen, TableRules
 from martforge.functions.text import title_cased, trimmed
 from martforge.operators.rules import filled, unique
 
-CUSTOMER_SCREEN = Screen(key=("customer_id",))
+
+def _with_standard_place(role: str, parties: DataFrame) -> DataFrame:
+    city, state = f"{role}_city", f"{role}_state"
+    return parties.withColumns({city: title_cased(trimmed(city)), state: F.upper(trimmed(state))})
+
+
+def _with_place_label(role: str, parties: DataFrame) -> DataFrame:
+    return parties.withColumn(f"{role}_city_state", F.concat(f"{role}_city", F.lit(", "), f"{role}_state"))
+
+
+CUSTOMER_SCREEN = Screen(key=("customer_id",), parse=partial(_with_standard_place, "customer"))
 CUSTOMER_RULES = TableRules(
     guaranteed=[*filled("customer_id"), unique("customer_id")],
     expected=filled("customer_unique_id", "customer_city", "customer_state", "customer_city_state"),
 )
 
-SELLER_SCREEN = Screen(key=("seller_id",))
+SELLER_SCREEN = Screen(key=("seller_id",), parse=partial(_with_standard_place, "seller"))
 SELLER_RULES = TableRules(
     guaranteed=[*filled("seller_id"), unique("seller_id")],
     expected=filled("seller_city", "seller_state", "seller_city_state"),
@@ -22,15 +34,9 @@ SELLER_RULES = TableRules(
 
 def clean_customers(staged: DataFrame) -> DataFrame:
     """One row per customer id, from its first staged row."""
-    return _with_standard_place(CUSTOMER_SCREEN.apply(staged), "customer")
+    return _with_place_label("customer", CUSTOMER_SCREEN.apply(staged))
 
 
 def clean_sellers(staged: DataFrame) -> DataFrame:
     """One row per seller, from its first staged row."""
-    return _with_standard_place(SELLER_SCREEN.apply(staged), "seller")
-
-
-def _with_standard_place(parties: DataFrame, role: str) -> DataFrame:
-    city, state = f"{role}_city", f"{role}_state"
-    standard = parties.withColumns({city: title_cased(trimmed(city)), state: F.upper(trimmed(state))})
-    return standard.withColumn(f"{role}_city_state", F.concat(city, F.lit(", "), state))
+    return _with_place_label("seller", SELLER_SCREEN.apply(staged))

@@ -7,13 +7,17 @@ from martforge.cleaning.screen import Screen, TableRules
 from martforge.functions.numbers import parse_number, ratio, round_to_cents
 from martforge.functions.text import lower_label
 from martforge.operators.rules import filled, in_range, unique
+from martforge.operators.skew import HotKeys
 from martforge.sources.schemas import PAYMENT_NUMBERS
 
 PAYMENT_KEY = ("order_id", "payment_sequential")
 
 
 def _parse_numbers(staged: DataFrame) -> DataFrame:
-    return staged.withColumns({name: parse_number(F.col(name)) for name in PAYMENT_NUMBERS})
+    # A generator keeps the optimizer from copying the parsing into each filter that follows.
+    numbers = F.inline(F.array(F.struct(*(parse_number(F.col(name)).alias(name) for name in PAYMENT_NUMBERS))))
+    others = [name for name in staged.columns if name not in PAYMENT_NUMBERS]
+    return staged.select(*others, numbers).select(*staged.columns)
 
 
 SCREEN = Screen(
@@ -37,9 +41,9 @@ RULES = TableRules(
 )
 
 
-def clean_payments(staged: DataFrame) -> DataFrame:
+def clean_payments(staged: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per order and payment position, from its first valid staged row."""
-    return describe_payments(SCREEN.apply(staged))
+    return describe_payments(SCREEN.apply(staged, hot))
 
 
 def describe_payments(payments: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from martforge.operators.dedup import first_per_key
 from martforge.operators.lookup import lookup
 from martforge.operators.ordering import exact_quantiles
 from martforge.operators.rules import filled, in_range, unique
-from martforge.runtime import materialize
-from martforge.sources.schemas import PRODUCT_COUNTS, PRODUCT_SIZES
+from martforge.operators.skew import HotKeys
+from martforge.runtime import materialize, spill
+from martforge.sources.schemas import PRODUCT_COUNTS, PRODUCT_SIZES, SOURCE_ROW
 
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
@@ -58,13 +59,13 @@ def clean_products(staged: DataFrame, categories: DataFrame) -> DataFrame:
 
 def categorized_products(staged: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per product with both category names filled, for reports that need no sizes."""
-    translations = first_per_key(categories.withColumn(CATEGORY, lower_label(CATEGORY)), [CATEGORY])
+    translations = first_per_key(categories.withColumn(CATEGORY, lower_label(CATEGORY)), [CATEGORY], SOURCE_ROW)
     translated = lookup(
         _with_standard_category(SCREEN.apply(staged)),
         translations.select(CATEGORY, ENGLISH_CATEGORY),
         CATEGORY,
         spread_by=SCREEN.key,
-        sample_from=_with_standard_category(staged),
+        hot=HotKeys(_with_standard_category(staged)),
     )
     return translated.fillna(UNKNOWN, ENGLISH_CATEGORY)
 
@@ -89,7 +90,7 @@ def _impute_sizes(products: DataFrame) -> DataFrame:
     measured = products.unpivot(CATEGORY, list(PRODUCT_SIZES), "size", "value").where("value IS NOT NULL")
     # No product has a null category by now, so null stands for all categories together.
     counts = measured.groupingSets([(CATEGORY, "size", "value"), ("size", "value")], CATEGORY, "size", "value")
-    medians = materialize(
+    medians = spill(
         exact_quantiles(counts.agg(F.count("*").alias("rows")), [CATEGORY, "size"], {"median": 0.5})
         .groupBy(CATEGORY)
         .agg(*(F.expr(f"max(median) FILTER (WHERE size = '{name}') AS median_{name}") for name in PRODUCT_SIZES))

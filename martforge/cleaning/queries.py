@@ -1,15 +1,15 @@
-"""The cleaning jobs, run on a folder of raw tables. Their tables go to the shared scratch folder."""
+"""The cleaning jobs, run on the tables under a folder. What they write goes to the shared scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.cleaning.jobs import removal_accounts, run_cleaning
-from martforge.sources.raw import raw_tables
+from martforge.mart import Mart
 from martforge.sources.store import scratch_store
 
 
 def _cleaned_and_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     store = scratch_store(spark, "clean")
-    run_cleaning(table, raw_tables(spark, folder), store)
+    run_cleaning(table, Mart(spark, folder).staged, store)
     return store.read(table)
 
 
@@ -50,4 +50,4 @@ def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every row that cleaning removes, counted by table and step."""
-    return removal_accounts(raw_tables(spark, folder))
+    return removal_accounts(Mart(spark, folder).staged)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from martforge.operators.combine import aggregate_rows
 from martforge.operators.dedup import first_per_key
 from martforge.operators.rules import Rule
+from martforge.operators.skew import HotKeys
 from martforge.sources.schemas import LOADED_AT, SOURCE_ROW, business_columns
 
 DUPLICATE = "duplicate"
@@ -38,7 +39,7 @@ class Screen:
     Attributes:
         key: The business key. Without one, only rows equal in every column are duplicates.
         filters: Named SQL conditions that a row must meet, in the order they are accounted for.
-        parse: The row-wise changes that filters and duplicate detection depend on.
+        parse: Turns texts into values. It comes before the shuffle, since values are smaller.
     """
 
     key: tuple[str, ...] = ()
@@ -61,10 +62,20 @@ class Screen:
         """The parsed rows that pass every filter, duplicates included. Also works on a stream."""
         return self.parse(staged.drop(LOADED_AT)).where(self._is_usable)
 
-    def apply(self, staged: DataFrame) -> DataFrame:
-        """The first usable row of each key."""
-        usable = self.usable(staged)
-        return first_per_key(usable, self.key).drop(SOURCE_ROW) if self.key else usable.drop(SOURCE_ROW).distinct()
+    def apply(self, staged: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """The first usable row of each key.
+
+        Given the staged table's ``hot`` keys, the rows are partitioned by the key's first column
+        alone where that is safe, which saves a shuffle if they are next joined or grouped by it.
+        """
+        return self.first_copies(self.usable(staged), hot)
+
+    def first_copies(self, usable: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """The second half of ``apply``, for callers that add columns to the usable rows in between."""
+        if not self.key:
+            return usable.distinct()
+        copies = hot.cluster(usable, self.key[0]) if hot else usable
+        return first_per_key(copies, self.key, SOURCE_ROW).drop(SOURCE_ROW)
 
     def survivor_counts(self, staged: DataFrame) -> list[int]:
         """Rows read, then rows left after each step before deduplication: one scan, no shuffle."""

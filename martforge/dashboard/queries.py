@@ -1,24 +1,24 @@
-"""The dashboard's tables, computed from a folder of raw tables."""
+"""The dashboard's tables, computed from the tables under a folder.
+
+Those that are made from sales take a ``Selection``. Without one they cover every sale, except for
+the four that exist to show a selection at work, which have an example as their default.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martforge.cleaning.order_items import ITEM_KEY
-from martforge.cleaning.payments import clean_payments
 from martforge.cleaning.products import ENGLISH_CATEGORY
 from martforge.dashboard import reports
 from martforge.dashboard.order_sketches import roll_up_orders, summarize_orders
 from martforge.dashboard.refresh import refresh_dashboard
-from martforge.dashboard.selection import Selection
-from martforge.sources.raw import raw_tables
+from martforge.dashboard.selection import FILTER_ATTRIBUTES, UNFILTERED, Selection
+from martforge.mart import Mart
 from martforge.sources.store import scratch_store
-from martforge.warehouse.sales import sales_in_folder
-
-FILTER_ATTRIBUTES = (ENGLISH_CATEGORY, "customer_state", "seller_state")
+from martforge.warehouse.dates import build_calendar
 
-CARD_YEAR = 2023
+YEAR_SELECTION = Selection(years=(2023,), categories=(), customer_states=(), seller_states=())
 PERIOD_SELECTION = Selection(date(2022, 1, 1), date(2023, 6, 30))
 NARROW_SELECTION = Selection(
     start=date(2022, 3, 1),
@@ -30,76 +30,84 @@ NARROW_SELECTION = Selection(
 )
 
 
-def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, orders, items, order value and delivery performance over all sales."""
-    return reports.key_figures(sales_in_folder(spark, folder))
+def _sales(spark: SparkSession, folder: str, selection: Selection, *attributes: str) -> DataFrame:
+    return selection.apply(Mart(spark, folder).sales(*dict.fromkeys((*attributes, *selection.attributes))))
+
 
+def kpi_overview(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
+    """Revenue, orders, items, order value and delivery performance."""
+    return reports.key_figures(_sales(spark, folder, selection))
 
-def kpi_cards(spark: SparkSession, folder: str, year: int = CARD_YEAR) -> DataFrame:
-    """One year's key figures as eight formatted cards."""
-    return reports.key_figure_cards(sales_in_folder(spark, folder).where(F.col("year") == year))
 
+def kpi_cards(spark: SparkSession, folder: str, selection: Selection = YEAR_SELECTION) -> DataFrame:
+    """The key figures as eight formatted cards."""
+    return reports.key_figure_cards(_sales(spark, folder, selection))
 
-def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+
+def monthly_revenue(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """Revenue, orders and mean item value by month of purchase."""
-    return reports.monthly_revenue(sales_in_folder(spark, folder))
+    return reports.monthly_revenue(_sales(spark, folder, selection))
+
+
+def weekday_revenue(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
+    """Revenue, orders and items by quarter and weekday of the date dimension."""
+    return reports.weekday_revenue(_sales(spark, folder, selection), build_calendar(spark))
 
 
-def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+def top_categories(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """The ten categories with the most revenue."""
-    return reports.top_categories(sales_in_folder(spark, folder, ENGLISH_CATEGORY))
+    return reports.top_categories(_sales(spark, folder, selection, ENGLISH_CATEGORY))
 
 
-def category_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def category_ranking(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """Every category, ranked by revenue, orders, items and mean item value."""
-    return reports.category_ranking(sales_in_folder(spark, folder, ENGLISH_CATEGORY))
+    return reports.category_ranking(_sales(spark, folder, selection, ENGLISH_CATEGORY))
 
 
-def customer_state_summary(spark: SparkSession, folder: str) -> DataFrame:
+def customer_state_summary(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """Revenue and orders by the state that the customer lives in."""
-    return reports.state_summary(sales_in_folder(spark, folder, "customer_state"), "customer_state")
+    return reports.state_summary(_sales(spark, folder, selection, "customer_state"), "customer_state")
 
 
-def seller_state_summary(spark: SparkSession, folder: str) -> DataFrame:
+def seller_state_summary(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """Revenue and orders by the state that the seller ships from."""
-    return reports.state_summary(sales_in_folder(spark, folder, "seller_state"), "seller_state")
+    return reports.state_summary(_sales(spark, folder, selection, "seller_state"), "seller_state")
 
 
-def slowest_categories(spark: SparkSession, folder: str) -> DataFrame:
+def slowest_categories(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """Delivery time and on-time rate of categories with at least 100 delivered items."""
-    return reports.slowest_categories(sales_in_folder(spark, folder, ENGLISH_CATEGORY))
+    return reports.slowest_categories(_sales(spark, folder, selection, ENGLISH_CATEGORY))
 
 
-def monthly_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_delivery(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """Delivered items and on-time rate by month of purchase."""
-    return reports.monthly_delivery(sales_in_folder(spark, folder))
+    return reports.monthly_delivery(_sales(spark, folder, selection))
 
 
 def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Payment value and installment use by payment method."""
-    return reports.payment_summary(clean_payments(raw_tables(spark, folder)("payments")))
+    return reports.payment_summary(Mart(spark, folder).clean("payments"))
 
 
 def filter_options(spark: SparkSession, folder: str, selection: Selection = NARROW_SELECTION) -> DataFrame:
     """The choices of each dashboard filter, narrowed by the filters before it."""
-    return selection.options(sales_in_folder(spark, folder, *FILTER_ATTRIBUTES))
+    return selection.options(Mart(spark, folder).sales(*FILTER_ATTRIBUTES))
 
 
 def bi_filtered(spark: SparkSession, folder: str, selection: Selection = NARROW_SELECTION) -> DataFrame:
     """The sales that match a selection of dates, years, categories and states."""
-    return selection.apply(sales_in_folder(spark, folder, *FILTER_ATTRIBUTES)).select(
+    return _sales(spark, folder, selection, *FILTER_ATTRIBUTES).select(
         *ITEM_KEY, "full_date", *FILTER_ATTRIBUTES, "total_item_value", "days_to_deliver", "delivered_on_time"
     )
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection = PERIOD_SELECTION) -> DataFrame:
     """All dashboard sections for one selection, as stored for serving."""
-    sales = sales_in_folder(spark, folder, *FILTER_ATTRIBUTES)
-    payments = clean_payments(raw_tables(spark, folder)("payments"))
-    return refresh_dashboard(sales, payments, selection, scratch_store(spark, "dashboard"))
+    mart, store = Mart(spark, folder), scratch_store(spark, "dashboard")
+    return refresh_dashboard(mart.sales(*FILTER_ATTRIBUTES), mart.clean("payments"), selection, store)
 
 
 def order_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct orders by any of year, category and seller state, from stored sketches."""
-    summary = summarize_orders(sales_in_folder(spark, folder, ENGLISH_CATEGORY, "seller_state"))
+    summary = summarize_orders(Mart(spark, folder).sales(ENGLISH_CATEGORY, "seller_state"))
     return roll_up_orders(scratch_store(spark, "dashboard").replace("order_sketches", summary))

@@ -9,7 +9,8 @@ from martforge.cleaning.products import ENGLISH_CATEGORY
 from martforge.dashboard import measures, reports
 from martforge.dashboard.selection import Selection
 from martforge.functions.times import month_label
-from martforge.operators.combine import union_all
+from martforge.operators.combine import literal_table, union_all
+from martforge.operators.dedup import last_per_key
 from martforge.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -22,29 +23,32 @@ def dashboard_sections(sales: DataFrame, payments: DataFrame, selection: Selecti
 
     Payments are recorded per order and carry no item attributes, so the selection leaves them alone.
     """
-    labelled = selection.apply(sales).withColumns(
-        {"total": F.lit("all"), "month": month_label("year", "month_num"), "category": F.col(ENGLISH_CATEGORY)}
-    )
-    by_section = labelled.unpivot(
-        ["order_id", "total_item_value", "delivery_date_key", "days_to_deliver", "delivered_on_time"],
-        ["total", "month", "category", "customer_state", "seller_state"],
-        "section",
-        "label",
-    )
-    # A row without an order counts for nothing, but keeps the total there when no sale matches.
-    no_sale = sales.sparkSession.sql("SELECT 'total' AS section, 'all' AS label")
-    sales_sections = (
-        union_all([by_section, no_sale], allow_missing=True)
+    labels = {
+        "total": F.lit("all"),
+        "month": month_label("year", "month_num"),
+        "category": F.col(ENGLISH_CATEGORY),
+        "customer_state": F.col("customer_state"),
+        "seller_state": F.col("seller_state"),
+    }
+    # Unlike grouping sets, a generator keeps the sales' partitioning, which may already be by order.
+    entries = (part for section, label in labels.items() for part in (F.lit(section), label))
+    sold = (
+        selection.apply(sales)
+        .select("*", F.stack(F.lit(len(labels)), *entries).alias("section", "label"))
         .groupBy("section", "label")
         .agg(
             measures.revenue().alias("amount"),
             measures.order_count().alias("order_count"),
-            F.count("total_item_value").alias("row_count"),
+            F.count("*").alias("row_count"),
             measures.delivered_items().alias("delivered_items"),
             measures.avg_days_to_deliver().alias("avg_days_to_deliver"),
             measures.on_time_rate().alias("on_time_rate"),
         )
     )
+    # The total is there even when no sale matches.
+    no_sale = literal_table(sales.sparkSession, {"section": "string", "label": "string"}, [("total", "all")])
+    sales_sections = last_per_key(union_all([sold, no_sale], allow_missing=True), no_sale.columns, "row_count")
+    sales_sections = sales_sections.fillna(0, ["amount", "order_count", "row_count", "delivered_items"])
     payment_section = reports.payment_summary(payments).selectExpr(
         "'payment_type' AS section",
         "payment_type AS label",

@@ -61,6 +61,23 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def weekday_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Revenue, orders and items per quarter and weekday. An order has one date, so days add up."""
+    days = sales.groupBy("full_date").agg(
+        F.sum("total_item_value").alias("revenue"), measures.order_count().alias("orders"), F.count("*").alias("items")
+    )
+    return (
+        days.join(calendar, "full_date")
+        .groupBy("year", "quarter", "quarter_name", "day_of_week", "day_name", "is_weekend")
+        .agg(
+            F.count("*").alias("selling_days"),
+            total("revenue").alias("total_revenue"),
+            F.sum("orders").alias("order_count"),
+            F.sum("items").alias("item_count"),
+        )
+    )
+
+
 def top_categories(sales: DataFrame, count: int = TOP_CATEGORIES) -> DataFrame:
     """The categories with the most revenue, ties going by name."""
     order = (F.desc("revenue"), ENGLISH_CATEGORY)

@@ -18,6 +18,7 @@ FILTER_COLUMNS = {
     "customer_state": "customer_state",
     "seller_state": "seller_state",
 }
+FILTER_ATTRIBUTES = (ENGLISH_CATEGORY, "customer_state", "seller_state")
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,13 @@ class Selection:
     customer_states: Sequence[str] | None = None
     seller_states: Sequence[str] | None = None
 
+    @property
+    def attributes(self) -> list[str]:
+        """The attributes that sales need for ``apply``. The others need not be looked up."""
+        return [name for name in FILTER_ATTRIBUTES if self._picks[name] is None or self._picks[name]]
+
     def apply(self, sales: DataFrame) -> DataFrame:
-        """The sales that match. Spark pushes each condition down to the table it concerns."""
+        """The sales that match."""
         return sales.where(self._passed_so_far()[-1])
 
     def options(self, sales: DataFrame) -> DataFrame:
@@ -59,12 +65,15 @@ class Selection:
             .withColumn("position", F.row_number().over(Window.partitionBy("filter_name").orderBy("option_value")))
         )
 
+    @property
+    def _picks(self) -> dict[str, Sequence | None]:
+        return dict(zip(FILTER_COLUMNS.values(), (self.years, self.categories, self.customer_states, self.seller_states)))
+
     def _passed_so_far(self) -> list[Column]:
         """The condition after the date range, then after each further filter."""
         has_range = self.start is not None and self.end is not None
         conditions = [F.col("full_date").between(self.start, self.end) if has_range else F.lit(True)]
-        picks = (self.years, self.categories, self.customer_states, self.seller_states)
-        for column, picked in zip(FILTER_COLUMNS.values(), picks):
+        for column, picked in self._picks.items():
             if picked is None:
                 conditions.append(F.col(column).isNotNull())
             else:
@@ -72,5 +81,8 @@ class Selection:
         return list(accumulate(conditions, and_))
 
 
+UNFILTERED = Selection(years=(), categories=(), customer_states=(), seller_states=())
+
+
 def _offer(name: str, choice: Column) -> Column:
     return F.struct(F.lit(name).alias("filter_name"), choice.cast("string").alias("choice"))

@@ -30,6 +30,7 @@ def backtest_linear(series: DailySeries, holdout: int = HORIZON_DAYS) -> DataFra
             F.avg(percentage_error(actual, predicted)).alias("mape"),
             F.count_if(actual != 0).cast("int").alias("mape_days"),
         )
+        .where("mae IS NOT NULL")
     )
 
 

@@ -1,4 +1,4 @@
-"""The revenue series and forecasts, computed from a folder of raw tables."""
+"""The revenue series and forecasts, computed from the tables under a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,37 +8,38 @@ from martforge.dashboard import measures
 from martforge.forecasting.linear import backtest_linear, forecast_linear
 from martforge.forecasting.seasonal import backtest_seasonal, changepoint_trends, forecast_seasonal
 from martforge.forecasting.series import daily_series
-from martforge.warehouse.sales import sales_in_folder
+from martforge.mart import Mart
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and items for every day from the first sale to the last."""
-    return daily_series(sales_in_folder(spark, folder), order_count=measures.order_count(), item_count=F.count("*")).rows
+    sales = Mart(spark, folder).sales()
+    return daily_series(sales, order_count=measures.order_count(), item_count=F.count("*")).rows
 
 
 def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Total daily revenue for the next 90 days, from trend and seasons, with an 80% interval."""
-    return forecast_seasonal(daily_series(sales_in_folder(spark, folder)))
+    return forecast_seasonal(daily_series(Mart(spark, folder).sales()))
 
 
 def forecast_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """How the model of ``forecast_revenue`` does on the last 90 days when trained without them."""
-    return backtest_seasonal(daily_series(sales_in_folder(spark, folder)))
+    return backtest_seasonal(daily_series(Mart(spark, folder).sales()))
 
 
 def forecast_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's daily revenue for the next 90 days, from a straight trend and weekday effects."""
-    return forecast_linear(daily_series(sales_in_folder(spark, folder, ENGLISH_CATEGORY), [ENGLISH_CATEGORY]))
+    return forecast_linear(daily_series(Mart(spark, folder).sales(ENGLISH_CATEGORY), [ENGLISH_CATEGORY]))
 
 
 def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """MAE and MAPE of the trend-plus-weekday model on the last 90 days, overall and per customer state."""
-    sales = sales_in_folder(spark, folder, "customer_state")
+    sales = Mart(spark, folder).sales("customer_state")
     scoped = sales.selectExpr("*", "stack(2, 'total', '', 'state', customer_state) AS (scope, state)")
     return backtest_linear(daily_series(scoped.where("state IS NOT NULL"), ["scope", "state"]))
 
 
 def revenue_trend_changepoints(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer state's daily revenue with its trend, which changes slope only where the data insist."""
-    series = daily_series(sales_in_folder(spark, folder, "customer_state"), ["customer_state"])
+    series = daily_series(Mart(spark, folder).sales("customer_state"), ["customer_state"])
     return changepoint_trends(series).where("customer_state IS NOT NULL")

@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From here on the beta function loses more digits than a corrected normal approximation is off by.
+NEARLY_NORMAL_DEGREES = 1e5
+
 
 def _special_function(owner: str, name: str, *arguments: Column) -> Column:
     doubles = [argument.cast("double") for argument in arguments]
@@ -19,7 +22,9 @@ def normal_two_sided(z: Column) -> Column:
 
 def student_two_sided(t: Column, degrees: Column) -> Column:
     """P(|T| >= |t|) for Student's T; the degrees of freedom may be fractional."""
-    return _special_function("Beta", "regularizedBeta", degrees / (degrees + t * t), degrees / 2, F.lit(0.5))
+    by_beta = _special_function("Beta", "regularizedBeta", degrees / (degrees + t * t), degrees / 2, F.lit(0.5))
+    by_normal = normal_two_sided(t * (1 - 0.25 / degrees) / F.sqrt(1 + t * t / degrees / 2))
+    return F.when(degrees > NEARLY_NORMAL_DEGREES, by_normal).otherwise(by_beta)
 
 
 def chi_square_upper_tail(statistic: Column, degrees: Column) -> Column:

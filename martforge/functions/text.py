@@ -9,6 +9,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_LATIN_WORDS = r"\A[a-z A-ZÀ-ÖØ-öø-ÿ]*+\z"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -26,10 +27,12 @@ def lower_label(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
-def title_cased(text: Column | str) -> Column:
+def title_cased(text: Column) -> Column:
     """Start every run of letters in upper case: ``d'oeste-sul`` gives ``D'Oeste-Sul``.
 
-    ``initcap`` starts a word only after a space, so each run borrows one and gives it back.
+    ``initcap`` starts a word only after a space. That is enough for most names; in the others each
+    run borrows a space and gives it back, which takes four times as long.
     """
     spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    by_runs = F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    return F.when(text.rlike(_LATIN_WORDS), F.initcap(text)).otherwise(by_runs)

@@ -4,12 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_time(text: Column) -> Column:
-    """A real moment written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
+    """A real moment written exactly in ``TIME_FORMAT``, else null. A plain cast accepts many other forms."""
+    return F.when((F.octet_length(text) == len(TIME_FORMAT)) & text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

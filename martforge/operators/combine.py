@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,8 +19,13 @@ def aggregate_rows(rows: DataFrame, select_lists: Iterable[str]) -> DataFrame:
     return rows.selectExpr(f"array({structs}) AS results").selectExpr("inline(results)")
 
 
+def literal(value: object, data_type: str) -> Column:
+    """A nested constant. ``lit`` would build it element by element, with a call to the JVM for each."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
     """A few rows of names or settings, held in the plan itself so that no Python worker is needed."""
     fields = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-    records = F.lit(json.dumps([dict(zip(columns, row)) for row in rows]))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, f"array<struct<{fields}>>")))
+    records = literal([dict(zip(columns, row)) for row in rows], f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))

@@ -1,34 +1,28 @@
-"""One row per key, or the first few."""
+"""One row per key, or the first few.
 
-from collections.abc import Callable, Sequence
+A filter on a row number is planned as a limit per group that every task applies before the
+shuffle. However many rows share a key, only a few from each task ever meet in one place.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str = "source_row") -> DataFrame:
-    """The row with the least ``order`` for each key. ``order`` must not tie within a key.
-
-    This is an aggregate, so each task reduces its copies of a key to one before the shuffle,
-    and columns that nothing reads later are pruned down to the scan.
-    """
-    return _one_per_key(rows, key, lambda name: F.min_by(name, order))
-
-
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the greatest ``order`` for each key; otherwise as ``first_per_key``."""
-    return _one_per_key(rows, key, lambda name: F.max_by(name, order))
-
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str = "position"
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``name``."""
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(name, position).where(f"{name} <= {count}")
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
-    picked = [pick(name).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picked) if picked else rows.distinct()
 
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row that comes first in ``order`` for each key. ``order`` must not tie within a key."""
+    return top_per_group(rows, key, order, 1, "_position").drop("_position")
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``position`` from 1.
 
-    Spark applies the limit in every task before the shuffle, so a group never meets in one place.
-    """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """The row that is greatest in the ``order`` columns for each key; null is least."""
+    return first_per_key(rows, key, *map(F.desc, order))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_BYTES = 4 * 2**20
-MIN_SAMPLE_FRACTION = 1e-4
-MAX_HOT_KEYS = 1_000
-MIN_SALTS = 64
+from martforge.operators.skew import HotKeys, fits_broadcast, shuffle_partitions
+
+# Salts land on partitions by hash, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -19,60 +19,32 @@ def lookup(
     how: str = "left",
     *,
     spread_by: Sequence[str],
-    sample_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key.
 
     A table within the session's broadcast threshold is broadcast. Beyond it the join shuffles:
     rows of hot keys are spread over all partitions and only those keys' table rows are copied.
     Adaptive execution alone would not do this, as it never splits a join whose other side comes
-    straight out of an aggregate, which every deduplicated table does.
+    straight out of a deduplication.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         spread_by: Columns of ``rows`` that differ within a key. The salt is their hash and not a
             random number, so a task that is run again sends each row to the same place.
-        sample_from: A cheaper DataFrame with about the same key frequencies as ``rows``, such as
-            the scan they come from. It only steers the salting, never the result.
+        hot: The hot keys of a cheaper table with about the key frequencies of ``rows``, such as
+            the scan they come from. By default ``rows`` themselves are sampled.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    hot = hot_key_hashes(rows if sample_from is None else sample_from, key)
-    if not hot:
+    hashes = (hot or HotKeys(rows)).hashes(key)
+    if not hashes:
         return rows.join(table, key, how)
 
-    salts = F.when(F.xxhash64(*key).isin(hot), max(_shuffle_partitions(rows), MIN_SALTS)).otherwise(1).cast("long")
+    is_hot = F.xxhash64(*key).isin(hashes)
+    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1).cast("long")
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, _SALT], how).drop(_SALT)
-
-
-def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that alone would fill over half a shuffle partition.
-
-    One sampled scan of the key columns finds them. A key beyond the ``MAX_HOT_KEYS`` commonest
-    holds under a thousandth of the rows and is joined without salt.
-    """
-    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(estimated_bytes(rows), 1)))
-    sample = rows.select(F.xxhash64(*key).alias("key_hash")).sample(fraction, seed=0)
-    commonest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    counts = dict(commonest.collect())
-    limit = max(1, counts.pop(None, 0) / (2 * _shuffle_partitions(rows)))
-    return [key_hash for key_hash, count in counts.items() if count > limit]
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which starts from file sizes and assumes that no row is filtered out."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,8 +2,8 @@
 
 Rows are cut into ranges, each range is numbered by itself, and the sizes of the ranges before it
 give its offset. Spark picks range bounds by sampling, so the ranges are stored first: counting and
-numbering then see the same ones, whichever executors come and go. Offset tables have a row or two
-per range, however many rows there are, which is what makes them safe to broadcast.
+numbering then see the same ones, whichever executors come and go. There are one or two offsets
+per range, however many rows there are, which is what makes them safe to collect and broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,22 +11,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.operators.combine import literal
 from martforge.runtime import materialize
 
 _RANGE = "_range"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Put a first column ``name`` on the rows that counts from 1 in ``order``, without gaps."""
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Put a first column ``name`` on the rows that counts from ``start`` in ``order``, without gaps."""
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes = ranged.groupBy(_RANGE).agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-    shifts = sizes.select(_RANGE, (F.sum("size").over(Window.orderBy(_RANGE)) - F.col("last_serial")).alias("_shift"))
-    number = F.col("_serial") + F.col("_shift")
-    return ranged.join(F.broadcast(shifts), _RANGE).select(number.alias(name), *rows.columns)
+    shifts = []
+    for index, first_serial, size in sorted(ranged.groupBy(_RANGE).agg(F.min("_serial"), F.count("*")).collect()):
+        # Empty ranges have no row here, but still need a place in the list.
+        shifts += [start - first_serial] * (index + 1 - len(shifts))
+        start += size
+    number = F.col("_serial") + F.get(literal(shifts, "array<bigint>"), F.col(_RANGE))
+    return ranged.select(number.alias(name), *rows.columns)
 
 
 def rank_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -14,11 +14,11 @@ log = logging.getLogger(__name__)
 
 
 class DataQualityError(Exception):
-    """Raised in strict mode; ``violations`` maps each broken rule to its number of rows."""
+    """Raised in strict mode; ``violations`` maps each broken rule to its number of violations."""
 
     def __init__(self, subject: str, violations: Mapping[str, int]):
         self.violations = dict(violations)
-        broken = ", ".join(f"{rule} ({count} rows)" for rule, count in violations.items())
+        broken = ", ".join(f"{rule} ({count})" for rule, count in violations.items())
         super().__init__(f"{subject} breaks {broken}")
 
 
@@ -57,6 +57,16 @@ def unique(*key: str) -> Rule:
     return Rule(columns, "unique", f"count(*) - count(DISTINCT struct({columns}))")
 
 
+def numbered(column: str) -> Rule:
+    """The column counts the rows from 1 without gaps or repeats; if not, that is one violation.
+
+    This needs no shuffle. Each value k contributes hash(k - 1) XOR hash(k), and all but hash(0) and
+    hash(n) cancel only if each of 1..n occurs, which among n rows means once.
+    """
+    chain = f"zeroifnull(bit_xor(xxhash64(bigint({column}) - 1) ^ xxhash64(bigint({column}))))"
+    return Rule(column, "numbered", f"bigint({chain} <> (xxhash64(0L) ^ xxhash64(count(*))))")
+
+
 def check(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``column_name``, ``rule``, ``rows_checked`` and ``violations``."""
     return aggregate_rows(

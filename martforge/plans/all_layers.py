@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from martforge.cleaning.jobs import JOBS, run_cleaning
+from martforge.mart import Layers
 from martforge.runtime import concurrently
 from martforge.sources.csv_exports import export_paths, require_exports, stage_export
 from martforge.sources.files import Files
@@ -24,16 +25,6 @@ from martforge.warehouse.schema import FACT
 log = logging.getLogger(__name__)
 
 
-class Layers(NamedTuple):
-    staging: Store
-    clean: Store
-    warehouse: Store
-
-    @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> "Layers":
-        return cls(*(Store(spark, f"{folder}/{layer}") for layer in cls._fields))
-
-
 class Step(NamedTuple):
     """A table of a run and whether it had to be built. The fact stands for the whole star."""
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from martforge.cleaning.jobs import JOBS
+from martforge.mart import Layers
 from martforge.operators.combine import union_all
-from martforge.plans.all_layers import Layers
 from martforge.profiling.columns import ColumnSet
 from martforge.profiling.values import column_counts
 from martforge.sources.schemas import EXPORTS, LOADED_AT

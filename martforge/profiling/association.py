@@ -16,6 +16,7 @@ from martforge.functions.numbers import ratio
 from martforge.operators.combine import literal_table, union_all
 from martforge.operators.lookup import lookup
 from martforge.operators.ordering import rank_values
+from martforge.operators.skew import HotKeys
 from martforge.profiling.columns import ColumnSet, ProfiledColumn
 from martforge.profiling.numeric import equal_width_bin
 from martforge.runtime import spill
@@ -90,7 +91,7 @@ def correlations(pairs: ColumnPairs) -> DataFrame:
     ranked = cells
     for side in _SIDES:
         of_side = ranks.where(F.col("side") == side).selectExpr(PAIR, f"value AS {side}", f"centred_rank AS rank_{side}")
-        ranked = lookup(ranked, of_side, [PAIR, side], "inner", spread_by=_SIDES, sample_from=cells)
+        ranked = lookup(ranked, of_side, [PAIR, side], "inner", spread_by=_SIDES, hot=HotKeys(cells))
     results = (
         ranked.join(F.broadcast(centres), PAIR)
         .groupBy(PAIR)
@@ -137,7 +138,7 @@ def _cramers_v(pairs: ColumnPairs, values: DataFrame) -> DataFrame:
     table = cells
     for side in _SIDES:
         margin = cells.groupBy(PAIR, side).agg(F.sum("rows").alias(f"rows_{side}"))
-        table = lookup(table, margin, [PAIR, side], "inner", spread_by=_SIDES, sample_from=cells)
+        table = lookup(table, margin, [PAIR, side], "inner", spread_by=_SIDES, hot=HotKeys(cells))
     sizes = cells.groupBy(PAIR).agg(F.sum("rows").alias("pair_count"))
     sums = (
         table.join(F.broadcast(sizes), PAIR)

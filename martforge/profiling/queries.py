@@ -1,16 +1,16 @@
-"""The profile's sections, computed from a folder of raw tables."""
+"""The profile's sections, computed from the tables under a folder."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.mart import Mart
 from martforge.profiling import association, numeric, rows, sketches, text, values
 from martforge.profiling.alerts import column_alerts
 from martforge.profiling.association import ColumnPairs
 from martforge.profiling.columns import ColumnSet
 from martforge.profiling.report import full_report, save_report
-from martforge.sources.raw import raw_tables
 from martforge.sources.schemas import EXPORTS, PRODUCT_COUNTS, PRODUCT_SIZES, REVIEW_COMMENTS, SOURCE_ROW, TIME_COLUMNS
 from martforge.sources.store import scratch_store
 
@@ -39,7 +39,7 @@ JOIN_IDS = {"order_items": ["order_id", "product_id", "seller_id"], "customers":
 def _columns(
     spark: SparkSession, folder: str, wanted: Iterable[str] | Mapping[str, Sequence[str]] = tuple(EXPORTS)
 ) -> ColumnSet:
-    return ColumnSet.staged(raw_tables(spark, folder), wanted)
+    return ColumnSet.staged(Mart(spark, folder).staged, wanted)
 
 
 def profile_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def profile_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The exactly repeated rows of the geolocation table, which has no key to find them by."""
-    return rows.repeated_rows(raw_tables(spark, folder)("geolocation"))
+    return rows.repeated_rows(Mart(spark, folder).staged("geolocation"))
 
 
 def profile_missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def profile_extreme_values(spark: SparkSession, folder: str) -> DataFrame:
 def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten heaviest, longest, highest and widest staged products, and whether they lack anything."""
     described = ("product_category_name", *PRODUCT_SIZES)
-    products = raw_tables(spark, folder)("products").select(SOURCE_ROW, "product_id", *described)
+    products = Mart(spark, folder).staged("products").select(SOURCE_ROW, "product_id", *described)
     largest = values.largest_rows(products, PRODUCT_SIZES, SOURCE_ROW)
     return largest.withColumn("is_incomplete", F.greatest(*map(F.isnull, described)))
 

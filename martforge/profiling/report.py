@@ -45,8 +45,10 @@ def full_report(columns: ColumnSet) -> DataFrame:
     )
     is_category = f"data_type = 'string' AND distinct_count BETWEEN 2 AND {MAX_CATEGORY_LEVELS} AND distinct_pct <= 50"
     categories = _listed(columns, summary.where(is_category))
-    times = _listed(columns, types.where("likely_type = 'time'"))
-    prose = _listed(columns, types.where("likely_type = 'text' AND NOT endswith(column_name, '_id')"))
+    # The dirtier a column, the more its profile is needed, so a simple majority decides what it holds.
+    half = "(integer_count + decimal_count + time_count + text_count) / 2"
+    times = _listed(columns, types.where(f"time_count > {half}"))
+    prose = _listed(columns, types.where(f"text_count > {half} AND NOT endswith(column_name, '_id')"))
     mixed = ColumnPairs.texts_with_numbers(columns.where(lambda column: column.is_number or column in categories.columns))
 
     sections = [

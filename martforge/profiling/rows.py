@@ -1,6 +1,6 @@
 """Whole rows: table sizes, exact duplicates, and which cells go missing together."""
 
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,14 +77,15 @@ def missing_correlation(columns: ColumnSet) -> DataFrame:
                 f"'{table}' AS table_name, '{a.name}' AS column_a, '{b.name}' AS column_b, count(*) AS size,"
                 f" count_if({_is_missing(a)}) AS missing_a, count_if({_is_missing(b)}) AS missing_b,"
                 f" count_if({_is_missing(a)} AND {_is_missing(b)}) AS missing_both"
-                for a, b in combinations(_by_name(members), 2)
+                for a, b in combinations_with_replacement(_by_name(members), 2)
             ),
         )
 
-    pairs = union_all(of_table(table, members) for table, members in columns.by_table().items() if len(members) > 1)
+    pairs = union_all(of_table(table, members) for table, members in columns.by_table().items())
     size, a, b, both = (F.col(name).cast("double") for name in ("size", "missing_a", "missing_b", "missing_both"))
     correlation = ratio(size * both - a * b, F.sqrt(a * (size - a) * (b * (size - b))))
-    return pairs.withColumn("correlation", correlation).where("correlation IS NOT NULL").drop("size")
+    correlated = pairs.where("column_a <> column_b").withColumn("correlation", correlation)
+    return correlated.where("correlation IS NOT NULL").drop("size")
 
 
 def _is_missing(column: ProfiledColumn) -> str:

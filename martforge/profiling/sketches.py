@@ -13,7 +13,7 @@ from martforge.profiling.numeric import PERCENTS
 # A standard error of 0.8%, and next to none for small counts.
 LOG2_REGISTERS = 14
 # A rank error of at most one in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 # Counts are too high by at most 3.5 / TRACKED_VALUES of the column's values, in any row order.
 TRACKED_VALUES = 6_000
 DOMINANT_SHARE = 0.003

@@ -5,17 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.cleaning import orders
-from martforge.cleaning.order_items import ITEM_KEY, clean_order_items
-from martforge.functions.times import date_key, parse_time
+from martforge.cleaning.order_items import ITEM_KEY
+from martforge.cleaning.orders import DELIVERED, PURCHASED
 from martforge.operators.combine import union_all
-from martforge.operators.lookup import lookup
 from martforge.operators.rules import check, never
 from martforge.sources.raw import Tables
 from martforge.warehouse.dates import IN_CALENDAR
 from martforge.warehouse.fact import FITS_FACT
-from martforge.warehouse.sales import known_members
-from martforge.warehouse.schema import AMOUNT, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, FACT, FOREIGN_KEYS, STAR
+from martforge.warehouse.links import linked_items, linked_orders
+from martforge.warehouse.schema import AMOUNT, FACT, FOREIGN_KEYS, STAR
 
 # Per link of an item: when it is broken, and the column that holds the offending value.
 BROKEN_LINKS = {
@@ -23,8 +21,8 @@ BROKEN_LINKS = {
     "product": ("has_product IS NULL", "product_id"),
     "seller": ("has_seller IS NULL", "seller_id"),
     "customer": ("has_order AND has_customer IS NULL", "customer_id"),
-    "purchase_date": (f"has_order AND (purchase_date_key {IN_CALENDAR}) IS NOT TRUE", orders.PURCHASED),
-    "delivery_date": (f"delivery_date_key NOT {IN_CALENDAR}", orders.DELIVERED),
+    "purchase_date": (f"has_order AND (purchase_date_key {IN_CALENDAR}) IS NOT TRUE", "purchase_text"),
+    "delivery_date": (f"delivery_date_key NOT {IN_CALENDAR}", "delivery_text"),
 }
 
 _IN_FACT = f"has_order AND {FITS_FACT}"
@@ -47,26 +45,8 @@ def item_links(staging: Tables) -> DataFrame:
 
     Whether a surrogate key would be filled does not depend on its value, so none is assigned.
     """
-    staged_items, staged_orders = staging("order_items"), staging("orders")
-    first_orders = orders.SCREEN.apply(staged_orders).select(
-        "order_id",
-        "customer_id",
-        orders.PURCHASED,
-        orders.DELIVERED,
-        date_key(parse_time(F.col(orders.PURCHASED))).alias("purchase_date_key"),
-        date_key(parse_time(F.col(orders.DELIVERED))).alias("delivery_date_key"),
-    )
-    customers = known_members(staging, DIM_CUSTOMER).withColumn("has_customer", F.lit(True))
-    targets = {
-        "seller": known_members(staging, DIM_SELLER),
-        "product": known_members(staging, DIM_PRODUCT),
-        "order": lookup(first_orders, customers, "customer_id", spread_by=["order_id"], sample_from=staged_orders),
-    }
-    items = clean_order_items(staged_items)
-    for link, target in targets.items():
-        marked = target.withColumn(f"has_{link}", F.lit(True))
-        items = lookup(items, marked, f"{link}_id", spread_by=ITEM_KEY, sample_from=staged_items)
-    return items
+    staged = staging("orders").withColumns({"purchase_text": F.col(PURCHASED), "delivery_text": F.col(DELIVERED)})
+    return linked_items(staging, linked_orders(staged, staging).withColumn("has_order", F.lit(True)), "left")
 
 
 def fact_findings(links: DataFrame) -> DataFrame:

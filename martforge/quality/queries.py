@@ -1,63 +1,60 @@
-"""The quality reports, computed from a folder of raw tables."""
+"""The quality reports, computed from the tables under a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.cleaning.jobs import cleaned
+from martforge.mart import Mart
 from martforge.operators.rules import enforce
 from martforge.quality import clean, links, staging
-from martforge.sources.raw import raw_tables
-from martforge.warehouse.load import read_star
-from martforge.warehouse.queries import loaded_warehouse
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The business keys that come more than once in staging, and whether their copies disagree."""
-    return staging.repeated_keys(raw_tables(spark, folder))
+    return staging.repeated_keys(Mart(spark, folder).staged)
 
 
 def parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The time and number texts that cleaning turns into nulls, with the commonest offender."""
-    return staging.unparsable_texts(raw_tables(spark, folder))
+    return staging.unparsable_texts(Mart(spark, folder).staged)
 
 
 def dq_timeline_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Impossible orders of events in staged orders and reviews."""
-    return staging.impossible_timelines(raw_tables(spark, folder))
+    return staging.impossible_timelines(Mart(spark, folder).staged)
 
 
 def dq_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Staged sizes, amounts and review scores against their allowed ranges."""
-    return staging.values_out_of_range(raw_tables(spark, folder))
+    return staging.values_out_of_range(Mart(spark, folder).staged)
 
 
 def fact_fanout_check(spark: SparkSession, folder: str) -> DataFrame:
     """How each warehouse lookup would multiply or miss rows without deduplication."""
-    return staging.lookup_fan_out(raw_tables(spark, folder))
+    return staging.lookup_fan_out(Mart(spark, folder).staged)
 
 
 def dq_clean_layer(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Violations of the seven clean tables' rules. Strict mode raises and names the broken ones."""
-    tables = raw_tables(spark, folder)
-    findings = clean.clean_layer_findings(tables, cleaned(tables))
+    mart = Mart(spark, folder)
+    findings = clean.clean_layer_findings(mart.staged, mart.clean)
     return enforce("The clean layer", findings) if strict else findings
 
 
 def dq_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Clean values that exceed the warehouse's text lengths and numeric precision."""
-    return clean.oversized_values(cleaned(raw_tables(spark, folder)))
+    return clean.oversized_values(Mart(spark, folder).clean)
 
 
 def dq_fact(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """What a fact load would lose or get wrong. Strict mode raises and names the broken rules."""
-    findings = links.fact_findings(links.item_links(raw_tables(spark, folder)))
+    findings = links.fact_findings(links.item_links(Mart(spark, folder).staged))
     return enforce("The fact", findings) if strict else findings
 
 
 def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The order items whose order, customer, product, seller or dates have no match."""
-    return links.broken_links(links.item_links(raw_tables(spark, folder)))
+    return links.broken_links(links.item_links(Mart(spark, folder).staged))
 
 
 def dq_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Primary, unique, foreign key and length constraints, checked on a freshly loaded warehouse."""
-    return links.warehouse_findings(read_star(loaded_warehouse(spark, folder)))
+    """Primary, unique, foreign key and length constraints, checked on the stored star."""
+    return links.warehouse_findings(Mart(spark, folder).star())

@@ -8,18 +8,21 @@ WITH stored(table_name, surrogate_key, natural_key, size) AS (
     UNION ALL SELECT 'fact_order_items', 'order_item_sk', ['order_id', 'order_item_id'], count(*) FROM fact_rows
 ), uses AS (
     UNPIVOT (SELECT count(COLUMNS('.*_key$')) AS '\0' FROM fact_rows) ON COLUMNS(*) INTO NAME column_name VALUE size
+), stray_dates AS (
+    SELECT column_name, count(*) AS strays
+    FROM (UNPIVOT fact_rows ON purchase_date_key, delivery_date_key INTO NAME column_name VALUE date_key)
+    WHERE date_key NOT BETWEEN 20160101 AND 20261231
+    GROUP BY column_name
 )
 SELECT table_name, unnest([surrogate_key] || natural_key) AS column_name, 'null' AS rule, size AS rows_checked,
     0::BIGINT AS violations
 FROM stored
-UNION ALL SELECT table_name, unnest([surrogate_key, array_to_string(natural_key, ',')]), 'unique', size, 0 FROM stored
+UNION ALL SELECT table_name, surrogate_key, if(table_name = 'dim_date', 'unique', 'numbered'), size, 0 FROM stored
+UNION ALL SELECT table_name, array_to_string(natural_key, ','), 'unique', size, 0 FROM stored
 UNION ALL SELECT stored.table_name, column_name, 'length', size, violations
 FROM dq_constraints JOIN stored ON dq_constraints.table_name = replace(stored.table_name, 'dim_', 'clean_') || 's'
 WHERE size_limit < 1e8
 UNION ALL SELECT 'fact_order_items', 'order_id', 'length', count(*), count(*) FILTER (length(order_id) > 50)
 FROM fact_rows
-UNION ALL SELECT 'fact_order_items', column_name, 'orphan', size, CASE column_name
-    WHEN 'purchase_date_key' THEN (SELECT count(*) FROM fact_rows WHERE purchase_date_key // 10000 NOT BETWEEN 2016 AND 2026)
-    WHEN 'delivery_date_key' THEN (SELECT count(*) FROM fact_rows WHERE delivery_date_key // 10000 NOT BETWEEN 2016 AND 2026)
-    ELSE 0 END
-FROM uses
+UNION ALL SELECT 'fact_order_items', column_name, 'orphan', size, coalesce(strays, 0)
+FROM uses LEFT JOIN stray_dates USING (column_name)

@@ -10,7 +10,9 @@ from martforge.functions.numbers import parse_number
 from martforge.functions.text import lower_label
 from martforge.functions.times import parse_time, seconds_between
 from martforge.operators.combine import aggregate_rows, literal_table, union_all
+from martforge.operators.skew import HotKeys
 from martforge.profiling.columns import SLOT, ColumnSet
+from martforge.runtime import concurrently
 from martforge.sources.raw import Tables, raw_name
 from martforge.sources.schemas import (
     PAYMENT_NUMBERS,
@@ -45,12 +47,14 @@ LOOKUPS = {
 
 def repeated_keys(staging: Tables) -> DataFrame:
     """The business keys that come more than once, with how many of their copies differ."""
-    return union_all(_repeated_keys(table, staging(table), job.screen.key) for table, job in JOBS.items() if job.screen.key)
+    keyed = [(table, staging(table), job.screen.key) for table, job in JOBS.items() if job.screen.key]
+    return union_all(concurrently(staging("orders").sparkSession, lambda entry: _repeated_keys(*entry), keyed))
 
 
 def _repeated_keys(table: str, staged: DataFrame, key: tuple[str, ...]) -> DataFrame:
     versions = (
-        staged.dropna(subset=key)
+        HotKeys(staged)
+        .cluster(staged.dropna(subset=key), *key)
         .groupBy(*business_columns(staged.columns))
         .agg(F.count("*").alias("copies"), F.min(SOURCE_ROW).alias(SOURCE_ROW))
     )

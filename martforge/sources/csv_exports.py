@@ -1,22 +1,23 @@
 """From CSV exports to staging tables, changing as little as possible on the way.
 
 An export is ``<table>.csv``: one file, or a folder of part files that each have a header. Quoted
-fields may hold line breaks, so Spark reads a file in one task; deliver large tables in parts.
+fields may hold line breaks, so each file is parsed by one task; very large ones are cut up first.
 """
 
+import csv
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from martforge.functions.numbers import nan_to_null
-from martforge.operators.combine import literal_table
+from martforge.operators.combine import literal, literal_table
 from martforge.operators.rules import Rule, Validation, never, report_violations
 from martforge.runtime import concurrently
+from martforge.sources.csv_parts import cut_into_parts
 from martforge.sources.files import Files
-from martforge.sources.schemas import EXPORTS, LOADED_AT, SOURCE_ROW, business_columns
+from martforge.sources.schemas import EXPORTS, LOADED_AT, SCHEMAS, SOURCE_ROW, business_columns
 from martforge.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -54,18 +55,28 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+MAX_FILE_BYTES = 2 * 2**30
+
 _RAGGED = "_ragged_record"
 _ROWS_PER_FILE = 2**33
 
 
-def token_to_null(field: Column) -> Column:
-    """Null for a field that is one of ``MISSING_TOKENS``."""
-    return F.when(~F.array_contains(F.split(F.lit(",".join(MISSING_TOKENS)), ","), field), field)
+class ExportError(Exception):
+    """An export is missing or lacks columns."""
+
+
+def tokens_to_null(fields: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Make the named text columns null where they hold one of ``MISSING_TOKENS``."""
+    tokens = literal(MISSING_TOKENS, "array<string>")
+    return fields.withColumns({name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in names})
 
 
-def export_paths(folder: str) -> dict[str, str]:
-    """Where the nine exports lie in a folder that uses the standard names."""
-    return {table: f"{folder}/{table}.csv" for table in EXPORTS}
+def export_paths(folder: str, names: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Where the nine exports lie in a folder; ``names`` gives those not called ``<table>.csv``."""
+    names = names or {}
+    if unknown := names.keys() - EXPORTS.keys():
+        raise ExportError(f"There is no table {', '.join(sorted(unknown))}")
+    return {table: f"{folder}/{names.get(table, f'{table}.csv')}" for table in EXPORTS}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -84,7 +95,7 @@ def require_exports(spark: SparkSession, paths: Mapping[str, str]) -> None:
     """Raise, naming the tables, if any export is absent."""
     files = Files(spark)
     if absent := [f"{table} ({path})" for table, path in paths.items() if not files.exists(path)]:
-        raise FileNotFoundError(f"No export for {', '.join(absent)}")
+        raise ExportError(f"No export for {', '.join(absent)}")
 
 
 def stage_export(table: str, path: str, store: Store, strict: bool = False, **note) -> Validation:
@@ -94,11 +105,11 @@ def stage_export(table: str, path: str, store: Store, strict: bool = False, **no
     write. They are staged with nulls and logged, or in strict mode leave the table as it was.
     """
     require_exports(store.spark, {table: path})
-    schema, rules, counts = EXPORTS[table], _rules(EXPORTS[table]), Observation()
+    schema, rules, counts = SCHEMAS[table], _rules(SCHEMAS[table]), Observation()
     fields = _read_fields(store.spark, table, path).observe(
         counts, F.count("*").alias("rows"), *(F.expr(rule.violations).alias(rule.label) for rule in rules)
     )
-    typed = fields.select(*(_typed(F.col(field.name), field.dataType).alias(field.name) for field in schema))
+    typed = fields.selectExpr(*(f"{_typed(field)} AS {field.name}" for field in schema))
     with store.load(**note) as load:
         load.replace(table, typed.withColumn(LOADED_AT, F.current_timestamp()))
         violations = {rule.label: count for rule in rules if (count := counts.get[rule.label])}
@@ -110,42 +121,45 @@ def stage_export(table: str, path: str, store: Store, strict: bool = False, **no
 
 def _read_fields(spark: SparkSession, table: str, path: str) -> DataFrame:
     """The table's columns as text, found by their header names, with missing-value tokens as null."""
-    wanted = EXPORTS[table].names
-    header = spark.read.options(**DIALECT).csv(path).columns
+    wanted = SCHEMAS[table].names
+    first_line = "".join(line for (line,) in spark.read.text(path, lineSep="\n").take(1))
+    header = next(csv.reader([first_line]))
     if absent := [name for name in business_columns(wanted) if name not in header]:
-        raise ValueError(f"The export of {table} lacks the columns {', '.join(absent)}")
+        raise ExportError(f"The export of {table} lacks the columns {', '.join(absent)}")
+    if any(entry.size > MAX_FILE_BYTES for entry in Files(spark).entries(path)):
+        path = cut_into_parts(spark, path)
 
+    # Left to detect the line end itself, the parser would also rewrite those inside quotes.
+    reader = spark.read.options(**DIALECT, lineSep="\r\n" if first_line.endswith("\r") else "\n")
     as_text = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
-    fields = spark.read.options(**DIALECT, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED).csv(path, as_text)
+    fields = reader.csv(path, as_text, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED, recursiveFileLookup=True)
     if SOURCE_ROW in wanted and SOURCE_ROW not in header:
         fields = _with_positions(fields)
-    return fields.withColumns({name: token_to_null(F.col(name)) for name in wanted if name in header})
+    return tokens_to_null(fields, set(wanted) & set(header))
 
 
 def _with_positions(fields: DataFrame) -> DataFrame:
-    """Add a ``source_row`` that rises within each file, and from file to file in the order of their names."""
-    names = sorted(path.rsplit("/", 1)[1] for path in fields.inputFiles())
-    numbered = literal_table(fields.sparkSession, {"_file_number": "bigint", "_file": "string"}, enumerate(names))
-    located = fields.withColumns(
-        {"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id() % _ROWS_PER_FILE}
-    )
+    """Add a ``source_row`` that rises within each file, and from file to file in the order of their paths."""
+    paths = enumerate(sorted(fields.inputFiles()))
+    numbered = literal_table(fields.sparkSession, {"_file_number": "bigint", "_file": "string"}, paths)
+    located = fields.withColumns({"_file": F.input_file_name(), "_line": F.monotonically_increasing_id() % _ROWS_PER_FILE})
     position = F.col("_file_number") * _ROWS_PER_FILE + F.col("_line")
     return located.join(numbered, "_file", "left").withColumn(SOURCE_ROW, position)
 
 
-def _typed(field: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, IntegerType):
-        # A data frame library writes 3 as 3.0 as soon as the column has one missing value.
-        number = field.try_cast("double")
-        return F.when(number == F.rint(number), number.try_cast("int"))
-    typed = field.try_cast(data_type)
-    return nan_to_null(typed) if data_type.typeName() == "double" else typed
+def _typed(field: StructField) -> str:
+    """SQL for the field's text as its declared type, or null."""
+    number = f"nanvl(try_cast({field.name} AS double), NULL)"
+    # A data frame library writes 3 as 3.0 as soon as the column has one missing value.
+    numbers = {"double": number, "int": f"if({number} = rint({number}), try_cast({number} AS int), NULL)"}
+    type_name = field.dataType.simpleString()
+    return numbers.get(type_name, f"try_cast({field.name} AS {type_name})")
 
 
 def _rules(schema: StructType) -> list[Rule]:
-    def unparsed(name: str, type_name: str) -> Rule:
-        number = f"try_cast({name} AS double)"
-        return never(name, "type", f"{name} IS NOT NULL AND (try_cast({number} AS {type_name}) = {number}) IS NOT TRUE")
-
-    numbers = [unparsed(field.name, field.dataType.simpleString()) for field in schema if field.dataType != StringType()]
-    return [never("record", "field_count", f"{_RAGGED} IS NOT NULL"), *numbers]
+    unparsed = [
+        never(field.name, "type", f"{field.name} IS NOT NULL AND {_typed(field)} IS NULL")
+        for field in schema
+        if field.dataType != StringType()
+    ]
+    return [never("record", "field_count", f"{_RAGGED} IS NOT NULL"), *unparsed]

@@ -1,0 +1,64 @@
+"""Cutting very large CSV files into parts that tasks can parse side by side.
+
+Spark parses a CSV file whose fields may hold line breaks in one task, as a line does not show
+whether it starts inside quotes. Plain lines can be read in parallel blocks, though, and some lines
+do show that they end outside quotes. Cutting after the first such line of each block keeps every
+record whole, provided that no single record is larger than a block.
+"""
+
+from pyspark.sql import SparkSession, Window
+from pyspark.sql import functions as F
+
+from martforge.operators.lookup import lookup
+from martforge.runtime import materialize, scratch_folder, spill
+
+# The line's last run of quotes is of odd length and not at the start of a field, so it opens nothing.
+_ENDS_OUTSIDE_QUOTES = r'[^,"](?:"")*+"(?:,[^"]*+|\r)?\z'
+_BLOCK = ("file", "block")
+
+
+def cut_into_parts(spark: SparkSession, path: str) -> str:
+    """A new folder with the records of ``path`` in smaller files, each with its header, in path order."""
+    # Block bounds depend on the cluster's size at the time of the read, so the lines are read once.
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line",
+            "value",
+        )
+    )
+    has_odd_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    first_safe_line = F.min(F.when(F.col("value").rlike(_ENDS_OUTSIDE_QUOTES), F.col("line")))
+    # Where no record spans lines any line will do. A block without a safe line joins the part before.
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.when(F.bool_or(has_odd_quotes), first_safe_line).otherwise(F.min("line")).alias("cut_after"),
+        F.min_by("value", "line").alias("first_line"),
+    )
+
+    # These windows run over one row per block. A file's first block starts a part without a cut.
+    is_first, is_cut = F.col("block") == 0, (F.col("block") > 0) & F.col("cut_after").isNotNull()
+    cuts = spill(
+        blocks.select(
+            *_BLOCK,
+            F.when(is_cut, F.col("cut_after")).alias("cut_after"),
+            F.count_if(is_first | is_cut).over(Window.orderBy(*_BLOCK)).alias("part"),
+            F.first("first_line").over(Window.partitionBy("file").orderBy("block")).alias("header"),
+        )
+    )
+    headers = cuts.where("cut_after IS NOT NULL").selectExpr("part", "block", "cut_after AS line", "header AS value")
+    bodies = lookup(lines, cuts.drop("header"), _BLOCK, spread_by=["line"]).selectExpr(
+        "if(line <= cut_after, part - 1, part) AS part", "block", "line", "value"
+    )
+
+    folder = scratch_folder(spark, "csv-parts")
+    (
+        headers.unionByName(bodies)
+        .withColumn("part", F.lpad("part", 10, "0"))
+        .repartition("part")
+        .sortWithinPartitions("part", "block", "line")
+        .select("part", "value")
+        .write.partitionBy("part")
+        .text(folder, lineSep="\n")
+    )
+    return folder

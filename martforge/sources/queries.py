@@ -1,8 +1,8 @@
-"""Ingestion run on a folder of raw tables. Its tables go to the shared scratch folder."""
+"""Ingestion run on the tables under a folder. What it writes goes to the shared scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.sources.raw import raw_tables
+from martforge.mart import Mart
 from martforge.sources.review_records import stage_review_records
 from martforge.sources.schemas import LOADED_AT
 from martforge.sources.store import scratch_store
@@ -10,5 +10,5 @@ from martforge.sources.store import scratch_store
 
 def ingest_review_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed raw review records, parsed and staged; the others are quarantined."""
-    records = raw_tables(spark, folder)("review_csv")
+    records = Mart(spark, folder).staged("review_csv")
     return stage_review_records(records, scratch_store(spark, "staging")).drop(LOADED_AT)

@@ -1,13 +1,12 @@
 """Tables that are already staged as Parquet, named ``raw_<table>.parquet`` in one folder."""
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.sources.schemas import SCHEMAS
 
-# Anything that gives a table by its name, such as ``raw_tables(...)`` or ``Store.read``.
+# Anything that gives a table by its name, such as ``Mart.staged`` or ``Store.read``.
 Tables = Callable[[str], DataFrame]
 
 MAX_BYTES_PER_TRIGGER = 64 * 2**30
@@ -18,14 +17,9 @@ def raw_name(table: str) -> str:
     return f"raw_{table}"
 
 
-def raw_tables(spark: SparkSession, folder: str) -> Tables:
-    """The folder's tables. Schemas are declared, so opening one starts no Spark job."""
-
-    @cache
-    def read(table: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{raw_name(table)}.parquet")
-
-    return read
+def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One of the folder's tables. Its schema is declared, so opening it starts no Spark job."""
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{raw_name(table)}.parquet")
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:

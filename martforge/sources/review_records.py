@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.runtime import together
-from martforge.sources.csv_exports import token_to_null
+from martforge.sources.csv_exports import tokens_to_null
 from martforge.sources.schemas import EXPORTS, LOADED_AT, SOURCE_ROW
 from martforge.sources.store import Store
 
@@ -41,11 +41,9 @@ def accepted_reviews(classified: DataFrame) -> DataFrame:
     """The accepted records as stamped staging rows. Absent trailing fields and missing-value tokens are null."""
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     split = classified.where(F.col("outcome") == ACCEPTED).withColumn("fields", F.transform(fields, _unquoted))
-    reviews = split.select(
-        SOURCE_ROW, "file_name", *(token_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(FIELDS))
-    )
+    named = split.select(SOURCE_ROW, "file_name", *(F.get("fields", at).alias(name) for at, name in enumerate(FIELDS)))
     score = F.col("review_score")
-    return reviews.withColumns(
+    return tokens_to_null(named, FIELDS).withColumns(
         {"review_score": F.when(score.rlike(_SCORE), score.try_cast("int")), LOADED_AT: F.current_timestamp()}
     )
 

@@ -3,7 +3,7 @@
 Every load writes to folders of its own, ``<table>/load=<number>``, and ends by creating one marker,
 ``_published/<number>.json``, that names the folders now making up its tables. Readers follow the
 markers, so they see all tables of a load or none. Nothing is overwritten or deleted here;
-``unused_folders`` tells housekeeping what can go. A table must have one writer at a time.
+``unused_paths`` tells housekeeping what can go. A table must have one writer at a time.
 
 This is the only module to change in order to keep the tables in a catalog or table format instead.
 """
@@ -27,6 +27,10 @@ _LOAD = "load"
 _CHANGES = "_changes"
 
 
+class NotLoadedError(LookupError):
+    """A table is needed that no load has published yet."""
+
+
 @dataclass(frozen=True)
 class TableState:
     """What a marker says about a table. Rows in ``changes`` override those of the same ``key``."""
@@ -38,7 +42,7 @@ class TableState:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
-    note: Mapping = field(default_factory=dict)
+    note: dict = field(default_factory=dict)
 
 
 class Store:
@@ -53,6 +57,10 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return self.state(table) is not None
 
+    def tables(self) -> list[str]:
+        """The names of all published tables."""
+        return sorted({table for name in self._marker_names() for table in self._marker(name)})
+
     def state(self, table: str) -> TableState | None:
         """The table as last published, or None if it never was."""
         return self._states([table]).get(table)
@@ -65,7 +73,7 @@ class Store:
         """Several tables as of one moment, even if a load is published meanwhile."""
         states = self._states(tables)
         if absent := [table for table in tables if table not in states]:
-            raise LookupError(f"Not loaded in {self.folder}: {', '.join(absent)}")
+            raise NotLoadedError(f"Not loaded in {self.folder}: {', '.join(absent)}")
         return {table: self.scan(table, states[table]) for table in tables}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -75,26 +83,30 @@ class Store:
 
     @contextmanager
     def load(self, **note) -> Iterator["Load"]:
-        """Start a load that is published if the block ends without an error, along with ``note``."""
+        """Start a load that is published if the block ends without an error, along with ``note``.
+
+        A table that is only added to keeps its earlier notes as well.
+        """
         published = self._marker_names()
         previous = int(published[-1].removesuffix(".json")) if published else 0
         load = Load(self, max(previous + 1, time.time_ns() // 1_000), note)
         yield load
         if load.tables:
-            marker = {table: asdict(replace(state, note=load.note)) for table, state in load.tables.items()}
-            self._files.create_text(f"{self.folder}/_published/{load.number:020d}.json", json.dumps(marker))
+            marker = {table: asdict(state) | {"note": state.note | load.note} for table, state in load.tables.items()}
+            self._files.create_text(f"{self.folder}/_published/{_marker_name(load.number)}", json.dumps(marker))
 
-    def unused_folders(self, table: str) -> list[str]:
-        """Folders of replaced or abandoned loads. Loads that may still be running are left out."""
-        state = self.state(table)
-        if state is None:
-            return []
-        return [
+    def unused_paths(self) -> list[str]:
+        """Folders and markers of replaced or abandoned loads. Loads that may still be running are left out."""
+        markers, states = self._marker_names(), self._states(self.tables())
+        folders = [
             f"{self.folder}/{name}/{entry}"
+            for table, state in states.items()
             for name, used in ((table, state.rows), (table + _CHANGES, state.changes))
             for entry in self._files.names(f"{self.folder}/{name}")
             if (number := int(entry.removeprefix(f"{_LOAD}="))) not in used and number < state.load
         ]
+        current = {_marker_name(state.load) for state in states.values()}
+        return folders + [f"{self.folder}/_published/{name}" for name in markers if name not in current]
 
     def scan(self, table: str, state: TableState) -> DataFrame:
         """The rows that a state describes."""
@@ -114,15 +126,18 @@ class Store:
     def _marker_names(self) -> list[str]:
         return [name for name in self._files.names(f"{self.folder}/_published") if name.endswith(".json")]
 
+    def _marker(self, name: str) -> dict[str, dict]:
+        if name not in self._markers:
+            self._markers[name] = json.loads(self._files.read_text(f"{self.folder}/_published/{name}"))
+        return self._markers[name]
+
     def _states(self, tables: Sequence[str]) -> dict[str, TableState]:
         states = {}
         for name in reversed(self._marker_names()):
             if len(states) == len(tables):
                 break
-            if name not in self._markers:
-                self._markers[name] = json.loads(self._files.read_text(f"{self.folder}/_published/{name}"))
-            for table in self._markers[name].keys() & tables:
-                states.setdefault(table, TableState(**self._markers[name][table]))
+            for table in self._marker(name).keys() & tables:
+                states.setdefault(table, TableState(**self._marker(name)[table]))
         return states
 
 
@@ -183,3 +198,7 @@ def compact(store: Store, table: str, max_folders: int = MAX_FOLDERS) -> None:
 def scratch_store(spark: SparkSession, label: str) -> Store:
     """An empty store in the shared scratch folder, for tables that serve a single run."""
     return Store(spark, scratch_folder(spark, label))
+
+
+def _marker_name(load: int) -> str:
+    return f"{load:020d}.json"

@@ -31,3 +31,8 @@ def start_order_status(updates: DataFrame, store: Store, every: str | None = Non
         load.upsert(ORDER_STATUS, touched, SCREEN.key)
 
     return start_into_store(current, store, ORDER_STATUS, write_batch, every)
+
+
+def current_order_status(store: Store) -> DataFrame:
+    """Every order seen so far, as of its newest version."""
+    return store.read(ORDER_STATUS)

@@ -2,42 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.sources.raw import raw_stream, raw_tables
+from martforge.mart import Mart
+from martforge.sources.raw import raw_stream
 from martforge.sources.store import scratch_store
-from martforge.streaming import order_status, payments, revenue, reviews
+from martforge.streaming.jobs import STREAMS
+
+
+def _caught_up(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    job, store = STREAMS[name], scratch_store(spark, name)
+    job.start(raw_stream(spark, folder, job.table), Mart(spark, folder).staged, store).awaitTermination()
+    return job.result(store)
 
 
 def stream_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: how many streamed review records were accepted, rejected, skipped and scored."""
-    store = scratch_store(spark, "staging")
-    reviews.start_review_ingest(raw_stream(spark, folder, "review_csv"), store).awaitTermination()
-    return reviews.file_tally(store)
+    return _caught_up(spark, folder, "review_ingest")
 
 
 def stream_clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The clean reviews, cleaned and deduplicated as they arrive."""
-    store = scratch_store(spark, "clean")
-    reviews.start_review_cleaning(raw_stream(spark, folder, "reviews"), store).awaitTermination()
-    return store.read(reviews.CLEAN_REVIEWS)
+    return _caught_up(spark, folder, "clean_reviews")
 
 
 def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's current status and delivery outcome, from a stream of out-of-order exports."""
-    store = scratch_store(spark, "orders")
-    order_status.start_order_status(raw_stream(spark, folder, "order_updates"), store).awaitTermination()
-    return store.read(order_status.ORDER_STATUS)
+    return _caught_up(spark, folder, "order_status")
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and items per purchase date, from a stream of order items."""
-    store = scratch_store(spark, "revenue")
-    items = raw_stream(spark, folder, "order_items")
-    revenue.start_daily_revenue(items, raw_tables(spark, folder), store).awaitTermination()
-    return revenue.current_daily_revenue(store)
+    return _caught_up(spark, folder, "daily_revenue")
 
 
 def stream_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, value and installment use per method, from a stream of payments."""
-    store = scratch_store(spark, "payments")
-    payments.start_payment_summary(raw_stream(spark, folder, "payments"), store).awaitTermination()
-    return payments.current_payment_summary(store)
+    return _caught_up(spark, folder, "payment_summary")

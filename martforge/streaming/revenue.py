@@ -14,13 +14,15 @@ from martforge.cleaning.order_items import ITEM_KEY, SCREEN, describe_items
 from martforge.operators.combine import union_all
 from martforge.operators.dedup import first_per_key
 from martforge.operators.lookup import lookup
+from martforge.operators.skew import HotKeys
 from martforge.runtime import concurrently, spill
 from martforge.sources.raw import Tables
 from martforge.sources.schemas import SOURCE_ROW
 from martforge.sources.store import Load, Store
 from martforge.streaming.sink import start_into_store
 from martforge.warehouse.fact import FITS_FACT
-from martforge.warehouse.sales import known_members, sale_orders
+from martforge.warehouse.links import known_members
+from martforge.warehouse.sales import sale_orders
 from martforge.warehouse.schema import DIM_PRODUCT, DIM_SELLER, FACT
 
 LEDGER, DAILY_TOTALS = "item_ledger", "daily_totals"
@@ -51,9 +53,9 @@ def start_daily_revenue(items: DataFrame, staging: Tables, store: Store, every:
             copies = copies.unionByName(earlier.withColumn("sign", F.explode(F.lit([-1, 1]))))
             totals = [load.read(DAILY_TOTALS)]
 
-        sales = first_per_key(copies, ["sign", *ITEM_KEY]).where(FITS_FACT)
+        sales = first_per_key(copies, ["sign", *ITEM_KEY], SOURCE_ROW).where(FITS_FACT)
         for members in (products, sellers):
-            sales = lookup(sales, members, members.columns, "inner", spread_by=ITEM_KEY, sample_from=copies)
+            sales = lookup(sales, members, members.columns, "inner", spread_by=ITEM_KEY, hot=HotKeys(copies))
         load.replace(DAILY_TOTALS, _added_up([*totals, _signed_totals(FACT.typed(sales))]))
 
     usable = describe_items(SCREEN.usable(items))

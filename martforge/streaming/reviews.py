@@ -54,3 +54,8 @@ def start_review_cleaning(staged: DataFrame, store: Store, every: str | None = N
     unseen = reviews.SCREEN.usable(staged).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
     cleaned = reviews.describe_reviews(unseen)
     return start_into_store(cleaned, store, CLEAN_REVIEWS, lambda batch, load: load.append(CLEAN_REVIEWS, batch), every)
+
+
+def current_reviews(store: Store) -> DataFrame:
+    """The clean reviews so far."""
+    return store.read(CLEAN_REVIEWS)

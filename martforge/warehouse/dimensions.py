@@ -10,8 +10,7 @@ from martforge.warehouse.schema import WarehouseTable
 
 def build_dimension(dimension: WarehouseTable, clean: DataFrame) -> DataFrame:
     """The dimension's rows. Keys depend only on the set of ids, so every reload gives the same."""
-    attributes = dimension.typed(clean.select(*(name for name in dimension.columns if name != dimension.key)))
-    return number_rows(attributes, dimension.natural_key, dimension.key)
+    return number_rows(dimension.typed(clean.select(*dimension.attributes)), dimension.natural_key, dimension.key)
 
 
 def dimension_keys(dimension: WarehouseTable, clean: DataFrame) -> DataFrame:

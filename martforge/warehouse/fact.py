@@ -17,6 +17,7 @@ from martforge.functions.times import date_key
 from martforge.operators.lookup import lookup
 from martforge.operators.ordering import number_rows
 from martforge.operators.rules import Validation, filled, in_range, report_violations, validate
+from martforge.operators.skew import HotKeys
 from martforge.runtime import together
 from martforge.sources.store import Load
 from martforge.warehouse.dates import FIRST_DAY, IN_CALENDAR, LAST_DAY
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 FITS_FACT = f"total_item_value < {AMOUNT_LIMIT}"
 ITEM_AMOUNTS = ("price", "freight_value", "total_item_value")
 DELIVERY_MEASURES = ("delivery_date_key", "days_to_deliver", "delivered_on_time", "has_timeline_issue")
+ITEM_INPUTS = (*ITEM_KEY, "product_id", "seller_id", *ITEM_AMOUNTS)
+ORDER_INPUTS = ("order_id", "customer_id", PURCHASED, DELIVERED, *DELIVERY_MEASURES[1:])
 
 PURCHASE_MONTH = "purchase_month"
 ID_COLUMNS = ("customer_key", "product_key", "seller_key", "order_id")
@@ -52,9 +55,9 @@ def with_date_keys(orders: DataFrame) -> DataFrame:
     )
 
 
-def items_with_orders(items: DataFrame, orders: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def items_with_orders(items: DataFrame, orders: DataFrame, hot: HotKeys) -> DataFrame:
     """The clean items that belong in the fact, with the columns of ``orders``."""
-    return lookup(items.where(FITS_FACT), orders, "order_id", "inner", spread_by=ITEM_KEY, sample_from=sample_from)
+    return lookup(items.where(FITS_FACT), orders, "order_id", "inner", spread_by=ITEM_KEY, hot=hot)
 
 
 def build_fact(items: DataFrame, orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,13 +68,13 @@ def build_fact(items: DataFrame, orders: DataFrame, dimensions: Mapping[str, Dat
 
     def with_key(rows: DataFrame, dimension: WarehouseTable, source: DataFrame, identity: tuple) -> DataFrame:
         keys = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
-        keyed = lookup(rows, keys, dimension.natural_key, spread_by=identity, sample_from=source)
+        keyed = lookup(rows, keys, dimension.natural_key, spread_by=identity, hot=HotKeys(source))
         return keyed.drop(*dimension.natural_key)
 
     order_rows = with_date_keys(orders).select("order_id", "customer_id", "purchase_date_key", *DELIVERY_MEASURES)
     order_rows = with_key(order_rows, DIM_CUSTOMER, orders, ("order_id",))
     item_rows = with_key(with_key(items, DIM_PRODUCT, items, ITEM_KEY), DIM_SELLER, items, ITEM_KEY)
-    rows = items_with_orders(item_rows, order_rows, items).select(*(name for name in FACT.columns if name != FACT.key))
+    rows = items_with_orders(item_rows, order_rows, HotKeys(items)).select(*FACT.attributes)
     return number_rows(FACT.typed(rows), ["purchase_date_key", *ITEM_KEY], FACT.key)
 
 

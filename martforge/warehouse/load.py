@@ -12,20 +12,25 @@ from martforge.operators.combine import literal_table, union_all
 from martforge.operators.rules import Validation, validate
 from martforge.runtime import concurrently, together
 from martforge.sources.raw import Tables
-from martforge.sources.store import Store
+from martforge.sources.store import NotLoadedError, Store
 from martforge.warehouse.dates import build_calendar
 from martforge.warehouse.dimensions import validate_dimension, write_dimension
-from martforge.warehouse.fact import build_fact, validate_fact, write_fact
+from martforge.warehouse.fact import ITEM_INPUTS, ORDER_INPUTS, build_fact, validate_fact, write_fact
 from martforge.warehouse.schema import DIM_DATE, DIMENSIONS, FACT, FOREIGN_KEYS, STAR, WarehouseTable
 
 log = logging.getLogger(__name__)
 
-CLEAN_INPUTS = ("customers", "products", "sellers", "orders", "order_items")
+# The clean tables that a load reads, and which of their columns.
+CLEAN_INPUTS = {
+    **{dimension.clean_table: dimension.attributes for dimension in DIMENSIONS},
+    "orders": ORDER_INPUTS,
+    "order_items": ITEM_INPUTS,
+}
 
 
 def create_warehouse(store: Store) -> None:
     """Create the tables that don't exist yet: the calendar filled, the others empty."""
-    with store.load() as load:
+    with store.load(only_created=True) as load:
 
         def create(table: WarehouseTable) -> None:
             if table is DIM_DATE:
@@ -45,7 +50,7 @@ def refresh_warehouse(clean: Tables, store: Store, strict: bool = False, **note)
     """
     spark = store.spark
     if DIM_DATE.name not in store or store.read(DIM_DATE.name).isEmpty():
-        raise LookupError(f"{DIM_DATE.name} in {store.folder} has no rows; create the warehouse first.")
+        raise NotLoadedError(f"{DIM_DATE.name} in {store.folder} has no rows; create the warehouse first.")
 
     with store.load(**note) as load:
         written = concurrently(spark, lambda table: write_dimension(load, table, clean(table.clean_table)), DIMENSIONS)
@@ -64,6 +69,12 @@ def refresh_warehouse(clean: Tables, store: Store, strict: bool = False, **note)
     return validations
 
 
+def is_loaded(store: Store) -> bool:
+    """Whether the warehouse has been refreshed at least once, and not merely created."""
+    state = store.state(FACT.name)
+    return state is not None and not state.note.get("only_created")
+
+
 def read_star(store: Store) -> dict[str, DataFrame]:
     """The five tables by name, all as of the same load."""
     return store.read_together([table.name for table in STAR])

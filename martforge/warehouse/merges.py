@@ -24,32 +24,39 @@ ORIGIN = "origin"
 INSERTED, UPDATED = "inserted", "updated"
 
 
-def store_base_orders(store: Store, table: str, orders: DataFrame) -> None:
-    """Store clean orders with the bookkeeping columns that ``merge_orders`` maintains."""
-    bookkeeping = ("cast(NULL AS timestamp_ntz) AS exported_at", "bigint(NULL) AS source_row", f"'base' AS {ORIGIN}")
-    store.replace(table, orders.selectExpr("*", *bookkeeping))
+def with_order_history(orders: DataFrame) -> DataFrame:
+    """Clean orders with the columns that ``merge_orders`` maintains: ``VERSION`` and ``origin``."""
+    if ORIGIN in orders.columns:
+        return orders
+    history = ("cast(NULL AS timestamp_ntz) AS exported_at", "bigint(NULL) AS source_row", f"'base' AS {ORIGIN}")
+    return orders.selectExpr("*", *history)
 
 
 def merge_orders(store: Store, table: str, updates: DataFrame) -> DataFrame:
     """Let the newest exported version of each order replace the stored one; return those written.
 
-    A version no newer than the stored one is ignored, so exports may be merged in any order.
+    A version no newer than the stored one is ignored, so exports may be merged in any order. A
+    table without the history columns is rewritten with them once.
     """
-    versions = _beside_stored(latest_versions(updates), store.read(table), ["order_id"], [ORIGIN, *VERSION])
+    stored = store.read(table)
+    if ORIGIN not in stored.columns:
+        with store.load(**store.state(table).note) as load:
+            stored = load.replace(table, with_order_history(stored))
+
+    versions = _beside_stored(latest_versions(updates), stored, ["order_id"], [ORIGIN, *VERSION])
     is_newer = F.struct(*VERSION) > F.struct(*(f"stored.{name}" for name in VERSION))
     with store.load() as load:
         return load.upsert(table, versions.where(is_newer).withColumn(ORIGIN, _origin()), ["order_id"])
 
 
-def merge_deliveries(store: Store, table: str, updates: DataFrame, flag: str | None = None) -> DataFrame:
-    """Reset the delivery measures of a stored fact from the newest version of each order.
+def merge_deliveries(store: Store, table: str, orders: DataFrame, flag: str | None = None) -> DataFrame:
+    """Reset the delivery measures of a stored fact from the current version of some clean orders.
 
     No row is added. The rows that change are returned, and get true in the column ``flag`` if given.
-    The fact does not record versions, so pass exports in the order they were made, or all at once.
     """
     fact = store.read(table)
     measures = [name for name in DELIVERY_MEASURES if name in fact.columns]
-    latest = with_date_keys(latest_versions(updates)).select("order_id", F.struct(*measures).alias("latest"))
+    latest = with_date_keys(orders).select("order_id", F.struct(*measures).alias("latest"))
     changed = (
         lookup(fact, latest, "order_id", "inner", spread_by=ITEM_KEY)
         .where(F.struct(*measures) != F.col("latest"))
@@ -85,8 +92,7 @@ def _dimension_changes(dimension: WarehouseTable, stored: DataFrame, clean: Data
         stored.agg(F.max(dimension.key)).collect,
     )
     known = delivery.where("stored IS NOT NULL").withColumn(dimension.key, F.col(f"stored.{dimension.key}"))
-    new = number_rows(delivery.where("stored IS NULL"), dimension.natural_key, dimension.key)
-    new = new.withColumn(dimension.key, F.col(dimension.key) + (highest_key or 0))
+    new = number_rows(delivery.where("stored IS NULL"), dimension.natural_key, dimension.key, (highest_key or 0) + 1)
     return known.unionByName(new).withColumn(ORIGIN, _origin())
 
 

@@ -1,22 +1,24 @@
-"""The warehouse jobs, run on a folder of raw tables. Their tables go to the shared scratch folder."""
+"""The warehouse jobs, run on the tables under a folder. What they write goes to the shared scratch folder."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.cleaning.jobs import cleaned
 from martforge.cleaning.order_items import ITEM_KEY
+from martforge.cleaning.orders import latest_versions
+from martforge.dashboard import reports
 from martforge.functions.numbers import total
+from martforge.mart import Mart
 from martforge.operators.combine import union_all
-from martforge.runtime import concurrently, materialize, together
-from martforge.sources.raw import Tables, raw_tables
+from martforge.runtime import together
 from martforge.sources.schemas import ORDER_TIMES
-from martforge.sources.store import Store, scratch_store
+from martforge.sources.store import scratch_store
 from martforge.warehouse import fact, merges
 from martforge.warehouse.dimensions import dimension_keys, validate_dimension, write_dimension
-from martforge.warehouse.load import CLEAN_INPUTS, create_warehouse, read_star, refresh_warehouse, warehouse_contents
-from martforge.warehouse.sales import VIEW_ATTRIBUTES, sales_in_folder
+from martforge.warehouse.links import known_members
+from martforge.warehouse.load import create_warehouse, read_star, refresh_warehouse, warehouse_contents
+from martforge.warehouse.sales import VIEW_ATTRIBUTES, sales_from_star
 from martforge.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIMENSIONS, FACT, WarehouseTable
 
 PURCHASE_READ = (20221101, 20221130)
@@ -25,7 +27,7 @@ DELIVERY_READ = (20230101, 20230107)
 
 def _stored_dimension(spark: SparkSession, folder: str, dimension: WarehouseTable) -> DataFrame:
     with scratch_store(spark, "warehouse").load() as load:
-        rows = write_dimension(load, dimension, cleaned(raw_tables(spark, folder))(dimension.clean_table))
+        rows = write_dimension(load, dimension, Mart(spark, folder).clean(dimension.clean_table))
         validate_dimension(dimension, rows)
     return rows
 
@@ -46,12 +48,12 @@ def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
-    clean = cleaned(raw_tables(spark, folder))
+    mart = Mart(spark, folder)
     items, orders, *keys = together(
         spark,
-        lambda: materialize(clean("order_items")),
-        lambda: materialize(clean("orders")),
-        *(partial(dimension_keys, dimension, clean(dimension.clean_table)) for dimension in DIMENSIONS),
+        partial(mart.warehouse_input, "order_items"),
+        partial(mart.warehouse_input, "orders"),
+        *(partial(dimension_keys, dimension, known_members(mart.staged, dimension)) for dimension in DIMENSIONS),
     )
     dimensions = {dimension.name: rows for dimension, rows in zip(DIMENSIONS, keys)}
     with scratch_store(spark, "warehouse").load() as load:
@@ -85,37 +87,37 @@ def fact_selective_reads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def clean_inputs(spark: SparkSession, folder: str) -> Tables:
-    """The five clean tables that the warehouse is loaded from, each computed once."""
-    clean = cleaned(raw_tables(spark, folder))
-    tables = concurrently(spark, lambda name: materialize(clean(name)), CLEAN_INPUTS)
-    return lambda name: tables[CLEAN_INPUTS.index(name)]
-
-
-def loaded_warehouse(spark: SparkSession, folder: str, refreshes: int = 1) -> Store:
-    """A new warehouse, refreshed from the folder's raw tables."""
-    store = scratch_store(spark, "warehouse")
-    clean, _ = together(spark, lambda: clean_inputs(spark, folder), lambda: create_warehouse(store))
-    for _ in range(refreshes):
-        refresh_warehouse(clean, store)
-    return store
-
-
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """What each warehouse table holds after a full refresh has been run twice."""
-    return warehouse_contents(read_star(loaded_warehouse(spark, folder, refreshes=2)))
+    store = scratch_store(spark, "warehouse")
+    clean, _ = together(spark, Mart(spark, folder).warehouse_inputs, lambda: create_warehouse(store))
+    refresh_warehouse(clean, store)
+    refresh_warehouse(clean, store)
+    return warehouse_contents(read_star(store))
 
 
 def bi_fact_view(spark: SparkSession, folder: str) -> DataFrame:
     """The flat sales table behind every dashboard tab."""
-    return sales_in_folder(spark, folder, *VIEW_ATTRIBUTES)
+    return Mart(spark, folder).sales(*VIEW_ATTRIBUTES)
+
+
+def star_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``bi_fact_view``, always by joining the five stored tables on their surrogate keys."""
+    mart = Mart(spark, folder)
+    return sales_from_star(mart.star(), mart.clean, *VIEW_ATTRIBUTES)
+
+
+def star_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and orders, always from the stored fact and the date dimension."""
+    mart = Mart(spark, folder)
+    return reports.monthly_revenue(sales_from_star(mart.star(), mart.clean))
 
 
 def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored clean orders after later exports have been merged into them."""
-    staging, store = raw_tables(spark, folder), scratch_store(spark, "clean")
-    merges.store_base_orders(store, "orders", cleaned(staging)("orders"))
-    merges.merge_orders(store, "orders", staging("order_updates"))
+    mart, store = Mart(spark, folder), scratch_store(spark, "clean")
+    store.replace("orders", merges.with_order_history(mart.clean("orders")))
+    merges.merge_orders(store, "orders", mart.staged("order_updates"))
     return store.read("orders").select(
         "order_id", "customer_id", "order_status", *ORDER_TIMES, "days_to_deliver", "delivered_on_time", merges.ORIGIN
     )
@@ -123,11 +125,10 @@ def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The fact's stored delivery measures after later order exports have been merged into them."""
-    staging, store = raw_tables(spark, folder), scratch_store(spark, "warehouse")
-    clean = cleaned(staging)
+    mart, store = Mart(spark, folder), scratch_store(spark, "warehouse")
     measures = ("delivery_date_key", "days_to_deliver", "delivered_on_time")
-    orders = fact.with_date_keys(clean("orders")).select("order_id", *measures)
-    rows = fact.items_with_orders(clean("order_items"), orders, staging("order_items"))
+    orders = fact.with_date_keys(mart.clean("orders")).select("order_id", *measures)
+    rows = fact.items_with_orders(mart.clean("order_items"), orders, mart.hot_keys("order_items"))
     store.replace("deliveries", rows.select(*ITEM_KEY, *measures, F.lit(False).alias("changed")))
-    merges.merge_deliveries(store, "deliveries", staging("order_updates"), flag="changed")
+    merges.merge_deliveries(store, "deliveries", latest_versions(mart.staged("order_updates")), flag="changed")
     return store.read("deliveries")

@@ -6,35 +6,30 @@ the stored star, and straight from staging for when no warehouse has been loaded
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.cleaning import parties, products
-from martforge.cleaning.order_items import ITEM_KEY, clean_order_items
-from martforge.cleaning.orders import PURCHASED, clean_orders
+from martforge.cleaning.order_items import ITEM_KEY
 from martforge.cleaning.products import ENGLISH_CATEGORY
 from martforge.operators.lookup import lookup
-from martforge.sources.raw import Tables, raw_tables
+from martforge.operators.skew import HotKeys
+from martforge.sources.raw import Tables
 from martforge.warehouse.dates import in_calendar
-from martforge.warehouse.fact import DELIVERY_MEASURES, ITEM_AMOUNTS, items_with_orders, with_date_keys
-from martforge.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, FACT, WarehouseTable
+from martforge.warehouse.fact import DELIVERY_MEASURES, FITS_FACT, ITEM_AMOUNTS
+from martforge.warehouse.links import linked_items, linked_orders
+from martforge.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, FACT
 
 DATE_ATTRIBUTES = ("full_date", "year", "month_num", "month_name")
 VIEW_ATTRIBUTES = (ENGLISH_CATEGORY, "customer_state", "customer_city_state", "seller_state", "seller_city_state")
 MEASURES = (*ITEM_AMOUNTS, "days_to_deliver", "delivered_on_time", "delivery_date_key", "has_timeline_issue")
 
-_DESCRIBED = {
-    DIM_CUSTOMER.name: lambda staging: parties.clean_customers(staging("customers")),
-    DIM_PRODUCT.name: lambda staging: products.categorized_products(staging("products"), staging("categories")),
-    DIM_SELLER.name: lambda staging: parties.clean_sellers(staging("sellers")),
-}
 
-
-def sales_from_star(star: Mapping[str, DataFrame], *attributes: str) -> DataFrame:
-    """Item key, purchase date and measures of every sale, with the named dimension attributes.
+def sales_from_star(star: Mapping[str, DataFrame], clean: Tables, *attributes: str) -> DataFrame:
+    """Item key, purchase date and measures of every sale, with the named attributes.
 
     The fact's keys come from the dimensions it was published with, so a filled key always has a
-    match. A dimension that gives no attribute is therefore not joined at all.
+    match. A dimension that gives no attribute is therefore not joined at all. The star does not
+    hold ``order_status``, which comes from the clean orders.
     """
     fact = star[FACT.name]
     dates = star[DIM_DATE.name].select(F.col(DIM_DATE.key).alias("purchase_date_key"), *DATE_ATTRIBUTES)
@@ -43,7 +38,10 @@ def sales_from_star(star: Mapping[str, DataFrame], *attributes: str) -> DataFram
         sales = sales.where(f"{dimension.key} IS NOT NULL")
         if wanted := [name for name in attributes if name in dimension.columns]:
             described = star[dimension.name].select(dimension.key, *wanted)
-            sales = lookup(sales, described, dimension.key, "inner", spread_by=ITEM_KEY, sample_from=fact)
+            sales = lookup(sales, described, dimension.key, "inner", spread_by=ITEM_KEY, hot=HotKeys(fact))
+    if "order_status" in attributes:
+        statuses = clean("orders").select("order_id", "order_status")
+        sales = lookup(sales, statuses, "order_id", spread_by=ITEM_KEY, hot=HotKeys(fact))
     return sales.select(*ITEM_KEY, *DATE_ATTRIBUTES, *attributes, *MEASURES)
 
 
@@ -52,12 +50,8 @@ def sales_from_staging(staging: Tables, *attributes: str) -> DataFrame:
 
     Attributes are the customer and seller columns, the category names and ``order_status``.
     """
-    staged_items = staging("order_items")
-    items = clean_order_items(staged_items)
-    for dimension in (DIM_SELLER, DIM_PRODUCT):
-        members = known_members(staging, dimension, *attributes)
-        items = lookup(items, members, dimension.natural_key, "inner", spread_by=ITEM_KEY, sample_from=staged_items)
-    sales = items_with_orders(items, sale_orders(staging, *attributes), staged_items)
+    items = linked_items(staging, sale_orders(staging, *attributes), "inner", *attributes)
+    sales = items.where(f"has_seller AND has_product AND {FITS_FACT}")
     return FACT.typed(
         sales.selectExpr(
             *ITEM_KEY,
@@ -71,30 +65,9 @@ def sales_from_staging(staging: Tables, *attributes: str) -> DataFrame:
     )
 
 
-def sales_in_folder(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
-    """``sales_from_staging`` over a folder of raw tables."""
-    return sales_from_staging(raw_tables(spark, folder), *attributes)
-
-
 def sale_orders(staging: Tables, *attributes: str) -> DataFrame:
     """The orders whose items can be sales: bought within the calendar by a known customer."""
-    staged = staging("orders")
-    orders = with_date_keys(clean_orders(staged)).withColumn("full_date", F.col(PURCHASED).cast("date"))
-    placed = lookup(
-        orders.where(in_calendar(F.col("full_date"))),
-        known_members(staging, DIM_CUSTOMER, *attributes),
-        "customer_id",
-        "inner",
-        spread_by=["order_id"],
-        sample_from=staged,
-    )
-    wanted = [name for name in attributes if name in placed.columns]
+    orders = linked_orders(staging("orders"), staging, *attributes)
+    placed = orders.where(F.col("has_customer") & in_calendar(F.col("full_date")))
+    wanted = [name for name in attributes if name in orders.columns]
     return placed.select("order_id", "full_date", *DELIVERY_MEASURES, *wanted)
-
-
-def known_members(staging: Tables, dimension: WarehouseTable, *attributes: str) -> DataFrame:
-    """The ids that the dimension would hold, with those of the attributes that belong to it."""
-    wanted = [name for name in attributes if name in dimension.columns and name not in dimension.natural_key]
-    if not wanted:
-        return staging(dimension.clean_table).select(*dimension.natural_key).distinct()
-    return _DESCRIBED[dimension.name](staging).select(*dimension.natural_key, *wanted)

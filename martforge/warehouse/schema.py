@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.operators.rules import Rule, filled, never, unique
+from martforge.operators.rules import Rule, filled, never, numbered, unique
 
 AMOUNT = "decimal(10,2)"
 AMOUNT_LIMIT = 10**8
@@ -13,9 +13,10 @@ DAYS = "decimal(10,1)"
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A table's definition. The first column is the primary key.
+    """A table's definition.
 
-    Spark enforces no constraints on Parquet, so they are checked as rules before publishing.
+    The first column is the primary key, which is a row number if the table is built from a
+    ``clean_table``. Spark enforces no constraints on Parquet, so they are checked before publishing.
     """
 
     name: str
@@ -28,15 +29,20 @@ class WarehouseTable:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def attributes(self) -> list[str]:
+        return list(self.columns)[1:]
+
     @property
     def amounts(self) -> list[str]:
         return [name for name, data_type in self.columns.items() if data_type == AMOUNT]
 
     @property
     def constraints(self) -> list[Rule]:
-        """Both keys are filled and unique, and no text is over its length."""
+        """Both keys are filled and unique, a surrogate key runs from 1, and no text is over its length."""
+        primary_key = numbered(self.key) if self.clean_table else unique(self.key)
         too_long = [never(name, "length", f"length({name}) > {limit}") for name, limit in self.max_lengths.items()]
-        return [*filled(self.key, *self.natural_key), unique(self.key), unique(*self.natural_key), *too_long]
+        return [*filled(self.key, *self.natural_key), primary_key, unique(*self.natural_key), *too_long]
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in order and type. A number too large for its type becomes null."""
