@@ -49,7 +49,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    return exact, [f"{round(value, 7) + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
 def _is_same_value(found: object, wanted: object) -> bool:

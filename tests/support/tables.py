@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from martforge.sources.schemas import ORDER_TIMES, PRODUCT_COUNTS, PRODUCT_SIZES, SCHEMAS
+from martforge.sources.csv_exports import MISSING_TOKENS
+from martforge.sources.schemas import ORDER_TIMES, PRODUCT_COUNTS, PRODUCT_SIZES, SCHEMAS, business_columns
 
 NAN, INF = math.nan, math.inf
 
@@ -84,6 +85,16 @@ def staged(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
 
+def staged_tuples(spark: SparkSession, table: str, *rows: Sequence) -> DataFrame:
+    """As ``staged``, from the leading business columns' values in order."""
+    return staged(spark, table, *(dict(zip(business_columns(SCHEMAS[table].names), row)) for row in rows))
+
+
+def as_loaded_from_csv(value: object) -> object:
+    """What a value is after a trip through CSV: null if it is written like a missing one."""
+    return None if str(value) in MISSING_TOKENS else value
+
+
 def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write every raw table into the folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -93,7 +104,7 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
 
 
 def awkward_marketplace(seed: int = 0) -> dict[str, list[dict]]:
-    """All tables, with one value in ten odd, repeated keys, and a third of the items on one seller."""
+    """All tables, with one value in ten odd, repeated keys, and a third of the items in one order and on one seller."""
     rng = random.Random(seed)
 
     def mostly(usual: object, odd: Sequence) -> object:
@@ -148,8 +159,8 @@ def awkward_marketplace(seed: int = 0) -> dict[str, list[dict]]:
         "order_items": (
             2_500,
             lambda: {
-                "order_id": rng.choice(["o1", some_id("o", 300), some_id("o", 300)]),
-                "order_item_id": mostly(rng.randint(1, 8), [None, 0, -1]),
+                "order_id": (order_id := rng.choice(["big", some_id("o", 300), some_id("o", 300)])),
+                "order_item_id": mostly(rng.randint(1, 500 if order_id == "big" else 8), [None, 0, -1]),
                 "product_id": some_id("p", 40),
                 "seller_id": rng.choice(["s1", some_id("s", 15), some_id("s", 15)]),
                 "shipping_limit_date": time_near(some_moment()),
@@ -190,6 +201,8 @@ def awkward_marketplace(seed: int = 0) -> dict[str, list[dict]]:
         "review_csv": (80, lambda: {"file_name": f"{rng.choice([2022, 2023])}.csv", "record": rng.choice(RECORDS)}),
     }
     tables = {table: [make() for _ in range(count)] for table, (count, make) in makers.items()}
+    tables["orders"].append({"order_id": "big", "customer_id": "big", **dict.fromkeys(ORDER_TIMES, "2022-11-25 09:00:00")})
+    tables["customers"].append({"customer_id": "big", "customer_unique_id": "u1", "customer_state": "VO"})
     for rows in tables.values():
         for row, position in zip(rows, rng.sample(range(-5, 3 * len(rows)), len(rows))):
             row["source_row"] = position
