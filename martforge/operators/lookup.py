@@ -48,3 +48,12 @@ def lookup(
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, _SALT], how).drop(_SALT)
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A part of ``table`` that holds every key of ``rows``, to join them with.
+
+    If ``rows`` are few, the rest of the table is dropped as it is scanned and so never shuffled.
+    """
+    keys = rows.select(*key)
+    return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_BYTES = 2**20
+SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
 MIN_SAMPLE_FRACTION = 1e-4
 MAX_HOT_KEYS = 1_000
 
@@ -25,17 +25,23 @@ class HotKeys:
         """The ``xxhash64`` of each hot key. Beyond ``MAX_HOT_KEYS``, keys hold under a thousandth of the rows."""
         key = tuple(key)
         if key not in self._found:
-            fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(estimated_bytes(self._rows), 1)))
-            sample = self._rows.sample(fraction, seed=0).select(F.xxhash64(*key).alias("key_hash"))
-            counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-            limit = max(1, counts.pop(None, 0) / (2 * shuffle_partitions(self._rows)))
-            self._found[key] = [key_hash for key_hash, count in counts.items() if count > limit]
+            self._found[key] = self._find(key)
         return self._found[key]
 
     def cluster(self, rows: DataFrame, *key: str) -> DataFrame:
         """Partition by the key, so that later steps on it share one shuffle; but not if a key is hot."""
         return rows if self.hashes(key) else rows.repartition(*key)
 
+    def _find(self, key: Sequence[str]) -> list[int]:
+        partitions = shuffle_partitions(self._rows)
+        fraction = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(self._rows), 1)
+        sample = self._rows.sample(min(1.0, max(MIN_SAMPLE_FRACTION, fraction)), seed=0)
+        # The rollup's grand total, the size of the sample, comes as the count of the null hash.
+        commonest = sample.select(F.xxhash64(*key).alias("hash")).rollup("hash").count().orderBy(F.desc("count"))
+        counts = dict(commonest.take(MAX_HOT_KEYS + 1))
+        limit = max(1, counts.pop(None, 0) / (2 * partitions))
+        return [key_hash for key_hash, count in counts.items() if count > limit]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""

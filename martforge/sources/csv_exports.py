@@ -122,7 +122,8 @@ def stage_export(table: str, path: str, store: Store, strict: bool = False, **no
 def _read_fields(spark: SparkSession, table: str, path: str) -> DataFrame:
     """The table's columns as text, found by their header names, with missing-value tokens as null."""
     wanted = SCHEMAS[table].names
-    first_line = "".join(line for (line,) in spark.read.text(path, lineSep="\n").take(1))
+    file_starts = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    first_line = "".join(line for (line,) in file_starts.take(1))
     header = next(csv.reader([first_line]))
     if absent := [name for name in business_columns(wanted) if name not in header]:
         raise ExportError(f"The export of {table} lacks the columns {', '.join(absent)}")

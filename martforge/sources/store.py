@@ -119,8 +119,8 @@ class Store:
 
         rows = folders(table, state.rows)
         if state.changes:
-            changes = last_per_key(folders(table + _CHANGES, state.changes), state.key, _LOAD)
-            rows = rows.join(changes, list(state.key), "left_anti").unionByName(changes)
+            changes = folders(table + _CHANGES, state.changes)
+            rows = rows.join(changes, list(state.key), "left_anti").unionByName(last_per_key(changes, state.key, _LOAD))
         return rows.select(*columns)
 
     def _marker_names(self) -> list[str]:

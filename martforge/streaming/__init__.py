@@ -1,5 +1,5 @@
 """Keeping tables current while rows arrive, with the same results as the batch jobs.
 
-No row is ever too late, so there are no watermarks. The work of a micro-batch follows the batch,
-not the history: what must be remembered lives in Spark's state store or in date-partitioned files.
+No row is ever too late, so there are no watermarks. What must be remembered lives in Spark's state
+store, or in files of which a batch reads only those that its own rows can affect.
 """

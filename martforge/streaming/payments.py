@@ -1,8 +1,9 @@
 """The payment-method figures, kept current while payments arrive.
 
-The state store remembers each payment's first copy. Payments that are new simply add to the stored
-sums. Only when a copy with a lower ``source_row`` overturns one already counted are the sums taken
-afresh from the stored payments; subtracting instead would leave floating-point residue behind.
+The state store remembers each payment's first copy, and the batch in which the payment first
+arrived. Sums are stored per such arrival. When a copy with a lower ``source_row`` overturns one
+already counted, only that arrival's sums are taken afresh from the stored payments; subtracting the
+old copy instead would leave floating-point residue behind.
 """
 
 from pyspark.sql import DataFrame
@@ -11,66 +12,62 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martforge.cleaning.payments import PAYMENT_KEY, SCREEN, describe_payments
 from martforge.functions.numbers import percent, ratio
-from martforge.runtime import materialize, together
 from martforge.sources.schemas import SOURCE_ROW
 from martforge.sources.store import Load, Store
 from martforge.streaming.sink import start_into_store
 
-PAYMENTS, SUMS = "payments", "payment_sums"
+PAYMENTS, SUMS, SUMMARY = "payments", "payment_sums", "payment_summary"
 
 
 def start_payment_summary(staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the clean payments, and their sums per method, in the store."""
-    return start_into_store(_changed_first_copies(staged), store, SUMS, _write_batch, every)
+    """Keep the clean payments, and their figures per method, in the store."""
+    return start_into_store(_changed_first_copies(staged), store, SUMMARY, _write_batch, every)
 
 
 def current_payment_summary(store: Store) -> DataFrame:
     """Per payment method: payments, their value, mean installments and the share paid in installments."""
-    records = F.col("payment_records")
-    return store.read(SUMS).select(
-        "payment_type",
-        records,
-        "total_payment_value",
-        ratio(F.col("installments"), records).alias("avg_installments"),
-        percent(F.col("installment_payments"), records).alias("installment_payment_rate"),
-    )
+    return store.read(SUMMARY)
 
 
 def _changed_first_copies(staged: DataFrame) -> DataFrame:
-    """The clean payments whose first copy came in this batch, and ``is_new`` unless it overturns another."""
+    """The clean payments whose first copy came in this batch, with their ``arrival``."""
     # Within a stream this is the micro-batch's own timestamp, which a replay keeps.
-    this_batch = F.current_timestamp()
+    this_batch = F.unix_micros(F.current_timestamp())
     copy = F.struct(SOURCE_ROW, "batch", "payment_type", "payment_installments", "payment_value")
     firsts = (
         SCREEN.usable(staged)
         .withColumn("batch", this_batch)
         .groupBy(*PAYMENT_KEY)
-        .agg(F.min(copy).alias("first"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .agg(F.min(copy).alias("first"), F.min("batch").alias("arrival"))
         .where(F.col("first.batch") == this_batch)
     )
-    return describe_payments(firsts.select(*PAYMENT_KEY, "first.*", "is_new").drop(SOURCE_ROW, "batch"))
+    return describe_payments(firsts.select(*PAYMENT_KEY, "first.*", "arrival").drop(SOURCE_ROW, "batch"))
 
 
 def _write_batch(batch: DataFrame, load: Load) -> None:
-    changes = materialize(batch)
-    overturning = changes.where("NOT is_new").drop("is_new")
-    added, only_additions = together(
-        batch.sparkSession, lambda: load.append(PAYMENTS, changes.where("is_new").drop("is_new")), overturning.isEmpty
+    # With the arrival in the key, a filter on it reaches the files and skips those of other batches.
+    changed = load.upsert(PAYMENTS, batch, ["arrival", *PAYMENT_KEY])
+    is_touched = F.col("arrival").isin([arrival for (arrival,) in changed.select("arrival").distinct().collect()])
+    sums = _sums_by_arrival(load.read(PAYMENTS).where(is_touched))
+    if SUMS in load.store:
+        sums = sums.unionByName(load.read(SUMS).where(~is_touched))
+    load.replace(SUMMARY, _summary(load.replace(SUMS, sums)))
+
+
+def _sums_by_arrival(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("arrival", "payment_type").agg(
+        F.count("*").alias("records"),
+        F.sum("payment_value").alias("value"),
+        F.sum("payment_installments").alias("installments"),
+        F.count_if("is_installment_payment").alias("installment_payments"),
     )
-    if not only_additions:
-        load.upsert(PAYMENTS, overturning, PAYMENT_KEY)
-    if only_additions and SUMS in load.store:
-        terms = _as_sums(added).unionByName(load.read(SUMS))
-    else:
-        terms = _as_sums(load.read(PAYMENTS))
-    load.replace(SUMS, terms.groupBy("payment_type").agg(*(F.sum(name).alias(name) for name in terms.columns[1:])))
-
-
-def _as_sums(payments: DataFrame) -> DataFrame:
-    return payments.selectExpr(
-        "payment_type",
-        "1L AS payment_records",
-        "payment_value AS total_payment_value",
-        "payment_installments AS installments",
-        "bigint(is_installment_payment) AS installment_payments",
+
+
+def _summary(sums: DataFrame) -> DataFrame:
+    records = F.sum("records")
+    return sums.groupBy("payment_type").agg(
+        records.alias("payment_records"),
+        F.sum("value").alias("total_payment_value"),
+        ratio(F.sum("installments"), records).alias("avg_installments"),
+        percent(F.sum("installment_payments"), records).alias("installment_payment_rate"),
     )

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martforge.cleaning.order_items import ITEM_KEY, SCREEN, describe_items
 from martforge.operators.combine import union_all
 from martforge.operators.dedup import first_per_key
-from martforge.operators.lookup import lookup
-from martforge.operators.skew import HotKeys
+from martforge.operators.lookup import lookup, narrowed_to
+from martforge.operators.skew import HotKeys, fits_broadcast
 from martforge.runtime import concurrently, spill
 from martforge.sources.raw import Tables
 from martforge.sources.schemas import SOURCE_ROW
@@ -45,17 +45,17 @@ def start_daily_revenue(items: DataFrame, staging: Tables, store: Store, every:
     )
 
     def write_batch(batch: DataFrame, load: Load) -> None:
-        dated = lookup(batch, orders, "order_id", "inner", spread_by=[SOURCE_ROW])
+        batch = spill(batch)
+        dated = _matching(batch, orders, "order_id", batch)
         arrived = load.append(LEDGER, _laid_out_by_date(dated), partition_by=["purchase_year"])
         copies, totals = arrived.withColumn("sign", F.lit(1)), []
         if LEDGER in load.store:
-            earlier = _of_same_orders(load.store.read(LEDGER), arrived)
+            earlier = spill(_of_same_orders(load.store.read(LEDGER), arrived))
             copies = copies.unionByName(earlier.withColumn("sign", F.explode(F.lit([-1, 1]))))
             totals = [load.read(DAILY_TOTALS)]
 
-        sales = first_per_key(copies, ["sign", *ITEM_KEY], SOURCE_ROW).where(FITS_FACT)
-        for members in (products, sellers):
-            sales = lookup(sales, members, members.columns, "inner", spread_by=ITEM_KEY, hot=HotKeys(copies))
+        firsts = first_per_key(copies, [*ITEM_KEY, "sign"], SOURCE_ROW).where(FITS_FACT)
+        sales = _matching(_matching(firsts, products, "product_id", copies), sellers, "seller_id", copies)
         load.replace(DAILY_TOTALS, _added_up([*totals, _signed_totals(FACT.typed(sales))]))
 
     usable = describe_items(SCREEN.usable(items))
@@ -68,6 +68,13 @@ def current_daily_revenue(store: Store) -> DataFrame:
     return store.read(DAILY_TOTALS).withColumn("revenue", F.col("revenue").cast("double"))
 
 
+def _matching(items: DataFrame, static: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """The items joined to a static table; ``source`` is the stored table that they were taken from."""
+    if not fits_broadcast(static):
+        static = narrowed_to(static, source, [key])
+    return lookup(items, static, key, "inner", spread_by=[SOURCE_ROW], hot=HotKeys(source))
+
+
 def _laid_out_by_date(items: DataFrame) -> DataFrame:
     """Each file gets a narrow span of days, so that its statistics let a later batch skip it."""
     by_year = items.withColumn("purchase_year", F.year("full_date"))

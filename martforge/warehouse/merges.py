@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martforge.cleaning.order_items import ITEM_KEY
 from martforge.cleaning.orders import VERSION, latest_versions
-from martforge.operators.lookup import lookup
+from martforge.operators.lookup import lookup, narrowed_to
 from martforge.operators.ordering import number_rows
 from martforge.operators.rules import Validation
 from martforge.runtime import materialize, together
@@ -97,12 +97,8 @@ def _dimension_changes(dimension: WarehouseTable, stored: DataFrame, clean: Data
 
 
 def _beside_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add the struct ``stored``: the named columns of the stored row with the same key, or null.
-
-    The key is unique on both sides. The semi join comes first so that Spark can broadcast a small
-    delivery; an outer join alone would shuffle the whole stored table however little arrives.
-    """
-    touched = stored.join(rows.select(*key), list(key), "left_semi")
+    """Add the struct ``stored``: the named columns of the stored row with the same unique key, or null."""
+    touched = narrowed_to(stored, rows, key)
     return rows.join(touched.select(*key, F.struct(*columns).alias("stored")), list(key), "left")
 
 
