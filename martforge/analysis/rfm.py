@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martforge.dashboard import measures
 from martforge.functions.numbers import mean, percent, total
-from martforge.operators.ordering import rank_values, value_at
+from martforge.operators.ordering import values_at
 from martforge.runtime import materialize, together
 
 CUSTOMER = "customer_unique_id"
@@ -77,6 +77,6 @@ def summarize_segments(customers: DataFrame) -> DataFrame:
 def _cut_points(customers: DataFrame) -> dict[str, list[float]]:
     """For each measure, the values at the four inner quintile positions: twelve numbers in all."""
     values = customers.unpivot([], ["recency", "frequency", "monetary"], "measure", "value")
-    ranked = rank_values(values.groupBy("measure", "value").agg(F.count("*").alias("rows")), ["measure"])
-    cuts = [value_at(F.expr(f"{step} * (group_rows - 1) DIV {SCORES}")) for step in range(1, SCORES)]
-    return dict(ranked.groupBy("measure").agg(F.array(*cuts)).collect())
+    counts = values.groupBy("measure", "value").agg(F.count("*").alias("rows"))
+    positions = {f"cut_{step}": F.expr(f"{step} * (group_rows - 1) DIV {SCORES}") for step in range(1, SCORES)}
+    return dict(values_at(counts, ["measure"], positions).select("measure", F.array(*positions)).collect())

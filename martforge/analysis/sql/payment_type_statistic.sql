@@ -1,7 +1,8 @@
 -- uses: clean_payments
 -- The chi-square test up to its p-value, for which SQL has no function.
 WITH first_payments AS (
-    SELECT ('0x' || md5(order_id)[:8])::BIGINT % 2 = 1 AS in_b, arg_min(payment_type, payment_sequential) AS payment_type
+    SELECT ('0x' || md5(order_id)[:8])::BIGINT % 2 = 1 AS in_b,
+        arg_min(payment_type, payment_sequential) AS payment_type
     FROM clean_payments
     GROUP BY order_id
 ), methods AS (

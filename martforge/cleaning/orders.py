@@ -18,7 +18,11 @@ from martforge.sources.schemas import ORDER_TIMES, SOURCE_ROW
 
 PURCHASED, APPROVED, HANDED_OVER, DELIVERED, ESTIMATED = ORDER_TIMES
 
-PROGRESS_FLAGS = {"is_approved": APPROVED, "is_delivered_to_carrier": HANDED_OVER, "is_delivered_to_customer": DELIVERED}
+PROGRESS_FLAGS = {
+    "is_approved": APPROVED,
+    "is_delivered_to_carrier": HANDED_OVER,
+    "is_delivered_to_customer": DELIVERED,
+}
 # Each flag's first time should not come before its second.
 TIMELINE_FLAGS = {
     "approved_before_purchase": (APPROVED, PURCHASED),

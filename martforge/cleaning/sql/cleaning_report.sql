@@ -34,7 +34,7 @@ WITH fates AS (
     SELECT table_name, step_no, step, kept,
         (SELECT count(*) FROM fates WHERE fates.table_name = listed.table_name AND fates.step = listed.step)
             - if(step = 'duplicate', kept, 0) AS rows_removed
-    FROM (SELECT table_name, kept, unnest(steps) AS step, generate_subscripts(steps, 1)::INT AS step_no FROM jobs) listed
+    FROM (SELECT *, unnest(steps) AS step, generate_subscripts(steps, 1)::INT AS step_no FROM jobs) listed
 )
 SELECT table_name, step_no, step,
     (kept + sum(rows_removed) OVER (PARTITION BY table_name ORDER BY step_no DESC))::BIGINT AS rows_in,

@@ -67,7 +67,8 @@ class Selection:
 
     @property
     def _picks(self) -> dict[str, Sequence | None]:
-        return dict(zip(FILTER_COLUMNS.values(), (self.years, self.categories, self.customer_states, self.seller_states)))
+        picks = (self.years, self.categories, self.customer_states, self.seller_states)
+        return dict(zip(FILTER_COLUMNS.values(), picks))
 
     def _passed_so_far(self) -> list[Column]:
         """The condition after the date range, then after each further filter."""

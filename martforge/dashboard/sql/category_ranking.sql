@@ -10,6 +10,6 @@ SELECT product_category_name_english, revenue::DOUBLE AS total_revenue, order_co
     rank() OVER (ORDER BY revenue DESC)::INT AS revenue_rank,
     rank() OVER (ORDER BY order_count DESC)::INT AS order_rank,
     rank() OVER (ORDER BY item_count DESC)::INT AS item_rank,
-    (SELECT 1 + count(*) FROM categories other WHERE other.revenue * own.item_count > own.revenue * other.item_count)::INT
-        AS avg_value_rank
+    (SELECT 1 + count(*) FROM categories other
+        WHERE other.revenue * own.item_count > own.revenue * other.item_count)::INT AS avg_value_rank
 FROM categories own

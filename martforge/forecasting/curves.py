@@ -16,6 +16,8 @@ CHANGEPOINT_PRIOR_SCALE = 0.05
 WEEKLY, YEARLY = (7, 3, 0.15), (365.25, 6, 0.03)
 YEARLY_FROM_DAYS = 730
 RECENT_DAYS = 90
+# The mean forecast stays within these multiples of the recent mean: short of halving or doubling it.
+PLAUSIBLE_CHANGE = (0.55, 1.8)
 OUTLIER_SPREADS = 3
 FITTING_PASSES = 5
 INTERVAL = (0.1, 0.9)
@@ -51,9 +53,8 @@ def forecast(history: np.ndarray, horizon: int) -> np.ndarray:
     trust_in_trend = days / (days + horizon) / 2
     level = flat + trust_in_trend * (trend[days:] - flat)
     point = level * season[days:] * history.max()
-    # No extrapolation is allowed to double or halve the last quarter.
     recent = history[-RECENT_DAYS:].mean()
-    point *= np.clip(point.mean(), 0.55 * recent, 1.8 * recent) / point.mean()
+    point *= recent * np.clip(point.mean() / recent, *PLAUSIBLE_CHANGE) / point.mean()
 
     misses = (history / history.max() / (trend * season)[:days] - 1)[-4 * RECENT_DAYS :]
     doubt_about_level = np.abs(trend[days:] - flat) / level / 2

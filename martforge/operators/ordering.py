@@ -6,7 +6,9 @@ numbering then see the same ones, whichever executors come and go. There are one
 per range, however many rows there are, which is what makes them safe to collect and broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,12 +35,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return ranged.select(number.alias(name), *rows.columns)
 
 
-def rank_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+def rank_values(counts: DataFrame, group: Sequence[str], near: Iterable[Column] | None = None) -> DataFrame:
     """Place each distinct value within its group.
 
     ``counts`` has the group's columns, ``value`` and ``rows``, the number of times the value occurs.
     The result adds ``rows_below``, the group's rows with a smaller value, and ``group_rows``.
     A repeated value is a single input row and a large group spans several ranges, so neither skews.
+
+    ``near`` are zero-based positions in terms of ``group_rows``. If they are given, the ranges of a
+    large group that hold none of them are left out, and never sorted.
     """
     ranged = materialize(counts.repartitionByRange(*group, "value").withColumn(_RANGE, F.spark_partition_id()))
     ranged = ranged.withColumn("_piece", F.struct(_RANGE, *group))
@@ -46,26 +51,31 @@ def rank_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     whole_group = Window.partitionBy(*(f"_piece.{name}" for name in group))
     split_pieces = (
         ranged.groupBy("_piece")
-        .agg(F.sum("rows").alias("size"))
-        .select(
-            "_piece",
-            (F.sum("size").over(whole_group.orderBy(f"_piece.{_RANGE}")) - F.col("size")).alias("_earlier"),
-            (F.sum("size").over(whole_group) - F.col("size")).alias("_elsewhere"),
-        )
-        .where("_elsewhere > 0")
+        .agg(F.sum("rows").alias("_size"))
+        .withColumn("_earlier", F.sum("_size").over(whole_group.orderBy(f"_piece.{_RANGE}")) - F.col("_size"))
+        .withColumn("group_rows", F.sum("_size").over(whole_group))
+        .where("_size < group_rows")
     )
+    placed = ranged.join(F.broadcast(split_pieces), "_piece", "left")
+    if near is not None:
+        holds = (position.between(F.col("_earlier"), F.expr("_earlier + _size - 1")) for position in near)
+        placed = placed.where(reduce(or_, holds, F.isnull("group_rows")))
 
     piece = Window.partitionBy("_piece")
-    return ranged.join(F.broadcast(split_pieces), "_piece", "left").select(
+    return placed.select(
         *counts.columns,
         (F.sum("rows").over(piece.orderBy("value")) - F.col("rows") + F.zeroifnull("_earlier")).alias("rows_below"),
-        (F.sum("rows").over(piece) + F.zeroifnull("_elsewhere")).alias("group_rows"),
+        F.coalesce("group_rows", F.sum("rows").over(piece)).alias("group_rows"),
     )
 
 
-def value_at(position: Column) -> Column:
-    """Aggregate over ``rank_values``: the group's value at a zero-based position in ascending order."""
-    return F.max(F.when(F.col("rows_below") <= position, F.col("value")))
+def values_at(counts: DataFrame, group: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
+    """One row per group with ``group_rows`` and its ascending values at the named positions.
+
+    ``counts`` and the positions are as for ``rank_values``.
+    """
+    values = (F.max(F.when(F.col("rows_below") <= at, F.col("value"))).alias(name) for name, at in positions.items())
+    return rank_values(counts, group, positions.values()).groupBy(*group, "group_rows").agg(*values)
 
 
 def exact_quantiles(counts: DataFrame, group: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
@@ -74,10 +84,10 @@ def exact_quantiles(counts: DataFrame, group: Sequence[str], levels: Mapping[str
     ``counts`` is as for ``rank_values``. Spark's ``percentile`` gives the same numbers, but holds all
     distinct values of a group in one task's memory.
     """
-    quantiles = []
+    neighbours, quantiles = {}, []
     for name, level in levels.items():
-        position = (F.col("group_rows") - 1) * level
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        weight = F.max(position - F.floor(position))
+        position, lower, upper = (F.col("group_rows") - 1) * level, F.col(f"{name}_lower"), F.col(f"{name}_upper")
+        neighbours |= {f"{name}_lower": F.floor(position), f"{name}_upper": F.ceil(position)}
+        weight = position % 1
         quantiles.append(F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight).alias(name))
-    return rank_values(counts, group).groupBy(*group).agg(F.max("group_rows").alias("group_rows"), *quantiles)
+    return values_at(counts, group, neighbours).select(*group, "group_rows", *quantiles)

@@ -1,14 +1,15 @@
-"""Data rules: what a table promises, counted in one pass and optionally enforced."""
+"""Data rules: what a table promises, counted and optionally enforced."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.combine import aggregate_rows
-from martforge.runtime import materialize
+from martforge.operators.combine import aggregate_rows, union_all
+from martforge.runtime import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ class Rule:
     name: str
     violations: str
     rows_checked: str = "count(*)"
+    needs_shuffle: bool = False
 
     @property
     def label(self) -> str:
@@ -54,7 +56,7 @@ def in_range(allowed: str, *columns: str) -> list[Rule]:
 def unique(*key: str) -> Rule:
     """No two rows share the key; every copy after the first is a violation."""
     columns = ",".join(key)
-    return Rule(columns, "unique", f"count(*) - count(DISTINCT struct({columns}))")
+    return Rule(columns, "unique", f"count(*) - count(DISTINCT struct({columns}))", needs_shuffle=True)
 
 
 def numbered(column: str) -> Rule:
@@ -69,14 +71,12 @@ def numbered(column: str) -> Rule:
 
 def check(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``column_name``, ``rule``, ``rows_checked`` and ``violations``."""
-    return aggregate_rows(
-        rows,
-        (
-            f"'{rule.column}' AS column_name, '{rule.name}' AS rule,"
-            f" {rule.rows_checked} AS rows_checked, {rule.violations} AS violations"
-            for rule in rules
-        ),
-    )
+
+    def finding(rule: Rule) -> str:
+        names = f"'{rule.column}' AS column_name, '{rule.name}' AS rule"
+        return f"{names}, {rule.rows_checked} AS rows_checked, {rule.violations} AS violations"
+
+    return union_all(aggregate_rows(rows, map(finding, in_pass)) for in_pass in _passes(rules))
 
 
 @dataclass(frozen=True)
@@ -89,10 +89,15 @@ class Validation:
 
 def validate(subject: str, rows: DataFrame, rules: Sequence[Rule], strict: bool = False) -> Validation:
     """Check the rules now. Broken ones are logged, or raised in strict mode."""
-    size, *counts = rows.selectExpr("count(*)", *(rule.violations for rule in rules)).collect()[0]
-    violations = {rule.label: count for rule, count in zip(rules, counts) if count}
+
+    def count(in_pass: list[Rule]) -> dict[str, int]:
+        counters = (f"{rule.violations} AS `{rule.label}`" for rule in in_pass)
+        return rows.selectExpr("count(*) AS rows", *counters).first().asDict()
+
+    counts = ChainMap(*concurrently(rows.sparkSession, count, _passes(rules)))
+    violations = {rule.label: counts[rule.label] for rule in rules if counts[rule.label]}
     report_violations(subject, violations, strict)
-    return Validation(size, violations)
+    return Validation(counts["rows"], violations)
 
 
 def enforce(subject: str, findings: DataFrame) -> DataFrame:
@@ -112,3 +117,9 @@ def report_violations(subject: str, violations: Mapping[str, int], strict: bool)
     if strict:
         raise error
     log.warning("%s", error)
+
+
+def _passes(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """Rules share one pass, except those that shuffle: they would drag every other counter along."""
+    shared = [rule for rule in rules if not rule.needs_shuffle]
+    return ([shared] if shared else []) + [[rule] for rule in rules if rule.needs_shuffle]

@@ -82,15 +82,16 @@ def correlations(pairs: ColumnPairs) -> DataFrame:
     cells = _joint_counts(pairs.values(("double", "double")))
     margins = cells.unpivot([PAIR, "rows"], list(_SIDES), "side", "value").groupBy(PAIR, "side", "value")
     ranks = rank_values(margins.agg(F.sum("rows").alias("rows")), [PAIR, "side"])
-    ranks = spill(ranks.selectExpr(PAIR, "side", "value", "rows_below + (rows - group_rows) / 2 AS centred_rank"))
+    ranks = spill(ranks.selectExpr(PAIR, "side", "value", "rows_below + (rows - group_rows) / 2 AS rank"))
 
     # A constant column gets no centre, which makes its coefficients null.
     centres = cells.groupBy(PAIR).agg(
-        *(F.expr(f"if(min({side}) < max({side}), sum(rows * {side}) / sum(rows), NULL) AS mean_{side}") for side in _SIDES)
+        F.expr("if(min(a) < max(a), sum(rows * a) / sum(rows), NULL) AS mean_a"),
+        F.expr("if(min(b) < max(b), sum(rows * b) / sum(rows), NULL) AS mean_b"),
     )
     ranked = cells
     for side in _SIDES:
-        of_side = ranks.where(F.col("side") == side).selectExpr(PAIR, f"value AS {side}", f"centred_rank AS rank_{side}")
+        of_side = ranks.where(F.col("side") == side).selectExpr(PAIR, f"value AS {side}", f"rank AS rank_{side}")
         ranked = lookup(ranked, of_side, [PAIR, side], "inner", spread_by=_SIDES, hot=HotKeys(cells))
     results = (
         ranked.join(F.broadcast(centres), PAIR)
@@ -152,7 +153,8 @@ def _cramers_v(pairs: ColumnPairs, values: DataFrame) -> DataFrame:
             F.expr("sum(cast(rows_a AS decimal(18)) * cast(rows_b AS decimal(18))) AS filled_weight"),
         )
     )
-    from_empty = "double(cast(pair_count AS decimal(18)) * cast(pair_count AS decimal(18)) - filled_weight) / pair_count"
+    whole_weight = "cast(pair_count AS decimal(18)) * cast(pair_count AS decimal(18))"
+    from_empty = f"double({whole_weight} - filled_weight) / pair_count"
     results = (
         sums.withColumn("chi_square", F.expr(f"if(least(levels_a, levels_b) > 1, from_filled + {from_empty}, NULL)"))
         .withColumn("cramers_v", F.expr("sqrt(try_divide(chi_square / pair_count, least(levels_a, levels_b) - 1))"))

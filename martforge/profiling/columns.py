@@ -22,6 +22,9 @@ from martforge.sources.schemas import EXPORTS, business_columns
 SLOT = "slot"
 IS_MISSING = "text IS NULL AND number IS NULL"
 
+# Whole tables by name, or each table's name with some of its columns.
+Wanted = Iterable[str] | Mapping[str, Sequence[str]]
+
 
 class ProfiledColumn(NamedTuple):
     slot: int
@@ -59,8 +62,8 @@ class ColumnSet:
         return cls(tables, tuple(ProfiledColumn(slot, *field) for slot, field in enumerate(fields)))
 
     @classmethod
-    def staged(cls, staging: Tables, wanted: Iterable[str] | Mapping[str, Sequence[str]] = tuple(EXPORTS)) -> "ColumnSet":
-        """The staged tables by name: whole, or only the columns that ``wanted`` maps them to."""
+    def staged(cls, staging: Tables, wanted: Wanted = tuple(EXPORTS)) -> "ColumnSet":
+        """The wanted columns of the staged tables."""
         columns = wanted if isinstance(wanted, Mapping) else dict.fromkeys(wanted, "*")
         return cls.of({raw_name(table): staging(table).select(*names) for table, names in columns.items()})
 

@@ -79,7 +79,8 @@ def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Colu
 def histograms(columns: ColumnSet, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Per numeric column: equal-width bins from its least to its greatest value, empty ones included."""
     values = columns.numbers().cells().select(SLOT, finite(F.col("number")).alias("value")).dropna()
-    extremes = F.broadcast(materialize(values.groupBy(SLOT).agg(F.min("value").alias("low"), F.max("value").alias("high"))))
+    extremes = values.groupBy(SLOT).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    extremes = F.broadcast(materialize(extremes))
 
     binned = values.join(extremes, SLOT).select(
         SLOT, equal_width_bin(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin"), F.lit(1).alias("rows")

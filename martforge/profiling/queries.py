@@ -1,7 +1,5 @@
 """The profile's sections, computed from the tables under a folder."""
 
-from collections.abc import Iterable, Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from martforge.mart import Mart
 from martforge.profiling import association, numeric, rows, sketches, text, values
 from martforge.profiling.alerts import column_alerts
 from martforge.profiling.association import ColumnPairs
-from martforge.profiling.columns import ColumnSet
+from martforge.profiling.columns import ColumnSet, Wanted
 from martforge.profiling.report import full_report, save_report
 from martforge.sources.schemas import EXPORTS, PRODUCT_COUNTS, PRODUCT_SIZES, REVIEW_COMMENTS, SOURCE_ROW, TIME_COLUMNS
 from martforge.sources.store import scratch_store
@@ -36,9 +34,7 @@ CATEGORY_WITH_NUMBERS = {
 JOIN_IDS = {"order_items": ["order_id", "product_id", "seller_id"], "customers": ["customer_unique_id"]}
 
 
-def _columns(
-    spark: SparkSession, folder: str, wanted: Iterable[str] | Mapping[str, Sequence[str]] = tuple(EXPORTS)
-) -> ColumnSet:
+def _columns(spark: SparkSession, folder: str, wanted: Wanted = tuple(EXPORTS)) -> ColumnSet:
     return ColumnSet.staged(Mart(spark, folder).staged, wanted)
 
 
@@ -142,7 +138,8 @@ def profile_cramers_v(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_mixed_association(spark: SparkSession, folder: str) -> DataFrame:
     """Strength of association between a categorical column and each binned numeric column."""
-    return association.mixed_associations(ColumnPairs.texts_with_numbers(_columns(spark, folder, CATEGORY_WITH_NUMBERS)))
+    columns = _columns(spark, folder, CATEGORY_WITH_NUMBERS)
+    return association.mixed_associations(ColumnPairs.texts_with_numbers(columns))
 
 
 def profile_alerts(spark: SparkSession, folder: str) -> DataFrame:

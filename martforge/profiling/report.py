@@ -49,7 +49,8 @@ def full_report(columns: ColumnSet) -> DataFrame:
     half = "(integer_count + decimal_count + time_count + text_count) / 2"
     times = _listed(columns, types.where(f"time_count > {half}"))
     prose = _listed(columns, types.where(f"text_count > {half} AND NOT endswith(column_name, '_id')"))
-    mixed = ColumnPairs.texts_with_numbers(columns.where(lambda column: column.is_number or column in categories.columns))
+    categories_and_numbers = columns.where(lambda column: column.is_number or column in categories.columns)
+    mixed = ColumnPairs.texts_with_numbers(categories_and_numbers)
 
     sections = [
         Section("correlation", lambda: association.correlations(ColumnPairs.within_tables(columns.numbers())), _PAIR),

@@ -21,14 +21,12 @@ DOMINANT_SHARE = 0.003
 
 def distinct_estimates(columns: ColumnSet) -> DataFrame:
     """Per column: its exact number of values and a HyperLogLog estimate of the distinct ones."""
+    sketch = F.hll_sketch_agg(F.xxhash64("text", "number"), LOG2_REGISTERS)
     estimates = (
         columns.cells()
         .where(f"NOT ({IS_MISSING})")
         .groupBy(SLOT)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("text", "number"), LOG2_REGISTERS)).alias("approx_distinct"),
-        )
+        .agg(F.count("*").alias("value_count"), F.hll_sketch_estimate(sketch).alias("approx_distinct"))
     )
     return columns.one_row_each(estimates).fillna(0)
 
@@ -43,9 +41,8 @@ def quantile_estimates(columns: ColumnSet) -> DataFrame:
     return (
         numbers.one_row_each(sketched)
         .select("*", F.posexplode(F.lit(list(PERCENTS))).alias("index", "percent"))
-        .selectExpr(
-            "table_name", "column_name", "percent", "zeroifnull(value_count) AS value_count", "estimates[index] AS estimate"
-        )
+        .selectExpr("table_name", "column_name", "percent", "value_count", "estimates[index] AS estimate")
+        .fillna(0, ["value_count"])
     )
 
 
@@ -54,12 +51,14 @@ def dominant_values(columns: ColumnSet, share: float = DOMINANT_SHARE) -> DataFr
 
     Estimates never fall short, so none is missed; a value slightly under the share may be listed.
     """
+    # Fewer than 1 / share values can exceed the share, so a list of twice that many leaves none out.
+    commonest = F.expr(f"approx_top_k(text, {round(2 / share)}, {TRACKED_VALUES})")
     sketched = (
         columns.texts()
         .cells()
         .where("text IS NOT NULL")
         .groupBy(SLOT)
-        .agg(F.count("*").alias("value_count"), F.expr(f"approx_top_k(text, {round(2 / share)}, {TRACKED_VALUES}) AS top"))
+        .agg(F.count("*").alias("value_count"), commonest.alias("top"))
     )
     listed = sketched.selectExpr(SLOT, "inline(top) AS (value, approx_count)", "value_count")
     return columns.label(listed.where(F.col("approx_count") > F.col("value_count") * share))

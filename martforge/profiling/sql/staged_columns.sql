@@ -6,7 +6,8 @@ WITH lists(table_name, texts, ints, doubles) AS (VALUES
         ['geolocation_lat', 'geolocation_lng']),
     ('raw_order_items', ['order_id', 'product_id', 'seller_id', 'shipping_limit_date'], ['order_item_id'],
         ['price', 'freight_value']),
-    ('raw_payments', ['order_id', 'payment_sequential', 'payment_type', 'payment_installments', 'payment_value'], [], []),
+    ('raw_payments', ['order_id', 'payment_sequential', 'payment_type', 'payment_installments', 'payment_value'],
+        [], []),
     ('raw_reviews', ['review_id', 'order_id', 'review_comment_title', 'review_comment_message', 'review_creation_date',
         'review_answer_timestamp'], ['review_score'], []),
     ('raw_orders', ['order_id', 'customer_id', 'order_status', 'order_purchase_timestamp', 'order_approved_at',
@@ -17,6 +18,7 @@ WITH lists(table_name, texts, ints, doubles) AS (VALUES
     ('raw_sellers', ['seller_id', 'seller_city', 'seller_state'], ['seller_zip_code_prefix'], []),
     ('raw_categories', ['product_category_name', 'product_category_name_english'], [], [])
 )
-SELECT table_name, unnest(texts) AS column_name, 'string' AS data_type, generate_subscripts(texts, 1) AS place FROM lists
+SELECT table_name, unnest(texts) AS column_name, 'string' AS data_type, generate_subscripts(texts, 1) AS place
+FROM lists
 UNION ALL SELECT table_name, unnest(ints), 'int', generate_subscripts(ints, 1) FROM lists
 UNION ALL SELECT table_name, unnest(doubles), 'double', len(ints) + generate_subscripts(doubles, 1) FROM lists

@@ -9,7 +9,8 @@ WITH lists(table_name, texts, numbers) AS (
     UNION ALL SELECT 'raw_order_items', [order_id, product_id, seller_id, shipping_limit_date],
         [order_item_id, price, freight_value]
     FROM raw_order_items
-    UNION ALL SELECT 'raw_payments', [order_id, payment_sequential, payment_type, payment_installments, payment_value], []
+    UNION ALL SELECT 'raw_payments',
+        [order_id, payment_sequential, payment_type, payment_installments, payment_value], []
     FROM raw_payments
     UNION ALL SELECT 'raw_reviews',
         [review_id, order_id, review_comment_title, review_comment_message, review_creation_date,

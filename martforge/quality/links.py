@@ -67,7 +67,9 @@ def warehouse_findings(star: Mapping[str, DataFrame]) -> DataFrame:
     These are filled and unique keys, text lengths, and ``orphan``: a filled foreign key that its
     dimension lacks. The fact is reduced to one row per key before each of those joins.
     """
-    findings = [check(star[table.name], table.constraints).withColumn("table_name", F.lit(table.name)) for table in STAR]
+    findings = [
+        check(star[table.name], table.constraints).withColumn("table_name", F.lit(table.name)) for table in STAR
+    ]
     for column, dimension in FOREIGN_KEYS.items():
         uses = star[FACT.name].where(f"{column} IS NOT NULL").groupBy(column).count()
         members = star[dimension.name].selectExpr(f"{dimension.key} AS {column}", "true AS is_member").distinct()

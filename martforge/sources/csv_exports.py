@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martforge.operators.combine import literal, literal_table
-from martforge.operators.rules import Rule, Validation, never, report_violations
+from martforge.operators.rules import Validation, report_violations
 from martforge.runtime import concurrently
 from martforge.sources.csv_parts import cut_into_parts
 from martforge.sources.files import Files
@@ -58,7 +58,8 @@ DIALECT = {
 MAX_FILE_BYTES = 2 * 2**30
 
 _RAGGED = "_ragged_record"
-_ROWS_PER_FILE = 2**33
+# Below this, monotonically_increasing_id counts a task's rows; above it, the tasks.
+_ROWS_PER_TASK = 2**33
 
 
 class ExportError(Exception):
@@ -88,7 +89,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def stage_exports(paths: Mapping[str, str], store: Store, strict: bool = False) -> dict[str, Validation]:
     """Replace the staging table of each export, side by side, once all are known to be there."""
     require_exports(store.spark, paths)
-    return dict(zip(paths, concurrently(store.spark, lambda table: stage_export(table, paths[table], store, strict), paths)))
+    validations = concurrently(store.spark, lambda table: stage_export(table, paths[table], store, strict), paths)
+    return dict(zip(paths, validations))
 
 
 def require_exports(spark: SparkSession, paths: Mapping[str, str]) -> None:
@@ -105,14 +107,16 @@ def stage_export(table: str, path: str, store: Store, strict: bool = False, **no
     write. They are staged with nulls and logged, or in strict mode leave the table as it was.
     """
     require_exports(store.spark, {table: path})
-    schema, rules, counts = SCHEMAS[table], _rules(SCHEMAS[table]), Observation()
-    fields = _read_fields(store.spark, table, path).observe(
-        counts, F.count("*").alias("rows"), *(F.expr(rule.violations).alias(rule.label) for rule in rules)
+    schema, counts = SCHEMAS[table], Observation()
+    faults = _faults(schema)
+    typed = _read_fields(store.spark, table, path).selectExpr(
+        *(f"{_typed(field)} AS {field.name}" for field in schema),
+        *(f"{condition} AS `{fault}`" for fault, condition in faults.items()),
     )
-    typed = fields.selectExpr(*(f"{_typed(field)} AS {field.name}" for field in schema))
+    observed = typed.observe(counts, F.count("*").alias("rows"), *(F.count_if(fault).alias(fault) for fault in faults))
     with store.load(**note) as load:
-        load.replace(table, typed.withColumn(LOADED_AT, F.current_timestamp()))
-        violations = {rule.label: count for rule in rules if (count := counts.get[rule.label])}
+        load.replace(table, observed.drop(*faults).withColumn(LOADED_AT, F.current_timestamp()))
+        violations = {fault: counts.get[fault] for fault in faults if counts.get[fault]}
         report_violations(f"The export of {table}", violations, strict)
         load.note["violations"] = violations
     log.info("Staged %d rows of %s from %s", counts.get["rows"], table, path)
@@ -143,8 +147,8 @@ def _with_positions(fields: DataFrame) -> DataFrame:
     """Add a ``source_row`` that rises within each file, and from file to file in the order of their paths."""
     paths = enumerate(sorted(fields.inputFiles()))
     numbered = literal_table(fields.sparkSession, {"_file_number": "bigint", "_file": "string"}, paths)
-    located = fields.withColumns({"_file": F.input_file_name(), "_line": F.monotonically_increasing_id() % _ROWS_PER_FILE})
-    position = F.col("_file_number") * _ROWS_PER_FILE + F.col("_line")
+    located = fields.withColumns({"_file": F.input_file_name(), "_serial": F.monotonically_increasing_id()})
+    position = F.col("_file_number") * _ROWS_PER_TASK + F.col("_serial") % _ROWS_PER_TASK
     return located.join(numbered, "_file", "left").withColumn(SOURCE_ROW, position)
 
 
@@ -157,10 +161,11 @@ def _typed(field: StructField) -> str:
     return numbers.get(type_name, f"try_cast({field.name} AS {type_name})")
 
 
-def _rules(schema: StructType) -> list[Rule]:
-    unparsed = [
-        never(field.name, "type", f"{field.name} IS NOT NULL AND {_typed(field)} IS NULL")
+def _faults(schema: StructType) -> dict[str, str]:
+    """What can be wrong with a record, as SQL conditions on its text fields."""
+    unparsed = {
+        f"{field.name}:type": f"{field.name} IS NOT NULL AND {_typed(field)} IS NULL"
         for field in schema
         if field.dataType != StringType()
-    ]
-    return [never("record", "field_count", f"{_RAGGED} IS NOT NULL"), *unparsed]
+    }
+    return {"record:field_count": f"{_RAGGED} IS NOT NULL"} | unparsed

@@ -17,7 +17,7 @@ from martforge.sources.store import Store
 log = logging.getLogger(__name__)
 
 STAGED, QUARANTINED = "review_records", "rejected_review_records"
-ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+OUTCOMES = ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 FIELDS = tuple(EXPORTS["reviews"].names)
 # Possessive throughout, so that matching takes linear time and no stack, however long a comment is.

@@ -8,7 +8,6 @@ from martforge.cleaning import reviews
 from martforge.operators.combine import union_all
 from martforge.runtime import together
 from martforge.sources import review_records
-from martforge.sources.review_records import ACCEPTED, REJECTED, SKIPPED
 from martforge.sources.store import Load, Store
 from martforge.streaming.sink import start_into_store
 
@@ -30,7 +29,7 @@ def start_review_ingest(records: DataFrame, store: Store, every: str | None = No
             union_all(counted, allow_missing=True)
             .groupBy("file_name")
             .agg(
-                *(F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in (ACCEPTED, REJECTED, SKIPPED)),
+                *(F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in review_records.OUTCOMES),
                 F.count("review_score").alias("scored_count"),
             )
         )

@@ -83,34 +83,39 @@ def read_star(store: Store) -> dict[str, DataFrame]:
 def warehouse_contents(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its size, its primary key's range, how many keys the fact uses, and the fact's value.
 
-    Dimension keys and the fact's uses of them meet in one aggregate, so no join can skew.
+    Stored keys and the fact's uses of them meet in one aggregate, so no join can skew. They travel
+    as bits, 64 neighbouring keys to a row.
     """
     fact = star[FACT.name]
-    own_keys = [
+    stored_keys = [
         star[table.name].selectExpr(
             f"'{table.name}' AS table_name",
-            f"bigint({table.key}) AS key",
-            "1 AS stored",
+            f"bigint({table.key}) AS stored",
             f"{'total_item_value' if table is FACT else 'NULL'} AS value",
+            "1 AS rows",
         )
         for table in STAR
     ]
     uses = ", ".join(f"'{dimension.name}', bigint({column})" for column, dimension in FOREIGN_KEYS.items())
-    used_keys = fact.selectExpr(f"stack({len(FOREIGN_KEYS)}, {uses}) AS (table_name, key)", "0 AS stored")
+    used_keys = fact.selectExpr(f"stack({len(FOREIGN_KEYS)}, {uses}) AS (table_name, used)")
     every_table = literal_table(fact.sparkSession, {"table_name": "string"}, [[table.name] for table in STAR])
 
-    keys = (
-        union_all([*own_keys, used_keys, every_table], allow_missing=True)
-        .groupBy("table_name", "key")
-        .agg(F.sum("stored").alias("rows"), (F.min("stored") == 0).alias("is_used"), F.sum("value").alias("value"))
+    blocks = (
+        union_all([*stored_keys, used_keys, every_table], allow_missing=True)
+        .groupBy("table_name", F.shiftright(F.coalesce("stored", "used"), 6))
+        .agg(
+            *(F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS {key}") for key in ("stored", "used")),
+            *(F.sum(name).alias(name) for name in ("rows", "value")),
+            F.min("stored").alias("min_key"),
+            F.max("stored").alias("max_key"),
+        )
     )
-    stored_key = F.when(F.col("rows") > 0, F.col("key"))
     is_fact = F.col("table_name") == FACT.name
-    return keys.groupBy("table_name").agg(
-        F.zeroifnull(F.sum("rows")).alias("row_count"),
-        F.count(stored_key).alias("distinct_keys"),
-        F.min(stored_key).alias("min_key"),
-        F.max(stored_key).alias("max_key"),
-        F.when(~is_fact, F.count(F.when(F.col("is_used"), stored_key))).alias("referenced_keys"),
+    return blocks.groupBy("table_name").agg(
+        F.expr("zeroifnull(sum(rows)) AS row_count"),
+        F.expr("zeroifnull(sum(bit_count(stored))) AS distinct_keys"),
+        F.min("min_key").alias("min_key"),
+        F.max("max_key").alias("max_key"),
+        F.when(~is_fact, F.expr("zeroifnull(sum(bit_count(stored & used)))")).alias("referenced_keys"),
         F.when(is_fact, total("value")).alias("total_value"),
     )

@@ -19,7 +19,7 @@ from martforge.sources.schemas import ORDER_TIMES, PRODUCT_COUNTS, PRODUCT_SIZES
 
 NAN, INF = math.nan, math.inf
 
-ODD_IDS = [None, "", " ", "007", "7", "1e5", "N/A", "é", "￮", "😀", "x" * 51, "nobody"]
+ODD_IDS = [None, "", " ", "007", "7", "1e5", "N/A", "é", "\uffee", "😀", "x" * 51, "nobody"]
 ODD_TIMES = [
     None,
     "",
@@ -43,13 +43,16 @@ ODD_TIMES = [
     "9999-12-31 23:59:59",
 ]
 ODD_AMOUNTS = [None, NAN, INF, -INF, 0.0, -0.0, -3.5, 0.001, 0.125, 1.005, 2.675, 99_999_999.996, 3e8]
-ODD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1d", "0x10", "12,50", "1e999", "\t2", "-0", "-1", "1.0", " +2 ", ".5"]
-CITIES = ["t'vel são-kirim 2A", "　LOWER  fen\xa0", "lower  fen", "évora", "ŁÓDŹ", "東 ville", "y" * 130, " ", None]
-STATES = ["VO", " vo\t", "KE", "zu", "QR", "LI", "N/A", "much too long", " ", None]
-COMMENTS = [None, None, "", " \n", "N/A", "Fine!", "fine! ", 'said "no", twice\r\n\\', "(ÇA) va... 😀😀 é", "so " * 900]
+NOT_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1d", "0x10", "12,50", "1e999", "\t2"]
+ODD_NUMBERS = [*NOT_NUMBERS, "-0", "-1", "1.0", " +2 ", ".5"]
+CITIES = ["t'vel são-kirim 2A", "\u3000LOWER  fen\xa0", "lower  fen", "e\u0301vora", "ŁÓDŹ", "東 ville"]
+CITIES += ["y" * 130, " ", None]
+STATES = ["VO", " vo\t", "KE", "zu", "QR", "LI", "N/A", "much too long", "\u2003", None]
+COMMENTS = [None, None, "", " \n", "N/A", "Fine!", "fine! ", 'said "no", twice\r\n\\']
+COMMENTS += ["(ÇA) va... 😀😀 e\u0301", "so " * 900]
 CATEGORIES = [
     ("lampa", "garden_lamps"),
-    (" LAMPA　", "second_thoughts"),
+    (" LAMPA\u3000", "second_thoughts"),
     ("tekstil", "kitchen_textiles"),
     ("tuch", "kitchen_textiles"),
     ("ohne", None),
@@ -201,7 +204,8 @@ def awkward_marketplace(seed: int = 0) -> dict[str, list[dict]]:
         "review_csv": (80, lambda: {"file_name": f"{rng.choice([2022, 2023])}.csv", "record": rng.choice(RECORDS)}),
     }
     tables = {table: [make() for _ in range(count)] for table, (count, make) in makers.items()}
-    tables["orders"].append({"order_id": "big", "customer_id": "big", **dict.fromkeys(ORDER_TIMES, "2022-11-25 09:00:00")})
+    all_at_once = dict.fromkeys(ORDER_TIMES, "2022-11-25 09:00:00")
+    tables["orders"].append({"order_id": "big", "customer_id": "big", **all_at_once})
     tables["customers"].append({"customer_id": "big", "customer_unique_id": "u1", "customer_state": "VO"})
     for rows in tables.values():
         for row, position in zip(rows, rng.sample(range(-5, 3 * len(rows)), len(rows))):

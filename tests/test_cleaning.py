@@ -10,7 +10,7 @@ from martforge.cleaning.order_items import clean_order_items
 from martforge.cleaning.orders import DURATIONS, TIMELINE_FLAGS, clean_orders
 from martforge.cleaning.parties import clean_customers
 from martforge.cleaning.payments import clean_payments
-from martforge.cleaning.products import clean_products, non_positive_sizes
+from martforge.cleaning.products import ENGLISH_CATEGORY, clean_products, non_positive_sizes
 from martforge.cleaning.reviews import clean_reviews
 from martforge.mart import Mart
 from martforge.operators.rules import DataQualityError
@@ -85,11 +85,11 @@ def test_payments_are_keyed_by_the_number_not_its_spelling(spark):
 
 
 def test_sizes_come_from_the_category_median_else_the_overall_one(spark):
-    rows = [("a", "Lampa ", 10.0), ("b", "lampa", 20.0), ("c", "lampa", 0.0), ("d", None, 90.0), ("e", "tuch", math.nan)]
+    rows = zip("abcde", ["Lampa ", "lampa", "lampa", None, "tuch"], [10.0, 20.0, 0.0, 90.0, math.nan])
     products = staged_tuples(spark, "products", *((*row, 1.0, 1.0, 1.0) for row in rows), ("a", "lampa", 1e6))
     cleaned = clean_products(products, staged_tuples(spark, "categories", (" LAMPA", "lamps"), ("lampa", "lights")))
     assert_same_rows(
-        cleaned.select("product_id", "product_category_name_english", "product_weight_g", "had_missing_physical_dimension"),
+        cleaned.select("product_id", ENGLISH_CATEGORY, "product_weight_g", "had_missing_physical_dimension"),
         [
             ("a", "lamps", 10.0, False),
             ("b", "lamps", 20.0, False),
@@ -128,7 +128,8 @@ def test_job_reports_agree_with_the_accounts_and_break_no_guarantee(spark, awkwa
 
 
 def test_strict_cleaning_leaves_the_table_as_it_was(spark, store):
-    good, bad = staged(spark, "orders", order("good", 1, 2, 3, 4, 5)), staged(spark, "orders", order("bad", 5, 6, 7, 1, 9))
+    good = staged(spark, "orders", order("good", 1, 2, 3, 4, 5))
+    bad = staged(spark, "orders", order("bad", 5, 6, 7, 1, 9))
     run_cleaning("orders", {"orders": good}.get, store, strict=True)
     with pytest.raises(DataQualityError, match="days_to_deliver:range"):
         run_cleaning("orders", {"orders": bad}.get, store, strict=True)

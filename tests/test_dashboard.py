@@ -29,7 +29,8 @@ def sales(spark):
         seller_state string, total_item_value decimal(10,2), days_to_deliver decimal(10,1),
         delivered_on_time boolean, delivery_date_key int
     """
-    return spark.createDataFrame(rows, columns).selectExpr("*", "year(full_date) AS year", "month(full_date) AS month_num")
+    calendar = ["year(full_date) AS year", "month(full_date) AS month_num"]
+    return spark.createDataFrame(rows, columns).selectExpr("*", *calendar)
 
 
 @pytest.mark.parametrize(
@@ -96,7 +97,8 @@ def test_a_refresh_without_matches_warns_and_replaces_the_last_one(spark, sales,
 
 
 def test_sketched_order_counts_are_within_five_percent(spark, any_folder):
-    estimated, exact = order_counts_approx(spark, any_folder).toArrow(), run_sql(any_folder, sql_named("exact_order_counts"))
+    estimated = order_counts_approx(spark, any_folder).toArrow()
+    exact = run_sql(any_folder, sql_named("exact_order_counts"))
     assert_same_table(estimated.drop_columns("approx_orders"), exact.drop_columns("order_count"))
     for estimate, truth in zip(rows_of(estimated), rows_of(exact)):
         assert estimate[-1] == pytest.approx(truth[-1], rel=0.05, abs=2)

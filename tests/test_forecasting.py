@@ -57,11 +57,8 @@ def test_held_out_error_stands_up_to_the_recent_mean(spark, test_data, size, all
 
 def test_held_out_days_do_not_influence_their_prediction(spark):
     revenues = np.random.default_rng(0).gamma(5, 100, 200)
-    predictions = [
-        backtest_seasonal(series_of(spark, np.r_[revenues[:110], revenues[110:] * factor])).select("full_date", "predicted")
-        for factor in (1, 1_000)
-    ]
-    assert_same_rows(*predictions)
+    histories = [series_of(spark, np.r_[revenues[:110], revenues[110:] * factor]) for factor in (1, 1_000)]
+    assert_same_rows(*(backtest_seasonal(history).select("full_date", "predicted") for history in histories))
 
 
 def test_forecast_covers_the_next_ninety_days_near_the_recent_level(spark, sample):
@@ -77,7 +74,13 @@ def test_forecast_covers_the_next_ninety_days_near_the_recent_level(spark, sampl
 
 @pytest.mark.parametrize(
     ("model", "days_needed"),
-    [(forecast_linear, 1), (forecast_seasonal, 14), (changepoint_trends, 60), (backtest_linear, 104), (backtest_seasonal, 104)],
+    [
+        (forecast_linear, 1),
+        (forecast_seasonal, 14),
+        (changepoint_trends, 60),
+        (backtest_linear, 104),
+        (backtest_seasonal, 104),
+    ],
 )
 def test_too_short_a_history_gives_no_rows(spark, model, days_needed):
     assert model(series_of(spark, [5.0] * (days_needed - 1))).count() == 0

@@ -83,7 +83,9 @@ def test_every_stored_table_equals_its_definition(spark, output, expected):
         assert totals[layer, table] == [len(wanted), sum(column.null_count for column in wanted.columns)]
 
 
-@pytest.mark.parametrize("name", ["monthly_revenue", "status_summary", "rfm_segments", "dashboard_refresh", "dq_warehouse"])
+@pytest.mark.parametrize(
+    "name", ["monthly_revenue", "status_summary", "rfm_segments", "dashboard_refresh", "dq_warehouse"]
+)
 def test_reports_from_the_stored_layers_equal_their_definitions(spark, output, expected, name):
     result = cli.REPORTS[name](spark, output)
     assert not any("/staging/" in path for path in result.inputFiles())

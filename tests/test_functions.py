@@ -72,13 +72,14 @@ def test_equal_means_get_equal_sort_keys(evaluate):
 
 
 def test_trimming_covers_unicode_white_space_but_no_invisible_characters(evaluate):
-    padded = [f"{space}a {space}b{space}" for space in text.WHITE_SPACE] + ["​a﻿"]
+    padded = [f"{space}a {space}b{space}" for space in text.WHITE_SPACE] + ["\u200ba\ufeff"]
     assert evaluate(text.trimmed, padded) == [value.strip() for value in padded]
-    assert evaluate(text.blank_to_null, ["　\n", "", " x ", None]) == [None, None, "x", None]
+    assert evaluate(text.blank_to_null, ["\u3000\n", "", " x ", None]) == [None, None, "x", None]
 
 
 def test_title_case_equals_pythons(evaluate):
-    names = ["t'vel são-kirim 2A", "3rd  AVE", "", " a", "ÉVORA", "ßen straße", "ΟΔΟΣ-ΑΣ", "東ville", "a\xa0b", "ǆem", "éa"]
+    names = ["t'vel são-kirim 2A", "3rd  AVE", "", " a", "ÉVORA", "ßen straße"]
+    names += ["ΟΔΟΣ-ΑΣ", "東ville", "a\xa0b", "ǆem", "e\u0301a"]
     assert evaluate(text.title_cased, names) == [name.title() for name in names]
 
 

@@ -8,7 +8,14 @@ import pytest
 
 from martforge.operators.rules import DataQualityError
 from martforge.sources import csv_exports, review_records
-from martforge.sources.csv_exports import MISSING_TOKENS, ExportError, export_paths, stage_export, stage_exports, write_csv
+from martforge.sources.csv_exports import (
+    MISSING_TOKENS,
+    ExportError,
+    export_paths,
+    stage_export,
+    stage_exports,
+    write_csv,
+)
 from martforge.sources.csv_parts import cut_into_parts
 from martforge.sources.raw import read_raw
 from martforge.sources.schemas import EXPORTS, LOADED_AT
@@ -47,7 +54,7 @@ def test_all_nine_tables_survive_a_round_trip(spark, any_folder, store, tmp_path
         assert validations[table].rows == len(expected)
 
 
-@pytest.mark.parametrize(("start", "line_end"), [("", "\n"), ("", "\r\n"), ("﻿", "\r\n")])
+@pytest.mark.parametrize(("start", "line_end"), [("", "\n"), ("", "\r\n"), ("\ufeff", "\r\n")])
 def test_text_is_unchanged_whatever_the_line_ends(store, export, start, line_end):
     lines = [start + SELLER_HEADER, '007,1,"a,\r\n""b""\n\r", \\ ', "1e5,2.0,#x,VO", ",,,"]
     stage_export("sellers", export(line_end.join(lines)), store, strict=True)
@@ -87,7 +94,8 @@ def test_damaged_records_are_kept_and_counted_or_stop_a_strict_load(store, expor
 
     found = stage_export("sellers", path, store)
     assert found.violations == {"record:field_count": 2, "seller_zip_code_prefix:type": 2}
-    assert [row[:2] for row in in_order(store, "sellers")] == [("short", 1), ("long", 2), ("worded", None), ("halved", None)]
+    zip_prefixes = [row[:2] for row in in_order(store, "sellers")]
+    assert zip_prefixes == [("short", 1), ("long", 2), ("worded", None), ("halved", None)]
 
 
 def test_a_missing_export_is_named_before_anything_is_loaded(store, export, tmp_path):
@@ -134,11 +142,13 @@ def test_malformed_review_records_are_quarantined_with_their_origin(spark, store
             (8, "r4", "o4", None, None, None, None),
         ],
     )
-    assert_same_rows(store.read(review_records.QUARANTINED), [(row, "2023.csv", RECORDS[row - 1]) for row in range(9, 14)])
+    malformed = [(row, "2023.csv", RECORDS[row - 1]) for row in range(9, 14)]
+    assert_same_rows(store.read(review_records.QUARANTINED), malformed)
 
 
 def test_a_very_long_comment_full_of_quotes_stays_whole(spark, store):
     comment = 'a "quoted", word\n' * 50_000
     record = 'r,o,5,,"{}"'.format(comment.replace('"', '""'))
-    reviews = review_records.stage_review_records(staged(spark, "review_csv", {"file_name": "f", "record": record}), store)
+    records = staged(spark, "review_csv", {"file_name": "2023.csv", "record": record})
+    reviews = review_records.stage_review_records(records, store)
     assert rows_of(reviews.select("review_comment_message")) == [(comment,)]

@@ -54,7 +54,8 @@ def test_salted_lookup_equals_a_plain_join_and_is_balanced(as_if_large, skewed,
 
 def test_hot_keys_of_the_wrong_table_cost_no_rows(as_if_large, spark, skewed, labels):
     misleading = HotKeys(spark.range(1_000).selectExpr("id % 2 AS key"))
-    assert_same_rows(lookup(skewed, labels, "key", spread_by=["id"], hot=misleading), skewed.join(labels, "key", "left"))
+    salted = lookup(skewed, labels, "key", spread_by=["id"], hot=misleading)
+    assert_same_rows(salted, skewed.join(labels, "key", "left"))
 
 
 def test_rows_are_clustered_only_by_a_key_that_is_not_hot(skewed):
@@ -64,7 +65,7 @@ def test_rows_are_clustered_only_by_a_key_that_is_not_hot(skewed):
 
 
 def test_numbering_is_dense_in_code_point_order_over_many_tasks(as_if_large, spark):
-    ids = [f"{number * 7919 % 5003:x}" for number in range(5_000)] + ["", "Z", "é", "￮", "😀"]
+    ids = [f"{number * 7919 % 5003:x}" for number in range(5_000)] + ["", "Z", "é", "\uffee", "😀"]
     numbered = number_rows(spark.createDataFrame(zip(ids), "id string"), ["id"], "key", start=10)
     assert_same_rows(numbered, enumerate(sorted(ids), start=10))
     assert largest_partition_share(numbered) < 0.25
@@ -95,7 +96,8 @@ def grouped_values():
 @pytest.fixture
 def counts(spark, grouped_values):
     rows = [(name, float(value)) for name, values in grouped_values.items() for value in values]
-    return spark.createDataFrame(rows, "name string, value double").groupBy("name", "value").agg(F.expr("count(*) AS rows"))
+    values = spark.createDataFrame(rows, "name string, value double")
+    return values.groupBy("name", "value").agg(F.count("*").alias("rows"))
 
 
 def test_ranks_equal_a_count_of_smaller_values(as_if_large, counts, grouped_values):
@@ -110,7 +112,8 @@ def test_ranks_equal_a_count_of_smaller_values(as_if_large, counts, grouped_valu
 def test_quantiles_equal_numpys(as_if_large, counts, grouped_values):
     levels = {"least": 0.0, "low": 0.05, "median": 0.5, "greatest": 1.0}
     expected = [
-        (name, len(values), *np.quantile(values, list(levels.values())).tolist()) for name, values in grouped_values.items()
+        (name, len(values), *np.quantile(values, list(levels.values())).tolist())
+        for name, values in grouped_values.items()
     ]
     assert_same_rows(exact_quantiles(counts, ["name"], levels), expected)
 

@@ -61,7 +61,8 @@ def test_sketches_hold_when_values_far_outnumber_their_size(spark):
     columns, hot = ColumnSet.of({"ids": ids}), len(range(1_701, 400_000, 3))
     dominant = {value: estimate for _, _, value, estimate, _ in rows_of(sketches.dominant_values(columns))}
     assert dominant == pytest.approx({"early": 1_700, "hot": hot}, abs=400)
-    assert sketches.distinct_estimates(columns).first().approx_distinct == pytest.approx(400_002 - 1_700 - hot, rel=0.05)
+    distinct = sketches.distinct_estimates(columns).first().approx_distinct
+    assert distinct == pytest.approx(400_002 - 1_700 - hot, rel=0.05)
 
 
 def test_full_report_holds_every_section_and_the_figures_of_the_single_reports(spark, awkward):

@@ -56,7 +56,8 @@ def test_stream_survives_crashes_before_and_after_publishing(spark, awkward, sto
     if name == "review_ingest":
         staged = store.read(review_records.STAGED).drop(LOADED_AT)
         assert_same_table(staged, run_sql(awkward, sql_named("ingest_review_csv")))
-        assert store.read(review_records.QUARANTINED).count() == sum(row.rejected_count for row in job.result(store).collect())
+        rejected = sum(file.rejected_count for file in job.result(store).collect())
+        assert store.read(review_records.QUARANTINED).count() == rejected
 
 
 @pytest.mark.parametrize("name", ["daily_revenue", "payment_summary"])

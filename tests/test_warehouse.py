@@ -122,7 +122,11 @@ def test_order_exports_merge_to_the_same_table_in_any_order_and_any_number_of_ti
         return staged(spark, "order_updates", *rows)
 
     base = clean_orders(staged_tuples(spark, "orders", ("kept", "c", "created"), ("changed", "c", "created")))
-    exports = [export(None, changed="undated"), export(1, changed="shipped", new="created"), export(2, changed=None, new="paid")]
+    exports = [
+        export(None, changed="undated"),
+        export(1, changed="shipped", new="created"),
+        export(2, changed=None, new="paid"),
+    ]
     for name, arrival in (("forwards", exports), ("backwards", [*exports[::-1], exports[2]])):
         store.replace(name, base)
         for updates in arrival:
