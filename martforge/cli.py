@@ -24,8 +24,9 @@ from martforge.profiling.columns import ColumnSet
 from martforge.profiling.pages import write_pages
 from martforge.profiling.report import full_report, save_report
 from martforge.quality import queries as quality
-from martforge.session import build_session
+from martforge.session import build_session, size_shuffles
 from martforge.sources.csv_exports import ExportError, export_paths
+from martforge.sources.files import Files
 from martforge.sources.raw import raw_stream
 from martforge.sources.store import NotLoadedError, Store
 from martforge.streaming.jobs import STREAMS
@@ -103,8 +104,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martforge").setLevel(logging.INFO)
+    spark = build_session()
+    inputs = [path for name in ("folder", "exports", "source") if (path := getattr(args, name, None))]
+    size_shuffles(spark, max(map(Files(spark).total_size, inputs)))
     try:
-        args.command(build_session(), args)
+        args.command(spark, args)
     except (DataQualityError, ExportError, NotLoadedError) as error:
         log.error("%s", error)
         return 1

@@ -1,14 +1,15 @@
 """Many-to-one joins that are broadcast when that is safe and salted when a key is hot."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.skew import HotKeys, fits_broadcast, shuffle_partitions
+from martforge.operators.skew import HotKeys, fits_broadcast
 
-# Salts land on partitions by hash, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 4
+# Salts land on partitions by hash, so it takes many per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 _SALT = "_salt"
 
 
@@ -24,7 +25,7 @@ def lookup(
     """Join ``rows`` to ``table``, which has at most one row per key.
 
     A table within the session's broadcast threshold is broadcast. Beyond it the join shuffles:
-    rows of hot keys are spread over all partitions and only those keys' table rows are copied.
+    rows of hot keys are spread over many partitions and only those keys' table rows are copied.
     Adaptive execution alone would not do this, as it never splits a join whose other side comes
     straight out of a deduplication.
 
@@ -39,12 +40,11 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    hashes = (hot or HotKeys(rows)).hashes(key)
-    if not hashes:
+    sizes = (hot or HotKeys(rows)).sizes(key)
+    if not sizes:
         return rows.join(table, key, how)
 
-    is_hot = F.xxhash64(*key).isin(hashes)
-    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1).cast("long")
+    salts = _salts(key, sizes)
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, _SALT], how).drop(_SALT)
@@ -55,5 +55,13 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFr
 
     If ``rows`` are few, the rest of the table is dropped as it is scanned and so never shuffled.
     """
-    keys = rows.select(*key)
+    keys = rows.select(*key).distinct()
     return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table
+
+
+def _salts(key: Sequence[str], sizes: Mapping[int, float]) -> Column:
+    """The number of salts for a row's key: in proportion to its size if it is hot, else one."""
+    key_hash = f"xxhash64({', '.join(key)})"
+    hot = ", ".join(f"{value}L" for value in sizes)
+    salts = ", ".join(f"{value}L, {math.ceil(size * SALTS_PER_PARTITION)}L" for value, size in sizes.items())
+    return F.expr(f"if({key_hash} IN ({hot}), map({salts})[{key_hash}], 1)")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
 MIN_SAMPLE_FRACTION = 1e-4
+# A key seen less often than this may stand out in the sample by chance.
+MIN_SAMPLED_ROWS = 20
+# Any further key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
 
@@ -19,10 +22,10 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
-        self._found: dict[tuple[str, ...], list[int]] = {}
+        self._found: dict[tuple[str, ...], dict[int, float]] = {}
 
-    def hashes(self, key: Sequence[str]) -> list[int]:
-        """The ``xxhash64`` of each hot key. Beyond ``MAX_HOT_KEYS``, keys hold under a thousandth of the rows."""
+    def sizes(self, key: Sequence[str]) -> dict[int, float]:
+        """The ``xxhash64`` of each hot key, hottest first, with the number of partitions it would fill."""
         key = tuple(key)
         if key not in self._found:
             self._found[key] = self._find(key)
@@ -30,23 +33,22 @@ class HotKeys:
 
     def cluster(self, rows: DataFrame, *key: str) -> DataFrame:
         """Partition by the key, so that later steps on it share one shuffle; but not if a key is hot."""
-        return rows if self.hashes(key) else rows.repartition(*key)
+        return rows if self.sizes(key) else rows.repartition(*key)
 
-    def _find(self, key: Sequence[str]) -> list[int]:
-        partitions = shuffle_partitions(self._rows)
+    def _find(self, key: Sequence[str]) -> dict[int, float]:
+        partitions = _sql_settings(self._rows).numShufflePartitions()
         fraction = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(self._rows), 1)
         sample = self._rows.sample(min(1.0, max(MIN_SAMPLE_FRACTION, fraction)), seed=0)
         # The rollup's grand total, the size of the sample, comes as the count of the null hash.
         commonest = sample.select(F.xxhash64(*key).alias("hash")).rollup("hash").count().orderBy(F.desc("count"))
-        counts = dict(commonest.take(MAX_HOT_KEYS + 1))
-        limit = max(1, counts.pop(None, 0) / (2 * partitions))
-        return [key_hash for key_hash, count in counts.items() if count > limit]
+        counts = dict(commonest.where(f"count >= {MIN_SAMPLED_ROWS}").take(MAX_HOT_KEYS + 1))
+        per_partition = counts.pop(None, 0) / partitions
+        return {key_hash: count / per_partition for key_hash, count in counts.items() if count > per_partition / 2}
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+    return estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -54,6 +56,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of the rows starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _sql_settings(rows: DataFrame):
+    """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join skips both sorts if every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Every layer reuses the same few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -15,6 +17,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
 
 
 def build_session(app_name: str = "martforge", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,3 +26,10 @@ def build_session(app_name: str = "martforge", settings: Mapping[str, str] | Non
     No result depends on ``SETTINGS``, so the library also runs on a session made elsewhere.
     """
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions from the size of all input, unless the user has set it."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        partitions = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_PARTITION)
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))

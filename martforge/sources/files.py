@@ -33,6 +33,11 @@ class Files:
             for status in self._list(path)
         )
 
+    def total_size(self, path: str) -> int:
+        """The bytes in a file or anywhere below a folder; 0 if the path is absent."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder, sorted; nothing if it is absent."""
         return sorted(status.getPath().getName() for status in self._list(folder))
@@ -58,5 +63,5 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(unfinished, location):
+        if system.exists(location) or not system.rename(unfinished, location):
             raise OSError(f"Could not create {path}")

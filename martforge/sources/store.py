@@ -9,6 +9,7 @@ This is the only module to change in order to keep the tables in a catalog or ta
 """
 
 import json
+import threading
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -53,6 +54,8 @@ class Store:
         self.folder = str(folder).rstrip("/")
         self._files = Files(spark)
         self._markers: dict[str, dict] = {}
+        self._numbering = threading.Lock()
+        self._last_number = 0
 
     def __contains__(self, table: str) -> bool:
         return self.state(table) is not None
@@ -87,9 +90,7 @@ class Store:
 
         A table that is only added to keeps its earlier notes as well.
         """
-        published = self._marker_names()
-        previous = int(published[-1].removesuffix(".json")) if published else 0
-        load = Load(self, max(previous + 1, time.time_ns() // 1_000), note)
+        load = Load(self, self._new_load_number(), note)
         yield load
         if load.tables:
             marker = {table: asdict(state) | {"note": state.note | load.note} for table, state in load.tables.items()}
@@ -123,6 +124,13 @@ class Store:
             rows = rows.join(changes, list(state.key), "left_anti").unionByName(last_per_key(changes, state.key, _LOAD))
         return rows.select(*columns)
 
+    def _new_load_number(self) -> int:
+        """The time in microseconds, or more if a slow clock would put this load before another."""
+        published = [int(name.removesuffix(".json")) for name in self._marker_names()]
+        with self._numbering:
+            self._last_number = max(time.time_ns() // 1_000, self._last_number, *published) + 1
+            return self._last_number
+
     def _marker_names(self) -> list[str]:
         return [name for name in self._files.names(f"{self.folder}/_published") if name.endswith(".json")]
 

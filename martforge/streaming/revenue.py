@@ -15,7 +15,7 @@ from martforge.operators.combine import union_all
 from martforge.operators.dedup import first_per_key
 from martforge.operators.lookup import lookup, narrowed_to
 from martforge.operators.skew import HotKeys, fits_broadcast
-from martforge.runtime import concurrently, spill
+from martforge.runtime import concurrently
 from martforge.sources.raw import Tables
 from martforge.sources.schemas import SOURCE_ROW
 from martforge.sources.store import Load, Store
@@ -26,41 +26,27 @@ from martforge.warehouse.sales import sale_orders
 from martforge.warehouse.schema import DIM_PRODUCT, DIM_SELLER, FACT
 
 LEDGER, DAILY_TOTALS = "item_ledger", "daily_totals"
+ORDERS, PRODUCTS, SELLERS = "order_dates", "product_ids", "seller_ids"
 
 
 def start_daily_revenue(items: DataFrame, staging: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep revenue, orders and items per purchase date in the store.
 
-    Orders, customers, products and sellers are taken from ``staging`` once, at the start, and must
-    stay the same across restarts.
+    What is needed of orders, customers, products and sellers is copied from ``staging`` into the
+    store at the first start, so that an item is judged the same way when it is taken off again.
     """
-    orders, products, sellers = concurrently(
-        store.spark,
-        spill,
-        [
-            sale_orders(staging).select("order_id", "full_date"),
-            known_members(staging, DIM_PRODUCT),
-            known_members(staging, DIM_SELLER),
-        ],
-    )
-
-    def write_batch(batch: DataFrame, load: Load) -> None:
-        batch = spill(batch)
-        dated = _matching(batch, orders, "order_id", batch)
-        arrived = load.append(LEDGER, _laid_out_by_date(dated), partition_by=["purchase_year"])
-        copies, totals = arrived.withColumn("sign", F.lit(1)), []
-        if LEDGER in load.store:
-            earlier = spill(_of_same_orders(load.store.read(LEDGER), arrived))
-            copies = copies.unionByName(earlier.withColumn("sign", F.explode(F.lit([-1, 1]))))
-            totals = [load.read(DAILY_TOTALS)]
-
-        firsts = first_per_key(copies, [*ITEM_KEY, "sign"], SOURCE_ROW).where(FITS_FACT)
-        sales = _matching(_matching(firsts, products, "product_id", copies), sellers, "seller_id", copies)
-        load.replace(DAILY_TOTALS, _added_up([*totals, _signed_totals(FACT.typed(sales))]))
+    if ORDERS not in store:
+        static = {
+            ORDERS: sale_orders(staging).select("order_id", "full_date"),
+            PRODUCTS: known_members(staging, DIM_PRODUCT),
+            SELLERS: known_members(staging, DIM_SELLER),
+        }
+        with store.load() as load:
+            concurrently(store.spark, lambda table: load.replace(table, static[table]), static)
 
     usable = describe_items(SCREEN.usable(items))
     stream = usable.select(SOURCE_ROW, *ITEM_KEY, "product_id", "seller_id", "total_item_value")
-    return start_into_store(stream, store, DAILY_TOTALS, write_batch, every)
+    return start_into_store(stream, store, DAILY_TOTALS, _write_batch, every)
 
 
 def current_daily_revenue(store: Store) -> DataFrame:
@@ -68,8 +54,25 @@ def current_daily_revenue(store: Store) -> DataFrame:
     return store.read(DAILY_TOTALS).withColumn("revenue", F.col("revenue").cast("double"))
 
 
+def _write_batch(batch: DataFrame, load: Load) -> None:
+    dated = _matching(batch, load.read(ORDERS), "order_id", batch)
+    arrived = load.append(LEDGER, _laid_out_by_date(dated), partition_by=["purchase_year"])
+    copies, candidates, totals = arrived.withColumn("sign", F.lit(1)), arrived, []
+    if LEDGER in load.store:
+        on_same_days = _on_days_of(load.store.read(LEDGER), arrived)
+        touched = arrived.select("order_id").distinct()
+        earlier = lookup(on_same_days, touched, "order_id", "left_semi", spread_by=[SOURCE_ROW])
+        copies = copies.unionByName(earlier.withColumn("sign", F.explode(F.lit([-1, 1]))))
+        candidates, totals = arrived.unionByName(on_same_days), [load.read(DAILY_TOTALS)]
+
+    sales = first_per_key(copies, [*ITEM_KEY, "sign"], SOURCE_ROW).where(FITS_FACT)
+    for members, key in ((PRODUCTS, "product_id"), (SELLERS, "seller_id")):
+        sales = _matching(sales, load.read(members), key, candidates)
+    load.replace(DAILY_TOTALS, _added_up([*totals, _signed_totals(FACT.typed(sales))]))
+
+
 def _matching(items: DataFrame, static: DataFrame, key: str, source: DataFrame) -> DataFrame:
-    """The items joined to a static table; ``source`` is the stored table that they were taken from."""
+    """The items joined to a static table; ``source`` is a plain scan that includes them."""
     if not fits_broadcast(static):
         static = narrowed_to(static, source, [key])
     return lookup(items, static, key, "inner", spread_by=[SOURCE_ROW], hot=HotKeys(source))
@@ -81,11 +84,10 @@ def _laid_out_by_date(items: DataFrame) -> DataFrame:
     return by_year.repartitionByRange("full_date", SOURCE_ROW).sortWithinPartitions("purchase_year", "full_date")
 
 
-def _of_same_orders(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ledger's rows for the orders in a batch. The list of days is no longer than the calendar."""
+def _on_days_of(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ledger's rows for the purchase dates in a batch, of which there are no more than in the calendar."""
     days = [day for (day,) in arrived.select("full_date").distinct().collect()]
-    on_days = ledger.where(F.col("purchase_year").isin({day.year for day in days}) & F.col("full_date").isin(days))
-    return lookup(on_days, arrived.select("order_id").distinct(), "order_id", "left_semi", spread_by=[SOURCE_ROW])
+    return ledger.where(F.col("purchase_year").isin({day.year for day in days}) & F.col("full_date").isin(days))
 
 
 def _signed_totals(sales: DataFrame) -> DataFrame:

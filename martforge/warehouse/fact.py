@@ -84,8 +84,7 @@ def write_fact(load: Load, fact: DataFrame) -> DataFrame:
     Numbering has already cut the rows into even date ranges, so this shuffles nothing, and a
     month that holds a large share of all sales is written by many tasks.
     """
-    by_month = fact.withColumn(PURCHASE_MONTH, _month_folder(F.col("purchase_date_key")))
-    laid_out = by_month.sortWithinPartitions(PURCHASE_MONTH, FACT.key)
+    laid_out = with_purchase_month(fact).sortWithinPartitions(PURCHASE_MONTH, FACT.key)
     return load.replace(FACT.name, laid_out, [PURCHASE_MONTH], PARQUET_OPTIONS)
 
 
@@ -99,6 +98,11 @@ def validate_fact(fact: DataFrame, items: DataFrame, strict: bool = False) -> Va
     return Validation(checked.rows, checked.violations | left_out)
 
 
+def with_purchase_month(rows: DataFrame) -> DataFrame:
+    """Add the folder in which the fact keeps each ``purchase_date_key``."""
+    return rows.withColumn(PURCHASE_MONTH, _month_folder(F.col("purchase_date_key")))
+
+
 def purchased_between(stored_fact: DataFrame, first_key: int, last_key: int) -> DataFrame:
     """The stored rows in an inclusive range of purchase date keys, reading only their months."""
     months = F.col(PURCHASE_MONTH).between(_month_folder(F.lit(first_key)), _month_folder(F.lit(last_key)))

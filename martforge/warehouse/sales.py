@@ -15,7 +15,7 @@ from martforge.operators.lookup import lookup
 from martforge.operators.skew import HotKeys
 from martforge.sources.raw import Tables
 from martforge.warehouse.dates import in_calendar
-from martforge.warehouse.fact import DELIVERY_MEASURES, FITS_FACT, ITEM_AMOUNTS
+from martforge.warehouse.fact import DELIVERY_MEASURES, FITS_FACT, ITEM_AMOUNTS, PURCHASE_MONTH, with_purchase_month
 from martforge.warehouse.links import linked_items, linked_orders
 from martforge.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, FACT
 
@@ -33,7 +33,8 @@ def sales_from_star(star: Mapping[str, DataFrame], clean: Tables, *attributes: s
     """
     fact = star[FACT.name]
     dates = star[DIM_DATE.name].select(F.col(DIM_DATE.key).alias("purchase_date_key"), *DATE_ATTRIBUTES)
-    sales = lookup(fact, dates, "purchase_date_key", "inner", spread_by=ITEM_KEY)
+    # With the month in the join, a filter on any date attribute keeps Spark from opening other months.
+    sales = lookup(fact, with_purchase_month(dates), [PURCHASE_MONTH, "purchase_date_key"], "inner", spread_by=ITEM_KEY)
     for dimension in (DIM_SELLER, DIM_PRODUCT, DIM_CUSTOMER):
         sales = sales.where(f"{dimension.key} IS NOT NULL")
         if wanted := [name for name in attributes if name in dimension.columns]:

@@ -17,6 +17,7 @@ from martforge.sources.schemas import EXPORTS
 from martforge.sql_definitions import sql_named
 from martforge.warehouse.schema import DIMENSIONS, FACT
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.support.settings import plan_of
 from tests.support.tables import as_loaded_from_csv, awkward_marketplace, write_folder
 
 
@@ -92,6 +93,11 @@ def test_reports_from_the_stored_layers_equal_their_definitions(spark, output, e
     assert_same_table(result, expected(name))
 
 
+def test_a_date_filter_on_stored_sales_prunes_the_facts_months(spark, output):
+    plan = plan_of(Mart(spark, output).sales().where("year = 2023"))
+    assert "dynamicpruningexpression(purchase_month" in plan
+
+
 def test_a_new_export_rebuilds_only_what_depends_on_it(spark, exports, own_output, command):
     assert "built" not in command("run", own_output, "--exports", exports)
     Path(exports, "translations.csv").write_text("product_category_name,product_category_name_english\nlampa,lights\n")

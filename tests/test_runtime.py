@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from martforge.runtime import concurrently, materialize, shared_folder, spill
+from martforge.session import size_shuffles
 
 
 def session_without_a_folder(master: str) -> Mock:
@@ -42,3 +43,12 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda size: finished.append(spark.range(6 // size).count()), [0, 1, 2])
     assert sorted(finished) == [3, 6]
+
+
+def test_shuffles_are_sized_from_the_input_unless_the_user_has_chosen(spark):
+    session = spark.newSession()
+    size_shuffles(session, 2**40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, 2**40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "4096"

@@ -59,3 +59,13 @@ def test_unused_paths_are_all_that_no_reader_needs(store, table):
         folder, marker = store.unused_paths()
     assert all(folder in path for path in replaced.inputFiles())
     assert marker == str(min(Path(store.folder, "_published").glob("*.json")))
+
+
+def test_a_slow_clock_neither_reorders_nor_merges_loads(spark, store, table, monkeypatch):
+    store.replace("things", table((1, "old")))
+    monkeypatch.setattr("time.time_ns", lambda: 0)
+    elsewhere = Store(spark, store.folder)
+    with elsewhere.load() as first, elsewhere.load() as second:
+        first.replace("things", table((2, "new")))
+        second.replace("others", table((3, "new")))
+    assert_same_rows(store.read("things").union(store.read("others")), [(2, "new"), (3, "new")])

@@ -51,7 +51,7 @@ def test_stream_survives_crashes_before_and_after_publishing(spark, awkward, sto
     catch_up()
     catch_up()
 
-    assert len(list(Path(store.folder, "_published").glob("*.json"))) == 3
+    assert sum('"batch"' in marker.read_text() for marker in Path(store.folder, "_published").glob("*.json")) == 3
     assert_same_table(job.result(store), run_sql(awkward, sql_named(f"stream_{name}")))
     if name == "review_ingest":
         staged = store.read(review_records.STAGED).drop(LOADED_AT)
