@@ -8,8 +8,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_LATIN_WORDS = r"\A[a-z A-ZÀ-ÖØ-öø-ÿ]*+\z"
+_NEITHER_CASED_NOR_SPACE = r"[^a-z A-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -30,9 +29,8 @@ def lower_label(text: Column | str) -> Column:
 def title_cased(text: Column) -> Column:
     """Start every run of letters in upper case: ``d'oeste-sul`` gives ``D'Oeste-Sul``.
 
-    ``initcap`` starts a word only after a space. That is enough for most names; in the others each
-    run borrows a space and gives it back, which takes four times as long.
+    ``initcap`` starts a word only after a space, so one is lent to every other character that ends
+    a run. The bar before it marks it as lent; a bar in the text itself is always followed by another.
     """
-    spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
-    by_runs = F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
-    return F.when(text.rlike(_LATIN_WORDS), F.initcap(text)).otherwise(by_runs)
+    spaced = F.regexp_replace(text, _NEITHER_CASED_NOR_SPACE, "$0| ")
+    return F.replace(F.initcap(spaced), F.lit("| "), F.lit(""))

@@ -63,14 +63,17 @@ class ColumnPairs:
         )
         return union_all(stacks).where(" AND ".join(usable))
 
-    def one_row_each(self, results: DataFrame) -> DataFrame:
-        """Replace ``pair`` by the names, in results with a row per pair; a pair without one gets nulls."""
-        names = literal_table(
+    def names(self) -> DataFrame:
+        """One row per pair: ``pair``, ``table_name``, ``column_a`` and ``column_b``."""
+        return literal_table(
             self.columns.spark,
             {PAIR: "int", "table_name": "string", "column_a": "string", "column_b": "string"},
             [(slot, a.table, a.name, b.name) for slot, (a, b) in enumerate(self.pairs)],
         )
-        return names.join(F.broadcast(results), PAIR, "left").drop(PAIR)
+
+    def one_row_each(self, results: DataFrame) -> DataFrame:
+        """Replace ``pair`` by the names, in results with a row per pair; a pair without one gets nulls."""
+        return self.names().join(F.broadcast(results), PAIR, "left").drop(PAIR)
 
 
 def correlations(pairs: ColumnPairs) -> DataFrame:
@@ -118,6 +121,19 @@ def mixed_associations(pairs: ColumnPairs, bins: int = ASSOCIATION_BINS) -> Data
     return _cramers_v(pairs, values.join(F.broadcast(extremes), PAIR).withColumn("b", level))
 
 
+def interactions(pairs: ColumnPairs, bins: int = ASSOCIATION_BINS) -> DataFrame:
+    """For pairs of numeric columns: the rows in each occupied cell of a grid, in place of a scatter plot."""
+    values = pairs.values(("double", "double"))
+    extremes = values.groupBy(PAIR).agg(*(F.array(F.min(side), F.max(side)).alias(f"range_{side}") for side in _SIDES))
+
+    def bin_of(side: str) -> Column:
+        low, high = (F.col(f"range_{side}")[end] for end in (0, 1))
+        return equal_width_bin(F.col(side), low, high, bins).alias(f"bin_{side}")
+
+    grid = values.join(F.broadcast(extremes), PAIR).groupBy(PAIR, *map(bin_of, _SIDES))
+    return F.broadcast(pairs.names()).join(grid.agg(F.count("*").alias("row_count")), PAIR).drop(PAIR)
+
+
 def _joint_counts(values: DataFrame) -> DataFrame:
     return spill(values.groupBy(PAIR, *_SIDES).agg(F.count("*").alias("rows")))
 

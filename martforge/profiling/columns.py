@@ -2,7 +2,8 @@
 
 A statistic is then one aggregate over all columns: a single scan of each table and a single
 shuffle, however many columns there are. Cells carry a small column number instead of names, and
-the names are put back on the results.
+the names are put back on the results. Whatever is broadcast in this package has one row per table,
+column or pair of columns, however large the tables are.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -112,6 +113,10 @@ class ColumnSet:
             return self.stored_counts.where(self.owns_cell())
         return self.cells().groupBy(SLOT, "text", "number").agg(F.count("*").alias("rows"))
 
+    def weighted_cells(self) -> DataFrame:
+        """Cells that each stand for some ``rows``, without a shuffle: the stored counts, or else every cell."""
+        return self.cells().withColumn("rows", F.lit(1)) if self.stored_counts is None else self.value_counts()
+
     def with_stored_counts(self) -> "ColumnSet":
         """The same columns with their value counts computed now, for several statistics to share."""
         return self if self.stored_counts is not None else replace(self, stored_counts=materialize(self.value_counts()))

@@ -78,11 +78,11 @@ def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Colu
 
 def histograms(columns: ColumnSet, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Per numeric column: equal-width bins from its least to its greatest value, empty ones included."""
-    values = columns.numbers().cells().select(SLOT, finite(F.col("number")).alias("value")).dropna()
+    values = columns.numbers().weighted_cells().select(SLOT, finite(F.col("number")).alias("value"), "rows").dropna()
     extremes = materialize(values.groupBy(SLOT).agg(F.min("value").alias("low"), F.max("value").alias("high")))
 
     binned = values.join(F.broadcast(extremes), SLOT).select(
-        SLOT, equal_width_bin(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin"), F.lit(1).alias("rows")
+        SLOT, equal_width_bin(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin"), "rows"
     )
     every_bin = extremes.selectExpr(SLOT, f"explode(sequence(0, if(low = high, 0, {bins - 1}))) AS bin", "0 AS rows")
     counted = union_all([binned, every_bin]).groupBy(SLOT, "bin").agg(F.sum("rows").alias("value_count"))

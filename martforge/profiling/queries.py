@@ -50,7 +50,8 @@ def profile_full_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Size, missing cells and duplicate rows of each staged table."""
-    return rows.table_overview(_columns(spark, folder))
+    columns = _columns(spark, folder)
+    return rows.table_overview(columns, rows.all_repeated_rows(columns))
 
 
 def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +127,21 @@ def profile_characters(spark: SparkSession, folder: str) -> DataFrame:
     return text.characters(_columns(spark, folder, FREE_TEXT))
 
 
+def profile_character_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each free-text column is letters, digits, punctuation, symbols and spaces."""
+    return text.character_classes(_columns(spark, folder, FREE_TEXT))
+
+
+def profile_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """How unevenly the rows spread over the values of each categorical column."""
+    return values.imbalance(_columns(spark, folder, CATEGORICAL | {"orders": ["order_status"]}))
+
+
+def profile_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """A ten-by-ten grid of row counts for every two numeric columns of a table."""
+    return association.interactions(ColumnPairs.within_tables(_columns(spark, folder, WITH_SEVERAL_NUMBERS).numbers()))
+
+
 def profile_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson and Spearman correlations between the numeric columns of each table."""
     return association.correlations(ColumnPairs.within_tables(_columns(spark, folder, WITH_SEVERAL_NUMBERS).numbers()))

@@ -13,11 +13,15 @@ from martforge.profiling import association, numeric, rows, text, values
 from martforge.profiling.alerts import column_alerts
 from martforge.profiling.association import ColumnPairs
 from martforge.profiling.columns import ColumnSet
-from martforge.runtime import concurrently, materialize
+from martforge.runtime import concurrently, materialize, together
 from martforge.sources.store import Store
 
-# A text column is a category if it has no more distinct values than this and they repeat on average.
 MAX_CATEGORY_LEVELS = 1_000
+
+_IS_CATEGORY = f"data_type = 'string' AND distinct_count BETWEEN 2 AND {MAX_CATEGORY_LEVELS} AND distinct_pct <= 50"
+# The dirtier a column, the more its profile is needed, so a simple majority decides what it holds.
+_IS_TIME = "time_count > integer_count + decimal_count + text_count"
+_IS_PROSE = "text_count > integer_count + decimal_count + time_count AND NOT endswith(column_name, '_id')"
 _COLUMN, _PAIR = ("column_name",), ("column_a", "column_b")
 
 
@@ -34,40 +38,45 @@ def full_report(columns: ColumnSet) -> DataFrame:
     """Every section for every table: ``table_name, section, subject, item, metric, number, text``.
 
     ``subject`` is the column or pair of columns, and ``item`` the bin, rank or code point within it.
-    A first pass counts values and finds out which texts are times, categories or free text. The
-    other sections then run side by side, those that can on the stored counts.
+    A first pass counts values and repeated rows, and finds out which texts are times, categories or
+    free text. The other sections then run side by side, most of them on those counts.
     """
-    columns = columns.with_stored_counts()
+    counted, numbers, repeated = together(
+        columns.spark,
+        columns.with_stored_counts,
+        columns.numbers().with_stored_counts,
+        lambda: materialize(rows.all_repeated_rows(columns)),
+    )
     summary, types, moments = concurrently(
         columns.spark,
-        lambda statistic: materialize(statistic(columns)),
+        lambda statistic: materialize(statistic(counted)),
         (values.column_summary, text.hidden_types, numeric.moments),
     )
-    is_category = f"data_type = 'string' AND distinct_count BETWEEN 2 AND {MAX_CATEGORY_LEVELS} AND distinct_pct <= 50"
-    categories = _listed(columns, summary.where(is_category))
-    # The dirtier a column, the more its profile is needed, so a simple majority decides what it holds.
-    half = "(integer_count + decimal_count + time_count + text_count) / 2"
-    times = _listed(columns, types.where(f"time_count > {half}"))
-    prose = _listed(columns, types.where(f"text_count > {half} AND NOT endswith(column_name, '_id')"))
-    categories_and_numbers = columns.where(lambda column: column.is_number or column in categories.columns)
-    mixed = ColumnPairs.texts_with_numbers(categories_and_numbers)
+    categories = _listed(columns, summary.where(_IS_CATEGORY))
+    times = _listed(columns, types.where(_IS_TIME))
+    prose = _listed(columns, types.where(_IS_PROSE)).with_stored_counts()
+    number_pairs, category_pairs = ColumnPairs.within_tables(numbers), ColumnPairs.within_tables(categories)
+    mixed_pairs = ColumnPairs.texts_with_numbers(columns.where(lambda one: one.is_number or one in categories.columns))
 
     sections = [
-        Section("correlation", lambda: association.correlations(ColumnPairs.within_tables(columns.numbers())), _PAIR),
-        Section("association", lambda: association.category_associations(ColumnPairs.within_tables(categories)), _PAIR),
-        Section("mixed_association", lambda: association.mixed_associations(mixed), _PAIR),
-        Section("quantiles", lambda: numeric.quantiles(columns)),
-        Section("overview", lambda: rows.table_overview(columns), ()),
-        Section("duplicates", lambda: _commonest_duplicates(columns), (), ["position"]),
+        Section("correlation", lambda: association.correlations(number_pairs), _PAIR),
+        Section("association", lambda: association.category_associations(category_pairs), _PAIR),
+        Section("mixed_association", lambda: association.mixed_associations(mixed_pairs), _PAIR),
+        Section("interactions", lambda: association.interactions(number_pairs), _PAIR, ["bin_a", "bin_b"]),
+        Section("quantiles", lambda: numeric.quantiles(numbers)),
+        Section("histogram", lambda: numeric.histograms(numbers), item=["bin"]),
+        Section("extreme_values", lambda: values.extreme_values(numbers), item=["side", "position"]),
+        Section("top_values", lambda: values.frequent_values(counted), item=["position"]),
+        Section("imbalance", lambda: values.imbalance(categories)),
+        Section("overview", lambda: rows.table_overview(columns, repeated), ()),
+        Section("duplicates", lambda: _commonest(repeated), (), ["position"]),
         Section("missing_patterns", lambda: rows.missing_patterns(columns), ["missing_columns"]),
         Section("missing_correlation", lambda: rows.missing_correlation(columns), _PAIR),
-        Section("histogram", lambda: numeric.histograms(columns), item=["bin"]),
-        Section("top_values", lambda: values.frequent_values(columns), item=["position"]),
-        Section("extreme_values", lambda: values.extreme_values(columns), item=["side", "position"]),
-        Section("text_length", lambda: text.lengths(columns)),
+        Section("text_length", lambda: text.lengths(counted)),
         Section("times", lambda: text.time_coverage(times)),
         Section("words", lambda: text.frequent_words(prose, values.LISTED_VALUES), item=["position"]),
         Section("characters", lambda: text.characters(prose), item=["code_point"]),
+        Section("character_classes", lambda: text.character_classes(prose), item=["character_class"]),
         Section("columns", lambda: summary),
         Section("text_types", lambda: types),
         Section("moments", lambda: moments),
@@ -86,13 +95,7 @@ def _listed(columns: ColumnSet, per_column: DataFrame) -> ColumnSet:
     return columns.where(lambda column: (column.table, column.name) in chosen)
 
 
-def _commonest_duplicates(columns: ColumnSet) -> DataFrame:
-    repeated = union_all(
-        rows.repeated_rows(table).select(
-            F.lit(name).alias("table_name"), F.to_json(F.struct(*table.columns)).alias("row"), "copies"
-        )
-        for name, table in columns.tables.items()
-    )
+def _commonest(repeated: DataFrame) -> DataFrame:
     return top_per_group(repeated, ["table_name"], [F.desc("copies"), "row"], values.LISTED_VALUES)
 
 

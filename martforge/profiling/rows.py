@@ -1,96 +1,89 @@
 """Whole rows: table sizes, exact duplicates, and which cells go missing together."""
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.numbers import nan_to_null, percent, ratio
-from martforge.operators.combine import aggregate_rows, union_all
+from martforge.operators.combine import literal_table, union_all
+from martforge.profiling.association import PAIR, ColumnPairs
 from martforge.profiling.columns import ColumnSet, ProfiledColumn
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``copies``; NaN counts as null."""
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """The rows that occur more than once, with their number of ``copies``; NaN counts as null."""
     floats = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
     comparable = rows.withColumns({name: nan_to_null(name) for name in floats})
-    return comparable.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return comparable.groupBy(*rows.columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
-    """The rows that occur more than once, with their number of ``copies``."""
-    return distinct_rows(rows).where("copies > 1")
-
+def all_repeated_rows(columns: ColumnSet) -> DataFrame:
+    """``repeated_rows`` of every table: ``table_name``, the ``row`` as JSON, and ``copies``."""
+    return union_all(
+        repeated_rows(rows).select(
+            F.lit(table).alias("table_name"), F.to_json(F.struct(*rows.columns)).alias("row"), "copies"
+        )
+        for table, rows in columns.tables.items()
+    )
 
-def table_overview(columns: ColumnSet) -> DataFrame:
-    """Per table: its size, its missing cells and its duplicate rows."""
 
-    def of_table(table: str, members: list[ProfiledColumn]) -> DataFrame:
-        gaps = " + ".join(f"int({_is_missing(column)})" for column in members)
-        return distinct_rows(columns.tables[table].select(*(column.name for column in members))).agg(
-            F.lit(table).alias("table_name"),
-            F.expr("zeroifnull(sum(copies)) AS row_count"),
-            F.lit(len(members)).alias("column_count"),
-            F.expr(f"zeroifnull(sum(copies * ({gaps}))) AS missing_cells"),
-            F.expr(f"zeroifnull(sum(copies) FILTER (WHERE {gaps} > 0)) AS rows_with_missing"),
-            F.expr("zeroifnull(sum(copies - 1)) AS duplicate_rows"),
+def table_overview(columns: ColumnSet, repeated: DataFrame) -> DataFrame:
+    """Per table: its size, its missing cells and its duplicate rows, given ``all_repeated_rows``."""
+    widths = [(table, len(members)) for table, members in columns.by_table().items()]
+    every_table = literal_table(columns.spark, {"table_name": "string", "column_count": "int"}, widths)
+    rows, width = F.zeroifnull(F.sum("row_count")), F.max("column_count")
+    missing, duplicates = F.expr("zeroifnull(sum(row_count * missing_count))"), F.expr("zeroifnull(sum(copies - 1))")
+    return (
+        union_all([every_table, _pattern_counts(columns), repeated], allow_missing=True)
+        .groupBy("table_name")
+        .agg(
+            rows.alias("row_count"),
+            width.alias("column_count"),
+            missing.alias("missing_cells"),
+            percent(missing, rows * width).alias("missing_pct"),
+            F.expr("zeroifnull(sum(row_count) FILTER (WHERE missing_count > 0)) AS rows_with_missing"),
+            duplicates.alias("duplicate_rows"),
+            percent(duplicates, rows).alias("duplicate_pct"),
         )
-
-    rows = F.col("row_count")
-    return union_all(of_table(table, members) for table, members in columns.by_table().items()).select(
-        "table_name",
-        rows,
-        "column_count",
-        "missing_cells",
-        percent(F.col("missing_cells"), rows * F.col("column_count")).alias("missing_pct"),
-        "rows_with_missing",
-        "duplicate_rows",
-        percent(F.col("duplicate_rows"), rows).alias("duplicate_pct"),
     )
 
 
 def missing_patterns(columns: ColumnSet) -> DataFrame:
     """Per table and set of columns: the rows that miss exactly those. Complete rows have the empty set."""
-
-    def of_table(table: str, members: list[ProfiledColumn]) -> DataFrame:
-        names = ", ".join(f"if({_is_missing(column)}, '{column.name}', NULL)" for column in _by_name(members))
-        gaps = " + ".join(f"int({_is_missing(column)})" for column in members)
-        return columns.tables[table].selectExpr(
-            f"'{table}' AS table_name", f"concat_ws(',', {names}) AS missing_columns", f"{gaps} AS missing_count"
-        )
-
-    patterns = union_all(of_table(table, members) for table, members in columns.by_table().items())
-    return (
-        patterns.groupBy(*patterns.columns)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("share_pct", F.expr("100D * row_count / sum(row_count) OVER (PARTITION BY table_name)"))
-    )
+    share = F.expr("100D * row_count / sum(row_count) OVER (PARTITION BY table_name)")
+    return _pattern_counts(columns).withColumn("share_pct", share)
 
 
 def missing_correlation(columns: ColumnSet) -> DataFrame:
-    """Per pair of partly missing columns of a table: the correlation of their being missing."""
-
-    def of_table(table: str, members: list[ProfiledColumn]) -> DataFrame:
-        return aggregate_rows(
-            columns.tables[table],
-            (
-                f"'{table}' AS table_name, '{a.name}' AS column_a, '{b.name}' AS column_b, count(*) AS size,"
-                f" count_if({_is_missing(a)}) AS missing_a, count_if({_is_missing(b)}) AS missing_b,"
-                f" count_if({_is_missing(a)} AND {_is_missing(b)}) AS missing_both"
-                for a, b in combinations_with_replacement(_by_name(members), 2)
-            ),
+    """Per pair of partly missing columns of a table: the correlation of their being missing.
+
+    The pairs meet the tables' few patterns of missing cells, not their rows.
+    """
+    in_a, in_b = (f"find_in_set(column_{side}, missing_columns) > 0" for side in "ab")
+    names = ColumnPairs.within_tables(columns).names().drop(PAIR)
+    pairs = (
+        _pattern_counts(columns)
+        .join(F.broadcast(names), "table_name")
+        .groupBy(*names.columns)
+        .agg(
+            F.expr("sum(row_count) AS size"),
+            F.expr(f"sum(if({in_a}, row_count, 0)) AS missing_a"),
+            F.expr(f"sum(if({in_b}, row_count, 0)) AS missing_b"),
+            F.expr(f"sum(if({in_a} AND {in_b}, row_count, 0)) AS missing_both"),
         )
-
-    pairs = union_all(of_table(table, members) for table, members in columns.by_table().items())
+    )
     size, a, b, both = (F.col(name).cast("double") for name in ("size", "missing_a", "missing_b", "missing_both"))
     correlation = ratio(size * both - a * b, F.sqrt(a * (size - a) * (b * (size - b))))
-    correlated = pairs.where("column_a <> column_b").withColumn("correlation", correlation)
-    return correlated.where("correlation IS NOT NULL").drop("size")
-
+    return pairs.withColumn("correlation", correlation).where("correlation IS NOT NULL").drop("size")
 
-def _is_missing(column: ProfiledColumn) -> str:
-    return f"{column.value} IS NULL"
 
+def _pattern_counts(columns: ColumnSet) -> DataFrame:
+    def of_table(table: str, members: list[ProfiledColumn]) -> DataFrame:
+        by_name = sorted(members, key=lambda column: column.name)
+        names = ", ".join(f"if({column.value} IS NULL, '{column.name}', NULL)" for column in by_name)
+        gaps = " + ".join(f"int({column.value} IS NULL)" for column in members)
+        return columns.tables[table].selectExpr(
+            f"'{table}' AS table_name", f"concat_ws(',', {names}) AS missing_columns", f"{gaps} AS missing_count"
+        )
 
-def _by_name(members: list[ProfiledColumn]) -> list[ProfiledColumn]:
-    return sorted(members, key=lambda column: column.name)
+    patterns = union_all(of_table(table, members) for table, members in columns.by_table().items())
+    return patterns.groupBy(*patterns.columns).agg(F.count("*").alias("row_count"))

@@ -14,6 +14,17 @@ from martforge.profiling.columns import SLOT, ColumnSet
 LISTED_WORDS = 100
 LIKELY_TYPE_PERCENT = 95
 KINDS = ("integer", "decimal", "time", "text")
+# Unicode general categories. Control, format and unassigned characters are in none of them.
+CHARACTER_CLASSES = {
+    "upper_case_letter": r"\p{Lu}",
+    "lower_case_letter": r"\p{Ll}",
+    "other_letter": r"\p{L}",
+    "mark": r"\p{M}",
+    "number": r"\p{N}",
+    "punctuation": r"\p{P}",
+    "symbol": r"\p{S}",
+    "separator": r"\p{Z}",
+}
 
 
 def lengths(columns: ColumnSet) -> DataFrame:
@@ -23,8 +34,8 @@ def lengths(columns: ColumnSet) -> DataFrame:
     k * k / 2 characters.
     """
     texts = columns.texts()
-    by_length = texts.cells().groupBy(SLOT, F.length("text").alias("length")).count().where("length IS NOT NULL")
-    stats = by_length.groupBy(SLOT).agg(
+    by_length = texts.weighted_cells().groupBy(SLOT, F.length("text").alias("length")).agg(F.sum("rows").alias("count"))
+    stats = by_length.where("length IS NOT NULL").groupBy(SLOT).agg(
         F.expr("sum(count) AS value_count"),
         F.expr("sum(count) FILTER (WHERE length = 0) AS empty_count"),
         F.expr("sum(count * length) AS total_length"),
@@ -48,7 +59,7 @@ def hidden_types(columns: ColumnSet) -> DataFrame:
         .when(parse_time(text).isNotNull(), "time")
         .when(text.isNotNull(), "text")
     )
-    by_kind = texts.cells().groupBy(SLOT, kind.alias("kind")).count()
+    by_kind = texts.weighted_cells().groupBy(SLOT, kind.alias("kind")).agg(F.sum("rows").alias("count"))
     counts = by_kind.groupBy(SLOT).agg(
         *(F.expr(f"sum(count) FILTER (WHERE kind = '{name}') AS {name}_count") for name in KINDS)
     )
@@ -70,12 +81,12 @@ def _type_fitting(required_percent: int) -> Column:
 
 def time_coverage(columns: ColumnSet) -> DataFrame:
     """Per column of time texts: the range of its valid times, its days, and how many are at midnight."""
-    times = columns.cells().select(SLOT, parse_time(F.col("text")).alias("moment"))
+    times = columns.weighted_cells().select(SLOT, "rows", parse_time(F.col("text")).alias("moment"))
     days = times.groupBy(SLOT, F.expr("date(moment) AS day")).agg(
-        F.expr("count(moment) AS times"),
+        F.expr("sum(rows) FILTER (WHERE moment IS NOT NULL) AS times"),
         F.expr("min(moment) AS earliest"),
         F.expr("max(moment) AS latest"),
-        F.expr("count_if(moment = cast(date(moment) AS timestamp_ntz)) AS midnights"),
+        F.expr("sum(rows) FILTER (WHERE moment = cast(date(moment) AS timestamp_ntz)) AS midnights"),
     )
     stats = days.groupBy(SLOT).agg(
         F.expr("sum(times) AS valid_count"),
@@ -90,9 +101,10 @@ def time_coverage(columns: ColumnSet) -> DataFrame:
 
 def frequent_words(columns: ColumnSet, count: int = LISTED_WORDS) -> DataFrame:
     """The commonest words of each column: lower-cased, split at white space, outer punctuation off."""
-    pieces = columns.cells().select(SLOT, F.explode(F.split(F.lower("text"), f"[{WHITE_SPACE}]+")).alias("piece"))
-    words = pieces.select(SLOT, F.btrim("piece", F.lit(string.punctuation)).alias("word")).where("word <> ''")
-    counts = words.groupBy(SLOT, "word").agg(F.count("*").alias("word_count"))
+    cells = columns.weighted_cells().where("text IS NOT NULL")
+    pieces = cells.withColumn("piece", F.explode(F.split(F.lower("text"), f"[{WHITE_SPACE}]+")))
+    words = pieces.withColumn("word", F.btrim("piece", F.lit(string.punctuation))).where("word <> ''")
+    counts = words.groupBy(SLOT, "word").agg(F.sum("rows").alias("word_count"))
     top = top_per_group(counts, [SLOT], [F.desc("word_count"), "word"], count)
     return columns.label(_with_share(top.select(SLOT, "position", "word", "word_count"), counts, "word_count"))
 
@@ -113,6 +125,18 @@ def characters(columns: ColumnSet) -> DataFrame:
     )
 
 
+def character_classes(columns: ColumnSet) -> DataFrame:
+    """Per column and class of characters: how many different ones occur, how often, and their share."""
+    # ``char`` stops at 255, so the code point is decoded from its four bytes.
+    character = F.decode(F.unhex(F.lpad(F.hex("code_point"), 8, "0")), "UTF-32")
+    matches = (F.when(character.rlike(pattern), name) for name, pattern in CHARACTER_CLASSES.items())
+    return (
+        characters(columns)
+        .groupBy("table_name", "column_name", F.coalesce(*matches, F.lit("other")).alias("character_class"))
+        .agg(F.count("*").alias("code_points"), *(F.sum(name).alias(name) for name in ("char_count", "share_pct")))
+    )
+
+
 def _with_share(listed: DataFrame, everything: DataFrame, count: str) -> DataFrame:
     totals = everything.groupBy(SLOT).agg(F.sum(count).alias("total"))
     shares = listed.join(F.broadcast(totals), SLOT)

@@ -1,4 +1,4 @@
-"""What follows from counting each column's values: cardinality, frequent and extreme values."""
+"""What follows from counting each column's values: cardinality, imbalance, frequent and extreme values."""
 
 from collections.abc import Sequence
 
@@ -42,6 +42,21 @@ def column_summary(columns: ColumnSet) -> DataFrame:
     )
 
 
+def imbalance(columns: ColumnSet) -> DataFrame:
+    """Per column: the entropy of its values, and from 0 to 1 how far they are from being equally common."""
+    sums = (
+        columns.value_counts()
+        .where(f"NOT ({IS_MISSING})")
+        .groupBy(SLOT)
+        .agg(
+            F.expr("count(*) AS distinct_count"),
+            F.expr("greatest(log2(sum(rows)) - sum(rows * log2(rows)) / sum(rows), 0) AS entropy_bits"),
+        )
+    )
+    scored = sums.withColumn("imbalance", F.expr("1 - try_divide(entropy_bits, log2(distinct_count))"))
+    return columns.one_row_each(scored).fillna(0, ["distinct_count"])
+
+
 def frequent_values(columns: ColumnSet, count: int = LISTED_VALUES) -> DataFrame:
     """The commonest values of each text and integer column, with their share of the table's rows."""
     discrete = columns.where(lambda column: column.is_integer or not column.is_number)

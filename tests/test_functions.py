@@ -1,8 +1,11 @@
 """Column expressions against Python's own answers. Malformed texts are made up for the tests."""
 
+import contextlib
 import math
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,21 @@ def test_only_real_moments_in_the_exact_format_parse(evaluate):
     }
 
 
+def test_damaged_times_parse_only_if_python_writes_them_back_unchanged(evaluate):
+    def round_trip(written: str) -> datetime | None:
+        with contextlib.suppress(ValueError):
+            moment = datetime.strptime(written, "%Y-%m-%d %H:%M:%S")
+            return moment if str(moment) == written else None
+
+    rng, damaged = random.Random(0), []
+    for _ in range(20_000):
+        characters = list("2024-02-29 23:59:59")
+        for position in rng.sample(range(19), 2):
+            characters[position] = rng.choice([*"0123456789" * 3, *"-: TZ+.", ""])
+        damaged.append("".join(characters))
+    assert evaluate(times.parse_time, damaged) == list(map(round_trip, damaged))
+
+
 def test_days_round_half_to_even_and_ignore_daylight_saving(evaluate):
     start = datetime(2022, 3, 13)
     ends = [str(start + timedelta(minutes=minutes)) for minutes in (360, 504, -360, -1, 1440)] + [None]
@@ -56,6 +74,15 @@ def test_only_finite_decimal_literals_parse(evaluate):
     assert evaluate(numbers.parse_number, [*valid, *invalid]) == [*valid.values()] + [None] * len(invalid)
 
 
+def test_every_short_text_of_number_characters_parses_as_in_python(evaluate):
+    def finite_float(written: str) -> float | None:
+        with contextlib.suppress(ValueError):
+            return float(written) if math.isfinite(float(written)) else None
+
+    written = ["".join(characters) for size in range(6) for characters in product("09.e+- ", repeat=size)]
+    assert evaluate(numbers.parse_number, written) == list(map(finite_float, written))
+
+
 def test_cents_round_as_numpy_does(evaluate):
     amounts = [0.125, 0.135, 1.005, 1.015, 2.675, -0.125, 1e300, *np.arange(2_000) / 200]
     assert evaluate(numbers.round_to_cents, amounts) == list(np.round(amounts, 2))
@@ -80,9 +107,14 @@ def test_trimming_covers_unicode_white_space_but_no_invisible_characters(evaluat
 def test_title_case_equals_pythons(evaluate):
     names = ["t'vel são-kirim 2A", "3rd  AVE", "", " a", "ÉVORA", "ßen straße"]
     names += ["ΟΔΟΣ-ΑΣ", "東ville", "a\xa0b", "ǆem", "e\u0301a"]
+    names += ["".join(characters) for characters in product("aÉßªŉİ\u0301 |'-2東😀", repeat=4)]
     assert evaluate(text.title_cased, names) == [name.title() for name in names]
 
 
+def test_a_sigma_that_ends_a_run_of_letters_is_final_unlike_in_python(evaluate):
+    assert evaluate(text.title_cased, ["ΑΣ'ΤΟ"]) == ["Ας'Το"]
+
+
 def test_tail_probabilities_equal_their_closed_forms(evaluate):
     points = [0.0, 0.5, 1.96, 7.0]
     assert evaluate(distributions.normal_two_sided, points) == pytest.approx(

@@ -1,7 +1,9 @@
 """CSV exports and raw review records reach staging whole. Broken records are made up for the tests."""
 
 import csv
+import io
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -146,6 +148,24 @@ def test_malformed_review_records_are_quarantined_with_their_origin(spark, store
     assert_same_rows(store.read(review_records.QUARANTINED), malformed)
 
 
+def test_a_record_is_accepted_only_if_it_is_some_quoting_of_its_fields(spark):
+    def fields_if_well_formed(record: str) -> list[str] | None:
+        fields = next(csv.reader(io.StringIO(record)))
+        quoted = ['"{}"'.format(field.replace('"', '""')) for field in fields]
+        bare = [spelling if set(field) & set(',"\n') else field for field, spelling in zip(fields, quoted)]
+        return fields if len(fields) <= 7 and record in map(",".join, product(*zip(quoted, bare))) else None
+
+    records = ["".join(characters) for size in range(1, 8) for characters in product('a,"\n', repeat=size)]
+    expected = [
+        (row, *(field or None for field in (*fields, None)[:2]))
+        for row, fields in enumerate(map(fields_if_well_formed, records), start=1)
+        if fields
+    ]
+    classified = review_records.classify(staged(spark, "review_csv", *({"record": record} for record in records)))
+    reviews = review_records.accepted_reviews(classified)
+    assert_same_rows(reviews.select("source_row", "review_id", "order_id"), expected)
+
+
 def test_a_very_long_comment_full_of_quotes_stays_whole(spark, store):
     comment = 'a "quoted", word\n' * 50_000
     record = 'r,o,5,,"{}"'.format(comment.replace('"', '""'))

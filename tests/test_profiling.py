@@ -67,7 +67,7 @@ def test_sketches_hold_when_values_far_outnumber_their_size(spark):
 
 def test_full_report_holds_every_section_and_the_figures_of_the_single_reports(spark, awkward):
     report = queries.profile_full_report(spark, awkward)
-    assert report.select("section").distinct().count() == 19
+    assert report.select("section").distinct().count() == 22
     assert report.count() == report.select("table_name", "section", "subject", "item", "metric").distinct().count()
     for section, definition, metric in [
         ("overview", "profile_overview", "duplicate_pct"),
@@ -77,9 +77,13 @@ def test_full_report_holds_every_section_and_the_figures_of_the_single_reports(s
         ("correlation", "profile_correlation", "spearman"),
         ("missing_correlation", "profile_missing_correlation", "correlation"),
         ("alerts", "profile_alerts", "measure"),
+        ("histogram", "profile_histogram", "value_count"),
+        ("text_length", "profile_text_length", "median_length"),
+        ("text_types", "profile_text_types", "time_count"),
     ]:
         figures = report.where(f"section = '{section}' AND metric = '{metric}'").select("table_name", "number")
-        assert_same_rows(figures, run_sql(awkward, sql_named(definition)).select(["table_name", metric]))
+        statement = f"SELECT table_name, {metric}::DOUBLE FROM ({sql_named(definition)})"
+        assert_same_rows(figures, run_sql(awkward, statement))
 
 
 def test_full_report_of_empty_tables_says_that_they_are_empty(spark, empty):
