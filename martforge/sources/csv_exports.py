@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from martforge.operators.combine import literal, literal_table
 from martforge.operators.rules import Validation, report_violations
 from martforge.runtime import concurrently
-from martforge.sources.csv_parts import cut_into_parts
+from martforge.sources.csv_parts import cut_into_parts, needs_cutting
 from martforge.sources.files import Files
 from martforge.sources.schemas import EXPORTS, LOADED_AT, SCHEMAS, SOURCE_ROW, business_columns
 from martforge.sources.store import Store
@@ -55,8 +55,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-MAX_FILE_BYTES = 2 * 2**30
-
 _RAGGED = "_ragged_record"
 # Below this, monotonically_increasing_id counts a task's rows; above it, the tasks.
 _ROWS_PER_TASK = 2**33
@@ -131,7 +129,7 @@ def _read_fields(spark: SparkSession, table: str, path: str) -> DataFrame:
     header = next(csv.reader([first_line]))
     if absent := [name for name in business_columns(wanted) if name not in header]:
         raise ExportError(f"The export of {table} lacks the columns {', '.join(absent)}")
-    if any(entry.size > MAX_FILE_BYTES for entry in Files(spark).entries(path)):
+    if needs_cutting(spark, path):
         path = cut_into_parts(spark, path)
 
     # Left to detect the line end itself, the parser would also rewrite those inside quotes.

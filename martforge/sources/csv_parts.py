@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 
 from martforge.operators.lookup import lookup
 from martforge.runtime import materialize, scratch_folder, spill
+from martforge.sources.files import Files
+
+# Cutting costs more than parsing, so it pays only for a large file that holds several cores' work.
+MIN_FILE_BYTES = 256 * 2**20
+MIN_CORE_SHARES = 3
 
 # The line's last run of quotes is of odd length and not at the start of a field, so it opens nothing.
 _ENDS_OUTSIDE_QUOTES = r'[^,"](?:"")*+"(?:,[^"]*+|\r)?\z'
 _BLOCK = ("file", "block")
 
 
+def needs_cutting(spark: SparkSession, path: str) -> bool:
+    """Whether one file under ``path`` would keep a task busy long after the others have ended."""
+    sizes = [entry.size for entry in Files(spark).entries(path)]
+    return max(sizes) > max(MIN_FILE_BYTES, MIN_CORE_SHARES * sum(sizes) / spark.sparkContext.defaultParallelism)
+
+
 def cut_into_parts(spark: SparkSession, path: str) -> str:
     """A new folder with the records of ``path`` in smaller files, each with its header, in path order."""
     # Block bounds depend on the cluster's size at the time of the read, so the lines are read once.

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.sources.schemas import SCHEMAS
+from martforge.sources.store import NotLoadedError
 
 # Anything that gives a table by its name, such as ``Mart.staged`` or ``Store.read``.
 Tables = Callable[[str], DataFrame]
@@ -19,7 +21,13 @@ def raw_name(table: str) -> str:
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the folder's tables. Its schema is declared, so opening it starts no Spark job."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{raw_name(table)}.parquet")
+    path = f"{folder}/{raw_name(table)}.parquet"
+    try:
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise NotLoadedError(f"{table} is not staged in {folder}, and there is no {path}") from None
+        raise
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import contextlib
 import io
+import threading
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,25 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
             spark.conf.set(key, value)
 
 
+@contextlib.contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output three times during a block, as when executors are lost."""
+    tracker, finished = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def lose_files() -> None:
+        for _ in range(3):
+            if not finished.wait(0.7):
+                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_files)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text, with nothing abbreviated."""
     with sql_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

@@ -169,5 +169,7 @@ def test_stream_command_catches_up_and_shows_the_result(awkward, command, tmp_pa
 def test_mistakes_end_with_a_message(command, tmp_path, caplog):
     command("run", tmp_path, "--exports", tmp_path / "nowhere", status=1)
     assert "No export for customers" in caplog.text
+    command("report", tmp_path, "payment_summary", status=1)
+    assert "payments is not staged" in caplog.text
     with pytest.raises(SystemExit):
         command("report", tmp_path, "rfm_segments", "--years", 2023)

@@ -1,6 +1,7 @@
 """CSV exports and raw review records reach staging whole. Broken records are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from itertools import product
@@ -9,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from martforge.operators.rules import DataQualityError
-from martforge.sources import csv_exports, review_records
+from martforge.sources import csv_parts, review_records
 from martforge.sources.csv_exports import (
     MISSING_TOKENS,
     ExportError,
@@ -18,7 +19,6 @@ from martforge.sources.csv_exports import (
     stage_exports,
     write_csv,
 )
-from martforge.sources.csv_parts import cut_into_parts
 from martforge.sources.raw import read_raw
 from martforge.sources.schemas import EXPORTS, LOADED_AT
 from tests.support.compare import assert_same_rows, rows_of
@@ -63,6 +63,18 @@ def test_text_is_unchanged_whatever_the_line_ends(store, export, start, line_end
     assert in_order(store, "sellers") == [("007", 1, 'a,\r\n"b"\n\r', " \\ "), ("1e5", 2, "#x", "VO"), (None,) * 4]
 
 
+def test_a_header_alone_gives_an_empty_table(store, export):
+    assert stage_export("sellers", export(SELLER_HEADER), store, strict=True).rows == 0
+    assert in_order(store, "sellers") == []
+
+
+def test_a_compressed_export_is_read_like_a_plain_one(store, tmp_path):
+    path = tmp_path / "sellers.csv.gz"
+    path.write_bytes(gzip.compress(f'{SELLER_HEADER}\na,1,"x\ny",VO\n'.encode()))
+    stage_export("sellers", str(path), store, strict=True)
+    assert in_order(store, "sellers") == [("a", 1, "x\ny", "VO")]
+
+
 def test_only_whole_tokens_in_their_own_case_are_missing(store, export):
     texts = [*MISSING_TOKENS, "Null", " NA", "N/A."]
     stage_export("sellers", export("\n".join([SELLER_HEADER, *(f's,1,{text},"{text}"' for text in texts)])), store)
@@ -120,10 +132,13 @@ def test_a_large_file_is_cut_only_between_records(spark, store, tmp_path, monkey
     with path.open("w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([SELLER_HEADER.split(","), *rows])
 
-    monkeypatch.setattr(csv_exports, "MAX_FILE_BYTES", 4_000)
+    assert not csv_parts.needs_cutting(spark, str(path))
+    monkeypatch.setattr(csv_parts, "MIN_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_parts, "MIN_CORE_SHARES", 0)
+    assert csv_parts.needs_cutting(spark, str(path))
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         stage_export("sellers", str(path), store, strict=True)
-        parts = list(Path(cut_into_parts(spark, str(path))).rglob("*.txt"))
+        parts = list(Path(csv_parts.cut_into_parts(spark, str(path))).rglob("*.txt"))
     assert in_order(store, "sellers") == rows
     if "word" in pieces:
         assert max(part.stat().st_size for part in parts) < 8_000

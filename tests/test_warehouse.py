@@ -20,7 +20,7 @@ from martforge.warehouse.load import create_warehouse, is_loaded, read_star, ref
 from martforge.warehouse.queries import fact_order_items
 from martforge.warehouse.schema import DIM_DATE, DIM_SELLER, FACT, STAR
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.support.settings import plan_of
+from tests.support.settings import losing_shuffle_files, plan_of
 from tests.support.tables import staged, staged_tuples
 
 
@@ -81,6 +81,13 @@ def test_refreshing_again_gives_the_same_rows_and_leaves_the_calendar_alone(as_i
     assert {"total_item_value:too_large", "seller_key:null"} <= findings[FACT.name].violations.keys()
 
 
+def test_a_refresh_that_loses_its_shuffle_files_gives_the_same_rows(as_if_large, spark, warehouse, clean):
+    before = contents(warehouse)
+    with losing_shuffle_files(spark):
+        refresh_warehouse(clean, warehouse)
+    assert contents(warehouse) == before
+
+
 def test_a_failed_or_refused_refresh_leaves_the_previous_warehouse(warehouse, clean):
     def with_unreadable_items(table: str):
         rows = clean(table).limit(3)
