@@ -8,7 +8,7 @@ WITH kinds AS (
     FROM staged_cells
     WHERE data_type = 'string'
     GROUP BY table_name, column_name
-), judged AS (
+), typed AS (
     SELECT *, list_transform([100, 95], lambda needed: CASE
         WHEN size = 0 THEN 'text'
         WHEN integer_count * 100 >= size * needed THEN 'integer'
@@ -17,4 +17,4 @@ WITH kinds AS (
         ELSE 'text' END) AS types
     FROM kinds
 )
-SELECT * EXCLUDE (size, types), types[1] AS inferred_type, types[2] AS likely_type FROM judged
+SELECT * EXCLUDE (size, types), types[1] AS inferred_type, types[2] AS likely_type FROM typed

@@ -14,7 +14,7 @@ from martforge.cleaning.payments import PAYMENT_KEY, SCREEN, describe_payments
 from martforge.functions.numbers import percent, ratio
 from martforge.sources.schemas import SOURCE_ROW
 from martforge.sources.store import Load, Store
-from martforge.streaming.sink import start_into_store
+from martforge.streaming.sink import batch_stamp, start_into_store
 
 PAYMENTS, SUMS, SUMMARY = "payments", "payment_sums", "payment_summary"
 
@@ -31,15 +31,13 @@ def current_payment_summary(store: Store) -> DataFrame:
 
 def _changed_first_copies(staged: DataFrame) -> DataFrame:
     """The clean payments whose first copy came in this batch, with their ``arrival``."""
-    # Within a stream this is the micro-batch's own timestamp, which a replay keeps.
-    this_batch = F.unix_micros(F.current_timestamp())
     copy = F.struct(SOURCE_ROW, "batch", "payment_type", "payment_installments", "payment_value")
     firsts = (
         SCREEN.usable(staged)
-        .withColumn("batch", this_batch)
+        .withColumn("batch", batch_stamp())
         .groupBy(*PAYMENT_KEY)
         .agg(F.min(copy).alias("first"), F.min("batch").alias("arrival"))
-        .where(F.col("first.batch") == this_batch)
+        .where(F.col("first.batch") == batch_stamp())
     )
     return describe_payments(firsts.select(*PAYMENT_KEY, "first.*", "arrival").drop(SOURCE_ROW, "batch"))
 

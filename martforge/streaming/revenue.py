@@ -33,7 +33,7 @@ def start_daily_revenue(items: DataFrame, staging: Tables, store: Store, every:
     """Keep revenue, orders and items per purchase date in the store.
 
     What is needed of orders, customers, products and sellers is copied from ``staging`` into the
-    store at the first start, so that an item is judged the same way when it is taken off again.
+    store at the first start, so that an item counts the same way when it is taken off again.
     """
     if ORDERS not in store:
         static = {

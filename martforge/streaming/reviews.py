@@ -9,7 +9,7 @@ from martforge.operators.combine import union_all
 from martforge.runtime import together
 from martforge.sources import review_records
 from martforge.sources.store import Load, Store
-from martforge.streaming.sink import start_into_store
+from martforge.streaming.sink import batch_stamp, start_into_store
 
 TALLY = "review_record_tally"
 CLEAN_REVIEWS = "reviews"
@@ -47,11 +47,16 @@ def file_tally(store: Store) -> DataFrame:
 def start_review_cleaning(staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each cleaned review the first time it is seen.
 
-    The state holds a 256-bit digest per review, so it does not grow with the length of the comments.
+    ``dropDuplicates`` would send every copy of a review to one task. An aggregate first reduces the
+    copies within each task, and a review is new if all its copies so far came in one batch.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*reviews.REVIEW_COLUMNS)), 256))
-    unseen = reviews.SCREEN.usable(staged).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    cleaned = reviews.describe_reviews(unseen)
+    seen = (
+        reviews.SCREEN.usable(staged)
+        .withColumn("batch", batch_stamp())
+        .groupBy(*reviews.REVIEW_COLUMNS)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+    )
+    cleaned = reviews.describe_reviews(seen.where("is_new").drop("is_new"))
     return start_into_store(cleaned, store, CLEAN_REVIEWS, lambda batch, load: load.append(CLEAN_REVIEWS, batch), every)
 
 

@@ -4,7 +4,8 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.sources.store import Load, Store, compact
@@ -19,6 +20,11 @@ STATE_SETTINGS = {
 _settings_lock = threading.Lock()
 
 
+def batch_stamp() -> Column:
+    """The time at which the current micro-batch was planned, as a number. A replay keeps it."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def start_into_store(
     stream: DataFrame,
     store: Store,

@@ -1,4 +1,4 @@
-"""Forecasts are judged on days that they have not seen, and trends by their optimality conditions."""
+"""Forecasts are measured on days that they have not seen, and trends by their optimality conditions."""
 
 from datetime import date, timedelta
 
