@@ -46,7 +46,7 @@ def item_links(staging: Tables) -> DataFrame:
     Whether a surrogate key would be filled does not depend on its value, so none is assigned.
     """
     staged = staging("orders").withColumns({"purchase_text": F.col(PURCHASED), "delivery_text": F.col(DELIVERED)})
-    return linked_items(staging, linked_orders(staged, staging).withColumn("has_order", F.lit(True)), "left")
+    return linked_items(staging, lambda: linked_orders(staged, staging).withColumn("has_order", F.lit(True)), "left")
 
 
 def fact_findings(links: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Rows meet their dimensions first and are deduplicated last. The shuffle by order
 them then also serves the join of items to orders, and any count of distinct orders after it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ from martforge.cleaning import order_items, orders, parties, products
 from martforge.cleaning.order_items import ITEM_KEY
 from martforge.operators.lookup import lookup
 from martforge.operators.skew import HotKeys
+from martforge.runtime import together
 from martforge.sources.raw import Tables
 from martforge.sources.schemas import SOURCE_ROW
 from martforge.warehouse.fact import with_date_keys
 from martforge.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, WarehouseTable
 
+_ORDER = ["order_id"]
 _DESCRIBED = {
     DIM_CUSTOMER.name: lambda staging: parties.clean_customers(staging("customers")),
     DIM_PRODUCT.name: lambda staging: products.categorized_products(staging("products"), staging("categories")),
@@ -38,14 +42,24 @@ def linked_orders(staged: DataFrame, staging: Tables, *attributes: str) -> DataF
     return described.withColumn("full_date", F.col(orders.PURCHASED).cast("date"))
 
 
-def linked_items(staging: Tables, order_rows: DataFrame, how: str, *attributes: str) -> DataFrame:
-    """Clean items joined to ``order_rows``, with attributes, ``has_seller`` and ``has_product``: true or null."""
+def linked_items(staging: Tables, plan_orders: Callable[[], DataFrame], how: str, *attributes: str) -> DataFrame:
+    """Clean items joined to their orders, with attributes, ``has_seller`` and ``has_product``: true or null.
+
+    Planning either side may wait for samples of hot keys, so ``plan_orders`` is called alongside.
+    """
     staged = staging("order_items")
-    copies, hot = order_items.SCREEN.usable(staged), HotKeys(staged)
-    for dimension in (DIM_SELLER, DIM_PRODUCT):
-        copies = _with_member(copies, staging, dimension, attributes, hot)
+    hot = HotKeys(staged)
+
+    def plan_items() -> DataFrame:
+        with_sellers = _with_member(order_items.SCREEN.usable(staged), staging, DIM_SELLER, attributes, hot)
+        return _with_member(with_sellers, staging, DIM_PRODUCT, attributes, hot)
+
+    hot_orders, copies, order_rows = together(staged.sparkSession, lambda: hot.sizes(_ORDER), plan_items, plan_orders)
     items = order_items.describe_items(order_items.SCREEN.first_copies(copies, hot))
-    return lookup(items, order_rows, "order_id", how, spread_by=ITEM_KEY, hot=hot)
+    if hot_orders:
+        return lookup(items, order_rows, _ORDER, how, spread_by=ITEM_KEY, hot=hot)
+    # Deduplication has left both sides partitioned and sorted by order, so merging them moves nothing.
+    return items.join(order_rows.hint("merge"), _ORDER, how)
 
 
 def _with_member(

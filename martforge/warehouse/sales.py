@@ -51,7 +51,7 @@ def sales_from_staging(staging: Tables, *attributes: str) -> DataFrame:
 
     Attributes are the customer and seller columns, the category names and ``order_status``.
     """
-    items = linked_items(staging, sale_orders(staging, *attributes), "inner", *attributes)
+    items = linked_items(staging, lambda: sale_orders(staging, *attributes), "inner", *attributes)
     sales = items.where(f"has_seller AND has_product AND {FITS_FACT}")
     return FACT.typed(
         sales.selectExpr(
