@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 CHANGEPOINTS = 0.8 * np.arange(1, 26) / 25
 CHANGEPOINT_PRIOR_SCALE = 0.05
 # Per season: period in days, Fourier terms, and the prior spread of the first term's coefficients.
-WEEKLY, YEARLY = (7, 3, 0.15), (365.25, 6, 0.03)
+WEEKLY, YEARLY = (7, 3, 0.15), (365.25, 6, 0.015)
 YEARLY_FROM_DAYS = 730
 RECENT_DAYS = 90
 # The mean forecast stays within these multiples of the recent mean: short of halving or doubling it.
