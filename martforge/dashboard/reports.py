@@ -1,6 +1,7 @@
 """One function per dashboard table, from sales (filtered or not) or from clean payments.
 
-Positions and ranks are assigned after aggregation, over one row per category or state.
+Each comes in the order it is shown in. Sorting, positions and ranks follow the aggregation, so they
+concern one row per month, category, state or payment method.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,13 +53,14 @@ def key_figure_cards(sales: DataFrame) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, orders and mean item value for each month of purchase that has sales."""
-    return sales.groupBy("year", "month_num").agg(
+    months = sales.groupBy("year", "month_num").agg(
         F.date_format(F.make_date("year", "month_num", F.lit(1)), "MMMM").alias("month_name"),
         month_label("year", "month_num").alias("month_label"),
         measures.revenue().alias("monthly_revenue"),
         measures.order_count().alias("order_count"),
         mean("total_item_value").alias("avg_item_value"),
     )
+    return months.orderBy("year", "month_num")
 
 
 def weekday_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -75,6 +77,7 @@ def weekday_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
             F.sum("orders").alias("order_count"),
             F.sum("items").alias("item_count"),
         )
+        .orderBy("year", "quarter", "day_of_week")
     )
 
 
@@ -82,7 +85,8 @@ def top_categories(sales: DataFrame, count: int = TOP_CATEGORIES) -> DataFrame:
     """The categories with the most revenue, ties going by name."""
     order = (F.desc("revenue"), ENGLISH_CATEGORY)
     best = sales.groupBy(ENGLISH_CATEGORY).agg(F.sum("total_item_value").alias("revenue")).orderBy(*order).limit(count)
-    return best.select(_position(*order), ENGLISH_CATEGORY, F.col("revenue").cast("double").alias("total_revenue"))
+    total_revenue = F.col("revenue").cast("double").alias("total_revenue")
+    return best.select(_position(*order), ENGLISH_CATEGORY, total_revenue).orderBy("position")
 
 
 def category_ranking(sales: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ def category_ranking(sales: DataFrame) -> DataFrame:
         items,
         ratio(revenue, items).alias("avg_item_value"),
         *(F.rank().over(Window.orderBy(measure.desc())).alias(name) for name, measure in ranked_by.items()),
-    )
+    ).orderBy("revenue_rank", ENGLISH_CATEGORY)
 
 
 def state_summary(sales: DataFrame, state: str) -> DataFrame:
@@ -117,7 +121,7 @@ def state_summary(sales: DataFrame, state: str) -> DataFrame:
         .agg(F.sum("total_item_value").alias("revenue"), measures.order_count().alias("order_count"))
     )
     total_revenue = F.col("revenue").cast("double").alias("total_revenue")
-    return states.select(state, total_revenue, "order_count", _position(F.desc("revenue"), state))
+    return states.select(state, total_revenue, "order_count", _position(F.desc("revenue"), state)).orderBy("position")
 
 
 def slowest_categories(sales: DataFrame, min_items: int = MIN_DELIVERED_ITEMS) -> DataFrame:
@@ -134,6 +138,7 @@ def slowest_categories(sales: DataFrame, min_items: int = MIN_DELIVERED_ITEMS) -
         .where(F.col("item_count") >= min_items)
         .select("*", _position(F.desc("slowness"), ENGLISH_CATEGORY))
         .drop("slowness")
+        .orderBy("position")
     )
 
 
@@ -147,12 +152,13 @@ def monthly_delivery(sales: DataFrame) -> DataFrame:
             F.count("*").alias("delivered_items"),
             measures.on_time_rate().alias("on_time_delivery_rate"),
         )
+        .orderBy("year", "month_num")
     )
 
 
 def payment_summary(payments: DataFrame) -> DataFrame:
     """Value and installment use by payment method. An order paid in two ways counts under both."""
-    return payments.groupBy("payment_type").agg(
+    methods = payments.groupBy("payment_type").agg(
         F.count("*").alias("payment_records"),
         measures.order_count().alias("order_count"),
         total("payment_value").alias("total_payment_value"),
@@ -160,6 +166,7 @@ def payment_summary(payments: DataFrame) -> DataFrame:
         mean("payment_installments").alias("avg_installments"),
         percent(F.count_if("is_installment_payment"), F.count("*")).alias("installment_payment_rate"),
     )
+    return methods.orderBy(F.desc("total_payment_value"), "payment_type")
 
 
 def _position(*order: Column | str) -> Column:

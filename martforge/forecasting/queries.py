@@ -14,7 +14,8 @@ from martforge.mart import Mart
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and items for every day from the first sale to the last."""
     sales = Mart(spark, folder).sales()
-    return daily_series(sales, order_count=measures.order_count(), item_count=F.count("*")).rows
+    series = daily_series(sales, order_count=measures.order_count(), item_count=F.count("*"))
+    return series.rows.orderBy("full_date")
 
 
 def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ class DailySeries:
         return F.datediff("full_date", F.lit(self.first_day))
 
     def date_of(self, day_number: Column) -> Column:
+        """The date at a position, which may lie beyond the series' end."""
         return F.date_add(F.lit(self.first_day), day_number)
 
     def if_at_least(self, days: int) -> DataFrame:

@@ -23,6 +23,7 @@ class Layers(NamedTuple):
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "Layers":
+        """The layers as subfolders of one folder."""
         return cls(*(Store(spark, f"{folder}/{layer}") for layer in cls._fields))
 
 

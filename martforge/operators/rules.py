@@ -35,6 +35,7 @@ class Rule:
 
     @property
     def label(self) -> str:
+        """The name under which violations are reported."""
         return f"{self.column}:{self.name}"
 
 

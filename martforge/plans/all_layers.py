@@ -20,7 +20,7 @@ from martforge.sources.csv_exports import export_paths, require_exports, stage_e
 from martforge.sources.files import Files
 from martforge.sources.store import Store
 from martforge.warehouse.load import CLEAN_INPUTS, create_warehouse, refresh_warehouse
-from martforge.warehouse.schema import FACT
+from martforge.warehouse.schema import DIM_DATE, FACT
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,8 @@ def run_all_layers(
     if stop_after == "warehouse":
         create_warehouse(layers.warehouse)
         refresh = partial(refresh_warehouse, layers.clean.read, layers.warehouse)
-        steps.append(step("warehouse", FACT.name, _loads(layers.clean, CLEAN_INPUTS), refresh))
+        inputs = _loads(layers.clean, CLEAN_INPUTS) | _loads(layers.warehouse, [DIM_DATE.name])
+        steps.append(step("warehouse", FACT.name, inputs, refresh))
     return steps
 
 

@@ -28,6 +28,8 @@ Wanted = Iterable[str] | Mapping[str, Sequence[str]]
 
 
 class ProfiledColumn(NamedTuple):
+    """A column of a table; ``slot`` is the number that its cells carry."""
+
     slot: int
     table: str
     name: str
@@ -73,18 +75,23 @@ class ColumnSet:
         return next(iter(self.tables.values())).sparkSession
 
     def where(self, keep: Callable[[ProfiledColumn], bool]) -> "ColumnSet":
+        """The columns that ``keep`` accepts."""
         return replace(self, columns=tuple(filter(keep, self.columns)))
 
     def numbers(self) -> "ColumnSet":
+        """The numeric columns."""
         return self.where(lambda column: column.is_number)
 
     def texts(self) -> "ColumnSet":
+        """The other columns, which are profiled as text."""
         return self.where(lambda column: not column.is_number)
 
     def named(self, *names: str) -> "ColumnSet":
+        """The columns with one of these names, in whichever table."""
         return self.where(lambda column: column.name in names)
 
     def by_table(self) -> dict[str, list[ProfiledColumn]]:
+        """The columns of each table that has any."""
         return {table: list(columns) for table, columns in groupby(self.columns, lambda column: column.table)}
 
     def owns_cell(self) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 
 class FileEntry(NamedTuple):
+    """A file with its size in bytes and its last change in milliseconds since 1970."""
+
     path: str
     size: int
     modified: int

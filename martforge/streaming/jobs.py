@@ -21,6 +21,7 @@ class StreamJob:
     reads_staging: bool = False
 
     def start(self, arriving: DataFrame, staging: Tables, store: Store, every: str | None = None) -> StreamingQuery:
+        """Start the job, or resume it from the progress saved in ``store``."""
         static = [staging] if self.reads_staging else []
         return self.starter(arriving, *static, store, every)
 

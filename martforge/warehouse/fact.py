@@ -89,10 +89,13 @@ def write_fact(load: Load, fact: DataFrame) -> DataFrame:
 
 
 def validate_fact(fact: DataFrame, items: DataFrame, strict: bool = False) -> Validation:
-    """Check the fact's rules, and count the clean items that were too large to enter it."""
-    checked, too_large = together(
-        fact.sparkSession, lambda: validate(FACT.name, fact, RULES, strict), items.where(f"NOT {FITS_FACT}").count
+    """Check the fact's rules, and account for the clean items that did not enter it."""
+    checked, (fitting, too_large) = together(
+        fact.sparkSession,
+        lambda: validate(FACT.name, fact, RULES, strict),
+        items.selectExpr(f"count_if({FITS_FACT})", f"count_if(NOT {FITS_FACT})").first,
     )
+    log.info("Left out of the fact: %d items of unknown orders, %d too large", fitting - checked.rows, too_large)
     left_out = {"total_item_value:too_large": too_large} if too_large else {}
     report_violations("clean order_items", left_out, strict)
     return Validation(checked.rows, checked.violations | left_out)

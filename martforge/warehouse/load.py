@@ -13,7 +13,7 @@ from martforge.operators.rules import Validation, validate
 from martforge.runtime import concurrently, together
 from martforge.sources.raw import Tables
 from martforge.sources.store import NotLoadedError, Store
-from martforge.warehouse.dates import build_calendar
+from martforge.warehouse.dates import IN_CALENDAR, build_calendar
 from martforge.warehouse.dimensions import validate_dimension, write_dimension
 from martforge.warehouse.fact import ITEM_INPUTS, ORDER_INPUTS, build_fact, validate_fact, write_fact
 from martforge.warehouse.schema import DIM_DATE, DIMENSIONS, FACT, FOREIGN_KEYS, STAR, WarehouseTable
@@ -29,17 +29,22 @@ CLEAN_INPUTS = {
 
 
 def create_warehouse(store: Store) -> None:
-    """Create the tables that don't exist yet: the calendar filled, the others empty."""
-    with store.load(only_created=True) as load:
-
-        def create(table: WarehouseTable) -> None:
-            if table is DIM_DATE:
-                calendar = load.replace(table.name, table.conform(build_calendar(store.spark)))
-                log.info("%s: %d rows", table.name, validate(table.name, calendar, table.constraints, True).rows)
-            else:
+    """Create the tables that don't exist yet, empty, and fill the calendar unless it has the right span."""
+
+    def fill_calendar() -> None:
+        state = store.state(DIM_DATE.name)
+        if state is None or state.note.get("span") != IN_CALENDAR:
+            with store.load(span=IN_CALENDAR) as load:
+                calendar = load.replace(DIM_DATE.name, DIM_DATE.conform(build_calendar(store.spark)))
+                checked = validate(DIM_DATE.name, calendar, DIM_DATE.constraints, strict=True)
+            log.info("%s: %d rows", DIM_DATE.name, checked.rows)
+
+    def create(table: WarehouseTable) -> None:
+        if table.name not in store:
+            with store.load(only_created=True) as load:
                 load.replace(table.name, table.empty(store.spark))
 
-        concurrently(store.spark, create, [table for table in STAR if table.name not in store])
+    together(store.spark, fill_calendar, *(partial(create, table) for table in (*DIMENSIONS, FACT)))
 
 
 def refresh_warehouse(clean: Tables, store: Store, strict: bool = False, **note) -> dict[str, Validation]:

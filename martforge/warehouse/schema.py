@@ -27,14 +27,17 @@ class WarehouseTable:
 
     @property
     def key(self) -> str:
+        """The primary key."""
         return next(iter(self.columns))
 
     @property
     def attributes(self) -> list[str]:
+        """Every column but the primary key."""
         return list(self.columns)[1:]
 
     @property
     def amounts(self) -> list[str]:
+        """The columns that must stay below ``AMOUNT_LIMIT``."""
         return [name for name, data_type in self.columns.items() if data_type == AMOUNT]
 
     @property
@@ -58,6 +61,7 @@ class WarehouseTable:
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """The table's columns without rows."""
         return self.typed(spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.columns)))
 
 

@@ -84,6 +84,15 @@ def test_ties_share_a_rank_but_not_a_position(sales):
     )
 
 
+def test_tables_come_in_the_order_they_are_shown_in(sales):
+    def first_column(table) -> list:
+        return [row[0] for row in table.collect()]
+
+    assert first_column(reports.monthly_revenue(sales).select("month_label")) == ["Jan 2022", "Feb 2022", "May 2023"]
+    assert first_column(reports.category_ranking(sales)) == ["lamps", "rugs", "mugs"]
+    assert first_column(reports.state_summary(sales, "customer_state")) == ["VO", "KE"]
+
+
 def test_a_refresh_without_matches_warns_and_replaces_the_last_one(spark, sales, store, caplog):
     payments = clean_payments(staged_tuples(spark, "payments", ("o1", "1", "voucher", "1", "5")))
     refresh_dashboard(sales, payments, Selection(), store)

@@ -15,13 +15,14 @@ from martforge.sql_definitions import has_sql, sql_for
 from tests.support.compare import assert_same_table, run_sql
 
 PACKAGE = Path(martforge.__file__).parent
-QUERIES = [
+ALL_QUERIES = [
     function
     for path in sorted(PACKAGE.glob("*/queries.py"))
     for module in [importlib.import_module(f"martforge.{path.parent.name}.queries")]
-    for _, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and has_sql(function)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
 ]
+QUERIES = list(filter(has_sql, ALL_QUERIES))
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,8 @@ def test_every_sql_file_is_used():
     users = [path.read_text(encoding="utf-8") for path in (*files, *Path(__file__).parent.glob("*.py"))]
     mentioned = set(re.findall(r"\w+", " ".join(users))) | {query.__name__ for query in QUERIES}
     assert [path.name for path in files if path.stem not in mentioned] == []
+
+
+def test_every_query_is_listed_with_its_purpose():
+    listed = (PACKAGE.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [query for query in ALL_QUERIES if f"`{query.__name__}`: {query.__doc__}" not in listed] == []

@@ -72,6 +72,13 @@ def test_refresh_refuses_an_absent_or_empty_calendar(spark, store, clean):
         refresh_warehouse(clean, store)
 
 
+def test_a_calendar_of_another_span_is_filled_afresh(spark, store):
+    with store.load(span="January") as load:
+        load.replace(DIM_DATE.name, build_calendar(spark, date(2020, 1, 1), date(2020, 1, 31)))
+    create_warehouse(store)
+    assert store.read(DIM_DATE.name).count() == 4_018
+
+
 def test_refreshing_again_gives_the_same_rows_and_leaves_the_calendar_alone(as_if_large, warehouse, clean):
     before, calendar = contents(warehouse), warehouse.state(DIM_DATE.name)
     create_warehouse(warehouse)
