@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.distributions import chi_square_upper_tail, normal_two_sided, student_two_sided
-from martforge.functions.numbers import ratio
+from martforge.functions.numbers import ratio, variance
 
 ARMS = ("a", "b")
 
@@ -27,7 +27,7 @@ def compare_means(units: DataFrame, value: str) -> DataFrame:
     moments = units.agg(
         *(
             statistic(_within(arm, value)).alias(f"{name}_{arm}")
-            for name, statistic in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))
+            for name, statistic in (("n", F.count), ("mean", F.avg), ("var", variance))
             for arm in ARMS
         )
     )
@@ -51,11 +51,11 @@ def compare_rates(units: DataFrame, success: str) -> DataFrame:
     hits = {arm: F.count_if(_within(arm, success)) for arm in ARMS}
     rate = {arm: ratio(hits[arm], size[arm]) for arm in ARMS}
     pooled = ratio(hits["a"] + hits["b"], size["a"] + size["b"])
-    variance = sum(ratio(pooled * (1 - pooled), size[arm]) for arm in ARMS)
+    noise = sum(ratio(pooled * (1 - pooled), size[arm]) for arm in ARMS)
     return units.agg(
         *(by_arm[arm].alias(f"{name}_{arm}") for name, by_arm in (("n", size), (success, hits)) for arm in ARMS),
         *(rate[arm].alias(f"rate_{arm}") for arm in ARMS),
-        ratio(rate["b"] - rate["a"], F.sqrt(variance)).alias("z_stat"),
+        ratio(rate["b"] - rate["a"], F.sqrt(noise)).alias("z_stat"),
     ).withColumn("p_value", normal_two_sided(F.col("z_stat")))
 
 

@@ -54,6 +54,12 @@ def mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
+def variance(amount: Column | str) -> Column:
+    """Aggregate: the sample variance. For equal values it is exactly 0, where ``var_samp`` leaves residue."""
+    is_constant = (F.count(amount) > 1) & (F.min(amount) == F.max(amount))
+    return F.when(is_constant, 0.0).otherwise(F.var_samp(amount))
+
+
 def mean_sort_key(decimal_sum: Column, count: Column) -> Column:
     """A key that orders means of decimals, so that equal means tie whatever their counts."""
     cents = decimal_sum * 100

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.numbers import finite, ratio
+from martforge.functions.numbers import finite, ratio, variance
 from martforge.operators.combine import union_all
 from martforge.operators.ordering import exact_quantiles
 from martforge.profiling.columns import SLOT, ColumnSet
@@ -30,9 +30,9 @@ def moments(columns: ColumnSet) -> DataFrame:
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
             F.expr("max(value) - min(value) AS value_range"),
-            F.expr("var_samp(value) AS variance"),
-            F.expr("sqrt(var_samp(value)) AS std_dev"),
-            F.expr("try_divide(sqrt(var_samp(value)), avg(value)) AS cv"),
+            variance("value").alias("variance"),
+            F.sqrt(variance("value")).alias("std_dev"),
+            ratio(F.sqrt(variance("value")), F.avg("value")).alias("cv"),
             F.expr("skewness(value) AS skewness"),
             F.expr("kurtosis(value) AS kurtosis"),
         )

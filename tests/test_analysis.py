@@ -70,6 +70,12 @@ def test_nothing_is_concluded_from_one_arm_or_from_no_variation(spark, units):
         assert set(rows_of(result.select("p_value"))) == {(None,)}
 
 
+def test_rounding_does_not_pass_for_variation(spark):
+    arms = [spark.range(0, 173, 1, 7).selectExpr(f"{in_b} AS in_b", "13.37D AS value") for in_b in (False, True)]
+    result = experiments.compare_means(arms[0].union(arms[1]), "value").first()
+    assert (result.var_a, result.var_b, result.p_value) == (0, 0, None)
+
+
 def test_segments_span_champions_to_lost_and_count_anonymous_sales_for_the_date(spark):
     sales = [(f"u{n}", f"o{n}-{order}", date(2023, 1, n), 10.0) for n in range(1, 6) for order in range(n)]
     sales.append((None, "anonymous", date(2023, 1, 10), 10.0))
