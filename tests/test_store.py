@@ -1,5 +1,6 @@
 """Readers see all of a load or none of it."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,26 @@ def test_unused_paths_are_all_that_no_reader_needs(store, table):
     assert marker == str(min(Path(store.folder, "_published").glob("*.json")))
 
 
+def test_tables_read_the_same_without_their_unused_paths(spark, store, table, tmp_path):
+    for step in range(4):
+        with store.load() as load:
+            load.append("appended", table((step, "added")))
+            load.upsert("merged", table((step % 2, f"version {step}")), ["id"])
+            load.replace(f"replaced_{step % 3}", table((step, "whole")))
+        compact(store, "merged", max_folders=2)
+
+    unused = set(store.unused_paths())
+    assert unused
+
+    def left_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    tidied = Store(spark, shutil.copytree(store.folder, tmp_path / "tidied", ignore=left_out))
+    assert (tidied.tables(), tidied.unused_paths()) == (store.tables(), [])
+    for name in store.tables():
+        assert_same_rows(tidied.read(name), store.read(name))
+
+
 def test_a_slow_clock_neither_reorders_nor_merges_loads(spark, store, table, monkeypatch):
     store.replace("things", table((1, "old")))
     monkeypatch.setattr("time.time_ns", lambda: 0)
