@@ -2,17 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
+from pathlib import PurePosixPath
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,19 +28,27 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may fall back to a temporary folder; on a cluster that would lose data.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    checkpoints = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoints
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="martforge-")
-    if context.getCheckpointDir() is None:
+    if checkpoints is None or not PurePosixPath(urlsplit(checkpoints).path).is_relative_to(urlsplit(folder).path):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/martforge/{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. What is written there is removed when the application ends."""
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/martforge/run-{uuid.uuid4().hex}"
+    Files(spark).create_temporary_folder(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,7 +59,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def spill(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but to Parquet, so that later plans know the true size instead of an estimate."""
-    folder = scratch_folder(rows.sparkSession, "spill")
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "spill"))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a job of many steps a function like ``spill`` whose tables are removed when the block ends.
+
+    Within the block, the shuffle files of a step are freed as soon as the step is over, so the job
+    needs disk for its largest step and not for all of them.
+    """
+    folder, before = scratch_folder(spark, label), spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield lambda rows: _through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        Files(spark).remove(folder)
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -67,3 +67,15 @@ class Files:
             stream.close()
         if system.exists(location) or not system.rename(unfinished, location):
             raise OSError(f"Could not create {path}")
+
+    def create_temporary_folder(self, path: str) -> None:
+        """Create a new folder that is removed, with all it holds, when the application ends."""
+        system, location = self._resolve(path)
+        if system.exists(location) or not system.mkdirs(location):
+            raise OSError(f"Could not create {path}")
+        system.deleteOnExit(location)
+
+    def remove(self, path: str) -> None:
+        """Remove a file or folder that the caller itself has made in this run."""
+        system, location = self._resolve(path)
+        system.delete(location, True)

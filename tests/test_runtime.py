@@ -1,11 +1,13 @@
 """Intermediate results go where every executor can reach them."""
 
+import time
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
-from martforge.runtime import concurrently, materialize, shared_folder, spill
+from martforge.runtime import concurrently, materialize, shared_folder, spill, workspace
 from martforge.session import size_shuffles
 
 
@@ -52,3 +54,28 @@ def test_shuffles_are_sized_from_the_input_unless_the_user_has_chosen(spark):
     session.conf.unset("spark.sql.shuffle.partitions")
     size_shuffles(session, 2**40)
     assert session.conf.get("spark.sql.shuffle.partitions") == "4096"
+
+
+def test_checkpoints_follow_the_setting_when_it_changes(spark, tmp_path):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    kept = materialize(session.range(10))
+    assert list(tmp_path.rglob("part-*"))
+    assert kept.count() == 10
+
+
+def test_a_workspace_leaves_neither_tables_nor_shuffle_files(spark):
+    shuffle_folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in shuffle_folders for path in Path(folder).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    with workspace(spark, "steps") as store:
+        (first_file, *_) = store(spark.range(1_000).repartition(4, "id")).inputFiles()
+        deadline = time.monotonic() + 10
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files() - before
+        assert Path(urlsplit(first_file).path).exists()
+    assert not Path(urlsplit(first_file).path).exists()
