@@ -1,12 +1,13 @@
 """Packing one bounded group of items: best-fit decreasing, then swaps between underfull bins.
 
-Moving length from a bin to a fuller one raises the sum of squared fills. Doing so again and again
-gathers the free room in the lightest bins, until they are empty. Items are indices into ``lengths``.
+A bin takes one or two items from a lighter bin and gives none, one or two shorter ones back. Moving
+length to the fuller bin raises the sum of squared fills. Doing so again and again gathers the free room
+in the lightest bins, until they are empty. Items are indices into ``lengths``.
 """
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Sequence
 from itertools import combinations
 
 Bins = list[list[int]]
@@ -16,22 +17,20 @@ class _BySize:
     """Things filed under an integer size. A bit set of the sizes in use finds the nearest one at once."""
 
     def __init__(self):
-        self._things: defaultdict[int, dict[int, None]] = defaultdict(dict)
+        self._things: defaultdict[int, dict[Hashable, None]] = defaultdict(dict)
         self._in_use = 0
 
-    def add(self, size: int, thing: int) -> None:
+    def add(self, size: int, thing: Hashable) -> None:
         self._things[size][thing] = None
         self._in_use |= 1 << size
 
-    def remove(self, size: int, thing: int) -> None:
+    def remove(self, size: int, thing: Hashable) -> None:
         del self._things[size][thing]
         if not self._things[size]:
             self._in_use ^= 1 << size
 
-    def pop_latest(self, size: int) -> int:
-        thing = next(reversed(self._things[size]))
-        self.remove(size, thing)
-        return thing
+    def latest(self, size: int) -> Hashable:
+        return next(reversed(self._things[size]))
 
     def size_at_least(self, size: int) -> int | None:
         above = self._in_use >> size
@@ -50,7 +49,8 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> Bins:
             room, chosen = capacity, len(bins)
             bins.append([])
         else:
-            chosen = by_room.pop_latest(room)
+            chosen = by_room.latest(room)
+            by_room.remove(room, chosen)
         bins[chosen].append(item)
         by_room.add(room - lengths[item], chosen)
     return bins
@@ -68,45 +68,44 @@ def _sweep(bins: Bins, lengths: Sequence[int], capacity: int) -> bool:
     """Let each underfull bin, fullest first, top itself up from the lighter ones. Says whether any did."""
     fills = [sum(lengths[item] for item in items) for items in bins]
     waiting = sorted((-fill, index) for index, fill in enumerate(fills) if fill < capacity)
-    # The lightest bins' items are filed last, so that they are taken first.
-    offered, home, has_swapped = _BySize(), {}, False
-    for _, index in waiting:
-        for item in bins[index]:
-            offered.add(lengths[item], item)
-            home[item] = index
+    market, offers, has_swapped = _BySize(), {}, False
+
+    def put_on_offer(index: int) -> None:
+        offers[index] = _bundles(bins[index], lengths)
+        for size, items in offers[index]:
+            market.add(size, (index, items))
 
+    def withdraw(index: int) -> None:
+        for size, items in offers.pop(index):
+            market.remove(size, (index, items))
+
+    # The lightest bins' offers are filed last, so that they are taken first.
+    for _, index in waiting:
+        put_on_offer(index)
     while waiting:
         negative_fill, taker = heapq.heappop(waiting)
-        if fills[taker] != -negative_fill or not bins[taker] or bins[taker][0] not in home:
+        if fills[taker] != -negative_fill or taker not in offers:
             continue
-        for item in bins[taker]:
-            offered.remove(lengths[item], item)
-            del home[item]
-        while fills[taker] < capacity:
-            gain, length, returned = max(_swaps(bins[taker], lengths, capacity - fills[taker], offered))
+        withdraw(taker)
+        while room := capacity - fills[taker]:
+            choices = [(0, ()), *_bundles(bins[taker], lengths)]
+            gain, freed, returned = max((market.size_at_most(size + room) - size, size, own) for size, own in choices)
             if gain <= 0:
                 break
-            taken = offered.pop_latest(length)
-            giver = home.pop(taken)
-            bins[giver].remove(taken)
-            bins[taker].append(taken)
-            for item in returned:
-                bins[taker].remove(item)
-                bins[giver].append(item)
-                offered.add(lengths[item], item)
-                home[item] = giver
+            giver, taken = market.latest(freed + gain)
+            withdraw(giver)
+            bins[taker] = [*(item for item in bins[taker] if item not in returned), *taken]
+            bins[giver] = [*(item for item in bins[giver] if item not in taken), *returned]
             fills[taker], fills[giver], has_swapped = fills[taker] + gain, fills[giver] - gain, True
+            put_on_offer(giver)
             heapq.heappush(waiting, (-fills[giver], giver))
     return has_swapped
 
 
-def _swaps(items: list[int], lengths: Sequence[int], room: int, offered: _BySize) -> Iterator[tuple]:
-    """Gain, length taken and items returned, for a move and each one-for-one and two-for-one swap."""
+def _bundles(items: list[int], lengths: Sequence[int]) -> list[tuple[int, tuple[int, ...]]]:
+    """For each total length that one or two of the items have, such items."""
     first_of_length = {lengths[item]: item for item in reversed(items)}
     last_of_length = {lengths[item]: item for item in items}
-    choices = sorted({*first_of_length.values(), *last_of_length.values()})
-    for count in range(3):
-        for returned in combinations(choices, count):
-            freed = sum(lengths[item] for item in returned)
-            length = offered.size_at_most(freed + room)
-            yield length - freed, length, returned
+    pairs = combinations(sorted({*first_of_length.values(), *last_of_length.values()}), 2)
+    bundles = {lengths[first] + lengths[second]: (first, second) for first, second in pairs}
+    return list((bundles | {length: (item,) for length, item in first_of_length.items()}).items())
