@@ -6,7 +6,7 @@ hot key in what follows, which is why the counts meet their margins through ``lo
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,15 +23,17 @@ from martforge.runtime import spill
 
 PAIR = "pair"
 ASSOCIATION_BINS = 10
+NUMBERS, TEXTS, MIXED = ("double", "double"), ("string", "string"), ("string", "double")
 _SIDES = ("a", "b")
 
 
 @dataclass(frozen=True)
 class ColumnPairs:
-    """Pairs of columns, each within one table."""
+    """Pairs of columns, each within one table. Stored joint counts spare every statistic its scan."""
 
     columns: ColumnSet
     pairs: Sequence[tuple[ProfiledColumn, ProfiledColumn]]
+    stored_counts: DataFrame | None = None
 
     @classmethod
     def within_tables(cls, columns: ColumnSet) -> "ColumnPairs":
@@ -51,7 +53,9 @@ class ColumnPairs:
         return cls(columns, [(a, b) for a in columns.texts().columns for b in numbers.get(a.table, ())])
 
     def values(self, types: tuple[str, str]) -> DataFrame:
-        """``pair``, ``a`` and ``b`` for every row in which both are present and, if numbers, finite."""
+        """``pair``, ``a``, ``b`` and the ``rows`` they stand for, where both are present and, if numbers, finite."""
+        if self.stored_counts is not None:
+            return self.stored_counts
         stacks = [literal_table(self.columns.spark, {PAIR: "int", **dict(zip(_SIDES, types))}, [])]
         for table, rows in self.columns.tables.items():
             entries = [f"{slot}, {a.value}, {b.value}" for slot, (a, b) in enumerate(self.pairs) if a.table == table]
@@ -61,7 +65,11 @@ class ColumnPairs:
             f"abs({side}) < double('inf')" if data_type == "double" else f"{side} IS NOT NULL"
             for side, data_type in zip(_SIDES, types)
         )
-        return union_all(stacks).where(" AND ".join(usable))
+        return union_all(stacks).where(" AND ".join(usable)).withColumn("rows", F.lit(1))
+
+    def with_stored_counts(self, types: tuple[str, str]) -> "ColumnPairs":
+        """The same pairs with their joint counts computed now, for several passes to share."""
+        return replace(self, stored_counts=_joint_counts(self.values(types))) if self.stored_counts is None else self
 
     def names(self) -> DataFrame:
         """One row per pair: ``pair``, ``table_name``, ``column_a`` and ``column_b``."""
@@ -82,7 +90,7 @@ def correlations(pairs: ColumnPairs) -> DataFrame:
     Ranks are exact, tied values share their mean rank, and only the rows that have both values are
     ranked. Everything is centred before it is squared, so large values cost no precision.
     """
-    cells = _joint_counts(pairs.values(("double", "double")))
+    cells = pairs.with_stored_counts(NUMBERS).values(NUMBERS)
     margins = cells.unpivot([PAIR, "rows"], list(_SIDES), "side", "value").groupBy(PAIR, "side", "value")
     ranks = rank_values(margins.agg(F.sum("rows").alias("rows")), [PAIR, "side"])
     ranks = spill(ranks.selectExpr(PAIR, "side", "value", "rows_below + (rows - group_rows) / 2 AS rank"))
@@ -110,12 +118,12 @@ def correlations(pairs: ColumnPairs) -> DataFrame:
 
 def category_associations(pairs: ColumnPairs) -> DataFrame:
     """Chi-square and Cramér's V for pairs of text columns."""
-    return _cramers_v(pairs, pairs.values(("string", "string")))
+    return _cramers_v(pairs, pairs.values(TEXTS))
 
 
 def mixed_associations(pairs: ColumnPairs, bins: int = ASSOCIATION_BINS) -> DataFrame:
     """Chi-square and Cramér's V for a text column against a numeric one cut into equal-width bins."""
-    values = pairs.values(("string", "double"))
+    values = pairs.values(MIXED)
     extremes = values.groupBy(PAIR).agg(F.min("b").alias("low"), F.max("b").alias("high"))
     level = equal_width_bin(F.col("b"), F.col("low"), F.col("high"), bins)
     return _cramers_v(pairs, values.join(F.broadcast(extremes), PAIR).withColumn("b", level))
@@ -123,7 +131,7 @@ def mixed_associations(pairs: ColumnPairs, bins: int = ASSOCIATION_BINS) -> Data
 
 def interactions(pairs: ColumnPairs, bins: int = ASSOCIATION_BINS) -> DataFrame:
     """For pairs of numeric columns: the rows in each occupied cell of a grid, in place of a scatter plot."""
-    values = pairs.values(("double", "double"))
+    values = pairs.values(NUMBERS)
     extremes = values.groupBy(PAIR).agg(*(F.array(F.min(side), F.max(side)).alias(f"range_{side}") for side in _SIDES))
 
     def bin_of(side: str) -> Column:
@@ -131,11 +139,11 @@ def interactions(pairs: ColumnPairs, bins: int = ASSOCIATION_BINS) -> DataFrame:
         return equal_width_bin(F.col(side), low, high, bins).alias(f"bin_{side}")
 
     grid = values.join(F.broadcast(extremes), PAIR).groupBy(PAIR, *map(bin_of, _SIDES))
-    return F.broadcast(pairs.names()).join(grid.agg(F.count("*").alias("row_count")), PAIR).drop(PAIR)
+    return F.broadcast(pairs.names()).join(grid.agg(F.sum("rows").alias("row_count")), PAIR).drop(PAIR)
 
 
 def _joint_counts(values: DataFrame) -> DataFrame:
-    return spill(values.groupBy(PAIR, *_SIDES).agg(F.count("*").alias("rows")))
+    return spill(values.groupBy(PAIR, *_SIDES).agg(F.sum("rows").alias("rows")))
 
 
 def _cosine(x: Column, y: Column) -> Column:

@@ -51,7 +51,7 @@ def profile_full_report(spark: SparkSession, folder: str) -> DataFrame:
 def profile_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Size, missing cells and duplicate rows of each staged table."""
     columns = _columns(spark, folder)
-    return rows.table_overview(columns, rows.all_repeated_rows(columns))
+    return rows.table_overview(columns, rows.all_repeated_rows(columns), rows.pattern_counts(columns))
 
 
 def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +61,13 @@ def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns are missing together in each staged table, and how often."""
-    return rows.missing_patterns(_columns(spark, folder))
+    return rows.missing_patterns(rows.pattern_counts(_columns(spark, folder)))
 
 
 def profile_missing_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly one column's being missing goes with another's."""
-    return rows.missing_correlation(_columns(spark, folder))
+    columns = _columns(spark, folder)
+    return rows.missing_correlation(columns, rows.pattern_counts(columns))
 
 
 def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The whole profile of a set of tables as one report, a row per figure."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,12 @@ from martforge.profiling.alerts import column_alerts
 from martforge.profiling.association import ColumnPairs
 from martforge.profiling.columns import ColumnSet
 from martforge.runtime import concurrently, materialize, together
-from martforge.sources.store import Store
+from martforge.sources.schemas import REVIEW_COMMENTS
+from martforge.sources.store import Layout, Store
 
-MAX_CATEGORY_LEVELS = 1_000
+# Texts that are neither ids nor times, and yet no categories: free comments, and an amount kept as text.
+OPEN_ENDED = (*REVIEW_COMMENTS, "payment_value")
 
-_IS_CATEGORY = f"data_type = 'string' AND distinct_count BETWEEN 2 AND {MAX_CATEGORY_LEVELS} AND distinct_pct <= 50"
 # The dirtier a column, the more its profile is needed, so a simple majority decides what it holds.
 _IS_TIME = "time_count > integer_count + decimal_count + text_count"
 _IS_PROSE = "text_count > integer_count + decimal_count + time_count AND NOT endswith(column_name, '_id')"
@@ -34,47 +35,65 @@ class Section(NamedTuple):
     item: Sequence[str] = ()
 
 
-def full_report(columns: ColumnSet) -> DataFrame:
+def full_report(
+    columns: ColumnSet,
+    open_ended: Collection[str] = OPEN_ENDED,
+    listed_words: int = text.LISTED_WORDS,
+    listed_duplicates: int = values.LISTED_VALUES,
+) -> DataFrame:
     """Every section for every table: ``table_name, section, subject, item, metric, number, text``.
 
     ``subject`` is the column or pair of columns, and ``item`` the bin, rank or code point within it.
-    A first pass counts values and repeated rows, and finds out which texts are times, categories or
-    free text. The other sections then run side by side, most of them on those counts.
+    A first pass counts values, pairs of numbers, repeated rows and patterns of missing cells, and finds
+    out which texts are times. The sections then run side by side, most of them on those counts.
+
+    Args:
+        open_ended: Text columns that are no categories. All others but ids and times are, however many
+            values they have.
+        listed_words: How many of each column's commonest words are shown.
+        listed_duplicates: How many of each table's most repeated rows are shown. All are counted.
     """
-    counted, numbers, repeated = together(
+    counted, numbers, number_pairs, repeated, patterns = together(
         columns.spark,
         columns.with_stored_counts,
         columns.numbers().with_stored_counts,
+        lambda: ColumnPairs.within_tables(columns.numbers()).with_stored_counts(association.NUMBERS),
         lambda: materialize(rows.all_repeated_rows(columns)),
+        lambda: materialize(rows.pattern_counts(columns)),
     )
     summary, types, moments = concurrently(
         columns.spark,
         lambda statistic: materialize(statistic(counted)),
         (values.column_summary, text.hidden_types, numeric.moments),
     )
-    categories = _listed(columns, summary.where(_IS_CATEGORY))
     times = _listed(columns, types.where(_IS_TIME))
     prose = _listed(columns, types.where(_IS_PROSE)).with_stored_counts()
-    number_pairs, category_pairs = ColumnPairs.within_tables(numbers), ColumnPairs.within_tables(categories)
+    categories = counted.texts().where(
+        lambda one: not (one.name.endswith("_id") or one.name in open_ended or one in times.columns)
+    )
+    category_pairs = ColumnPairs.within_tables(categories)
     mixed_pairs = ColumnPairs.texts_with_numbers(columns.where(lambda one: one.is_number or one in categories.columns))
 
+    def mixed_associations() -> DataFrame:
+        return association.mixed_associations(mixed_pairs.with_stored_counts(association.MIXED))
+
     sections = [
         Section("correlation", lambda: association.correlations(number_pairs), _PAIR),
         Section("association", lambda: association.category_associations(category_pairs), _PAIR),
-        Section("mixed_association", lambda: association.mixed_associations(mixed_pairs), _PAIR),
+        Section("mixed_association", mixed_associations, _PAIR),
         Section("interactions", lambda: association.interactions(number_pairs), _PAIR, ["bin_a", "bin_b"]),
         Section("quantiles", lambda: numeric.quantiles(numbers)),
         Section("histogram", lambda: numeric.histograms(numbers), item=["bin"]),
         Section("extreme_values", lambda: values.extreme_values(numbers), item=["side", "position"]),
         Section("top_values", lambda: values.frequent_values(counted), item=["position"]),
         Section("imbalance", lambda: values.imbalance(categories)),
-        Section("overview", lambda: rows.table_overview(columns, repeated), ()),
-        Section("duplicates", lambda: _commonest(repeated), (), ["position"]),
-        Section("missing_patterns", lambda: rows.missing_patterns(columns), ["missing_columns"]),
-        Section("missing_correlation", lambda: rows.missing_correlation(columns), _PAIR),
+        Section("overview", lambda: rows.table_overview(columns, repeated, patterns), ()),
+        Section("duplicates", lambda: _commonest(repeated, listed_duplicates), (), ["position"]),
+        Section("missing_patterns", lambda: rows.missing_patterns(patterns), ["missing_columns"]),
+        Section("missing_correlation", lambda: rows.missing_correlation(columns, patterns), _PAIR),
         Section("text_length", lambda: text.lengths(counted)),
         Section("times", lambda: text.time_coverage(times)),
-        Section("words", lambda: text.frequent_words(prose, values.LISTED_VALUES), item=["position"]),
+        Section("words", lambda: text.frequent_words(prose, listed_words), item=["position"]),
         Section("characters", lambda: text.characters(prose), item=["code_point"]),
         Section("character_classes", lambda: text.character_classes(prose), item=["character_class"]),
         Section("columns", lambda: summary),
@@ -87,7 +106,7 @@ def full_report(columns: ColumnSet) -> DataFrame:
 
 def save_report(store: Store, name: str, report: DataFrame) -> DataFrame:
     """Replace a stored report, one folder per profiled table, and return it as stored."""
-    return store.replace(name, report.repartition("table_name"), partition_by=["table_name"])
+    return store.replace(name, report.repartition("table_name"), Layout("table_name"))
 
 
 def _listed(columns: ColumnSet, per_column: DataFrame) -> ColumnSet:
@@ -95,8 +114,8 @@ def _listed(columns: ColumnSet, per_column: DataFrame) -> ColumnSet:
     return columns.where(lambda column: (column.table, column.name) in chosen)
 
 
-def _commonest(repeated: DataFrame) -> DataFrame:
-    return top_per_group(repeated, ["table_name"], [F.desc("copies"), "row"], values.LISTED_VALUES)
+def _commonest(repeated: DataFrame, count: int) -> DataFrame:
+    return top_per_group(repeated, ["table_name"], [F.desc("copies"), "row"], count)
 
 
 def _figures(section: Section) -> DataFrame:

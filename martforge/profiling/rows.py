@@ -26,14 +26,14 @@ def all_repeated_rows(columns: ColumnSet) -> DataFrame:
     )
 
 
-def table_overview(columns: ColumnSet, repeated: DataFrame) -> DataFrame:
-    """Per table: its size, its missing cells and its duplicate rows, given ``all_repeated_rows``."""
+def table_overview(columns: ColumnSet, repeated: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Per table: its size, missing cells and duplicate rows, given ``all_repeated_rows`` and ``pattern_counts``."""
     widths = [(table, len(members)) for table, members in columns.by_table().items()]
     every_table = literal_table(columns.spark, {"table_name": "string", "column_count": "int"}, widths)
     rows, width = F.zeroifnull(F.sum("row_count")), F.max("column_count")
     missing, duplicates = F.expr("zeroifnull(sum(row_count * missing_count))"), F.expr("zeroifnull(sum(copies - 1))")
     return (
-        union_all([every_table, _pattern_counts(columns), repeated], allow_missing=True)
+        union_all([every_table, patterns, repeated], allow_missing=True)
         .groupBy("table_name")
         .agg(
             rows.alias("row_count"),
@@ -47,13 +47,13 @@ def table_overview(columns: ColumnSet, repeated: DataFrame) -> DataFrame:
     )
 
 
-def missing_patterns(columns: ColumnSet) -> DataFrame:
-    """Per table and set of columns: the rows that miss exactly those. Complete rows have the empty set."""
+def missing_patterns(patterns: DataFrame) -> DataFrame:
+    """``pattern_counts`` with each pattern's share of its table."""
     share = F.expr("100D * row_count / sum(row_count) OVER (PARTITION BY table_name)")
-    return _pattern_counts(columns).withColumn("share_pct", share)
+    return patterns.withColumn("share_pct", share)
 
 
-def missing_correlation(columns: ColumnSet) -> DataFrame:
+def missing_correlation(columns: ColumnSet, patterns: DataFrame) -> DataFrame:
     """Per pair of partly missing columns of a table: the correlation of their being missing.
 
     The pairs meet the tables' few patterns of missing cells, not their rows.
@@ -61,7 +61,7 @@ def missing_correlation(columns: ColumnSet) -> DataFrame:
     in_a, in_b = (f"find_in_set(column_{side}, missing_columns) > 0" for side in "ab")
     names = ColumnPairs.within_tables(columns).names().drop(PAIR)
     pairs = (
-        _pattern_counts(columns)
+        patterns
         .join(F.broadcast(names), "table_name")
         .groupBy(*names.columns)
         .agg(
@@ -76,7 +76,9 @@ def missing_correlation(columns: ColumnSet) -> DataFrame:
     return pairs.withColumn("correlation", correlation).where("correlation IS NOT NULL").drop("size")
 
 
-def _pattern_counts(columns: ColumnSet) -> DataFrame:
+def pattern_counts(columns: ColumnSet) -> DataFrame:
+    """Per table and set of columns: the rows that miss exactly those. Complete rows have the empty set."""
+
     def of_table(table: str, members: list[ProfiledColumn]) -> DataFrame:
         by_name = sorted(members, key=lambda column: column.name)
         names = ", ".join(f"if({column.value} IS NULL, '{column.name}', NULL)" for column in by_name)

@@ -80,10 +80,31 @@ def test_full_report_holds_every_section_and_the_figures_of_the_single_reports(s
         ("histogram", "profile_histogram", "value_count"),
         ("text_length", "profile_text_length", "median_length"),
         ("text_types", "profile_text_types", "time_count"),
+        ("interactions", "profile_interactions", "row_count"),
+        ("missing_patterns", "profile_missing_patterns", "share_pct"),
     ]:
         figures = report.where(f"section = '{section}' AND metric = '{metric}'").select("table_name", "number")
         statement = f"SELECT table_name, {metric}::DOUBLE FROM ({sql_named(definition)})"
         assert_same_rows(figures, run_sql(awkward, statement))
+    related = report.where("section = 'association' AND metric = 'cramers_v' AND table_name != 'raw_categories'")
+    expected = run_sql(awkward, sql_named("profile_cramers_v")).select(["table_name", "cramers_v"])
+    assert_same_rows(related.select("table_name", "number"), expected)
+
+
+def test_full_report_relates_categories_however_many_values_they_have(spark):
+    places = spark.range(3_000).selectExpr("'city ' || id AS city", "'state ' || id % 1500 AS state", "id AS zip")
+    report = full_report(ColumnSet.of({"places": places})).where("metric IN ('cramers_v', 'entropy_bits')")
+    assert_same_rows(
+        report.select("section", "subject", "number"),
+        [
+            ("association", "city,state", 1.0),
+            ("mixed_association", "city,zip", 1.0),
+            # A state has two rows, which lie in two of the ten bins.
+            ("mixed_association", "state,zip", math.sqrt((10 / 2 - 1) / 9)),
+            ("imbalance", "city", math.log2(3_000)),
+            ("imbalance", "state", math.log2(1_500)),
+        ],
+    )
 
 
 def test_full_report_of_empty_tables_says_that_they_are_empty(spark, empty):
