@@ -5,6 +5,7 @@ slope changes have a Laplace prior, and seasons made of Fourier terms. Here the
 the trend, since a growing shop's weekends dip by a share, not by an amount.
 """
 
+import logging
 import sys
 
 import numpy as np
@@ -16,8 +17,8 @@ CHANGEPOINT_PRIOR_SCALE = 0.05
 WEEKLY, YEARLY = (7, 3, 0.15), (365.25, 6, 0.015)
 YEARLY_FROM_DAYS = 730
 RECENT_DAYS = 90
-# The mean forecast stays within these multiples of the recent mean: short of halving or doubling it.
-PLAUSIBLE_CHANGE = (0.55, 1.8)
+# Fewer selling days than this, of the recent ones, say too little about the level to hold a forecast to it.
+MIN_SELLING_DAYS = 20
 OUTLIER_SPREADS = 3
 FITTING_PASSES = 5
 INTERVAL = (0.1, 0.9)
@@ -38,12 +39,15 @@ def fit_trend(values: np.ndarray) -> tuple[np.ndarray, float]:
     return fitted * values.max(), np.sum((scaled - fitted) ** 2) / 2 + charge * np.abs(changes).sum()
 
 
-def forecast(history: np.ndarray, horizon: int) -> np.ndarray:
+def forecast(history: np.ndarray, horizon: int, max_change: float | None = None) -> np.ndarray:
     """Three rows of ``horizon`` values: the forecast, and the bounds of its 80% interval.
 
     The level ahead is an average of the extended trend and of the recent level held flat. A trend
     cannot bend in its last fifth, so by itself it overshoots when growth has just slowed; the
     shorter the history, the less it counts.
+
+    Given ``max_change``, a forecast whose mean is off the recent mean by more than that factor is scaled
+    to just within it, with a warning, provided that ``MIN_SELLING_DAYS`` of the recent days have sales.
     """
     days = len(history)
     if not history[-RECENT_DAYS:].any():
@@ -53,8 +57,11 @@ def forecast(history: np.ndarray, horizon: int) -> np.ndarray:
     trust_in_trend = days / (days + horizon) / 2
     level = flat + trust_in_trend * (trend[days:] - flat)
     point = level * season[days:] * history.max()
-    recent = history[-RECENT_DAYS:].mean()
-    point *= recent * np.clip(point.mean() / recent, *PLAUSIBLE_CHANGE) / point.mean()
+    if max_change and np.count_nonzero(history[-RECENT_DAYS:]) >= MIN_SELLING_DAYS:
+        change, limit = point.mean() / history[-RECENT_DAYS:].mean(), max_change * (1 - 1e-9)
+        if not 1 / limit <= change <= limit:
+            logging.getLogger(__name__).warning("A forecast of %.2f times the recent level was held back.", change)
+            point *= np.clip(change, 1 / limit, limit) / change
 
     misses = (history / history.max() / (trend * season)[:days] - 1)[-4 * RECENT_DAYS :]
     doubt_about_level = np.abs(trend[days:] - flat) / level / 2

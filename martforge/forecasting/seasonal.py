@@ -14,11 +14,16 @@ from martforge.forecasting.series import HORIZON_DAYS, MIN_HISTORY_DAYS, DailySe
 MIN_CHANGEPOINT_DAYS = 60
 
 
-def forecast_seasonal(series: DailySeries, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Per series and following day: the forecast and its 80% interval."""
+def forecast_seasonal(series: DailySeries, horizon: int = HORIZON_DAYS, max_change: float | None = 2.0) -> DataFrame:
+    """Per series and following day: the forecast and its 80% interval.
+
+    Args:
+        max_change: The factor by which the mean forecast of a steadily selling series may differ from its
+            last 90 days' mean; a task logs a warning when this holds one back. None allows any.
+    """
 
     def fit(revenue: np.ndarray) -> dict:
-        point, lower, upper = curves.forecast(revenue, horizon)
+        point, lower, upper = curves.forecast(revenue, horizon, max_change)
         return {"day": len(revenue) + np.arange(horizon), "forecast": point, "lower_bound": lower, "upper_bound": upper}
 
     figures = ("forecast", "lower_bound", "upper_bound")

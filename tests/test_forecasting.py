@@ -9,6 +9,7 @@ from martforge.forecasting import curves, queries
 from martforge.forecasting.linear import backtest_linear, forecast_linear
 from martforge.forecasting.seasonal import backtest_seasonal, changepoint_trends, forecast_seasonal
 from martforge.forecasting.series import daily_series
+from martforge.mart import Mart
 from martforge.sql_definitions import sql_named
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -69,7 +70,17 @@ def test_forecast_covers_the_next_ninety_days_near_the_recent_level(spark, sampl
     assert list(zip(days["horizon"], days["forecast_date"])) == [(n, last_day + timedelta(n)) for n in range(1, 91)]
     assert days["forecast"].between(days["lower_bound"], days["upper_bound"]).all()
     assert recent / 2 < days["forecast"].mean() < recent * 2
-    assert_same_rows(forecast, queries.forecast_revenue(spark, sample))
+    assert_same_rows(forecast, forecast_seasonal(daily_series(Mart(spark, sample).sales()), max_change=None))
+
+
+def test_only_a_steadily_selling_series_is_held_near_its_level_and_that_is_logged(caplog):
+    # One freak day carries nearly all recent revenue, and the model does not expect another.
+    steady = np.r_[np.full(199, 10.0), 1e5]
+    assert curves.forecast(steady, 90)[0].mean() < steady[-90:].mean() / 2 and not caplog.text
+    assert curves.forecast(steady, 90, max_change=2)[0].mean() == pytest.approx(steady[-90:].mean() / 2)
+    assert "held back" in caplog.text
+    sparse = steady * (np.arange(200) % 10 == 9)
+    np.testing.assert_array_equal(curves.forecast(sparse, 90, max_change=2), curves.forecast(sparse, 90))
 
 
 @pytest.mark.parametrize(
