@@ -19,6 +19,16 @@ def aggregate_rows(rows: DataFrame, select_lists: Iterable[str]) -> DataFrame:
     return rows.selectExpr(f"array({structs}) AS results").selectExpr("inline(results)")
 
 
+def distinct_elements(rows: DataFrame, arrays: str) -> list:
+    """The values that occur in an array column. They are collected, so they must be few, such as months."""
+    return [value for (value,) in rows.select(F.explode(arrays)).distinct().collect()]
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or spaces, in the form that Spark looks up literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def literal(value: object, data_type: str) -> Column:
     """A nested constant. ``lit`` would build it element by element, with a call to the JVM for each."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -3,14 +3,17 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.skew import HotKeys, fits_broadcast
 
 # Salts land on partitions by hash, so it takes many per partition to fill them evenly.
 SALTS_PER_PARTITION = 16
-_SALT = "_salt"
+# Up to this many hot keys are written into the plan, which saves a broadcast.
+MAX_INLINE_KEYS = 100
+_SALT, _SALTS, _HASH = "_salt", "_salts", "_hot_hash"
 
 
 def lookup(
@@ -44,10 +47,9 @@ def lookup(
     if not sizes:
         return rows.join(table, key, how)
 
-    salts = _salts(key, sizes)
-    spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*key, _SALT], how).drop(_SALT)
+    spread = _with_salts(rows, key, sizes).withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), _SALTS))
+    copied = _with_salts(table, key, sizes).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+    return spread.drop(_SALTS).join(copied.drop(_SALTS), [*key, _SALT], how).drop(_SALT)
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,9 +61,14 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFr
     return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table
 
 
-def _salts(key: Sequence[str], sizes: Mapping[int, float]) -> Column:
-    """The number of salts for a row's key: in proportion to its size if it is hot, else one."""
+def _with_salts(rows: DataFrame, key: Sequence[str], sizes: Mapping[int, float]) -> DataFrame:
+    """Add the number of salts for each row's key: in proportion to its size if it is hot, else one."""
     key_hash = f"xxhash64({', '.join(key)})"
-    hot = ", ".join(f"{value}L" for value in sizes)
-    salts = ", ".join(f"{value}L, {math.ceil(size * SALTS_PER_PARTITION)}L" for value, size in sizes.items())
-    return F.expr(f"if({key_hash} IN ({hot}), map({salts})[{key_hash}], 1)")
+    salts = {value: math.ceil(size * SALTS_PER_PARTITION) for value, size in sizes.items()}
+    if len(salts) <= MAX_INLINE_KEYS:
+        hot = ", ".join(f"{value}L" for value in salts)
+        pairs = ", ".join(f"{value}L, {count}L" for value, count in salts.items())
+        return rows.withColumn(_SALTS, F.expr(f"if({key_hash} IN ({hot}), map({pairs})[{key_hash}], 1)"))
+    # There are fewer than two hot keys per shuffle partition, however large the table is.
+    hot = rows.sparkSession.createDataFrame(pa.table({_HASH: list(salts), _SALTS: list(salts.values())}))
+    return rows.join(F.broadcast(hot), F.expr(f"{key_hash} = {_HASH}"), "left").drop(_HASH).fillna(1, _SALTS)

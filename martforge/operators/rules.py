@@ -2,7 +2,7 @@
 
 import logging
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,13 +25,18 @@ class DataQualityError(Exception):
 
 @dataclass(frozen=True)
 class Rule:
-    """A rule about a column, as the SQL aggregates that count the rows breaking it and those examined."""
+    """A rule about a column, as the SQL aggregates that count the rows breaking it and those examined.
+
+    If ``counted`` is given, ``violations`` only tells cheaply whether there are any. ``counted`` then takes
+    the table's size and gives the rule that counts them.
+    """
 
     column: str
     name: str
     violations: str
     rows_checked: str = "count(*)"
     needs_shuffle: bool = False
+    counted: Callable[[int], "Rule"] | None = None
 
     @property
     def label(self) -> str:
@@ -61,13 +66,18 @@ def unique(*key: str) -> Rule:
 
 
 def numbered(column: str) -> Rule:
-    """The column counts the rows from 1 without gaps or repeats; if not, that is one violation.
+    """The column counts the n rows from 1; a violation is a row outside 1..n, or a copy after the first.
 
-    This needs no shuffle. Each value k contributes hash(k - 1) XOR hash(k), and all but hash(0) and
-    hash(n) cancel only if each of 1..n occurs, which among n rows means once.
+    Finding none needs no shuffle. Each value k contributes hash(k - 1) XOR hash(k), and all but hash(0)
+    and hash(n) cancel only if each of 1..n occurs, which among n rows means once.
     """
+
+    def counted(size: int) -> Rule:
+        in_place = f"count(DISTINCT if({column} BETWEEN 1 AND {size}, {column}, NULL))"
+        return Rule(column, "numbered", f"count(*) - {in_place}", needs_shuffle=True)
+
     chain = f"zeroifnull(bit_xor(xxhash64(bigint({column}) - 1) ^ xxhash64(bigint({column}))))"
-    return Rule(column, "numbered", f"bigint({chain} <> (xxhash64(0L) ^ xxhash64(count(*))))")
+    return Rule(column, "numbered", f"bigint({chain} <> (xxhash64(0L) ^ xxhash64(count(*))))", counted=counted)
 
 
 def check(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -77,6 +87,11 @@ def check(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         names = f"'{rule.column}' AS column_name, '{rule.name}' AS rule"
         return f"{names}, {rule.rows_checked} AS rows_checked, {rule.violations} AS violations"
 
+    def exact(rule: Rule) -> Rule:
+        size, is_broken = rows.selectExpr("count(*)", rule.violations).first()
+        return rule.counted(size) if is_broken else rule
+
+    rules = [exact(rule) if rule.counted else rule for rule in rules]
     return union_all(aggregate_rows(rows, map(finding, in_pass)) for in_pass in _passes(rules))
 
 
@@ -96,20 +111,27 @@ def validate(subject: str, rows: DataFrame, rules: Sequence[Rule], strict: bool
         return rows.selectExpr("count(*) AS rows", *counters).first().asDict()
 
     counts = ChainMap(*concurrently(rows.sparkSession, count, _passes(rules)))
+    for rule in rules:
+        if rule.counted and counts[rule.label]:
+            counts |= count([rule.counted(counts["rows"])])
     violations = {rule.label: counts[rule.label] for rule in rules if counts[rule.label]}
     report_violations(subject, violations, strict)
     return Validation(counts["rows"], violations)
 
 
 def enforce(subject: str, findings: DataFrame) -> DataFrame:
-    """Pass on findings of ``check`` that count no violation; else raise, naming each by its other columns."""
+    """Pass on findings of ``check`` that count no violation; else raise."""
     findings = materialize(findings)
-    names = [name for name in findings.columns if name not in ("rows_checked", "violations")]
-    broken = findings.where("violations > 0").select(F.concat_ws(":", *names), "violations")
-    report_violations(subject, dict(broken.collect()), strict=True)
+    report_violations(subject, broken_rules(findings), strict=True)
     return findings
 
 
+def broken_rules(findings: DataFrame) -> dict[str, int]:
+    """The violations among findings of ``check``, each named by its other columns."""
+    names = [name for name in findings.columns if name not in ("rows_checked", "violations")]
+    return dict(findings.where("violations > 0").select(F.concat_ws(":", *names), "violations").collect())
+
+
 def report_violations(subject: str, violations: Mapping[str, int], strict: bool) -> None:
     """Log the broken rules, if any, or raise them in strict mode."""
     if not violations:

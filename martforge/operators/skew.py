@@ -1,49 +1,75 @@
 """Finding out how large a table is and which keys dominate it, before deciding how to shuffle it."""
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
 MIN_SAMPLE_FRACTION = 1e-4
 # A key seen less often than this may stand out in the sample by chance.
 MIN_SAMPLED_ROWS = 20
-# Any further key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
 
 
 class HotKeys:
     """The keys of a table that alone would fill over half a shuffle partition, null included.
 
-    They are found on first demand, by one sampled scan of the key columns. They only ever steer
+    They are found on first demand, by a sampled scan of the key columns. They only ever steer
     where rows are sent, so a key that the sample misses costs time and never changes a result.
+
+    Args:
+        expected: Columns that will be asked about, so that one scan finds the hot keys of all.
+        saved: An earlier result of ``hot_key_shares`` for those columns, which makes any scan needless.
     """
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
-        self._found: dict[tuple[str, ...], dict[int, float]] = {}
+    def __init__(self, rows: DataFrame, expected: Sequence[str] = (), saved: DataFrame | None = None):
+        self._rows, self._expected, self._saved = rows, expected, saved
+        self._found: dict[str, dict[int, float]] = {}
+        self._finding = threading.Lock()
 
     def sizes(self, key: Sequence[str]) -> dict[int, float]:
-        """The ``xxhash64`` of each hot key, hottest first, with the number of partitions it would fill."""
-        key = tuple(key)
-        if key not in self._found:
-            self._found[key] = self._find(key)
-        return self._found[key]
+        """The ``xxhash64`` of each hot key, with the number of partitions it would fill."""
+        name = ",".join(key)
+        with self._finding:
+            if name not in self._found:
+                self._found |= self._find(self._expected if name in self._expected else [name])
+        return self._found[name]
 
     def cluster(self, rows: DataFrame, *key: str) -> DataFrame:
         """Partition by the key, so that later steps on it share one shuffle; but not if a key is hot."""
         return rows if self.sizes(key) else rows.repartition(*key)
 
-    def _find(self, key: Sequence[str]) -> dict[int, float]:
-        partitions = _sql_settings(self._rows).numShufflePartitions()
-        fraction = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(self._rows), 1)
-        sample = self._rows.sample(min(1.0, max(MIN_SAMPLE_FRACTION, fraction)), seed=0)
-        # The rollup's grand total, the size of the sample, comes as the count of the null hash.
-        commonest = sample.select(F.xxhash64(*key).alias("hash")).rollup("hash").count().orderBy(F.desc("count"))
-        counts = dict(commonest.where(f"count >= {MIN_SAMPLED_ROWS}").take(MAX_HOT_KEYS + 1))
-        per_partition = counts.pop(None, 0) / partitions
-        return {key_hash: count / per_partition for key_hash, count in counts.items() if count > per_partition / 2}
+    def _find(self, names: Sequence[str]) -> dict[str, dict[int, float]]:
+        is_saved = self._saved is not None and names is self._expected
+        shares = self._saved if is_saved else hot_key_shares(self._rows, [name.split(",") for name in names])
+        found, partitions = {name: {} for name in names}, _sql_settings(self._rows).numShufflePartitions()
+        for name, key_hash, share in shares.collect():
+            if share * partitions > 0.5:
+                found[name][key_hash] = share * partitions
+        return found
+
+
+def hot_key_shares(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """For several keys, from one sample: the ``key``'s columns, and the ``hash`` and ``share`` of each hot value.
+
+    Fewer than two values per partition can each fill half of one, which bounds the result.
+    """
+    partitions = _sql_settings(rows).numShufflePartitions()
+    fraction = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1)
+    # The entry without a name counts the sample itself.
+    entries = ["'', 0L", *(f"'{','.join(key)}', xxhash64({','.join(key)})" for key in keys)]
+    return (
+        rows.sample(min(1.0, max(MIN_SAMPLE_FRACTION, fraction)), seed=0)
+        .selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (key, hash)")
+        .groupBy("key", "hash")
+        .count()
+        .where(f"count >= {MIN_SAMPLED_ROWS}")
+        .orderBy(F.desc("count"))
+        .limit(2 * partitions * len(keys) + 1)
+        .select("key", "hash", (F.col("count") / F.max("count").over(Window.partitionBy(F.lit(0)))).alias("share"))
+        .where(f"key != '' AND share * {partitions} > 0.5")
+    )
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from martforge.operators.lookup import lookup
 from martforge.operators.ordering import exact_quantiles, number_rows, rank_values
 from martforge.operators.skew import HotKeys
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.settings import largest_partition_share, plan_of
+from tests.support.settings import largest_partition_share, plan_of, sql_settings
 
 
 @pytest.fixture
@@ -52,6 +52,17 @@ def test_salted_lookup_equals_a_plain_join_and_is_balanced(as_if_large, skewed,
     assert largest_partition_share(salted) < 0.25 < largest_partition_share(plain)
 
 
+def test_over_a_thousand_hot_keys_are_all_salted(as_if_large, spark):
+    rows = spark.range(132_000).selectExpr("id", "id % 1100 AS key")
+    labels = spark.range(2_000).selectExpr("id AS key", "-id AS label")
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "1100"}):
+        assert len(HotKeys(rows).sizes(["key"])) == 1_100
+        salted = lookup(rows, labels, "key", spread_by=["id"]).where("label IS NOT NULL")
+        sizes = np.bincount(salted.select(F.spark_partition_id()).toArrow()[0])
+    # Left unsalted, some five keys of 120 rows each would meet in one partition.
+    assert sum(sizes) == 132_000 and max(sizes) < 3 * 120
+
+
 def test_hot_keys_of_the_wrong_table_cost_no_rows(as_if_large, spark, skewed, labels):
     misleading = HotKeys(spark.range(1_000).selectExpr("id % 2 AS key"))
     salted = lookup(skewed, labels, "key", spread_by=["id"], hot=misleading)
@@ -128,9 +139,10 @@ def test_rules_count_their_violations(spark):
 
 
 @pytest.mark.parametrize(
-    ("keys", "is_numbered"),
-    [([], True), ([3, 1, 2], True), ([0, 1, 2], False), ([1, 2, 4], False), ([1, 1, 4, 4], False), ([1, None], False)],
+    ("keys", "misplaced"),
+    [([], 0), ([3, 1, 2], 0), ([0, 1, 2], 1), ([1, 2, 4], 1), ([1, 1, 4, 4], 2), ([1, None], 1), ([7, 8, 9], 3)],
 )
-def test_numbered_rule_sees_gaps_and_repeats(spark, keys, is_numbered):
-    found = rules.validate("keys", spark.createDataFrame(zip(keys), "key int"), [rules.numbered("key")])
-    assert found.violations == ({} if is_numbered else {"key:numbered": 1})
+def test_numbered_rule_counts_gaps_and_repeats(spark, keys, misplaced):
+    rows, numbered = spark.createDataFrame(zip(keys), "key int"), [rules.numbered("key")]
+    assert rules.validate("keys", rows, numbered).violations == ({"key:numbered": misplaced} if misplaced else {})
+    assert rules.check(rows, numbered).first().violations == misplaced
