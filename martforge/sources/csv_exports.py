@@ -1,23 +1,24 @@
 """From CSV exports to staging tables, changing as little as possible on the way.
 
-An export is ``<table>.csv``: one file, or a folder of part files that each have a header. Quoted
-fields may hold line breaks, so each file is parsed by one task; very large ones are cut up first.
+An export is one file, or a folder of part files that all have the same header. Every column is kept.
+Every line ends up in a staged row or in the table's quarantine, unless it is a header or empty.
 """
 
 import csv
 import logging
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from martforge.operators.combine import literal, literal_table
+from martforge.functions.numbers import parse_number
+from martforge.operators.combine import literal
 from martforge.operators.rules import Validation, report_violations
 from martforge.runtime import concurrently
-from martforge.sources.csv_parts import cut_into_parts, needs_cutting
+from martforge.sources.csv_entries import FIELD, CsvFiles, read_entries, split_fields
 from martforge.sources.files import Files
-from martforge.sources.schemas import EXPORTS, LOADED_AT, SCHEMAS, SOURCE_ROW, business_columns
+from martforge.sources.schemas import EXPORTS, LOADED_AT, SCHEMAS, SOURCE_ROW
 from martforge.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -50,18 +51,16 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-
-_RAGGED = "_ragged_record"
-# Below this, monotonically_increasing_id counts a task's rows; above it, the tasks.
-_ROWS_PER_TASK = 2**33
+MALFORMED, FIELD_COUNT = "record:malformed", "record:field_count"
 
 
 class ExportError(Exception):
-    """An export is missing or lacks columns."""
+    """An export is missing, lacks columns or cannot be read."""
 
 
 def tokens_to_null(fields: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -78,8 +77,13 @@ def export_paths(folder: str, names: Mapping[str, str] | None = None) -> dict[st
     return {table: f"{folder}/{names.get(table, f'{table}.csv')}" for table in EXPORTS}
 
 
+def quarantine_of(table: str) -> str:
+    """The table that keeps the text of an export's damaged records, once there have been any."""
+    return f"{table}_quarantine"
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of part files that ``stage_export`` reads back without loss."""
+    """Write a new folder of part files that ``stage_csv`` reads back without loss."""
     # Unquoted, a row of nulls in a table of one column would be a blank line, which readers skip.
     rows.write.options(**DIALECT, quoteAll=True).csv(path)
 
@@ -99,71 +103,119 @@ def require_exports(spark: SparkSession, paths: Mapping[str, str]) -> None:
 
 
 def stage_export(table: str, path: str, store: Store, strict: bool = False, **note) -> Validation:
-    """Replace one staging table by every row of its export, stamped with the time of the load.
+    """``stage_csv`` for one of the marketplace's tables, whose own columns are declared."""
+    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
+    return stage_csv(table, path, store, declared, strict, **note)
+
+
+def stage_csv(
+    table: str, path: str, store: Store, declared: Mapping[str, str] | None = None, strict: bool = False, **note
+) -> Validation:
+    """Replace a staging table by every row and column of a CSV export, stamped with the time of the load.
+
+    Columns are named by the header; a blank or repeated name gets its position added. Those in
+    ``declared`` must be there and get the given SQL type, except that a missing ``source_row`` is filled
+    with line numbers. Any other is bigint, double or boolean if all its values are, and else string.
 
-    Records with too many or too few fields, and numbers that don't parse, are counted during the
-    write. They are staged with nulls and logged, or in strict mode leave the table as it was.
+    A malformed record goes to quarantine with its file and line. One with too few or too many fields, or
+    with a value not of its type, is staged with nulls, and copied to quarantine if fields are left over.
+    All these are counted and logged, or in strict mode leave the table as it was.
     """
     require_exports(store.spark, {table: path})
-    schema, counts = SCHEMAS[table], Observation()
-    faults = _faults(schema)
-    typed = _read_fields(store.spark, table, path).selectExpr(
-        *(f"{_typed(field)} AS {field.name}" for field in schema),
-        *(f"{condition} AS `{fault}`" for fault, condition in faults.items()),
-    )
-    observed = typed.observe(counts, F.count("*").alias("rows"), *(F.count_if(fault).alias(fault) for fault in faults))
+    files, declared = read_entries(store.spark, path), declared or {}
+    header, lines = _header(table, files)
+    if absent := [name for name in declared if name not in (*header, SOURCE_ROW)]:
+        raise ExportError(f"The export of {table} lacks the columns {', '.join(absent)}")
+    if not header:
+        raise ExportError(f"The export of {table} has no header")
+
+    # Until the end, columns go by names that are safe in SQL.
+    fields = {name: f"field_{at}" for at, name in enumerate(header)}
+    entries = _with_fields(files.entries, list(fields.values()))
+    types = {fields[name]: data_type for name, data_type in declared.items() if name in fields}
+    faults = {
+        MALFORMED: "NOT is_well_formed",
+        FIELD_COUNT: f"size(fields) != {len(header)}",
+        **{
+            f"{name}:type": f"{field} IS NOT NULL AND {_typed(field, types[field])} IS NULL"
+            for name, field in fields.items()
+            if types.get(field, "string") != "string"
+        },
+    }
+    types |= _learned_types(entries, [field for field in fields.values() if field not in types])
+    columns = {SOURCE_ROW: "position"} if SOURCE_ROW in declared else {}
+    columns |= {name: _typed(field, types[field]) for name, field in fields.items()} | {LOADED_AT: "now()"}
+
+    counts = Observation()
+    counters = ["count(fields)", "sum(line_count)", *(f"count_if({condition})" for condition in faults.values())]
+    observed = entries.observe(counts, F.expr(f"array({', '.join(counters)}) AS counts"))
     with store.load(**note) as load:
-        load.replace(table, observed.drop(*faults).withColumn(LOADED_AT, F.current_timestamp()))
-        violations = {fault: counts.get[fault] for fault in faults if counts.get[fault]}
-        report_violations(f"The export of {table}", violations, strict)
+        load.replace(table, observed.where("fields IS NOT NULL").selectExpr(*columns.values()).toDF(*columns))
+        rows, lines_in_entries, *found = counts.get["counts"]
+        if lines_in_entries != lines:
+            raise ExportError(f"The export of {table} has {lines} lines, but its records cover {lines_in_entries}")
+        violations = {fault: count for fault, count in zip(faults, found) if count}
+        subject = f"The export of {table}"
+        if violations.keys() & {MALFORMED, FIELD_COUNT} or quarantine_of(table) in store:
+            damaged = entries.where(f"NOT is_well_formed OR size(fields) > {len(header)}")
+            kept = load.replace(quarantine_of(table), damaged.select("file", "first_line", "line_count", "record"))
+            subject += first_place(kept, "file")
+        report_violations(subject, violations, strict)
         load.note["violations"] = violations
-    log.info("Staged %d rows of %s from %s", counts.get["rows"], table, path)
-    return Validation(counts.get["rows"], violations)
+    log.info("Staged %d rows of %s from %s", rows, table, path)
+    return Validation(rows, violations)
 
 
-def _read_fields(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """The table's columns as text, found by their header names, with missing-value tokens as null."""
-    wanted = SCHEMAS[table].names
-    file_starts = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    first_line = "".join(line for (line,) in file_starts.take(1))
-    header = next(csv.reader([first_line]))
-    if absent := [name for name in business_columns(wanted) if name not in header]:
-        raise ExportError(f"The export of {table} lacks the columns {', '.join(absent)}")
-    if needs_cutting(spark, path):
-        path = cut_into_parts(spark, path)
-
-    # Left to detect the line end itself, the parser would also rewrite those inside quotes.
-    reader = spark.read.options(**DIALECT, lineSep="\r\n" if first_line.endswith("\r") else "\n")
-    as_text = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
-    fields = reader.csv(path, as_text, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED, recursiveFileLookup=True)
-    if SOURCE_ROW in wanted and SOURCE_ROW not in header:
-        fields = _with_positions(fields)
-    return tokens_to_null(fields, set(wanted) & set(header))
-
-
-def _with_positions(fields: DataFrame) -> DataFrame:
-    """Add a ``source_row`` that rises within each file, and from file to file in the order of their paths."""
-    paths = enumerate(sorted(fields.inputFiles()))
-    numbered = literal_table(fields.sparkSession, {"_file_number": "bigint", "_file": "string"}, paths)
-    located = fields.withColumns({"_file": F.input_file_name(), "_serial": F.monotonically_increasing_id()})
-    position = F.col("_file_number") * _ROWS_PER_TASK + F.col("_serial") % _ROWS_PER_TASK
-    return located.join(numbered, "_file", "left").withColumn(SOURCE_ROW, position)
-
-
-def _typed(field: StructField) -> str:
-    """SQL for the field's text as its declared type, or null."""
-    number = f"nanvl(try_cast({field.name} AS double), NULL)"
-    # A data frame library writes 3 as 3.0 as soon as the column has one missing value.
-    numbers = {"double": number, "int": f"if({number} = rint({number}), try_cast({number} AS int), NULL)"}
-    type_name = field.dataType.simpleString()
-    return numbers.get(type_name, f"try_cast({field.name} AS {type_name})")
+def first_place(quarantined: DataFrame, file: str) -> str:
+    """Words to add to a message that say where the first quarantined entry is, if there is one."""
+    first = quarantined.select(file, "first_line").orderBy(file, "first_line").first()
+    return ", first damaged in {} at line {},".format(*first) if first else ""
 
 
-def _faults(schema: StructType) -> dict[str, str]:
-    """What can be wrong with a record, as SQL conditions on its text fields."""
-    unparsed = {
-        f"{field.name}:type": f"{field.name} IS NOT NULL AND {_typed(field)} IS NULL"
-        for field in schema
-        if field.dataType != StringType()
-    }
-    return {"record:field_count": f"{_RAGGED} IS NOT NULL"} | unparsed
+def _header(table: str, files: CsvFiles) -> tuple[list[str], int]:
+    """The column names, made distinct, and the number of lines in all files."""
+    least, greatest, lines = files.lines.selectExpr("min(opening_line)", "max(opening_line)", "sum(lines)").first()
+    if least != greatest or not re.fullmatch(f"{FIELD}(?:,{FIELD})*", least or ""):
+        raise ExportError(f"The files of {table} don't all start with the same well-formed header line")
+    names = {LOADED_AT: LOADED_AT}
+    for position, name in enumerate(next(csv.reader([least or ""])), start=1):
+        while not name or name.lower() in names:
+            name = f"{name or 'column'}_{position}"
+        names[name.lower()] = name
+    return list(names.values())[1:], lines
+
+
+def _with_fields(entries: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the array ``fields``, null unless the entry is a row of data, and each field as a text column."""
+    is_data = F.expr("is_well_formed AND first_line > 1 AND record != ''")
+    split = entries.withColumn("fields", F.when(is_data, split_fields(F.col("record"))))
+    texts = (f"get(fields, {at}) AS {name}" for at, name in enumerate(names))
+    return tokens_to_null(split.selectExpr("*", *texts), names)
+
+
+def _learned_types(entries: DataFrame, fields: Sequence[str]) -> dict[str, str]:
+    """The first type that all values of each text column have; double if it has no values."""
+
+    def learned(text: Column) -> Column:
+        def always(holds: Column) -> Column:
+            return F.bool_and(text.isNull() | holds)
+
+        return (
+            F.when(F.count(text) == 0, "double")
+            .when(always(text.rlike(r"\A *+[+-]?[0-9]++ *+\z") & text.try_cast("bigint").isNotNull()), "bigint")
+            .when(always(parse_number(text).isNotNull()), "double")
+            .when(always(text.rlike(r"(?i)\A(?:true|false)\z")), "boolean")
+            .otherwise("string")
+        )
+
+    return entries.agg(*(learned(F.col(name)).alias(name) for name in fields)).first().asDict() if fields else {}
+
+
+def _typed(field: str, data_type: str) -> str:
+    """SQL for a text column as the type, or null."""
+    number = f"nanvl(try_cast({field} AS double), NULL)"
+    # A data frame library writes 3 as 3.0 as soon as the column has one missing value.
+    whole = f"if({number} = rint({number}) AND abs({number}) < 9e15, try_cast({number} AS {data_type}), NULL)"
+    if data_type in ("int", "bigint"):
+        return f"coalesce(try_cast({field} AS {data_type}), {whole})"
+    return number if data_type == "double" else f"try_cast({field} AS {data_type})"

@@ -19,6 +19,11 @@ def raw_name(table: str) -> str:
     return f"raw_{table}"
 
 
+def declared_columns(staging: Tables) -> Tables:
+    """Staged tables without any further columns that their exports brought along."""
+    return lambda table: staging(table).select(*SCHEMAS[table].names)
+
+
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the folder's tables. Its schema is declared, so opening it starts no Spark job."""
     path = f"{folder}/{raw_name(table)}.parquet"

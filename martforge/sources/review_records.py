@@ -5,11 +5,13 @@ a record must be well formed as a whole; the rest go to quarantine with their or
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.runtime import together
+from martforge.sources.csv_entries import FIELD, split_fields
 from martforge.sources.csv_exports import tokens_to_null
 from martforge.sources.schemas import EXPORTS, LOADED_AT, SOURCE_ROW
 from martforge.sources.store import Store
@@ -20,9 +22,8 @@ STAGED, QUARANTINED = "review_records", "rejected_review_records"
 OUTCOMES = ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 FIELDS = tuple(EXPORTS["reviews"].names)
-# Possessive throughout, so that matching takes linear time and no stack, however long a comment is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(FIELDS) - 1}}}\z"
+HEADER = ",".join(FIELDS)
+_RECORD = rf"\A{FIELD}(?:,{FIELD}){{0,{len(FIELDS) - 1}}}\z"
 _SCORE = r"\A-?[0-9]{1,9}\z"
 
 
@@ -30,7 +31,7 @@ def classify(records: DataFrame) -> DataFrame:
     """Add ``outcome``: skipped if null, empty or the header, else accepted if well formed, else rejected."""
     record = F.col("record")
     outcome = (
-        F.when(record.isNull() | record.isin("", ",".join(FIELDS)), SKIPPED)
+        F.when(record.isNull() | record.isin("", HEADER), SKIPPED)
         .when(record.rlike(_RECORD), ACCEPTED)
         .otherwise(REJECTED)
     )
@@ -38,10 +39,14 @@ def classify(records: DataFrame) -> DataFrame:
 
 
 def accepted_reviews(classified: DataFrame) -> DataFrame:
-    """The accepted records as stamped staging rows. Absent trailing fields and missing-value tokens are null."""
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    split = classified.where(F.col("outcome") == ACCEPTED).withColumn("fields", F.transform(fields, _unquoted))
-    named = split.select(SOURCE_ROW, "file_name", *(F.get("fields", at).alias(name) for at, name in enumerate(FIELDS)))
+    """The accepted records as stamped staging rows."""
+    return parse_reviews(classified.where(F.col("outcome") == ACCEPTED), [SOURCE_ROW, "file_name"])
+
+
+def parse_reviews(records: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Well-formed records as stamped reviews. Absent trailing fields and missing-value tokens are null."""
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    named = split.select(*carried, *(F.get("fields", at).alias(name) for at, name in enumerate(FIELDS)))
     score = F.col("review_score")
     return tokens_to_null(named, FIELDS).withColumns(
         {"review_score": F.when(score.rlike(_SCORE), score.try_cast("int")), LOADED_AT: F.current_timestamp()}
@@ -57,16 +62,11 @@ def stage_review_records(records: DataFrame, store: Store) -> DataFrame:
     """Replace the staged reviews and their quarantine together, and return the staged ones."""
     classified = classify(records)
     with store.load() as load:
-        staged, rejected = together(
+        _, rejected = together(
             store.spark,
             lambda: load.replace(STAGED, accepted_reviews(classified)),
             lambda: load.replace(QUARANTINED, rejected_records(classified)).count(),
         )
     if rejected:
         log.warning("Quarantined %d malformed review records in %s", rejected, store.folder)
-    return staged
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return store.read(STAGED)

@@ -98,6 +98,19 @@ def as_loaded_from_csv(value: object) -> object:
     return None if str(value) in MISSING_TOKENS else value
 
 
+def read_folder(folder: str) -> dict[str, list[dict]]:
+    """The rows of a folder's raw tables, in the order of their exports."""
+    tables = {table: pq.read_table(f"{folder}/raw_{table}.parquet").to_pylist() for table in SCHEMAS}
+    return {table: sorted(rows, key=lambda row: row.get("source_row", 0)) for table, rows in tables.items()}
+
+
+def with_updated_orders(tables: Mapping[str, Sequence[dict]]) -> dict[str, Sequence[dict]]:
+    """The tables with each updated order in its newest version only."""
+    updates = sorted(tables["order_updates"], key=lambda row: (row["exported_at"] or datetime.min, row["source_row"]))
+    newest = {row["order_id"]: row for row in updates if row["order_id"] is not None}
+    return {**tables, "orders": [*(row for row in tables["orders"] if row["order_id"] not in newest), *newest.values()]}
+
+
 def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write every raw table into the folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -10,11 +10,13 @@ from pathlib import Path
 import pytest
 
 from martforge.operators.rules import DataQualityError
-from martforge.sources import csv_parts, review_records
+from martforge.sources import csv_entries, review_files, review_records
 from martforge.sources.csv_exports import (
     MISSING_TOKENS,
     ExportError,
     export_paths,
+    quarantine_of,
+    stage_csv,
     stage_export,
     stage_exports,
     write_csv,
@@ -22,6 +24,7 @@ from martforge.sources.csv_exports import (
 from martforge.sources.raw import read_raw
 from martforge.sources.schemas import EXPORTS, LOADED_AT
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.csv_text import entries_of
 from tests.support.settings import sql_settings
 from tests.support.tables import RECORDS, as_loaded_from_csv, staged
 
@@ -82,12 +85,14 @@ def test_only_whole_tokens_in_their_own_case_are_missing(store, export):
     assert [row[2:] for row in in_order(store, "sellers")] == list(zip(expected, expected))
 
 
-def test_columns_are_found_by_name_and_parts_are_ordered_by_path(store, export):
+def test_further_columns_survive_and_parts_are_ordered_by_path(store, export):
     header = "remark,seller_state,seller_city,seller_zip_code_prefix,seller_id\n"
     export(header + "x,KE,b,2,s3\n" * 50, "in parts/b.csv")
     first = export(header + "x,VO,a,1,s1\nx,VO,a,1,s2\n", "in parts/a.csv")
     stage_export("sellers", str(Path(first).parent), store, strict=True)
-    assert in_order(store, "sellers") == [("s1", 1, "a", "VO"), ("s2", 1, "a", "VO")] + [("s3", 2, "b", "KE")] * 50
+    assert store.read("sellers").columns == ["source_row", *header.strip().split(","), LOADED_AT]
+    expected = [("x", "VO", "a", 1, "s1"), ("x", "VO", "a", 1, "s2")] + [("x", "KE", "b", 2, "s3")] * 50
+    assert in_order(store, "sellers") == expected
     assert store.read("sellers").dropna(subset="source_row").select("source_row").distinct().count() == 52
 
 
@@ -126,22 +131,88 @@ def test_a_missing_column_is_named(store, export, text):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("pieces", [["word", " "], ["word", ",", '"', '""', "\n", "\r\n", '",', ',"\n'], [",", "\n"]])
-def test_a_large_file_is_cut_only_between_records(spark, store, tmp_path, monkeypatch, line_end, pieces):
+def test_a_file_gives_the_same_table_whole_and_in_blocks(spark, store, tmp_path, line_end, pieces):
     rng, path = random.Random(0), tmp_path / "sellers.csv"
     rows = [(f"s{n}", n, *("".join(rng.choices(pieces, k=rng.randint(2, 6))) for _ in range(2))) for n in range(2_000)]
     with path.open("w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([SELLER_HEADER.split(","), *rows])
 
-    assert not csv_parts.needs_cutting(spark, str(path))
-    monkeypatch.setattr(csv_parts, "MIN_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_parts, "MIN_CORE_SHARES", 0)
-    assert csv_parts.needs_cutting(spark, str(path))
-    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        stage_export("sellers", str(path), store, strict=True)
-        parts = list(Path(csv_parts.cut_into_parts(spark, str(path))).rglob("*.txt"))
-    assert in_order(store, "sellers") == rows
-    if "word" in pieces:
-        assert max(part.stat().st_size for part in parts) < 8_000
+    lines = [first_line for first_line, *_ in entries_of(path.read_bytes().decode())][1:]
+    for block_bytes in ("128m", "4000"):
+        with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            stage_export("sellers", str(path), store, strict=True)
+        assert_same_rows(store.read("sellers").drop(LOADED_AT), [(line, *row) for line, row in zip(lines, rows)])
+
+
+def test_an_unclosed_quote_costs_one_line_and_is_reported(store, export):
+    lines = [SELLER_HEADER, *(f"s{n},{n},city,VO" for n in range(2_000))]
+    lines[11] = 's10,10,city,"VO'
+    path = export("\n".join(lines))
+    with pytest.raises(DataQualityError, match=r"sellers, first damaged in \S+export.csv at line 12"):
+        stage_export("sellers", path, store, strict=True)
+    assert store.tables() == []
+
+    found = stage_export("sellers", path, store)
+    assert (found.rows, found.violations) == (1_999, {"record:malformed": 1})
+    assert_same_rows(store.read(quarantine_of("sellers")).drop("file"), [(12, 1, lines[11])])
+    stage_export("sellers", export(SELLER_HEADER), store)
+    assert store.read(quarantine_of("sellers")).isEmpty()
+
+
+@pytest.mark.parametrize("block_lines", [1, 3, 2**19])
+def test_entries_of_random_damage_equal_a_sequential_search(spark, export, tmp_path, monkeypatch, block_lines):
+    monkeypatch.setattr(csv_entries, "BLOCK_LINES", block_lines)
+    rng = random.Random(block_lines)
+    pieces = ['"', '"', "\n", "\n", '"\n', ",", "a", "\r\n", '""', ',"']
+    texts = {f"{number}.csv": "".join(rng.choices(pieces, k=rng.randrange(400))) for number in range(12)}
+    for name, text in texts.items():
+        export(text, f"damaged/{name}")
+    entries = csv_entries.read_entries(spark, str(tmp_path / "damaged")).entries
+    assert_same_rows(
+        entries.selectExpr("substring_index(file, '/', -1)", "first_line", "line_count", "record", "is_well_formed"),
+        [(name, *entry) for name, text in texts.items() for entry in entries_of(text)],
+    )
+
+
+def test_damaged_review_files_account_for_every_line(store, export):
+    header = review_records.HEADER
+    text = f'{header}\nr1,o1,5,,"two\r\nlines"\r\n\nr2,o2,2,"cut off\nr3,,five\n{header}\nr4,"x"\n,,,,,,,\n'
+    path = export(text, "2023 +.csv")
+    with pytest.raises(DataQualityError, match=r"2023 \+.csv at line 5"):
+        review_files.stage_review_files(path, store, strict=True)
+    assert store.tables() == []
+
+    review_files.stage_review_files(path, store)
+    shown = ["first_line", "line_count", "outcome", "review_id", "review_score", "review_comment_message"]
+    assert_same_rows(
+        review_files.stored_entries(store).select(*shown),
+        [(2, 2, "staged", "r1", 5, "two\r\nlines")]
+        + [(6, 1, "staged", "r3", None, None), (8, 1, "staged", "r4", None, None)]
+        + [(line, 1, "skipped", None, None, None) for line in (1, 4, 7)]
+        + [(line, 1, "quarantined", None, None, None) for line in (5, 9)],
+    )
+
+
+def test_any_export_keeps_its_columns_and_has_their_types_learned(store, export):
+    columns = {
+        "whole": (" +7 ", "9223372036854775807", "bigint", 7),
+        "too large": ("7", "9223372036854775808", "double", 7.0),
+        "a.b": ("1e2", "N/A", "double", 100.0),
+        "flag": ("TRUE", "false", "boolean", True),
+        "spaced": (" true", "false", "string", " true"),
+        "endless": ("1", "1e999", "string", "1"),
+        "day": ("2024-01-01", "2024-01-02", "string", "2024-01-01"),
+        "unused": ("", "null", "double", None),
+        "zip": ("007", "1", "string", "007"),
+        "": ("1", "2", "bigint", 1),
+        "FLAG": ("a", "b", "string", "a"),
+    }
+    first, second, types, values = zip(*columns.values())
+    path = export("\n".join(map(",".join, (columns, first, second))))
+    stage_csv("anything", path, store, {"zip": "string"}, strict=True)
+    staged_rows = store.read("anything").drop(LOADED_AT)
+    assert staged_rows.dtypes == list(zip([*list(columns)[:-2], "column_10", "FLAG_11"], types))
+    assert values in rows_of(staged_rows)
 
 
 def test_malformed_review_records_are_quarantined_with_their_origin(spark, store):
