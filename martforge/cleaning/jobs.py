@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martforge.cleaning import order_items, orders, parties, payments, products, reviews
@@ -13,7 +13,7 @@ from martforge.cleaning.screen import DUPLICATE, Screen, TableRules
 from martforge.operators.combine import union_all
 from martforge.operators.rules import Validation, validate
 from martforge.runtime import together
-from martforge.sources.raw import Tables, raw_name
+from martforge.sources.raw import Tables, declared_columns, raw_name
 from martforge.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -21,13 +21,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningJob:
-    """How one clean table is made. ``clean`` takes the staged ``inputs``, the table's own first."""
+    """How one clean table is made. ``clean`` takes the staged ``inputs``, the table's own first.
+
+    If it ``replaces_values``, it can also be given an observation, which it tells how many per column.
+    """
 
     inputs: tuple[str, ...]
     clean: Callable[..., DataFrame]
     screen: Screen
     rules: TableRules
-    count_invalid_values: Callable[[DataFrame], dict[str, int]] = lambda staged: {}
+    replaces_values: bool = False
 
     @property
     def is_order_detail(self) -> bool:
@@ -52,11 +55,7 @@ JOBS = {
     "customers": CleaningJob(("customers",), parties.clean_customers, parties.CUSTOMER_SCREEN, parties.CUSTOMER_RULES),
     "order_items": CleaningJob(("order_items",), order_items.clean_order_items, order_items.SCREEN, order_items.RULES),
     "products": CleaningJob(
-        ("products", "categories"),
-        products.clean_products,
-        products.SCREEN,
-        products.RULES,
-        products.non_positive_sizes,
+        ("products", "categories"), products.clean_products, products.SCREEN, products.RULES, replaces_values=True
     ),
     "sellers": CleaningJob(("sellers",), parties.clean_sellers, parties.SELLER_SCREEN, parties.SELLER_RULES),
     "reviews": CleaningJob(("reviews",), reviews.clean_reviews, reviews.SCREEN, reviews.RULES),
@@ -66,23 +65,23 @@ JOBS = {
 
 def cleaned(staging: Tables) -> Tables:
     """The clean layer computed on demand from staging, without storing it."""
-    return lambda table: JOBS[table].clean(*map(staging, JOBS[table].inputs))
+    return lambda table: JOBS[table].clean(*map(declared_columns(staging), JOBS[table].inputs))
 
 
 def run_cleaning(table: str, staging: Tables, store: Store, strict: bool = False, **note) -> CleaningReport:
     """Replace one clean table. In strict mode a broken rule raises and leaves the table as it was."""
-    job, staged = JOBS[table], staging(table)
+    job = JOBS[table]
+    inputs, invalid = list(map(declared_columns(staging), job.inputs)), Observation()
 
     def write() -> Validation:
         with store.load(**note) as load:
-            written = load.replace(table, cleaned(staging)(table))
+            written = load.replace(table, job.clean(*inputs, invalid) if job.replaces_values else job.clean(*inputs))
             validation = validate(f"clean {table}", written, job.rules.all, strict)
             load.note["violations"] = validation.violations
         return validation
 
-    validation, survivors, invalid_values = together(
-        store.spark, write, lambda: job.screen.survivor_counts(staged), lambda: job.count_invalid_values(staged)
-    )
+    validation, survivors = together(store.spark, write, lambda: job.screen.survivor_counts(inputs[0]))
+    invalid_values = invalid.get if job.replaces_values and validation.rows else {}
     losses = [before - after for before, after in pairwise([*survivors, validation.rows])]
     removed = dict(zip([*job.screen.conditions, DUPLICATE], losses))
     report = CleaningReport(table, survivors[0], validation.rows, removed, invalid_values, validation.violations)

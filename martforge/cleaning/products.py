@@ -4,7 +4,7 @@ Sizes are imputed with medians because a few absurd measurements would drag a me
 description counts become 0: the description is absent, not of average length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martforge.cleaning.screen import Screen, TableRules
@@ -15,7 +15,7 @@ from martforge.operators.lookup import lookup
 from martforge.operators.ordering import exact_quantiles
 from martforge.operators.rules import filled, in_range, unique
 from martforge.operators.skew import HotKeys
-from martforge.runtime import materialize, spill
+from martforge.runtime import spill
 from martforge.sources.schemas import PRODUCT_COUNTS, PRODUCT_SIZES, SOURCE_ROW
 
 CATEGORY = "product_category_name"
@@ -33,11 +33,18 @@ RULES = TableRules(
 )
 
 
-def clean_products(staged: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per product, from its first staged row."""
+def clean_products(staged: DataFrame, categories: DataFrame, invalid: Observation | None = None) -> DataFrame:
+    """One row per product, from its first staged row.
+
+    ``invalid`` is told, for each size, how many of them give one that is zero or negative and so gets imputed.
+    """
+    categorized = categorized_products(staged, categories)
+    if invalid is not None:
+        counters = (F.count_if(F.col(name) <= 0).alias(name) for name in PRODUCT_SIZES)
+        categorized = categorized.observe(invalid, *counters)
     counts = {name: F.coalesce(nan_to_null(name), F.lit(0.0)) for name in PRODUCT_COUNTS}
     sizes = {name: nan_to_null(name) for name in PRODUCT_SIZES}
-    products = categorized_products(staged, categories).withColumns(
+    products = categorized.withColumns(
         {
             **counts,
             **{name: F.when(size > 0, size) for name, size in sizes.items()},
@@ -45,7 +52,7 @@ def clean_products(staged: DataFrame, categories: DataFrame) -> DataFrame:
             "has_product_metadata": F.greatest(*counts.values()) > 0,
         }
     )
-    return _impute_sizes(materialize(products)).select(
+    return _impute_sizes(spill(products)).select(
         "product_id",
         CATEGORY,
         *PRODUCT_COUNTS,
@@ -70,12 +77,6 @@ def categorized_products(staged: DataFrame, categories: DataFrame) -> DataFrame:
     return translated.fillna(UNKNOWN, ENGLISH_CATEGORY)
 
 
-def non_positive_sizes(staged: DataFrame) -> dict[str, int]:
-    """For each size, how many kept products give one that is zero or negative and so gets imputed."""
-    counters = [f"count_if({name} <= 0) AS {name}" for name in PRODUCT_SIZES]
-    return SCREEN.apply(staged).selectExpr(*counters).collect()[0].asDict()
-
-
 def _with_standard_category(products: DataFrame) -> DataFrame:
     return products.withColumns(
         {

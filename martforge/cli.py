@@ -18,18 +18,23 @@ from martforge.forecasting import queries as forecasting
 from martforge.mart import Layers, Mart
 from martforge.operators.rules import DataQualityError
 from martforge.plans.all_layers import run_all_layers
+from martforge.plans.deliveries import DELIVERED_TABLES, merge_delivery
 from martforge.plans.order_updates import apply_order_updates
+from martforge.plans.publishing import publish_all
 from martforge.profiling import queries as profiling
 from martforge.profiling.columns import ColumnSet
 from martforge.profiling.pages import write_pages
 from martforge.profiling.report import full_report, save_report
 from martforge.quality import queries as quality
 from martforge.session import build_session, size_shuffles
-from martforge.sources.csv_exports import ExportError, export_paths
+from martforge.sources.csv_exports import ExportError, export_paths, stage_csv, stage_export
 from martforge.sources.files import Files
 from martforge.sources.raw import raw_stream
+from martforge.sources.review_files import stage_review_files
 from martforge.sources.store import NotLoadedError, Store
 from martforge.streaming.jobs import STREAMS
+from martforge.warehouse.dates import Calendar
+from martforge.warehouse.load import set_calendar
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +53,40 @@ def run(spark: SparkSession, args: Namespace) -> None:
         print(f"{step.layer} {step.table}: {'built' if step.was_built else 'up to date'}")
 
 
+def stage(spark: SparkSession, args: Namespace) -> None:
+    """Stage any CSV export with all its columns, learning the types that are not declared."""
+    staging = Layers.under(spark, args.folder).staging
+    print(f"{stage_csv(args.table, args.export, staging, dict(args.type), args.strict).rows} rows staged")
+
+
+def reviews(spark: SparkSession, args: Namespace) -> None:
+    """Stage CSV files of reviews that may be damaged, setting aside what cannot be read."""
+    stage_review_files(args.export, Layers.under(spark, args.folder).staging, args.strict)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the clean layer and the warehouse from staging, publishing nothing until all is checked."""
+    mart = Mart(spark, args.folder)
+    publish_all(mart.staged, mart.layers, args.strict)
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery of new sales, order updates and late dimension rows, keeping all surrogate keys."""
+    paths = {table: f"{args.exports}/{table}.csv" for table in DELIVERED_TABLES}
+    delivered = Store(spark, f"{args.folder}/delivery")
+    if not (tables := [table for table, path in paths.items() if Files(spark).exists(path)]):
+        raise ExportError(f"{args.exports} holds none of {', '.join(f'{table}.csv' for table in paths)}")
+    for table in tables:
+        stage_export(table, paths[table], delivered, args.strict)
+    changed, waiting = merge_delivery(Layers.under(spark, args.folder), delivered.read_together(tables), args.strict)
+    print(f"{changed} order items added or changed, {waiting} waiting for their order")
+
+
+def calendar(spark: SparkSession, args: Namespace) -> None:
+    """Set the span of the date dimension, which decides what dates count as sales."""
+    set_calendar(Layers.under(spark, args.folder).warehouse, Calendar(args.first, args.last))
+
+
 def update(spark: SparkSession, args: Namespace) -> None:
     """Merge a later export of orders into the clean orders and the fact."""
     print(f"{apply_order_updates(spark, args.export, args.folder, args.strict)} order items changed")
@@ -61,10 +100,11 @@ def profile(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Compute all dashboard sections for one selection and store them for serving."""
+    """Compute all dashboard sections for one selection, with payments and forecast, and store them for serving."""
     mart, store = Mart(spark, args.folder), Store(spark, f"{args.folder}/dashboard")
     selection = _selection(args) or Selection()
-    _deliver(refresh_dashboard(mart.sales(*FILTER_ATTRIBUTES), mart.clean("payments"), selection, store), args)
+    sales, payments = mart.sales(*FILTER_ATTRIBUTES), mart.clean("payments")
+    _deliver(refresh_dashboard(sales, payments, selection, store, history=mart.sales()), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -83,14 +123,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from Parquet files that keep arriving; resumes where it last stopped."""
     job, store = STREAMS[args.name], Store(spark, f"{args.folder}/streams/{args.name}")
     arriving = raw_stream(spark, args.source, job.table)
-    job.start(arriving, Mart(spark, args.folder).staged, store, args.every).awaitTermination()
+    job.start(arriving, Mart(spark, args.folder), store, args.every).awaitTermination()
     _deliver(job.result(store), args)
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List what replaced or abandoned loads have left in the three layers. Nothing is deleted."""
-    for store in Layers.under(spark, args.folder):
-        for path in store.unused_paths():
+    """List what replaced, refused or abandoned loads have left anywhere in the folder. Nothing is deleted."""
+    for name in (*Layers._fields, "delivery", "reports", "dashboard", *(f"streams/{name}" for name in STREAMS)):
+        for path in Store(spark, f"{args.folder}/{name}").unused_paths():
             print(path)
 
 
@@ -105,7 +145,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martforge").setLevel(logging.INFO)
     spark = build_session()
-    inputs = [path for name in ("folder", "exports", "source") if (path := getattr(args, name, None))]
+    inputs = [path for name in ("folder", "exports", "export", "source") if (path := getattr(args, name, None))]
     size_shuffles(spark, max(map(Files(spark).total_size, inputs)))
     try:
         args.command(spark, args)
@@ -159,6 +199,19 @@ def _parser() -> ArgumentParser:
     full_run.add_argument("--stop-after", choices=Layers._fields, default="warehouse")
     full_run.add_argument("--rebuild", action="store_true", help="build even the tables that are up to date")
 
+    any_csv = add(stage, strictness)
+    any_csv.add_argument("table")
+    any_csv.add_argument("--export", required=True, help="the CSV file, or a folder of parts with the same header")
+    any_csv.add_argument(
+        "--type", nargs=2, action="append", default=[], metavar=("COLUMN", "TYPE"), help="a column's SQL type"
+    )
+    add(reviews, strictness).add_argument("--export", required=True, help="a CSV file of reviews, or a folder of them")
+    add(publish, strictness)
+    add(merge, strictness).add_argument("--exports", required=True, help="the folder of the delivered <table>.csv")
+    span = add(calendar)
+    for name in ("first", "last"):
+        span.add_argument(name, type=date.fromisoformat, help=f"the {name} day, as 2016-01-31")
+
     add(update, strictness).add_argument("--export", required=True, help="the CSV file or folder of order versions")
     add(profile)
     add(refresh, filters, delivery)

@@ -12,7 +12,7 @@ from martforge.cleaning.order_items import ITEM_KEY
 from martforge.cleaning.products import ENGLISH_CATEGORY
 from martforge.dashboard import reports
 from martforge.dashboard.order_sketches import roll_up_orders, summarize_orders
-from martforge.dashboard.refresh import refresh_dashboard
+from martforge.dashboard.refresh import FORECAST_TAB, PAYMENT_TAB, refresh_dashboard
 from martforge.dashboard.selection import FILTER_ATTRIBUTES, UNFILTERED, Selection
 from martforge.mart import Mart
 from martforge.sources.store import scratch_store
@@ -46,12 +46,15 @@ def kpi_cards(spark: SparkSession, folder: str, selection: Selection = YEAR_SELE
 
 def monthly_revenue(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """Revenue, orders and mean item value by month of purchase."""
+    if not selection.attributes and (days := Mart(spark, folder).stored_days()) is not None:
+        return reports.monthly_revenue_of_days(selection.apply(days))
     return reports.monthly_revenue(_sales(spark, folder, selection))
 
 
 def weekday_revenue(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
     """Revenue, orders and items by quarter and weekday of the date dimension."""
-    return reports.weekday_revenue(_sales(spark, folder, selection), build_calendar(spark))
+    calendar = build_calendar(spark, Mart(spark, folder).calendar)
+    return reports.weekday_revenue(_sales(spark, folder, selection), calendar)
 
 
 def top_categories(spark: SparkSession, folder: str, selection: Selection = UNFILTERED) -> DataFrame:
@@ -107,6 +110,13 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection = P
     return refresh_dashboard(mart.sales(*FILTER_ATTRIBUTES), mart.clean("payments"), selection, store)
 
 
+def dashboard_payments_forecast(spark: SparkSession, folder: str, selection: Selection = PERIOD_SELECTION) -> DataFrame:
+    """The payment and forecast tabs, which ignore all filters, as a full refresh of the dashboard stores them."""
+    mart, store = Mart(spark, folder), scratch_store(spark, "dashboard")
+    refresh_dashboard(mart.sales(*FILTER_ATTRIBUTES), mart.clean("payments"), selection, store, mart.sales())
+    return store.read(PAYMENT_TAB).unionByName(store.read(FORECAST_TAB))
+
+
 def order_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct orders by any of year, category and seller state, from stored sketches."""
     summary = summarize_orders(Mart(spark, folder).sales(ENGLISH_CATEGORY, "seller_state"))

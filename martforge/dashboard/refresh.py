@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from martforge.cleaning.products import ENGLISH_CATEGORY
 from martforge.dashboard import measures, reports
 from martforge.dashboard.selection import Selection
+from martforge.forecasting.seasonal import backtest_seasonal, forecast_seasonal
+from martforge.forecasting.series import daily_series
 from martforge.functions.times import month_label
 from martforge.operators.combine import literal_table, union_all
 from martforge.operators.dedup import last_per_key
-from martforge.sources.store import Store
+from martforge.runtime import concurrently
+from martforge.sources.store import Layout, Store
 
 log = logging.getLogger(__name__)
 
-SECTIONS = "sections"
+SECTIONS, PAYMENT_TAB, FORECAST_TAB = "sections", "payment_tab", "forecast_tab"
 
 
 def dashboard_sections(sales: DataFrame, payments: DataFrame, selection: Selection) -> DataFrame:
@@ -59,9 +62,55 @@ def dashboard_sections(sales: DataFrame, payments: DataFrame, selection: Selecti
     return union_all([sales_sections, payment_section], allow_missing=True)
 
 
-def refresh_dashboard(sales: DataFrame, payments: DataFrame, selection: Selection, store: Store) -> DataFrame:
-    """Replace the stored sections, one folder each, and return them. Warns if nothing matches."""
-    sections = store.replace(SECTIONS, dashboard_sections(sales, payments, selection), partition_by=["section"])
+def payment_tab(payments: DataFrame) -> DataFrame:
+    """The value and installment figures of each payment method, a row per figure."""
+    return _figures("payment", reports.payment_summary(payments), is_estimate=False)
+
+
+def forecast_tab(sales: DataFrame) -> DataFrame:
+    """Daily revenue so far, its forecast with the interval, and the forecast's error on held-out days."""
+    series = daily_series(sales)
+    accuracy = backtest_seasonal(series).select(F.lit("holdout"), "mae", "mape").limit(1)
+    return union_all(
+        [
+            _figures("history", series.rows, is_estimate=False),
+            _figures("forecast", forecast_seasonal(series).drop("horizon"), is_estimate=True),
+            _figures("accuracy", accuracy, is_estimate=True),
+        ]
+    )
+
+
+def refresh_dashboard(
+    sales: DataFrame, payments: DataFrame, selection: Selection, store: Store, history: DataFrame | None = None
+) -> DataFrame:
+    """Replace the stored sections, one folder each, and return them. Warns if nothing matches.
+
+    Given all sales as ``history``, the payment and forecast tabs are replaced in the same step. No
+    selection affects those, so a refresh that only changes the selection can leave them out.
+    """
+    tables = {SECTIONS: lambda: dashboard_sections(sales, payments, selection)}
+    if history is not None:
+        tables |= {PAYMENT_TAB: lambda: payment_tab(payments), FORECAST_TAB: lambda: forecast_tab(history)}
+    with store.load() as load:
+        concurrently(store.spark, lambda table: load.replace(table, tables[table](), Layout("section")), tables)
+    sections = store.read(SECTIONS)
     if sections.where("section = 'total' AND row_count > 0").isEmpty():
         log.warning("No sale matches %s", selection)
     return sections
+
+
+def _figures(section: str, table: DataFrame, is_estimate: bool) -> DataFrame:
+    """A row per cell of a table whose first column labels its rows; a cell is a ``value`` or an ``estimate``."""
+    names = table.columns[1:]
+    cells = ", ".join(f"'{name}', double({name})" for name in names)
+    return (
+        table.toDF("label", *names)
+        .selectExpr("string(label) AS label", f"stack({len(names)}, {cells}) AS (measure, figure)")
+        .selectExpr(
+            f"'{section}' AS section",
+            "label",
+            "measure",
+            f"if({is_estimate}, NULL, figure) AS value",
+            f"if({is_estimate}, figure, NULL) AS estimate",
+        )
+    )

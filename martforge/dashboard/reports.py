@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martforge.cleaning.products import ENGLISH_CATEGORY
 from martforge.dashboard import measures
 from martforge.functions.numbers import mean, mean_sort_key, percent, ratio, total
-from martforge.functions.times import month_label
+from martforge.functions.times import date_key, month_label
 
 TOP_CATEGORIES = 10
 MIN_DELIVERED_ITEMS = 100
@@ -53,14 +53,25 @@ def key_figure_cards(sales: DataFrame) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, orders and mean item value for each month of purchase that has sales."""
-    months = sales.groupBy("year", "month_num").agg(
-        F.date_format(F.make_date("year", "month_num", F.lit(1)), "MMMM").alias("month_name"),
-        month_label("year", "month_num").alias("month_label"),
-        measures.revenue().alias("monthly_revenue"),
-        measures.order_count().alias("order_count"),
-        mean("total_item_value").alias("avg_item_value"),
+    return _by_month(sales, F.sum("total_item_value"), measures.order_count(), F.count("*"))
+
+
+def monthly_revenue_of_days(days: DataFrame) -> DataFrame:
+    """``monthly_revenue`` from each day's ``revenue``, ``orders`` and ``items``."""
+    return _by_month(days, F.sum("revenue"), F.sum("orders"), F.sum("items"))
+
+
+def calendar_activity(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every day of the calendar with the items bought on it, their revenue, and the items delivered on it."""
+    events = sales.withColumn("bought", date_key("full_date")).selectExpr(
+        "stack(2, bought, true, total_item_value, delivery_date_key, false, NULL) AS (date_key, is_purchase, value)"
     )
-    return months.orderBy("year", "month_num")
+    days = events.groupBy("date_key").agg(
+        F.count_if("is_purchase").alias("item_count"),
+        total("value").alias("revenue"),
+        F.count_if(~F.col("is_purchase")).alias("delivered_items"),
+    )
+    return calendar.join(days, "date_key", "left").fillna(0, days.columns[1:])
 
 
 def weekday_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -169,5 +180,17 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     return methods.orderBy(F.desc("total_payment_value"), "payment_type")
 
 
+def _by_month(rows: DataFrame, revenue: Column, orders: Column, items: Column) -> DataFrame:
+    months = rows.groupBy("year", "month_num").agg(
+        F.date_format(F.make_date("year", "month_num", F.lit(1)), "MMMM").alias("month_name"),
+        month_label("year", "month_num").alias("month_label"),
+        revenue.cast("double").alias("monthly_revenue"),
+        orders.alias("order_count"),
+        ratio(revenue, items).alias("avg_item_value"),
+    )
+    # A global sort would sample and shuffle once more, for a row per month.
+    return months.coalesce(1).sortWithinPartitions("year", "month_num")
+
+
 def _position(*order: Column | str) -> Column:
     return F.row_number().over(Window.orderBy(*order)).alias("position")

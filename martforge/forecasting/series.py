@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martforge.dashboard import measures
 from martforge.operators.combine import union_all
 from martforge.runtime import materialize
-from martforge.warehouse.dates import FIRST_DAY
+from martforge.warehouse.dates import Calendar
 
 HORIZON_DAYS = 90
 MIN_HISTORY_DAYS = 14
@@ -45,7 +45,7 @@ def daily_series(sales: DataFrame, key: Sequence[str] = (), **more_measures: Col
     sold = materialize(sales.groupBy(*key, "full_date").agg(*(value.alias(name) for name, value in aggregates.items())))
     first, last = sold.agg(F.min("full_date"), F.max("full_date")).collect()[0]
     if first is None:
-        return DailySeries(sold, tuple(key), FIRST_DAY, 0)
+        return DailySeries(sold, tuple(key), Calendar().first, 0)
 
     every_day = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("full_date")
     rows = (

@@ -1,6 +1,6 @@
 """The tables under one folder, read from the furthest layer that has been built there."""
 
-from functools import cache
+from functools import cache, cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.cleaning.jobs import JOBS, cleaned
 from martforge.operators.skew import HotKeys
 from martforge.runtime import concurrently, materialize, together
-from martforge.sources.raw import Tables, read_raw
+from martforge.sources.raw import Tables, declared_columns, read_raw
 from martforge.sources.store import Store, scratch_store
-from martforge.warehouse.load import CLEAN_INPUTS, create_warehouse, is_loaded, read_star, refresh_warehouse
+from martforge.warehouse.dates import Calendar
+from martforge.warehouse.load import (
+    CLEAN_INPUTS,
+    create_warehouse,
+    is_loaded,
+    read_star,
+    refresh_warehouse,
+    stored_calendar,
+)
 from martforge.warehouse.sales import sales_from_staging, sales_from_star
+from martforge.warehouse.summaries import DAILY_SALES, selling_days
 
 
 class Layers(NamedTuple):
@@ -38,9 +47,14 @@ class Mart:
         self.spark = spark
         self.folder = folder
         self.layers = Layers.under(spark, folder)
-        self.staged = cache(self._open_staged)
+        self.staged = cache(self.open_staged)
         self.hot_keys = cache(lambda table: HotKeys(self.staged(table)))
 
+    @cached_property
+    def calendar(self) -> Calendar:
+        """The days that count as sales: those of the folder's date dimension, if it has one."""
+        return stored_calendar(self.layers.warehouse)
+
     def clean(self, table: str) -> DataFrame:
         """A table of the clean layer."""
         if table in self.layers.clean:
@@ -53,14 +67,19 @@ class Mart:
         """One row per item sold, with the named attributes of its order, customer, product and seller."""
         if is_loaded(self.layers.warehouse):
             return sales_from_star(read_star(self.layers.warehouse), self.clean, *attributes)
-        return sales_from_staging(self.staged, *attributes)
+        return sales_from_staging(self.staged, self.calendar, *attributes)
+
+    def stored_days(self) -> DataFrame | None:
+        """Revenue, orders and items per day with sales, if a loaded warehouse has them ready."""
+        store = self.layers.warehouse
+        return selling_days(store.read(DAILY_SALES), self.calendar) if DAILY_SALES in store else None
 
     def star(self) -> dict[str, DataFrame]:
         """The five warehouse tables. If the folder has none, they are loaded into the scratch folder."""
         store = self.layers.warehouse
         if not is_loaded(store):
             store = scratch_store(self.spark, "warehouse")
-            clean, _ = together(self.spark, self.warehouse_inputs, lambda: create_warehouse(store))
+            clean, _ = together(self.spark, self.warehouse_inputs, lambda: create_warehouse(store, self.calendar))
             refresh_warehouse(clean, store)
         return read_star(store)
 
@@ -84,6 +103,7 @@ class Mart:
             rows.createOrReplaceTempView(name)
         return list(views)
 
-    def _open_staged(self, table: str) -> DataFrame:
+    def open_staged(self, table: str) -> DataFrame:
+        """A staged table as it is now; ``staged`` keeps giving the one it first opened."""
         staging = self.layers.staging
-        return staging.read(table) if table in staging else read_raw(self.spark, self.folder, table)
+        return declared_columns(staging.read)(table) if table in staging else read_raw(self.spark, self.folder, table)

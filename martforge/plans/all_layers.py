@@ -19,6 +19,7 @@ from martforge.runtime import concurrently
 from martforge.sources.csv_exports import export_paths, require_exports, stage_export
 from martforge.sources.files import Files
 from martforge.sources.store import Store
+from martforge.warehouse.dates import Calendar
 from martforge.warehouse.load import CLEAN_INPUTS, create_warehouse, refresh_warehouse
 from martforge.warehouse.schema import DIM_DATE, FACT
 
@@ -40,6 +41,7 @@ def run_all_layers(
     strict: bool = False,
     stop_after: str = "warehouse",
     rebuild: bool = False,
+    calendar: Calendar | None = None,
 ) -> list[Step]:
     """Bring the layers under ``output_folder`` up to date with the exports.
 
@@ -48,6 +50,7 @@ def run_all_layers(
         strict: Stop at a broken data rule, leaving that table as it was.
         stop_after: The last layer to build.
         rebuild: Build even the tables that are up to date, as after a change to the code.
+        calendar: The span of the date dimension. By default a stored one is kept, and a new one has 2016 to 2026.
     """
     if stop_after not in Layers._fields:
         raise ValueError(f"stop_after must be one of {', '.join(Layers._fields)}")
@@ -80,12 +83,12 @@ def run_all_layers(
     if stop_after != "staging":
         steps += concurrently(spark, clean, JOBS)
     if stop_after == "warehouse":
-        create_warehouse(layers.warehouse)
+        create_warehouse(layers.warehouse, calendar)
         refresh = partial(refresh_warehouse, layers.clean.read, layers.warehouse)
         inputs = _loads(layers.clean, CLEAN_INPUTS) | _loads(layers.warehouse, [DIM_DATE.name])
         steps.append(step("warehouse", FACT.name, inputs, refresh))
     return steps
 
 
-def _loads(store: Store, tables: Iterable[str]) -> dict[str, int]:
+def _loads(store: Store, tables: Iterable[str]) -> dict[str, str]:
     return {table: store.state(table).load for table in tables}

@@ -1,15 +1,18 @@
 """Control totals read back from the stored layers, to compare with what the source system sent."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martforge.cleaning.jobs import JOBS
 from martforge.mart import Layers
-from martforge.operators.combine import union_all
+from martforge.operators.combine import literal_table, quoted, union_all
 from martforge.profiling.columns import ColumnSet
 from martforge.profiling.values import column_counts
+from martforge.runtime import concurrently
 from martforge.sources.schemas import EXPORTS, LOADED_AT
 from martforge.sources.store import Store
-from martforge.warehouse.load import read_star
 from martforge.warehouse.schema import STAR
 
 
@@ -20,20 +23,60 @@ def staging_totals(staging: Store) -> DataFrame:
     )
 
 
-def layer_totals(layers: Layers) -> DataFrame:
-    """Per stored table of every layer: its rows and its null cells."""
-    star = read_star(layers.warehouse)
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of any staged tables: its position and type, its counts and, for numbers, their extremes."""
+
+    def of_table(table: str, rows: DataFrame) -> DataFrame:
+        described = [(position, name, data_type) for position, (name, data_type) in enumerate(rows.dtypes, start=1)]
+        # Adding zero turns -0.0 into 0.0. Integers are told apart as text, since doubles would merge large ones.
+        cells = ", ".join(
+            f"{position}, string({quoted(name)} + 0), double({quoted(name)})"
+            if data_type in ("int", "bigint", "double")
+            else f"{position}, string({quoted(name)}), double(NULL)"
+            for position, name, data_type in described
+        )
+        counts = (
+            rows.selectExpr(f"stack({len(described)}, {cells}) AS (position, text, number)")
+            .groupBy("position", "text", "number")
+            .count()
+            .groupBy("position")
+            .agg(
+                F.expr("sum(count) AS row_count"),
+                F.expr("sum(count) FILTER (WHERE text IS NULL) AS null_count"),
+                F.expr("count(text) AS distinct_count"),
+                F.expr("min(number) AS min_number"),
+                F.expr("max(number) AS max_number"),
+            )
+        )
+        columns = {"position": "int", "column_name": "string", "data_type": "string"}
+        return (
+            literal_table(rows.sparkSession, columns, described)
+            .join(counts, "position", "left")
+            .fillna(0, ["row_count", "null_count", "distinct_count"])
+            .select(F.lit(table).alias("table_name"), "column_name", "position", "data_type", *counts.columns[1:])
+        )
+
+    return union_all(of_table(table, rows.drop(LOADED_AT)) for table, rows in tables.items())
+
+
+def layer_totals(layers: Layers, names: Sequence[str] = Layers._fields) -> DataFrame:
+    """Per table of the named layers: its rows and its null cells, read from its folder as any tool would."""
     tables = [
-        *(("staging", table, layers.staging.read(table).drop(LOADED_AT)) for table in EXPORTS),
-        *(("clean", table, layers.clean.read(table)) for table in JOBS),
-        *(("warehouse", table.name, star[table.name].select(*table.columns)) for table in STAR),
+        *(("staging", table, None) for table in EXPORTS),
+        *(("clean", table, None) for table in JOBS),
+        *(("warehouse", table.name, list(table.columns)) for table in STAR),
     ]
-    return union_all(
-        rows.selectExpr(
+
+    def totals(layer: str, table: str, columns: list[str] | None) -> DataFrame:
+        store = getattr(layers, layer)
+        rows = store.spark.read.parquet(store.path(table)).drop(LOADED_AT)
+        nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in columns or rows.columns)
+        return rows.selectExpr(
             f"'{layer}' AS layer",
             f"'{table}' AS table_name",
             "count(*) AS row_count",
-            f"zeroifnull(sum({' + '.join(f'int({name} IS NULL)' for name in rows.columns)})) AS null_cells",
+            f"zeroifnull(sum({nulls})) AS null_cells",
         )
-        for layer, table, rows in tables
-    )
+
+    wanted = [entry for entry in tables if entry[0] in names]
+    return union_all(concurrently(layers.clean.spark, lambda entry: totals(*entry), wanted))

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 from martforge.mart import Layers
+from martforge.runtime import spill
 from martforge.sources.csv_exports import stage_export
-from martforge.sources.store import compact
+from martforge.sources.raw import declared_columns
 from martforge.warehouse.merges import merge_deliveries, merge_orders
 from martforge.warehouse.schema import FACT
 
@@ -17,11 +18,8 @@ def apply_order_updates(spark: SparkSession, export: str, output_folder: str, st
     """
     layers = Layers.under(spark, output_folder)
     stage_export("order_updates", export, layers.staging, strict)
-    updates = layers.staging.read("order_updates")
+    updates = declared_columns(layers.staging.read)("order_updates")
     merge_orders(layers.clean, "orders", updates)
-    compact(layers.clean, "orders")
 
     merged = layers.clean.read("orders").join(updates.select("order_id").distinct(), "order_id", "left_semi")
-    changed = merge_deliveries(layers.warehouse, FACT.name, merged).count()
-    compact(layers.warehouse, FACT.name)
-    return changed
+    return merge_deliveries(layers.warehouse, FACT.name, spill(merged)).count()

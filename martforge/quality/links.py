@@ -8,36 +8,14 @@ from pyspark.sql import functions as F
 from martforge.cleaning.order_items import ITEM_KEY
 from martforge.cleaning.orders import DELIVERED, PURCHASED
 from martforge.operators.combine import union_all
-from martforge.operators.rules import check, never
+from martforge.operators.rules import Rule, check, never
 from martforge.sources.raw import Tables
-from martforge.warehouse.dates import IN_CALENDAR
+from martforge.warehouse.dates import Calendar
 from martforge.warehouse.fact import FITS_FACT
 from martforge.warehouse.links import linked_items, linked_orders
 from martforge.warehouse.schema import AMOUNT, FACT, FOREIGN_KEYS, STAR
 
-# Per link of an item: when it is broken, and the column that holds the offending value.
-BROKEN_LINKS = {
-    "order": ("has_order IS NULL", "order_id"),
-    "product": ("has_product IS NULL", "product_id"),
-    "seller": ("has_seller IS NULL", "seller_id"),
-    "customer": ("has_order AND has_customer IS NULL", "customer_id"),
-    "purchase_date": (f"has_order AND (purchase_date_key {IN_CALENDAR}) IS NOT TRUE", "purchase_text"),
-    "delivery_date": (f"delivery_date_key NOT {IN_CALENDAR}", "delivery_text"),
-}
-
 _IN_FACT = f"has_order AND {FITS_FACT}"
-FACT_RULES = (
-    never("order_id", "unknown_order", "has_order IS NULL"),
-    never("total_item_value", "value_too_large", f"NOT {FITS_FACT}"),
-    never("customer_key", "null_customer_key", "has_customer IS NULL", _IN_FACT),
-    never("product_key", "null_product_key", "has_product IS NULL", _IN_FACT),
-    never("seller_key", "null_seller_key", "has_seller IS NULL", _IN_FACT),
-    never("purchase_date_key", "null_purchase_date_key", "purchase_date_key IS NULL", _IN_FACT),
-    never("purchase_date_key", "purchase_date_orphan", f"purchase_date_key NOT {IN_CALENDAR}", _IN_FACT),
-    never("delivery_date_key", "delivery_date_orphan", f"delivery_date_key NOT {IN_CALENDAR}", _IN_FACT),
-    never("price", "price_not_positive", f"try_cast(price AS {AMOUNT}) <= 0", _IN_FACT),
-    never("total_item_value", "total_not_positive", "total_item_value <= 0", _IN_FACT),
-)
 
 
 def item_links(staging: Tables) -> DataFrame:
@@ -49,22 +27,31 @@ def item_links(staging: Tables) -> DataFrame:
     return linked_items(staging, lambda: linked_orders(staged, staging).withColumn("has_order", F.lit(True)), "left")
 
 
-def fact_findings(links: DataFrame) -> DataFrame:
+def fact_findings(links: DataFrame, calendar: Calendar) -> DataFrame:
     """Per rule: the items that would be lost on the way into the fact, or be faulty there."""
-    return check(links, FACT_RULES).drop("column_name")
+    return check(links, _fact_rules(calendar)).drop("column_name")
 
 
-def broken_links(links: DataFrame) -> DataFrame:
+def broken_links(links: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per item and link without a match, with the id or time text to repair."""
-    entries = ", ".join(f"'{link}', {broken}, {value}" for link, (broken, value) in BROKEN_LINKS.items())
-    stacked = links.selectExpr(*ITEM_KEY, f"stack({len(BROKEN_LINKS)}, {entries}) AS (reference, is_broken, bad_value)")
+    # Per link: when it is broken, and the column that holds the offending value.
+    tests = {
+        "order": ("has_order IS NULL", "order_id"),
+        "product": ("has_product IS NULL", "product_id"),
+        "seller": ("has_seller IS NULL", "seller_id"),
+        "customer": ("has_order AND has_customer IS NULL", "customer_id"),
+        "purchase_date": (f"has_order AND (purchase_date_key {calendar.covers}) IS NOT TRUE", "purchase_text"),
+        "delivery_date": (f"delivery_date_key NOT {calendar.covers}", "delivery_text"),
+    }
+    entries = ", ".join(f"'{link}', {broken}, {value}" for link, (broken, value) in tests.items())
+    stacked = links.selectExpr(*ITEM_KEY, f"stack({len(tests)}, {entries}) AS (reference, is_broken, bad_value)")
     return stacked.where("is_broken").drop("is_broken")
 
 
 def warehouse_findings(star: Mapping[str, DataFrame]) -> DataFrame:
     """The constraints that a database would enforce, counted on the stored star.
 
-    These are filled and unique keys, text lengths, and ``orphan``: a filled foreign key that its
+    These are unique keys, filled columns, text lengths, and ``orphan``: a filled foreign key that its
     dimension lacks. The fact is reduced to one row per key before each of those joins.
     """
     findings = [
@@ -83,3 +70,18 @@ def warehouse_findings(star: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return union_all(findings).select("table_name", "column_name", "rule", "rows_checked", "violations")
+
+
+def _fact_rules(calendar: Calendar) -> list[Rule]:
+    return [
+        never("order_id", "unknown_order", "has_order IS NULL"),
+        never("total_item_value", "value_too_large", f"NOT {FITS_FACT}"),
+        never("customer_key", "null_customer_key", "has_customer IS NULL", _IN_FACT),
+        never("product_key", "null_product_key", "has_product IS NULL", _IN_FACT),
+        never("seller_key", "null_seller_key", "has_seller IS NULL", _IN_FACT),
+        never("purchase_date_key", "null_purchase_date_key", "purchase_date_key IS NULL", _IN_FACT),
+        never("purchase_date_key", "purchase_date_orphan", f"purchase_date_key NOT {calendar.covers}", _IN_FACT),
+        never("delivery_date_key", "delivery_date_orphan", f"delivery_date_key NOT {calendar.covers}", _IN_FACT),
+        never("price", "price_not_positive", f"try_cast(price AS {AMOUNT}) <= 0", _IN_FACT),
+        never("total_item_value", "total_not_positive", "total_item_value <= 0", _IN_FACT),
+    ]

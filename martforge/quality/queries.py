@@ -46,13 +46,15 @@ def dq_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_fact(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """What a fact load would lose or get wrong. Strict mode raises and names the broken rules."""
-    findings = links.fact_findings(links.item_links(Mart(spark, folder).staged))
+    mart = Mart(spark, folder)
+    findings = links.fact_findings(links.item_links(mart.staged), mart.calendar)
     return enforce("The fact", findings) if strict else findings
 
 
 def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The order items whose order, customer, product, seller or dates have no match."""
-    return links.broken_links(links.item_links(Mart(spark, folder).staged))
+    mart = Mart(spark, folder)
+    return links.broken_links(links.item_links(mart.staged), mart.calendar)
 
 
 def dq_warehouse(spark: SparkSession, folder: str) -> DataFrame:

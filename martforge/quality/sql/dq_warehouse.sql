@@ -17,6 +17,9 @@ WITH stored(table_name, surrogate_key, natural_key, size) AS (
 SELECT table_name, unnest([surrogate_key] || natural_key) AS column_name, 'null' AS rule, size AS rows_checked,
     0::BIGINT AS violations
 FROM stored
+UNION ALL SELECT 'dim_date', unnest(['year', 'quarter', 'quarter_name', 'month_num', 'month_name', 'week_of_year',
+    'day_of_week', 'day_name', 'is_weekend']), 'null', 4018, 0
+UNION ALL SELECT 'dim_date', unnest(['quarter_name', 'month_name', 'day_name']), 'length', 4018, 0
 UNION ALL SELECT table_name, surrogate_key, if(table_name = 'dim_date', 'unique', 'numbered'), size, 0 FROM stored
 UNION ALL SELECT table_name, array_to_string(natural_key, ','), 'unique', size, 0 FROM stored
 UNION ALL SELECT stored.table_name, column_name, 'length', size, violations

@@ -68,6 +68,13 @@ class Files:
         if system.exists(location) or not system.rename(unfinished, location):
             raise OSError(f"Could not create {path}")
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is not taken, creating the folders above it."""
+        system, location = self._resolve(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise OSError(f"Could not move {source} to {target}")
+
     def create_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed, with all it holds, when the application ends."""
         system, location = self._resolve(path)

@@ -1,9 +1,10 @@
-"""Write, check, then publish: Parquet tables that a failed job cannot damage.
+"""Write, check, then publish: plain Parquet tables that a failed job cannot damage.
 
-Every load writes to folders of its own, ``<table>/load=<number>``, and ends by creating one marker,
-``_published/<number>.json``, that names the folders now making up its tables. Readers follow the
-markers, so they see all tables of a load or none. Nothing is overwritten or deleted here;
-``unused_paths`` tells housekeeping what can go. A table must have one writer at a time.
+A table is the folder ``<store>/<table>``. It holds the current rows and nothing else, so any Parquet
+reader can use it. A load is written and checked in ``_pending``. One rename, to ``_publishing``, commits
+all its tables, which are then moved into place; if that is interrupted, whoever next opens the store
+finishes it. What was replaced goes to ``_retired``, and a load that failed to ``_refused``. Nothing is
+deleted here; ``unused_paths`` tells housekeeping what can go. A table must have one writer at a time.
 
 This is the only module to change in order to keep the tables in a catalog or table format instead.
 """
@@ -11,38 +12,57 @@ This is the only module to change in order to keep the tables in a catalog or ta
 import json
 import threading
 import time
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martforge.operators.dedup import last_per_key
 from martforge.runtime import scratch_folder
 from martforge.sources.files import Files
 
-# A table that has been added to this often is written afresh, to keep reading it cheap.
-MAX_FOLDERS = 128
-_LOAD = "load"
-_CHANGES = "_changes"
+# Appended files under this size are merged, once, when this many have gathered.
+SMALL_FILE_BYTES = 32 * 2**20
+MAX_SMALL_FILES = 128
+ABANDONED_AFTER_SECONDS = 7 * 86_400
+_STATE, _MOVES = "_table.json", "_moves.json"
+_locks: dict[str, threading.RLock] = {}
 
 
 class NotLoadedError(LookupError):
     """A table is needed that no load has published yet."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table lies on disk.
+
+    Attributes:
+        partition_by: The column that has a folder per value. Merges need it to be an integer, never null.
+        sort_by: The order within files, which merges and compaction keep.
+        options: Settings of the Parquet writer.
+    """
+
+    partition_by: str | None = None
+    sort_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def order(self) -> list[str]:
+        return [name for name in (self.partition_by, *self.sort_by) if name]
+
+
 @dataclass(frozen=True)
 class TableState:
-    """What a marker says about a table. Rows in ``changes`` override those of the same ``key``."""
+    """What is recorded beside a table's files. ``load`` changes whenever its rows do."""
 
-    load: int
+    load: str
     schema: dict
-    rows: Sequence[int] = ()
-    changes: Sequence[int] = ()
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
+    layout: Layout = Layout()
+    small_files: Sequence[str] = ()
     note: dict = field(default_factory=dict)
 
 
@@ -52,155 +72,210 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._files = Files(spark)
-        self._markers: dict[str, dict] = {}
-        self._numbering = threading.Lock()
-        self._last_number = 0
+        self.files = Files(spark)
 
     def __contains__(self, table: str) -> bool:
         return self.state(table) is not None
 
+    def path(self, table: str) -> str:
+        """The folder in which other tools find the table's current rows."""
+        return f"{self.folder}/{table}"
+
     def tables(self) -> list[str]:
         """The names of all published tables."""
-        return sorted({table for name in self._marker_names() for table in self._marker(name)})
+        with self._settled():
+            return [name for name in self.files.names(self.folder) if self._state(name)]
 
     def state(self, table: str) -> TableState | None:
         """The table as last published, or None if it never was."""
-        return self._states([table]).get(table)
+        with self._settled():
+            return self._state(table)
 
-    def read(self, table: str) -> DataFrame:
-        """The published rows. Later loads don't affect the returned DataFrame."""
-        return self.read_together([table])[table]
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The published rows, valid until they are replaced. Given ``partitions``, no other is even listed."""
+        with self._settled():
+            if (state := self._state(table)) is None:
+                raise NotLoadedError(f"Not loaded in {self.folder}: {table}")
+            parts = None if partitions is None else _partition_folders(self, table, state, partitions)
+            return _scan(self.spark, self.path(table), state, parts)
 
     def read_together(self, tables: Sequence[str]) -> dict[str, DataFrame]:
-        """Several tables as of one moment, even if a load is published meanwhile."""
-        states = self._states(tables)
-        if absent := [table for table in tables if table not in states]:
-            raise NotLoadedError(f"Not loaded in {self.folder}: {', '.join(absent)}")
-        return {table: self.scan(table, states[table]) for table in tables}
+        """Several tables, without this application publishing a load in between."""
+        with self._settled():
+            return {table: self.read(table) for table in tables}
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as stored."""
         with self.load() as load:
-            return load.replace(table, rows, partition_by)
+            load.replace(table, rows, layout)
+        return self.read(table)
 
     @contextmanager
     def load(self, **note) -> Iterator["Load"]:
         """Start a load that is published if the block ends without an error, along with ``note``.
 
-        A table that is only added to keeps its earlier notes as well.
+        A table that is only added to or merged into keeps its earlier notes as well.
         """
-        load = Load(self, self._new_load_number(), note)
-        yield load
-        if load.tables:
-            marker = {table: asdict(state) | {"note": state.note | load.note} for table, state in load.tables.items()}
-            self._files.create_text(f"{self.folder}/_published/{_marker_name(load.number)}", json.dumps(marker))
+        load = Load(self, f"{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}", note)
+        try:
+            yield load
+            if load.tables:
+                self.files.create_text(f"{load.folder}/{_MOVES}", json.dumps(load.seal()))
+                with self._settled():
+                    self.files.move(load.folder, f"{self.folder}/_publishing/{load.name}")
+                    self._move_into_place(load.name)
+        finally:
+            if self.files.exists(load.folder):
+                self.files.move(load.folder, f"{self.folder}/_refused/{load.name}")
 
     def unused_paths(self) -> list[str]:
-        """Folders and markers of replaced or abandoned loads. Loads that may still be running are left out."""
-        markers, states = self._marker_names(), self._states(self.tables())
-        folders = [
-            f"{self.folder}/{name}/{entry}"
-            for table, state in states.items()
-            for name, used in ((table, state.rows), (table + _CHANGES, state.changes))
-            for entry in self._files.names(f"{self.folder}/{name}")
-            if (number := int(entry.removeprefix(f"{_LOAD}="))) not in used and number < state.load
-        ]
-        current = {_marker_name(state.load) for state in states.values()}
-        return folders + [f"{self.folder}/_published/{name}" for name in markers if name not in current]
-
-    def scan(self, table: str, state: TableState) -> DataFrame:
-        """The rows that a state describes."""
-        columns = StructType.fromJson(state.schema).names
-
-        def folders(name: str, loads: Sequence[int]) -> DataFrame:
-            base = f"{self.folder}/{name}"
-            reader = self.spark.read.schema(StructType.fromJson(state.schema).add(_LOAD, "long"))
-            return reader.option("basePath", base).parquet(*(f"{base}/{_LOAD}={number}" for number in loads))
-
-        rows = folders(table, state.rows)
-        if state.changes:
-            changes = folders(table + _CHANGES, state.changes)
-            rows = rows.join(changes, list(state.key), "left_anti").unionByName(last_per_key(changes, state.key, _LOAD))
-        return rows.select(*columns)
-
-    def _new_load_number(self) -> int:
-        """The time in microseconds, or more if a slow clock would put this load before another."""
-        published = [int(name.removesuffix(".json")) for name in self._marker_names()]
-        with self._numbering:
-            self._last_number = max(time.time_ns() // 1_000, self._last_number, *published) + 1
-            return self._last_number
-
-    def _marker_names(self) -> list[str]:
-        return [name for name in self._files.names(f"{self.folder}/_published") if name.endswith(".json")]
-
-    def _marker(self, name: str) -> dict[str, dict]:
-        if name not in self._markers:
-            self._markers[name] = json.loads(self._files.read_text(f"{self.folder}/_published/{name}"))
-        return self._markers[name]
-
-    def _states(self, tables: Sequence[str]) -> dict[str, TableState]:
-        states = {}
-        for name in reversed(self._marker_names()):
-            if len(states) == len(tables):
-                break
-            for table in self._marker(name).keys() & tables:
-                states.setdefault(table, TableState(**self._marker(name)[table]))
-        return states
+        """The folders of replaced rows and of refused loads, and of pending ones untouched for a week."""
+        retired, refused, pending = (
+            self.files.entries(f"{self.folder}/{stage}") for stage in ("_retired", "_refused", "_pending")
+        )
+        abandoned = [entry for entry in pending if time.time() - entry.modified / 1_000 > ABANDONED_AFTER_SECONDS]
+        return [entry.path for entry in (*retired, *refused, *abandoned)]
+
+    @contextmanager
+    def _settled(self) -> Iterator[None]:
+        """A block in which no load is half published."""
+        with _locks.setdefault(self.folder, threading.RLock()):
+            for name in self.files.names(f"{self.folder}/_publishing"):
+                self._move_into_place(name)
+            yield
+
+    def _move_into_place(self, name: str) -> None:
+        """Carry out the moves of a committed load that have not been made yet."""
+        folder = f"{self.folder}/_publishing/{name}"
+        moves = json.loads(self.files.read_text(f"{folder}/{_MOVES}"))
+        for path in moves["out"]:
+            if not self.files.exists(f"{folder}/_old/{path}"):
+                self.files.move(f"{self.folder}/{path}", f"{folder}/_old/{path}")
+        for path in moves["in"]:
+            if self.files.exists(f"{folder}/{path}"):
+                self.files.move(f"{folder}/{path}", f"{self.folder}/{path}")
+        self.files.move(folder, f"{self.folder}/_retired/{name}")
+
+    def _state(self, table: str) -> TableState | None:
+        if not self.files.exists(path := f"{self.path(table)}/{_STATE}"):
+            return None
+        recorded = json.loads(self.files.read_text(path))
+        return TableState(**recorded | {"layout": Layout(**recorded["layout"])})
 
 
 class Load:
-    """Writes that nobody sees yet. Each returns the rows it wrote, read back, for checking."""
+    """Writes that nobody sees yet, one per table. The rows they return can be checked until the load ends."""
 
-    def __init__(self, store: Store, number: int, note: dict):
+    def __init__(self, store: Store, name: str, note: dict):
         self.store = store
-        self.number = number
+        self.name = name
         self.note = note
+        self.folder = f"{store.folder}/_pending/{name}"
         self.tables: dict[str, TableState] = {}
+        self._partial_moves: dict[str, tuple[Sequence[str], Sequence[str]]] = {}
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Make ``rows`` the whole table."""
+        written = self._write(table, rows, TableState(self.name, rows.schema.jsonValue(), layout))
+        if layout.partition_by and not self._written_names(table):
+            # Without rows Spark writes no partition, and a reader would find no file to take the columns from.
+            written.drop(layout.partition_by).write.parquet(f"{self.folder}/{table}/{layout.partition_by}=0")
+        return written
+
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Add ``rows`` to the table, creating it with ``layout`` if need be."""
+        if (state := self.store.state(table)) is None:
+            return self.replace(table, rows, layout)
+        written = self._write(table, rows, state)
+        sizes = self._written_files(table)
+        small = [name for name, size in sizes.items() if size < SMALL_FILE_BYTES]
+        self.tables[table] = replace(state, small_files=[*state.small_files, *small])
+        self._partial_moves[table] = ((), list(sizes))
+        return written
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        partitions: Collection[int] | None = None,
+        layout: Layout = Layout(),
+    ) -> DataFrame:
+        """Let ``rows``, one per key, replace or join the table's, and return the partitions so rewritten.
 
-    def read(self, table: str) -> DataFrame:
-        """The whole table as it will be once this load is published."""
-        return self.store.scan(table, self.tables[table]) if table in self.tables else self.store.read(table)
+        Only those partitions are read and written; a table without any counts as one. ``rows`` are read
+        several times, so they should be stored already.
 
-    def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """Make ``rows`` the whole table; ``options`` go to the Parquet writer."""
-        empty = TableState(self.number, rows.schema.jsonValue(), partition_by=partition_by, options=options or {})
-        self.tables[table] = replace(empty, rows=[self.number])
-        return self._write(table, rows, empty)
-
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be."""
-        state = self._current(table)
-        if state is None:
-            return self.replace(table, rows, partition_by)
-        self.tables[table] = replace(state, load=self.number, rows=[*state.rows, self.number])
-        return self._write(table, rows, state)
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let ``rows``, one per non-null key, replace or join the table's. Only they are written."""
-        state = self._current(table)
-        if state is None:
-            return self.replace(table, rows)
-        self.tables[table] = replace(state, load=self.number, changes=[*state.changes, self.number], key=key)
-        return self._write(table + _CHANGES, rows, state)
-
-    def _current(self, table: str) -> TableState | None:
-        return self.tables.get(table) or self.store.state(table)
-
-    def _write(self, name: str, rows: DataFrame, state: TableState) -> DataFrame:
-        writer = rows.to(StructType.fromJson(state.schema).toNullable()).write.options(**state.options)
-        writer.partitionBy(*state.partition_by).parquet(f"{self.store.folder}/{name}/{_LOAD}={self.number}")
-        return self.store.scan(name, replace(state, rows=[self.number], changes=()))
-
-
-def compact(store: Store, table: str, max_folders: int = MAX_FOLDERS) -> None:
-    """Write a table afresh if appends and upserts have left it in over ``max_folders`` folders."""
+        Args:
+            partitions: Where the rows go and where their old versions lie, if that is not the same.
+            layout: That of the table if it does not exist yet.
+        """
+        if (state := self.store.state(table)) is None:
+            return self.replace(table, _in_ranges(rows, layout, key), layout)
+        if not (column := state.layout.partition_by):
+            partitions = None
+        elif partitions is None:
+            partitions = [value for (value,) in rows.select(column).distinct().collect()]
+        stored = self.store.read(table, partitions)
+        merged = stored.join(rows, list(key), "left_anti").unionByName(rows.select(*stored.columns))
+        if not column:
+            return self._write(table, merged, replace(state, small_files=()))
+
+        replaced = _partition_folders(self.store, table, state, partitions)
+        small_files = [name for name in state.small_files if name.partition("/")[0] not in replaced]
+        written = self._write(table, _in_ranges(merged, state.layout, key), replace(state, small_files=small_files))
+        self._partial_moves[table] = (replaced, [name for name in self._written_names(table) if "=" in name])
+        return written
+
+    def merge_small_files(self, table: str) -> None:
+        """Rewrite the small files that appends have left since this was last done, in the table's order."""
+        state = self.store.state(table)
+        rows = _scan(self.store.spark, self.store.path(table), state, state.small_files)
+        ordered = _in_ranges(rows, state.layout) if state.layout.order else rows.hint("rebalance")
+        self._write(table, ordered, replace(state, small_files=()))
+        self._partial_moves[table] = (state.small_files, list(self._written_files(table)))
+
+    def seal(self) -> dict[str, list[str]]:
+        """Record the tables' states, and return the paths that publishing moves out of the store and into it."""
+        moves = {"out": [], "in": []}
+        for table, state in self.tables.items():
+            sealed = replace(state, load=self.name, note=state.note | self.note)
+            self.store.files.create_text(f"{self.folder}/{table}/{_STATE}", json.dumps(asdict(sealed)))
+            if table in self._partial_moves:
+                for direction, parts in zip(moves, self._partial_moves[table]):
+                    moves[direction] += [f"{table}/{part}" for part in (*parts, _STATE)]
+            else:
+                moves["out"] += [table] if self.store.files.exists(self.store.path(table)) else []
+                moves["in"].append(table)
+        return moves
+
+    def _write(self, table: str, rows: DataFrame, state: TableState) -> DataFrame:
+        layout, rows = state.layout, rows.to(StructType.fromJson(state.schema).toNullable())
+        writer = (rows.sortWithinPartitions(*layout.order) if layout.sort_by else rows).write.options(**layout.options)
+        writer.parquet(f"{self.folder}/{table}", partitionBy=layout.partition_by)
+        self.tables[table] = state
+        return _scan(self.store.spark, f"{self.folder}/{table}", state)
+
+    def _written_names(self, folder: str) -> list[str]:
+        return [name for name in self.store.files.names(f"{self.folder}/{folder}") if not name.startswith("_")]
+
+    def _written_files(self, table: str) -> dict[str, int]:
+        """The sizes of the table's new files, by their paths within it."""
+        folders = [f"{name}/" for name in self._written_names(table) if "=" in name] or [""]
+        return {
+            folder + entry.path.rpartition("/")[2]: entry.size
+            for folder in folders
+            for entry in self.store.files.entries(f"{self.folder}/{table}/{folder}")
+            if entry.path.endswith(".parquet")
+        }
+
+
+def compact(store: Store, table: str, max_small_files: int = MAX_SMALL_FILES) -> None:
+    """Merge a table's recently appended small files if there are too many. No row is ever merged twice."""
     state = store.state(table)
-    if state and len(state.rows) + len(state.changes) > max_folders:
-        with store.load(**state.note) as load:
-            load.replace(table, store.scan(table, state), state.partition_by, state.options)
+    if state and len(state.small_files) > max_small_files:
+        with store.load() as load:
+            load.merge_small_files(table)
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
@@ -208,5 +283,19 @@ def scratch_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, scratch_folder(spark, label))
 
 
-def _marker_name(load: int) -> str:
-    return f"{load:020d}.json"
+def _in_ranges(rows: DataFrame, layout: Layout, key: Sequence[str] = ()) -> DataFrame:
+    """Even ranges of the layout's order, so that a large partition is written by many tasks and a small by one."""
+    return rows.repartitionByRange(*dict.fromkeys([*layout.order, *key]))
+
+
+def _partition_folders(store: Store, table: str, state: TableState, partitions: Collection[int]) -> list[str]:
+    names = (f"{state.layout.partition_by}={value}" for value in sorted(set(partitions)))
+    return [name for name in names if store.files.exists(f"{store.path(table)}/{name}")]
+
+
+def _scan(spark: SparkSession, folder: str, state: TableState, parts: Sequence[str] | None = None) -> DataFrame:
+    """The rows in a table's folder, or in the named files and folders within it."""
+    schema = StructType.fromJson(state.schema)
+    paths = [folder] if parts is None else [f"{folder}/{part}" for part in parts]
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return rows.select(*schema.names) if state.layout.partition_by else rows

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martforge.sources.raw import Tables
+from martforge.mart import Mart
 from martforge.sources.store import Store
 from martforge.streaming import order_status, payments, revenue, reviews
 
@@ -20,9 +20,9 @@ class StreamJob:
     result: Callable[[Store], DataFrame]
     reads_staging: bool = False
 
-    def start(self, arriving: DataFrame, staging: Tables, store: Store, every: str | None = None) -> StreamingQuery:
+    def start(self, arriving: DataFrame, mart: Mart, store: Store, every: str | None = None) -> StreamingQuery:
         """Start the job, or resume it from the progress saved in ``store``."""
-        static = [staging] if self.reads_staging else []
+        static = [mart.open_staged, mart.calendar] if self.reads_staging else []
         return self.starter(arriving, *static, store, every)
 
 

@@ -5,34 +5,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.cleaning.orders import DELIVERED, SCREEN, VERSION, describe_orders
+from martforge.functions.times import date_key
+from martforge.operators.combine import distinct_elements
+from martforge.runtime import workspace
 from martforge.sources.schemas import SOURCE_ROW
-from martforge.sources.store import Load, Store
+from martforge.sources.store import Layout, Load, Store
 from martforge.streaming.sink import start_into_store
 
-ORDER_STATUS = "order_status"
+ORDER_STATUS, EXPORT_DAY = "order_status", "export_day"
 
 
 def start_order_status(updates: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep one stored row per order: its newest version's status and outcome, and its rows so far.
 
     The newest version is a running maximum in the state store, so a late older one changes only
-    the count. Each batch upserts the orders it touched and never reads the table.
+    the count. An order is stored under the day of that version's export, and a batch rewrites only
+    the days on which its own orders were ever exported.
     """
     version = F.struct(*VERSION, "order_status", F.col(DELIVERED).alias("delivered_at"), "delivered_on_time")
+    export_day = F.zeroifnull(date_key("exported_at"))
     current = (
         describe_orders(SCREEN.usable(updates))
         .groupBy(*SCREEN.key)
-        .agg(F.max(version).alias("newest"), F.count("*").alias("rows_seen"))
-        .select(*SCREEN.key, "newest.*", "rows_seen")
+        .agg(F.max(version).alias("newest"), F.count("*").alias("rows_seen"), F.collect_set(export_day).alias("days"))
+        .select(*SCREEN.key, "newest.*", "rows_seen", "days", F.array_max("days").alias(EXPORT_DAY))
         .drop(SOURCE_ROW)
     )
 
-    def write_batch(touched: DataFrame, load: Load) -> None:
-        load.upsert(ORDER_STATUS, touched, SCREEN.key)
+    def write_batch(batch: DataFrame, load: Load) -> None:
+        with workspace(batch.sparkSession, "batch") as keep:
+            touched = keep(batch)
+            days = distinct_elements(touched, "days")
+            load.upsert(ORDER_STATUS, touched.drop("days"), SCREEN.key, days, Layout(EXPORT_DAY))
 
     return start_into_store(current, store, ORDER_STATUS, write_batch, every)
 
 
 def current_order_status(store: Store) -> DataFrame:
     """Every order seen so far, as of its newest version."""
-    return store.read(ORDER_STATUS)
+    return store.read(ORDER_STATUS).drop(EXPORT_DAY)

@@ -1,27 +1,30 @@
 """The payment-method figures, kept current while payments arrive.
 
-The state store remembers each payment's first copy, and the batch in which the payment first
-arrived. Sums are stored per such arrival. When a copy with a lower ``source_row`` overturns one
-already counted, only that arrival's sums are taken afresh from the stored payments; subtracting the
-old copy instead would leave floating-point residue behind.
+The state store remembers each payment's first copy, and the hours in which its copies arrived.
+Payments and their sums are stored under the hour of the first copy. When a copy with a lower
+``source_row`` overturns one already counted, only those hours' sums are taken afresh from the stored
+payments; subtracting the old copy instead would leave floating-point residue behind. Hours are only
+labels, never compared, so a clock that jumps changes no result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.cleaning.payments import PAYMENT_KEY, SCREEN, describe_payments
 from martforge.functions.numbers import percent, ratio
+from martforge.operators.combine import distinct_elements
+from martforge.runtime import workspace
 from martforge.sources.schemas import SOURCE_ROW
-from martforge.sources.store import Load, Store
-from martforge.streaming.sink import batch_stamp, start_into_store
+from martforge.sources.store import Layout, Load, Store
+from martforge.streaming.sink import start_into_store
 
 PAYMENTS, SUMS, SUMMARY = "payments", "payment_sums", "payment_summary"
 
 
 def start_payment_summary(staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the clean payments, and their figures per method, in the store."""
-    return start_into_store(_changed_first_copies(staged), store, SUMMARY, _write_batch, every)
+    return start_into_store(_first_copies(staged), store, SUMMARY, _write_batch, every)
 
 
 def current_payment_summary(store: Store) -> DataFrame:
@@ -29,27 +32,31 @@ def current_payment_summary(store: Store) -> DataFrame:
     return store.read(SUMMARY)
 
 
-def _changed_first_copies(staged: DataFrame) -> DataFrame:
-    """The clean payments whose first copy came in this batch, with their ``arrival``."""
-    copy = F.struct(SOURCE_ROW, "batch", "payment_type", "payment_installments", "payment_value")
+def current_hour() -> Column:
+    """The hour in which the current micro-batch was planned, as a number. A replay keeps it."""
+    return F.expr("unix_seconds(current_timestamp()) div 3600")
+
+
+def _first_copies(staged: DataFrame) -> DataFrame:
+    """The clean payments that a batch has copies of, with their ``arrival`` and all their copies' ``hours``."""
+    copy = F.struct(SOURCE_ROW, "arrival", "payment_type", "payment_installments", "payment_value")
     firsts = (
         SCREEN.usable(staged)
-        .withColumn("batch", batch_stamp())
+        .withColumn("arrival", current_hour())
         .groupBy(*PAYMENT_KEY)
-        .agg(F.min(copy).alias("first"), F.min("batch").alias("arrival"))
-        .where(F.col("first.batch") == batch_stamp())
+        .agg(F.min(copy).alias("first"), F.collect_set("arrival").alias("hours"))
     )
-    return describe_payments(firsts.select(*PAYMENT_KEY, "first.*", "arrival").drop(SOURCE_ROW, "batch"))
+    return describe_payments(firsts.select(*PAYMENT_KEY, "first.*", "hours").drop(SOURCE_ROW))
 
 
 def _write_batch(batch: DataFrame, load: Load) -> None:
-    # With the arrival in the key, a filter on it reaches the files and skips those of other batches.
-    changed = load.upsert(PAYMENTS, batch, ["arrival", *PAYMENT_KEY])
-    is_touched = F.col("arrival").isin([arrival for (arrival,) in changed.select("arrival").distinct().collect()])
-    sums = _sums_by_arrival(load.read(PAYMENTS).where(is_touched))
+    with workspace(batch.sparkSession, "batch") as keep:
+        touched = keep(batch)
+        hours = distinct_elements(touched, "hours")
+        sums = _sums_by_arrival(load.upsert(PAYMENTS, touched.drop("hours"), PAYMENT_KEY, hours, Layout("arrival")))
     if SUMS in load.store:
-        sums = sums.unionByName(load.read(SUMS).where(~is_touched))
-    load.replace(SUMMARY, _summary(load.replace(SUMS, sums)))
+        sums = sums.unionByName(load.store.read(SUMS).where(~F.col("arrival").isin(hours)))
+    load.replace(SUMMARY, _summary(load.replace(SUMS, sums.repartition(1))))
 
 
 def _sums_by_arrival(payments: DataFrame) -> DataFrame:

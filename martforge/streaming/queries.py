@@ -10,7 +10,7 @@ from martforge.streaming.jobs import STREAMS
 
 def _caught_up(spark: SparkSession, folder: str, name: str) -> DataFrame:
     job, store = STREAMS[name], scratch_store(spark, name)
-    job.start(raw_stream(spark, folder, job.table), Mart(spark, folder).staged, store).awaitTermination()
+    job.start(raw_stream(spark, folder, job.table), Mart(spark, folder), store).awaitTermination()
     return job.result(store)
 
 

@@ -4,8 +4,15 @@ An order's items may span batches, and a late copy may overturn an item already
 cannot just be added. Instead every usable item is kept in a ledger by purchase date. For the orders
 a batch touches, their sales as they were are taken off the daily totals and their sales as they are
 now put on. Amounts are decimals, so this is exact, and the ledger is read only for the batch's days.
+
+An item whose order is not known waits in the ledger without a date. When staging has a new load,
+the whole ledger is matched with it afresh.
 """
 
+import hashlib
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,39 +21,47 @@ from martforge.cleaning.order_items import ITEM_KEY, SCREEN, describe_items
 from martforge.operators.combine import union_all
 from martforge.operators.dedup import first_per_key
 from martforge.operators.lookup import lookup, narrowed_to
-from martforge.operators.skew import HotKeys, fits_broadcast
+from martforge.operators.skew import HotKeys, estimated_bytes, fits_broadcast
 from martforge.runtime import concurrently
 from martforge.sources.raw import Tables
 from martforge.sources.schemas import SOURCE_ROW
-from martforge.sources.store import Load, Store
+from martforge.sources.store import Layout, Load, Store
 from martforge.streaming.sink import start_into_store
+from martforge.warehouse.dates import Calendar
 from martforge.warehouse.fact import FITS_FACT
 from martforge.warehouse.links import known_members
 from martforge.warehouse.sales import sale_orders
 from martforge.warehouse.schema import DIM_PRODUCT, DIM_SELLER, FACT
 
+log = logging.getLogger(__name__)
+
 LEDGER, DAILY_TOTALS = "item_ledger", "daily_totals"
-ORDERS, PRODUCTS, SELLERS = "order_dates", "product_ids", "seller_ids"
+ORDERS, PRODUCTS, SELLERS = STATIC = "order_dates", "product_ids", "seller_ids"
+# Items without a date lie in month 0.
+_LEDGER_LAYOUT = Layout("month", ("full_date", SOURCE_ROW))
 
 
-def start_daily_revenue(items: DataFrame, staging: Tables, store: Store, every: str | None = None) -> StreamingQuery:
+def start_daily_revenue(
+    items: DataFrame, staging: Tables, calendar: Calendar, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep revenue, orders and items per purchase date in the store.
 
-    What is needed of orders, customers, products and sellers is copied from ``staging`` into the
-    store at the first start, so that an item counts the same way when it is taken off again.
+    What is needed of orders, customers, products and sellers is copied from ``staging`` into the store,
+    so that an item counts the same way when it is taken off again. At the start and before each batch,
+    the copy is renewed if staging's files have changed.
     """
-    if ORDERS not in store:
-        static = {
-            ORDERS: sale_orders(staging).select("order_id", "full_date"),
-            PRODUCTS: known_members(staging, DIM_PRODUCT),
-            SELLERS: known_members(staging, DIM_SELLER),
-        }
-        with store.load() as load:
-            concurrently(store.spark, lambda table: load.replace(table, static[table]), static)
 
+    def follow_staging() -> None:
+        tables = map(staging, ("orders", "customers", "products", "sellers"))
+        listing = [calendar, *((sorted(rows.inputFiles()), estimated_bytes(rows)) for rows in tables)]
+        state, source = store.state(ORDERS), hashlib.sha256(repr(listing).encode()).hexdigest()
+        if state is None or state.note["source"] != source:
+            _match_afresh(staging, calendar, store, source)
+
+    follow_staging()
     usable = describe_items(SCREEN.usable(items))
     stream = usable.select(SOURCE_ROW, *ITEM_KEY, "product_id", "seller_id", "total_item_value")
-    return start_into_store(stream, store, DAILY_TOTALS, _write_batch, every)
+    return start_into_store(stream, store, DAILY_TOTALS, _write_batch, every, before_batch=follow_staging)
 
 
 def current_daily_revenue(store: Store) -> DataFrame:
@@ -54,45 +69,71 @@ def current_daily_revenue(store: Store) -> DataFrame:
     return store.read(DAILY_TOTALS).withColumn("revenue", F.col("revenue").cast("double"))
 
 
+def waiting_items(store: Store) -> DataFrame:
+    """The items in no total because their order or its customer is unknown, or it lies outside the calendar."""
+    return store.read(LEDGER, partitions=[0]).drop("full_date", "month")
+
+
+def _match_afresh(staging: Tables, calendar: Calendar, store: Store, source: str) -> None:
+    """Copy the static tables and, in the same load, date the ledger and total it by them."""
+    copies = {
+        ORDERS: sale_orders(staging, calendar).select("order_id", "full_date"),
+        PRODUCTS: known_members(staging, DIM_PRODUCT),
+        SELLERS: known_members(staging, DIM_SELLER),
+    }
+    totals = store.state(DAILY_TOTALS)
+    with store.load(**(totals.note if totals else {}) | {"source": source}) as load:
+        static = dict(zip(STATIC, concurrently(store.spark, lambda table: load.replace(table, copies[table]), STATIC)))
+        if totals:
+            ledger = load.replace(LEDGER, _dated(store.read(LEDGER).drop("full_date"), static), _LEDGER_LAYOUT)
+            copies = ledger.where("month > 0").withColumn("sign", F.lit(1))
+            load.replace(DAILY_TOTALS, _added_up([_signed_totals(copies, static, ledger)]))
+            log.info("After a new load of staging, %d items still wait", ledger.where("month = 0").count())
+
+
 def _write_batch(batch: DataFrame, load: Load) -> None:
-    dated = _matching(batch, load.read(ORDERS), "order_id", batch)
-    arrived = load.append(LEDGER, _laid_out_by_date(dated), partition_by=["purchase_year"])
+    store = load.store
+    static = store.read_together(STATIC)
+    arrived = load.append(LEDGER, _dated(batch, static), _LEDGER_LAYOUT)
+    # A batch has no more purchase dates than the calendar has days.
+    days = dict(arrived.groupBy("full_date").count().collect())
+    if waiting := days.pop(None, 0):
+        log.warning("%d items of this batch match no order that counts, and wait for a new load of staging", waiting)
+
+    arrived = arrived.where("month > 0")
     copies, candidates, totals = arrived.withColumn("sign", F.lit(1)), arrived, []
-    if LEDGER in load.store:
-        on_same_days = _on_days_of(load.store.read(LEDGER), arrived)
+    if LEDGER in store:
+        months = {day.year * 100 + day.month for day in days}
+        on_same_days = store.read(LEDGER, months).where(F.col("full_date").isin(*days))
         touched = arrived.select("order_id").distinct()
         earlier = lookup(on_same_days, touched, "order_id", "left_semi", spread_by=[SOURCE_ROW])
         copies = copies.unionByName(earlier.withColumn("sign", F.explode(F.lit([-1, 1]))))
-        candidates, totals = arrived.unionByName(on_same_days), [load.read(DAILY_TOTALS)]
+        candidates, totals = arrived.unionByName(on_same_days), [store.read(DAILY_TOTALS)]
+    load.replace(DAILY_TOTALS, _added_up([*totals, _signed_totals(copies, static, candidates)]))
 
-    sales = first_per_key(copies, [*ITEM_KEY, "sign"], SOURCE_ROW).where(FITS_FACT)
-    for members, key in ((PRODUCTS, "product_id"), (SELLERS, "seller_id")):
-        sales = _matching(sales, load.read(members), key, candidates)
-    load.replace(DAILY_TOTALS, _added_up([*totals, _signed_totals(FACT.typed(sales))]))
 
-
-def _matching(items: DataFrame, static: DataFrame, key: str, source: DataFrame) -> DataFrame:
+def _matching(items: DataFrame, static: DataFrame, key: str, how: str, source: DataFrame) -> DataFrame:
     """The items joined to a static table; ``source`` is a plain scan that includes them."""
     if not fits_broadcast(static):
         static = narrowed_to(static, source, [key])
-    return lookup(items, static, key, "inner", spread_by=[SOURCE_ROW], hot=HotKeys(source))
-
+    return lookup(items, static, key, how, spread_by=[SOURCE_ROW], hot=HotKeys(source))
 
-def _laid_out_by_date(items: DataFrame) -> DataFrame:
-    """Each file gets a narrow span of days, so that its statistics let a later batch skip it."""
-    by_year = items.withColumn("purchase_year", F.year("full_date"))
-    return by_year.repartitionByRange("full_date", SOURCE_ROW).sortWithinPartitions("purchase_year", "full_date")
 
+def _dated(items: DataFrame, static: Mapping[str, DataFrame]) -> DataFrame:
+    """Ledger rows. Each file gets a narrow span of days, so that its statistics let a later batch skip it."""
+    dated = _matching(items, static[ORDERS], "order_id", "left", items)
+    by_month = dated.withColumn("month", F.expr("zeroifnull(year(full_date) * 100 + month(full_date))"))
+    return by_month.repartitionByRange(*_LEDGER_LAYOUT.sort_by)
 
-def _on_days_of(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ledger's rows for the purchase dates in a batch, of which there are no more than in the calendar."""
-    days = [day for (day,) in arrived.select("full_date").distinct().collect()]
-    return ledger.where(F.col("purchase_year").isin({day.year for day in days}) & F.col("full_date").isin(days))
 
-
-def _signed_totals(sales: DataFrame) -> DataFrame:
+def _signed_totals(copies: DataFrame, static: Mapping[str, DataFrame], source: DataFrame) -> DataFrame:
+    """Per day, what the sales among the ledger rows of each ``sign`` add or take away."""
+    sales = first_per_key(copies, [*ITEM_KEY, "sign"], SOURCE_ROW).where(FITS_FACT)
+    for members, key in ((PRODUCTS, "product_id"), (SELLERS, "seller_id")):
+        sales = _matching(sales, static[members], key, "inner", source)
     return (
-        sales.groupBy("full_date", "sign")
+        FACT.typed(sales)
+        .groupBy("full_date", "sign")
         .agg(
             F.expr("sign * sum(total_item_value) AS revenue"),
             F.expr("sign * count(DISTINCT order_id) AS order_count"),

@@ -9,10 +9,11 @@ from martforge.operators.combine import union_all
 from martforge.runtime import together
 from martforge.sources import review_records
 from martforge.sources.store import Load, Store
-from martforge.streaming.sink import batch_stamp, start_into_store
+from martforge.streaming.sink import start_into_store
 
 TALLY = "review_record_tally"
 CLEAN_REVIEWS = "reviews"
+DIGEST_SALTS = 64
 
 
 def start_review_ingest(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -47,16 +48,17 @@ def file_tally(store: Store) -> DataFrame:
 def start_review_cleaning(staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each cleaned review the first time it is seen.
 
-    ``dropDuplicates`` would send every copy of a review to one task. An aggregate first reduces the
-    copies within each task, and a review is new if all its copies so far came in one batch.
+    The state holds a SHA-256 digest of each review, not its texts. Copies are first dropped among those
+    from the same few input tasks, so a review that is repeated very often never meets in one task.
     """
-    seen = (
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*reviews.REVIEW_COLUMNS)), 256))
+    new = (
         reviews.SCREEN.usable(staged)
-        .withColumn("batch", batch_stamp())
-        .groupBy(*reviews.REVIEW_COLUMNS)
-        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .withColumns({"digest": digest, "salt": F.spark_partition_id() % DIGEST_SALTS})
+        .dropDuplicates(["digest", "salt"])
+        .dropDuplicates(["digest"])
     )
-    cleaned = reviews.describe_reviews(seen.where("is_new").drop("is_new"))
+    cleaned = reviews.describe_reviews(new.drop("digest", "salt"))
     return start_into_store(cleaned, store, CLEAN_REVIEWS, lambda batch, load: load.append(CLEAN_REVIEWS, batch), every)
 
 

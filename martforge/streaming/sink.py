@@ -4,8 +4,7 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.sources.store import Load, Store, compact
@@ -20,17 +19,13 @@ STATE_SETTINGS = {
 _settings_lock = threading.Lock()
 
 
-def batch_stamp() -> Column:
-    """The time at which the current micro-batch was planned, as a number. A replay keeps it."""
-    return F.unix_micros(F.current_timestamp())
-
-
 def start_into_store(
     stream: DataFrame,
     store: Store,
     name: str,
     write_batch: Callable[[DataFrame, Load], None],
     every: str | None = None,
+    before_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Start a query that gives each micro-batch to ``write_batch``, within one load of the store.
 
@@ -41,6 +36,7 @@ def start_into_store(
         name: A table that every batch writes. Progress is kept in the store under this name.
         every: A trigger interval such as ``"5 minutes"``. Without one the query works off what has
             arrived and ends, which suits a scheduler.
+        before_batch: Work on the store that has to be published before a batch's load starts.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -53,6 +49,7 @@ def start_into_store(
             # The batch must still run, or the state store would miss its rows.
             batch.write.format("noop").mode("append").save()
             return
+        before_batch()
         with batch_store.load(batch=number) as load:
             write_batch(batch, load)
         for table in load.tables:

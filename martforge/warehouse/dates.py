@@ -1,22 +1,37 @@
 """The date dimension. Sales outside its span don't appear in any report."""
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.times import date_key
 
-FIRST_DAY = date(2016, 1, 1)
-LAST_DAY = date(2026, 12, 31)
-IN_CALENDAR = f"BETWEEN {FIRST_DAY:%Y%m%d} AND {LAST_DAY:%Y%m%d}"
 
+@dataclass(frozen=True)
+class Calendar:
+    """The days that the date dimension covers, both ends included."""
 
-def build_calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+    first: date = date(2016, 1, 1)
+    last: date = date(2026, 12, 31)
+
+    def __post_init__(self):
+        if self.first > self.last:
+            raise ValueError(f"A calendar cannot run from {self.first} to {self.last}.")
+
+    @property
+    def covers(self) -> str:
+        """The SQL that follows a date key to test whether it is one of these days."""
+        return f"BETWEEN {self.first:%Y%m%d} AND {self.last:%Y%m%d}"
+
+
+def build_calendar(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per day. Weeks and weekdays follow ISO 8601; no holidays are known."""
     day = F.col("full_date")
-    days = spark.range((last - first).days + 1, numPartitions=1)
-    return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date")).select(
+    days = spark.range((calendar.last - calendar.first).days + 1, numPartitions=1)
+    first = F.lit(calendar.first.isoformat()).cast("date")
+    return days.select(F.date_add(first, F.col("id").cast("int")).alias("full_date")).select(
         date_key(day).alias("date_key"),
         day,
         F.year(day).alias("year"),
@@ -30,8 +45,3 @@ def build_calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LA
         (F.weekday(day) >= 5).alias("is_weekend"),
         F.lit(False).alias("is_holiday"),
     )
-
-
-def in_calendar(moment: Column) -> Column:
-    """Whether the date dimension covers the moment's day; null for null."""
-    return moment.cast("date").between(FIRST_DAY.isoformat(), LAST_DAY.isoformat())

@@ -1,12 +1,17 @@
 """Customer, product and seller dimensions, keyed 1..n in the order of their ids."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martforge.operators.ordering import number_rows
 from martforge.operators.rules import Validation, never, validate
-from martforge.sources.store import Load
+from martforge.sources.store import Layout, Load
 from martforge.warehouse.schema import WarehouseTable
 
+# A dimension has a folder per block of keys, so that a merge rewrites few; new members all go in the last.
+KEY_BLOCK, KEYS_PER_BLOCK = "key_block", 2**24
+LAYOUT = Layout(KEY_BLOCK)
+
 
 def build_dimension(dimension: WarehouseTable, clean: DataFrame) -> DataFrame:
     """The dimension's rows. Keys depend only on the set of ids, so every reload gives the same."""
@@ -20,7 +25,12 @@ def dimension_keys(dimension: WarehouseTable, clean: DataFrame) -> DataFrame:
 
 def write_dimension(load: Load, dimension: WarehouseTable, clean: DataFrame) -> DataFrame:
     """Write the dimension into a load and return it as written."""
-    return load.replace(dimension.name, build_dimension(dimension, clean))
+    return load.replace(dimension.name, with_key_block(dimension, build_dimension(dimension, clean)), LAYOUT)
+
+
+def with_key_block(dimension: WarehouseTable, rows: DataFrame) -> DataFrame:
+    """Add the folder in which the dimension keeps each row."""
+    return rows.withColumn(KEY_BLOCK, F.expr(f"{dimension.key} div {KEYS_PER_BLOCK}"))
 
 
 def validate_dimension(dimension: WarehouseTable, rows: DataFrame, strict: bool = False) -> Validation:

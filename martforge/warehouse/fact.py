@@ -16,11 +16,11 @@ from martforge.cleaning.orders import DELIVERED, PURCHASED
 from martforge.functions.times import date_key
 from martforge.operators.lookup import lookup
 from martforge.operators.ordering import number_rows
-from martforge.operators.rules import Validation, filled, in_range, report_violations, validate
+from martforge.operators.rules import Rule, Validation, filled, in_range, report_violations, validate
 from martforge.operators.skew import HotKeys
 from martforge.runtime import together
-from martforge.sources.store import Load
-from martforge.warehouse.dates import FIRST_DAY, IN_CALENDAR, LAST_DAY
+from martforge.sources.store import Layout, Load
+from martforge.warehouse.dates import Calendar
 from martforge.warehouse.schema import AMOUNT_LIMIT, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, FACT, WarehouseTable
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 FITS_FACT = f"total_item_value < {AMOUNT_LIMIT}"
 ITEM_AMOUNTS = ("price", "freight_value", "total_item_value")
 DELIVERY_MEASURES = ("delivery_date_key", "days_to_deliver", "delivered_on_time", "has_timeline_issue")
+ITEM_LINKS = ("order_id", "product_id", "seller_id")
 ITEM_INPUTS = (*ITEM_KEY, "product_id", "seller_id", *ITEM_AMOUNTS)
 ORDER_INPUTS = ("order_id", "customer_id", PURCHASED, DELIVERED, *DELIVERY_MEASURES[1:])
 
@@ -37,15 +38,20 @@ PARQUET_OPTIONS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ID_COLUMNS},
 }
+LAYOUT = Layout(PURCHASE_MONTH, ("purchase_date_key", FACT.key), PARQUET_OPTIONS)
+# Missing and stray dates share the edge months of this century, so that folders stay few.
+FIRST_MONTH, LAST_MONTH = 200001, 209912
 
-# Key lookups are outer joins and lose no row; an item key that is still unique shows they added none.
-RULES = (
-    *FACT.constraints,
-    *filled("customer_key", "product_key", "seller_key", "purchase_date_key"),
-    *in_range(IN_CALENDAR, "purchase_date_key", "delivery_date_key"),
-    *in_range("> 0", "price", "total_item_value"),
-    *in_range(">= 0", "freight_value"),
-)
+
+def rules(calendar: Calendar) -> list[Rule]:
+    """What the fact promises. Key lookups lose no row; an item key that is still unique shows they added none."""
+    return [
+        *FACT.constraints,
+        *filled("customer_key", "product_key", "seller_key", "purchase_date_key"),
+        *in_range(calendar.covers, "purchase_date_key", "delivery_date_key"),
+        *in_range("> 0", "price", "total_item_value"),
+        *in_range(">= 0", "freight_value"),
+    ]
 
 
 def with_date_keys(orders: DataFrame) -> DataFrame:
@@ -61,21 +67,25 @@ def items_with_orders(items: DataFrame, orders: DataFrame, hot: HotKeys) -> Data
 
 
 def build_fact(items: DataFrame, orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per clean item of a known order, numbered in order of purchase date and item.
+    """``fact_rows`` numbered in order of purchase date and item."""
+    return number_rows(fact_rows(items, orders, dimensions), ["purchase_date_key", *ITEM_KEY], FACT.key)
+
+
+def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per clean item of a known order.
 
     An unknown customer, product or seller gives a null key; the row stays for the rules to report.
     """
 
-    def with_key(rows: DataFrame, dimension: WarehouseTable, source: DataFrame, identity: tuple) -> DataFrame:
+    def with_key(rows: DataFrame, dimension: WarehouseTable, hot: HotKeys, identity: tuple) -> DataFrame:
         keys = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
-        keyed = lookup(rows, keys, dimension.natural_key, spread_by=identity, hot=HotKeys(source))
-        return keyed.drop(*dimension.natural_key)
+        return lookup(rows, keys, dimension.natural_key, spread_by=identity, hot=hot).drop(*dimension.natural_key)
 
+    in_items = HotKeys(items, ITEM_LINKS)
     order_rows = with_date_keys(orders).select("order_id", "customer_id", "purchase_date_key", *DELIVERY_MEASURES)
-    order_rows = with_key(order_rows, DIM_CUSTOMER, orders, ("order_id",))
-    item_rows = with_key(with_key(items, DIM_PRODUCT, items, ITEM_KEY), DIM_SELLER, items, ITEM_KEY)
-    rows = items_with_orders(item_rows, order_rows, HotKeys(items)).select(*FACT.attributes)
-    return number_rows(FACT.typed(rows), ["purchase_date_key", *ITEM_KEY], FACT.key)
+    order_rows = with_key(order_rows, DIM_CUSTOMER, HotKeys(orders), ("order_id",))
+    item_rows = with_key(with_key(items, DIM_PRODUCT, in_items, ITEM_KEY), DIM_SELLER, in_items, ITEM_KEY)
+    return FACT.typed(items_with_orders(item_rows, order_rows, in_items).select(*FACT.attributes))
 
 
 def write_fact(load: Load, fact: DataFrame) -> DataFrame:
@@ -84,15 +94,14 @@ def write_fact(load: Load, fact: DataFrame) -> DataFrame:
     Numbering has already cut the rows into even date ranges, so this shuffles nothing, and a
     month that holds a large share of all sales is written by many tasks.
     """
-    laid_out = with_purchase_month(fact).sortWithinPartitions(PURCHASE_MONTH, FACT.key)
-    return load.replace(FACT.name, laid_out, [PURCHASE_MONTH], PARQUET_OPTIONS)
+    return load.replace(FACT.name, with_purchase_month(fact), LAYOUT)
 
 
-def validate_fact(fact: DataFrame, items: DataFrame, strict: bool = False) -> Validation:
+def validate_fact(fact: DataFrame, items: DataFrame, calendar: Calendar, strict: bool = False) -> Validation:
     """Check the fact's rules, and account for the clean items that did not enter it."""
     checked, (fitting, too_large) = together(
         fact.sparkSession,
-        lambda: validate(FACT.name, fact, RULES, strict),
+        lambda: validate(FACT.name, fact, rules(calendar), strict),
         items.selectExpr(f"count_if({FITS_FACT})", f"count_if(NOT {FITS_FACT})").first,
     )
     log.info("Left out of the fact: %d items of unknown orders, %d too large", fitting - checked.rows, too_large)
@@ -103,16 +112,15 @@ def validate_fact(fact: DataFrame, items: DataFrame, strict: bool = False) -> Va
 
 def with_purchase_month(rows: DataFrame) -> DataFrame:
     """Add the folder in which the fact keeps each ``purchase_date_key``."""
-    return rows.withColumn(PURCHASE_MONTH, _month_folder(F.col("purchase_date_key")))
+    return rows.withColumn(PURCHASE_MONTH, month_folder(F.col("purchase_date_key")))
 
 
 def purchased_between(stored_fact: DataFrame, first_key: int, last_key: int) -> DataFrame:
     """The stored rows in an inclusive range of purchase date keys, reading only their months."""
-    months = F.col(PURCHASE_MONTH).between(_month_folder(F.lit(first_key)), _month_folder(F.lit(last_key)))
+    months = F.col(PURCHASE_MONTH).between(month_folder(F.lit(first_key)), month_folder(F.lit(last_key)))
     return stored_fact.where(months & F.col("purchase_date_key").between(first_key, last_key))
 
 
-def _month_folder(key: Column) -> Column:
-    """``yyyyMM``. Missing and stray dates share the calendar's edge months, so folders stay few."""
-    first, last = (F.lit(day.year * 100 + day.month) for day in (FIRST_DAY, LAST_DAY))
-    return F.least(F.greatest((key / 100).cast("int"), first), last)
+def month_folder(key: Column) -> Column:
+    """The folder of a date key, as ``yyyyMM``; never null."""
+    return F.least(F.greatest((key / 100).cast("int"), F.lit(FIRST_MONTH)), F.lit(LAST_MONTH))

@@ -16,7 +16,7 @@ from martforge.operators.skew import HotKeys
 from martforge.runtime import together
 from martforge.sources.raw import Tables
 from martforge.sources.schemas import SOURCE_ROW
-from martforge.warehouse.fact import with_date_keys
+from martforge.warehouse.fact import ITEM_LINKS, with_date_keys
 from martforge.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, WarehouseTable
 
 _ORDER = ["order_id"]
@@ -48,7 +48,7 @@ def linked_items(staging: Tables, plan_orders: Callable[[], DataFrame], how: str
     Planning either side may wait for samples of hot keys, so ``plan_orders`` is called alongside.
     """
     staged = staging("order_items")
-    hot = HotKeys(staged)
+    hot = HotKeys(staged, ITEM_LINKS)
 
     def plan_items() -> DataFrame:
         with_sellers = _with_member(order_items.SCREEN.usable(staged), staging, DIM_SELLER, attributes, hot)

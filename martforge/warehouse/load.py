@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,12 @@ from martforge.operators.combine import literal_table, union_all
 from martforge.operators.rules import Validation, validate
 from martforge.runtime import concurrently, together
 from martforge.sources.raw import Tables
-from martforge.sources.store import NotLoadedError, Store
-from martforge.warehouse.dates import IN_CALENDAR, build_calendar
+from martforge.sources.store import Load, NotLoadedError, Store
+from martforge.warehouse.dates import Calendar, build_calendar
 from martforge.warehouse.dimensions import validate_dimension, write_dimension
 from martforge.warehouse.fact import ITEM_INPUTS, ORDER_INPUTS, build_fact, validate_fact, write_fact
 from martforge.warehouse.schema import DIM_DATE, DIMENSIONS, FACT, FOREIGN_KEYS, STAR, WarehouseTable
+from martforge.warehouse.summaries import HOT_KEYS, write_summaries
 
 log = logging.getLogger(__name__)
 
@@ -28,47 +30,62 @@ CLEAN_INPUTS = {
 }
 
 
-def create_warehouse(store: Store) -> None:
-    """Create the tables that don't exist yet, empty, and fill the calendar unless it has the right span."""
-
-    def fill_calendar() -> None:
-        state = store.state(DIM_DATE.name)
-        if state is None or state.note.get("span") != IN_CALENDAR:
-            with store.load(span=IN_CALENDAR) as load:
-                calendar = load.replace(DIM_DATE.name, DIM_DATE.conform(build_calendar(store.spark)))
-                checked = validate(DIM_DATE.name, calendar, DIM_DATE.constraints, strict=True)
-            log.info("%s: %d rows", DIM_DATE.name, checked.rows)
+def create_warehouse(store: Store, calendar: Calendar | None = None) -> None:
+    """Create the tables that don't exist yet, empty, and fill the calendar; by default a stored one is kept."""
 
     def create(table: WarehouseTable) -> None:
         if table.name not in store:
             with store.load(only_created=True) as load:
                 load.replace(table.name, table.empty(store.spark))
 
+    fill_calendar = partial(set_calendar, store, calendar or stored_calendar(store))
     together(store.spark, fill_calendar, *(partial(create, table) for table in (*DIMENSIONS, FACT)))
 
 
+def set_calendar(store: Store, calendar: Calendar) -> None:
+    """Give the date dimension a span. The fact keeps rows of any date, so it needs no reload."""
+    state, span = store.state(DIM_DATE.name), [calendar.first.isoformat(), calendar.last.isoformat()]
+    if state is None or state.note.get("span") != span:
+        with store.load(span=span) as load:
+            days = load.replace(DIM_DATE.name, DIM_DATE.conform(build_calendar(store.spark, calendar)))
+            checked = validate(DIM_DATE.name, days, DIM_DATE.constraints, strict=True)
+        log.info("%s: %d rows", DIM_DATE.name, checked.rows)
+
+
+def stored_calendar(store: Store) -> Calendar:
+    """The span of the stored date dimension, or the default if there is none."""
+    state = store.state(DIM_DATE.name)
+    return Calendar(*map(date.fromisoformat, state.note.get("span", ()) if state else ()))
+
+
 def refresh_warehouse(clean: Tables, store: Store, strict: bool = False, **note) -> dict[str, Validation]:
     """Rebuild the three dimensions and the fact from the clean layer, leaving the calendar alone.
 
     The four tables are checked and then published together, since the fact's keys mean something
     only beside the dimensions of the same load. After any failure the previous ones still stand.
     """
-    spark = store.spark
+    with store.load(**note) as load:
+        return write_star(load, clean, strict)
+
+
+def write_star(load: Load, clean: Tables, strict: bool = False) -> dict[str, Validation]:
+    """Write and check the three dimensions and then the fact, with its summaries, within a load."""
+    store, spark = load.store, load.store.spark
     if DIM_DATE.name not in store or store.read(DIM_DATE.name).isEmpty():
         raise NotLoadedError(f"{DIM_DATE.name} in {store.folder} has no rows; create the warehouse first.")
 
-    with store.load(**note) as load:
-        written = concurrently(spark, lambda table: write_dimension(load, table, clean(table.clean_table)), DIMENSIONS)
-        dimensions = {table.name: rows for table, rows in zip(DIMENSIONS, written)}
-
-        def load_fact() -> Validation:
-            items = clean("order_items")
-            return validate_fact(write_fact(load, build_fact(items, clean("orders"), dimensions)), items, strict)
+    written = concurrently(spark, lambda table: write_dimension(load, table, clean(table.clean_table)), DIMENSIONS)
+    dimensions = {table.name: rows for table, rows in zip(DIMENSIONS, written)}
 
-        checks = [partial(validate_dimension, table, dimensions[table.name], strict) for table in DIMENSIONS]
-        validations = dict(zip([*dimensions, FACT.name], together(spark, *checks, load_fact)))
-        load.note["violations"] = {name: found.violations for name, found in validations.items() if found.violations}
+    def load_fact() -> Validation:
+        items = clean("order_items")
+        fact = write_fact(load, build_fact(items, clean("orders"), dimensions))
+        check = partial(validate_fact, fact, items, stored_calendar(store), strict)
+        return together(spark, check, lambda: write_summaries(load, fact))[0]
 
+    checks = [partial(validate_dimension, table, dimensions[table.name], strict) for table in DIMENSIONS]
+    validations = dict(zip([*dimensions, FACT.name], together(spark, *checks, load_fact)))
+    load.note["violations"] = {name: found.violations for name, found in validations.items() if found.violations}
     for name, validation in validations.items():
         log.info("%s: %d rows", name, validation.rows)
     return validations
@@ -81,8 +98,8 @@ def is_loaded(store: Store) -> bool:
 
 
 def read_star(store: Store) -> dict[str, DataFrame]:
-    """The five tables by name, all as of the same load."""
-    return store.read_together([table.name for table in STAR])
+    """The five tables by name and, once they are loaded, the fact's hot keys."""
+    return store.read_together([*(table.name for table in STAR), *([HOT_KEYS] if HOT_KEYS in store else [])])
 
 
 def warehouse_contents(star: Mapping[str, DataFrame]) -> DataFrame:

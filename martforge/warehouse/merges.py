@@ -1,7 +1,8 @@
 """Bringing stored tables up to date from later exports, without a full reload.
 
-Each merge writes only the rows that change and publishes them in one step. One that is
-interrupted leaves the table as it was, and one that is repeated changes nothing.
+A merge rewrites only the partitions that hold a changed row, purchase months or blocks of keys, and
+publishes them in one step, so reading a merged table stays a plain scan. One that is interrupted leaves
+the table as it was, and one that is repeated changes nothing.
 """
 
 from collections.abc import Sequence
@@ -10,60 +11,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.cleaning.order_items import ITEM_KEY
-from martforge.cleaning.orders import VERSION, latest_versions
+from martforge.cleaning.orders import PURCHASED, VERSION, latest_versions
+from martforge.functions.times import date_key
+from martforge.operators.combine import distinct_elements
 from martforge.operators.lookup import lookup, narrowed_to
 from martforge.operators.ordering import number_rows
 from martforge.operators.rules import Validation
-from martforge.runtime import materialize, together
-from martforge.sources.store import Store
-from martforge.warehouse.dimensions import build_dimension, validate_dimension
-from martforge.warehouse.fact import DELIVERY_MEASURES, with_date_keys
+from martforge.runtime import materialize, spill, together
+from martforge.sources.store import Layout, Load, Store
+from martforge.warehouse import dimensions
+from martforge.warehouse.fact import DELIVERY_MEASURES, PURCHASE_MONTH, month_folder, with_date_keys
 from martforge.warehouse.schema import WarehouseTable
 
 ORIGIN = "origin"
 INSERTED, UPDATED = "inserted", "updated"
+# Every month that some version of an order was bought in. Its fact rows can be in no other.
+MONTHS_SO_FAR = "purchase_months"
+ORDER_LAYOUT = Layout(PURCHASE_MONTH)
 
 
 def with_order_history(orders: DataFrame) -> DataFrame:
-    """Clean orders with the columns that ``merge_orders`` maintains: ``VERSION`` and ``origin``."""
-    if ORIGIN in orders.columns:
-        return orders
+    """Clean orders with the columns that ``merge_orders`` maintains."""
     history = ("cast(NULL AS timestamp_ntz) AS exported_at", "bigint(NULL) AS source_row", f"'base' AS {ORIGIN}")
-    return orders.selectExpr("*", *history)
+    return _with_month(orders.selectExpr("*", *history)).withColumn(MONTHS_SO_FAR, F.array(PURCHASE_MONTH))
+
+
+def store_for_merging(store: Store, table: str, orders: DataFrame, **note) -> None:
+    """Replace a table by clean orders with their history columns, in a folder per purchase month."""
+    with store.load(**note) as load:
+        load.replace(table, with_order_history(orders).hint("rebalance", PURCHASE_MONTH), ORDER_LAYOUT)
+
+
+def mergeable_orders(store: Store, table: str) -> DataFrame:
+    """The stored orders. A table without the history columns is rewritten with them once."""
+    if ORIGIN not in (stored := store.read(table)).columns:
+        store_for_merging(store, table, stored, **store.state(table).note)
+        return store.read(table)
+    return stored
 
 
 def merge_orders(store: Store, table: str, updates: DataFrame) -> DataFrame:
     """Let the newest exported version of each order replace the stored one; return those written.
 
-    A version no newer than the stored one is ignored, so exports may be merged in any order. A
-    table without the history columns is rewritten with them once.
+    A version no newer than the stored one is ignored, so exports may be merged in any order.
     """
-    stored = store.read(table)
-    if ORIGIN not in stored.columns:
-        with store.load(**store.state(table).note) as load:
-            stored = load.replace(table, with_order_history(stored))
-
-    versions = _beside_stored(latest_versions(updates), stored, ["order_id"], [ORIGIN, *VERSION])
-    is_newer = F.struct(*VERSION) > F.struct(*(f"stored.{name}" for name in VERSION))
-    with store.load() as load:
-        return load.upsert(table, versions.where(is_newer).withColumn(ORIGIN, _origin()), ["order_id"])
+    stored, latest = mergeable_orders(store, table), _with_month(latest_versions(updates))
+    months = F.array_union(F.array(PURCHASE_MONTH), F.coalesce(f"stored.{MONTHS_SO_FAR}", F.array()))
+    changes = spill(
+        _beside_stored(latest, stored, ["order_id"], [ORIGIN, MONTHS_SO_FAR, *VERSION])
+        .where(F.struct(*VERSION) > F.struct(*(f"stored.{name}" for name in VERSION)))
+        .withColumns({ORIGIN: _origin(), MONTHS_SO_FAR: months})
+        .drop("stored")
+    )
+    if touched := distinct_elements(changes, MONTHS_SO_FAR):
+        with store.load() as load:
+            load.upsert(table, changes, ["order_id"], touched)
+    return changes
 
 
 def merge_deliveries(store: Store, table: str, orders: DataFrame, flag: str | None = None) -> DataFrame:
     """Reset the delivery measures of a stored fact from the current version of some clean orders.
 
     No row is added. The rows that change are returned, and get true in the column ``flag`` if given.
+    If the orders have their history columns, only their own months of the fact are read.
     """
-    fact = store.read(table)
+    fact = store.read(table, distinct_elements(orders, MONTHS_SO_FAR) if MONTHS_SO_FAR in orders.columns else None)
     measures = [name for name in DELIVERY_MEASURES if name in fact.columns]
     latest = with_date_keys(orders).select("order_id", F.struct(*measures).alias("latest"))
-    changed = (
+    changes = spill(
         lookup(fact, latest, "order_id", "inner", spread_by=ITEM_KEY)
         .where(F.struct(*measures) != F.col("latest"))
         .withColumns({name: F.col(f"latest.{name}") for name in measures} | ({flag: F.lit(True)} if flag else {}))
+        .drop("latest")
     )
     with store.load() as load:
-        return load.upsert(table, changed, ITEM_KEY)
+        load.upsert(table, changes, ITEM_KEY)
+    return changes
 
 
 def merge_dimension(store: Store, dimension: WarehouseTable, clean: DataFrame, strict: bool = False) -> Validation:
@@ -74,11 +97,20 @@ def merge_dimension(store: Store, dimension: WarehouseTable, clean: DataFrame, s
     """
     with store.load() as load:
         if dimension.name in store:
-            changes = _dimension_changes(dimension, store.read(dimension.name), clean)
-            load.upsert(dimension.name, changes, dimension.natural_key)
+            merged = write_members(load, dimension, clean)
         else:
-            load.replace(dimension.name, build_dimension(dimension, clean).withColumn(ORIGIN, F.lit("first")))
-        return validate_dimension(dimension, load.read(dimension.name), strict)
+            first = dimensions.build_dimension(dimension, clean).withColumn(ORIGIN, F.lit("first"))
+            merged = load.replace(dimension.name, dimensions.with_key_block(dimension, first), dimensions.LAYOUT)
+        return dimensions.validate_dimension(dimension, merged, strict)
+
+
+def write_members(load: Load, dimension: WarehouseTable, clean: DataFrame) -> DataFrame:
+    """Write new and changed members of a stored dimension into a load; return the dimension as it will be."""
+    stored = load.store.read(dimension.name)
+    changes = dimensions.with_key_block(dimension, _dimension_changes(dimension, stored, clean)).select(*stored.columns)
+    blocks = [block for (block,) in changes.select(dimensions.KEY_BLOCK).distinct().collect()]
+    rewritten = load.upsert(dimension.name, changes, [dimension.key], blocks)
+    return stored.where(~F.col(dimensions.KEY_BLOCK).isin(blocks)).unionByName(rewritten)
 
 
 def _dimension_changes(dimension: WarehouseTable, stored: DataFrame, clean: DataFrame) -> DataFrame:
@@ -102,6 +134,10 @@ def _beside_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], colum
     return rows.join(touched.select(*key, F.struct(*columns).alias("stored")), list(key), "left")
 
 
+def _with_month(orders: DataFrame) -> DataFrame:
+    return orders.withColumn(PURCHASE_MONTH, month_folder(date_key(PURCHASED)))
+
+
 def _origin() -> Column:
     """A row that a merge inserted stays ``inserted``, however often it is merged again."""
     return F.when(F.col(f"stored.{ORIGIN}") != INSERTED, UPDATED).otherwise(INSERTED)

@@ -1,5 +1,6 @@
 """The warehouse jobs, run on the tables under a folder. What they write goes to the shared scratch folder."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +14,26 @@ from martforge.mart import Mart
 from martforge.operators.combine import union_all
 from martforge.runtime import together
 from martforge.sources.schemas import ORDER_TIMES
-from martforge.sources.store import scratch_store
+from martforge.sources.store import Layout, scratch_store
 from martforge.warehouse import fact, merges
+from martforge.warehouse.dates import Calendar
 from martforge.warehouse.dimensions import dimension_keys, validate_dimension, write_dimension
 from martforge.warehouse.links import known_members
-from martforge.warehouse.load import create_warehouse, read_star, refresh_warehouse, warehouse_contents
+from martforge.warehouse.load import create_warehouse, read_star, refresh_warehouse, set_calendar, warehouse_contents
 from martforge.warehouse.sales import VIEW_ATTRIBUTES, sales_from_star
-from martforge.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIMENSIONS, FACT, WarehouseTable
+from martforge.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, DIMENSIONS, FACT, WarehouseTable
 
 PURCHASE_READ = (20221101, 20221130)
 DELIVERY_READ = (20230101, 20230107)
+WIDE_CALENDAR = Calendar(last=date(2099, 12, 31))
 
 
 def _stored_dimension(spark: SparkSession, folder: str, dimension: WarehouseTable) -> DataFrame:
-    with scratch_store(spark, "warehouse").load() as load:
+    store = scratch_store(spark, "warehouse")
+    with store.load() as load:
         rows = write_dimension(load, dimension, Mart(spark, folder).clean(dimension.clean_table))
         validate_dimension(dimension, rows)
-    return rows
+    return store.read(dimension.name).select(*dimension.columns)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +52,7 @@ def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
-    mart = Mart(spark, folder)
+    mart, store = Mart(spark, folder), scratch_store(spark, "warehouse")
     items, orders, *keys = together(
         spark,
         partial(mart.warehouse_input, "order_items"),
@@ -56,10 +60,9 @@ def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
         *(partial(dimension_keys, dimension, known_members(mart.staged, dimension)) for dimension in DIMENSIONS),
     )
     dimensions = {dimension.name: rows for dimension, rows in zip(DIMENSIONS, keys)}
-    with scratch_store(spark, "warehouse").load() as load:
-        rows = fact.write_fact(load, fact.build_fact(items, orders, dimensions))
-        fact.validate_fact(rows, items)
-    return rows
+    with store.load() as load:
+        fact.validate_fact(fact.write_fact(load, fact.build_fact(items, orders, dimensions)), items, mart.calendar)
+    return store.read(FACT.name)
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +99,16 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_contents(read_star(store))
 
 
+def extend_calendar(spark: SparkSession, folder: str, calendar: Calendar = WIDE_CALENDAR) -> DataFrame:
+    """Every day of a stored star's date dimension after it was given another span, with that day's sales."""
+    mart, store = Mart(spark, folder), scratch_store(spark, "warehouse")
+    clean, _ = together(spark, mart.warehouse_inputs, lambda: create_warehouse(store))
+    refresh_warehouse(clean, store)
+    set_calendar(store, calendar)
+    star = read_star(store)
+    return reports.calendar_activity(sales_from_star(star, mart.clean), star[DIM_DATE.name])
+
+
 def bi_fact_view(spark: SparkSession, folder: str) -> DataFrame:
     """The flat sales table behind every dashboard tab."""
     return Mart(spark, folder).sales(*VIEW_ATTRIBUTES)
@@ -116,7 +129,7 @@ def star_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored clean orders after later exports have been merged into them."""
     mart, store = Mart(spark, folder), scratch_store(spark, "clean")
-    store.replace("orders", merges.with_order_history(mart.clean("orders")))
+    merges.store_for_merging(store, "orders", mart.clean("orders"))
     merges.merge_orders(store, "orders", mart.staged("order_updates"))
     return store.read("orders").select(
         "order_id", "customer_id", "order_status", *ORDER_TIMES, "days_to_deliver", "delivered_on_time", merges.ORIGIN
@@ -127,8 +140,10 @@ def fact_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The fact's stored delivery measures after later order exports have been merged into them."""
     mart, store = Mart(spark, folder), scratch_store(spark, "warehouse")
     measures = ("delivery_date_key", "days_to_deliver", "delivered_on_time")
-    orders = fact.with_date_keys(mart.clean("orders")).select("order_id", *measures)
+    month = fact.PURCHASE_MONTH
+    orders = fact.with_purchase_month(fact.with_date_keys(mart.clean("orders"))).select("order_id", *measures, month)
     rows = fact.items_with_orders(mart.clean("order_items"), orders, mart.hot_keys("order_items"))
-    store.replace("deliveries", rows.select(*ITEM_KEY, *measures, F.lit(False).alias("changed")))
+    deliveries = rows.select(*ITEM_KEY, *measures, F.lit(False).alias("changed"), month)
+    store.replace("deliveries", deliveries.hint("rebalance", month), Layout(month))
     merges.merge_deliveries(store, "deliveries", latest_versions(mart.staged("order_updates")), flag="changed")
-    return store.read("deliveries")
+    return store.read("deliveries").drop(month)

@@ -14,10 +14,18 @@ from martforge.cleaning.products import ENGLISH_CATEGORY
 from martforge.operators.lookup import lookup
 from martforge.operators.skew import HotKeys
 from martforge.sources.raw import Tables
-from martforge.warehouse.dates import in_calendar
-from martforge.warehouse.fact import DELIVERY_MEASURES, FITS_FACT, ITEM_AMOUNTS, PURCHASE_MONTH, with_purchase_month
+from martforge.warehouse.dates import Calendar
+from martforge.warehouse.fact import (
+    DELIVERY_MEASURES,
+    FITS_FACT,
+    ID_COLUMNS,
+    ITEM_AMOUNTS,
+    PURCHASE_MONTH,
+    with_purchase_month,
+)
 from martforge.warehouse.links import linked_items, linked_orders
 from martforge.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, FACT
+from martforge.warehouse.summaries import HOT_KEYS
 
 DATE_ATTRIBUTES = ("full_date", "year", "month_num", "month_name")
 VIEW_ATTRIBUTES = (ENGLISH_CATEGORY, "customer_state", "customer_city_state", "seller_state", "seller_city_state")
@@ -32,6 +40,7 @@ def sales_from_star(star: Mapping[str, DataFrame], clean: Tables, *attributes: s
     hold ``order_status``, which comes from the clean orders.
     """
     fact = star[FACT.name]
+    hot = HotKeys(fact, ID_COLUMNS, star.get(HOT_KEYS))
     dates = star[DIM_DATE.name].select(F.col(DIM_DATE.key).alias("purchase_date_key"), *DATE_ATTRIBUTES)
     # With the month in the join, a filter on any date attribute keeps Spark from opening other months.
     sales = lookup(fact, with_purchase_month(dates), [PURCHASE_MONTH, "purchase_date_key"], "inner", spread_by=ITEM_KEY)
@@ -39,19 +48,19 @@ def sales_from_star(star: Mapping[str, DataFrame], clean: Tables, *attributes: s
         sales = sales.where(f"{dimension.key} IS NOT NULL")
         if wanted := [name for name in attributes if name in dimension.columns]:
             described = star[dimension.name].select(dimension.key, *wanted)
-            sales = lookup(sales, described, dimension.key, "inner", spread_by=ITEM_KEY, hot=HotKeys(fact))
+            sales = lookup(sales, described, dimension.key, "inner", spread_by=ITEM_KEY, hot=hot)
     if "order_status" in attributes:
         statuses = clean("orders").select("order_id", "order_status")
-        sales = lookup(sales, statuses, "order_id", spread_by=ITEM_KEY, hot=HotKeys(fact))
+        sales = lookup(sales, statuses, "order_id", spread_by=ITEM_KEY, hot=hot)
     return sales.select(*ITEM_KEY, *DATE_ATTRIBUTES, *attributes, *MEASURES)
 
 
-def sales_from_staging(staging: Tables, *attributes: str) -> DataFrame:
+def sales_from_staging(staging: Tables, calendar: Calendar, *attributes: str) -> DataFrame:
     """The rows of ``sales_from_star``, joined on the natural ids so that nothing has to be numbered.
 
     Attributes are the customer and seller columns, the category names and ``order_status``.
     """
-    items = linked_items(staging, lambda: sale_orders(staging, *attributes), "inner", *attributes)
+    items = linked_items(staging, lambda: sale_orders(staging, calendar, *attributes), "inner", *attributes)
     sales = items.where(f"has_seller AND has_product AND {FITS_FACT}")
     return FACT.typed(
         sales.selectExpr(
@@ -66,9 +75,9 @@ def sales_from_staging(staging: Tables, *attributes: str) -> DataFrame:
     )
 
 
-def sale_orders(staging: Tables, *attributes: str) -> DataFrame:
+def sale_orders(staging: Tables, calendar: Calendar, *attributes: str) -> DataFrame:
     """The orders whose items can be sales: bought within the calendar by a known customer."""
     orders = linked_orders(staging("orders"), staging, *attributes)
-    placed = orders.where(F.col("has_customer") & in_calendar(F.col("full_date")))
+    placed = orders.where(f"has_customer AND purchase_date_key {calendar.covers}")
     wanted = [name for name in attributes if name in orders.columns]
     return placed.select("order_id", "full_date", *DELIVERY_MEASURES, *wanted)

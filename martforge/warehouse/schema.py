@@ -24,6 +24,7 @@ class WarehouseTable:
     natural_key: tuple[str, ...]
     max_lengths: dict[str, int] = field(default_factory=dict)
     clean_table: str | None = None
+    required: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -42,10 +43,11 @@ class WarehouseTable:
 
     @property
     def constraints(self) -> list[Rule]:
-        """Both keys are filled and unique, a surrogate key runs from 1, and no text is over its length."""
+        """Keys are unique and, like ``required``, filled; a surrogate key runs from 1; no text is over its length."""
         primary_key = numbered(self.key) if self.clean_table else unique(self.key)
         too_long = [never(name, "length", f"length({name}) > {limit}") for name, limit in self.max_lengths.items()]
-        return [*filled(self.key, *self.natural_key), primary_key, unique(*self.natural_key), *too_long]
+        never_null = filled(self.key, *self.natural_key, *self.required)
+        return [*never_null, primary_key, unique(*self.natural_key), *too_long]
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in order and type. A number too large for its type becomes null."""
@@ -82,6 +84,18 @@ DIM_DATE = WarehouseTable(
         "is_holiday": "boolean",
     },
     natural_key=("full_date",),
+    max_lengths={"quarter_name": 10, "month_name": 20, "day_name": 20},
+    required=(
+        "year",
+        "quarter",
+        "quarter_name",
+        "month_num",
+        "month_name",
+        "week_of_year",
+        "day_of_week",
+        "day_name",
+        "is_weekend",
+    ),
 )
 
 DIM_CUSTOMER = WarehouseTable(

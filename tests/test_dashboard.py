@@ -8,9 +8,10 @@ import pytest
 
 from martforge.cleaning.payments import clean_payments
 from martforge.dashboard import reports
-from martforge.dashboard.queries import order_counts_approx
+from martforge.dashboard.queries import dashboard_payments_forecast, order_counts_approx
 from martforge.dashboard.refresh import SECTIONS, refresh_dashboard
 from martforge.dashboard.selection import UNFILTERED, Selection
+from martforge.forecasting.queries import forecast_holdout, forecast_revenue
 from martforge.sql_definitions import sql_named
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.support.tables import staged_tuples
@@ -111,3 +112,20 @@ def test_sketched_order_counts_are_within_five_percent(spark, any_folder):
     assert_same_table(estimated.drop_columns("approx_orders"), exact.drop_columns("order_count"))
     for estimate, truth in zip(rows_of(estimated), rows_of(exact)):
         assert estimate[-1] == pytest.approx(truth[-1], rel=0.05, abs=2)
+
+
+def test_payment_and_forecast_tabs_hold_the_figures_of_their_own_reports(spark, any_folder):
+    def cells(section, table, is_estimate):
+        for label, *figures in rows_of(table):
+            for measure, figure in zip(table.column_names[1:], figures):
+                figure = None if figure is None else float(figure)
+                yield section, str(label), measure, *((None, figure) if is_estimate else (figure, None))
+
+    accuracy = forecast_holdout(spark, any_folder).selectExpr("'holdout'", "mae", "mape").distinct()
+    expected = [
+        *cells("payment", run_sql(any_folder, sql_named("payment_summary")), False),
+        *cells("history", run_sql(any_folder, sql_named("daily_revenue")).select(["full_date", "revenue"]), False),
+        *cells("forecast", forecast_revenue(spark, any_folder).drop("horizon").toArrow(), True),
+        *cells("accuracy", accuracy.toArrow(), True),
+    ]
+    assert_same_rows(dashboard_payments_forecast(spark, any_folder), expected)

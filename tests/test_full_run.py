@@ -131,7 +131,7 @@ def test_order_updates_reach_the_fact_and_outlast_the_next_run(spark, exports, o
     inserted = mart.clean("orders").where("origin = 'inserted'").select("order_id")
     assert_same_table(stored_deliveries().join(inserted, "order_id", "left_anti"), merged)
     assert stored_deliveries().count() > len(merged)
-    assert "/clean/orders/load=" in command("unused", own_output)
+    assert "/clean/_retired/" in command("unused", own_output)
 
 
 def test_plain_sql_runs_on_the_stored_star(spark, output, expected, command, tmp_path):
@@ -166,6 +166,18 @@ def test_stream_command_catches_up_and_shows_the_result(awkward, command, tmp_pa
     assert "2023.csv" in command("stream", tmp_path, "review_ingest", "--source", awkward)
 
 
+def test_commands_for_other_exports_deliveries_and_calendars(own_output, command, tmp_path):
+    (tmp_path / "sellers.csv").write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\nnew,007,a,VO\n")
+    as_text = ["--export", tmp_path / "sellers.csv", "--type", "seller_zip_code_prefix", "string"]
+    assert command("stage", own_output, "partners", *as_text) == "1 rows staged\n"
+    assert "007" in command("sql", own_output, "SELECT * FROM staging_partners")
+    assert command("merge", own_output, "--exports", tmp_path).startswith("0 order items added or changed")
+    assert "new" in command("sql", own_output, "SELECT max_by(seller_id, seller_key) FROM warehouse_dim_seller")
+    command("calendar", own_output, "2022-11-01", "2022-11-30")
+    printed = command("report", own_output, "monthly_revenue")
+    assert "Nov 2022" in printed and "Oct 2022" not in printed
+
+
 def test_mistakes_end_with_a_message(command, tmp_path, caplog):
     command("run", tmp_path, "--exports", tmp_path / "nowhere", status=1)
     assert "No export for customers" in caplog.text

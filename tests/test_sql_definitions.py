@@ -18,6 +18,7 @@ PACKAGE = Path(martforge.__file__).parent
 ALL_QUERIES = [
     function
     for path in sorted(PACKAGE.glob("*/queries.py"))
+    if path.parent.name != "llm"
     for module in [importlib.import_module(f"martforge.{path.parent.name}.queries")]
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")

@@ -1,65 +1,119 @@
-"""Readers see all of a load or none of it."""
+"""A table's folder holds its current rows, and a load shows wholly or not at all."""
 
 import shutil
 from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
-from martforge.sources.store import NotLoadedError, Store, compact
+from martforge.sources.files import Files
+from martforge.sources.store import Layout, NotLoadedError, Store, compact
 from tests.support.compare import assert_same_rows
+from tests.support.settings import plan_of
 
 
 @pytest.fixture
 def table(spark):
-    return lambda *rows: spark.createDataFrame(rows, "id int, kind string")
+    return lambda *rows: spark.createDataFrame(rows, "id int, kind string").coalesce(1)
 
 
-def test_replacing_leaves_earlier_readers_their_rows(spark, store, table):
-    earlier = store.replace("things", table((1, "old")))
-    store.replace("things", table((2, "new")))
-    assert_same_rows(earlier, [(1, "old")])
-    assert_same_rows(Store(spark, store.folder).read("things"), [(2, "new")])
+def data_files(store: Store, name: str) -> set[Path]:
+    return set(Path(store.path(name)).rglob("*.parquet"))
 
 
-def test_a_failed_load_publishes_none_of_its_tables(store, table):
+def test_other_tools_see_the_current_rows_once_after_two_loads_and_a_refused_one(spark, store, table):
     store.replace("things", table((1, "old")))
+    store.replace("things", table((2, "good")))
     with pytest.raises(OSError), store.load() as load:
-        load.replace("things", table((2, "new")))
-        load.replace("others", table((3, "new")))
+        load.replace("things", table((3, "bad")))
+        load.replace("others", table((4, "bad")))
         raise OSError("made-up failure")
+
     assert store.tables() == ["things"]
-    assert_same_rows(store.read("things"), [(1, "old")])
+    for rows in (store.read("things"), spark.read.parquet(store.path("things")), pq.read_table(store.path("things"))):
+        assert_same_rows(rows, [(2, "good")])
     with pytest.raises(NotLoadedError, match="others"):
         store.read("others")
+    assert store.unused_paths()[-1].endswith(f"/_refused/{load.name}")
 
 
-@pytest.mark.parametrize("partition_by", [[], ["kind"]])
-def test_appends_and_upserts_add_up_and_survive_compaction(store, table, partition_by):
+@pytest.mark.parametrize("moves_made", range(6))
+def test_a_crash_while_publishing_leaves_all_tables_old_or_all_new(spark, store, table, monkeypatch, moves_made):
+    def publish(kind: str) -> None:
+        with store.load() as load:
+            load.replace("first", table((1, kind)))
+            load.replace("second", table((2, kind)))
+
+    def move_until_crash(*arguments) -> None:
+        if next(remaining, None) is None:
+            raise OSError("made-up crash")
+        move(*arguments)
+
+    publish("old")
+    move, remaining = Files.move, iter(range(moves_made))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Files, "move", move_until_crash)
+        publish("new")
+    first, second = Store(spark, store.folder).read_together(["first", "second"]).values()
+    kind = "new" if moves_made else "old"
+    assert_same_rows(first.union(second), [(1, kind), (2, kind)])
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout("id")])
+def test_appends_and_upserts_add_up(store, table, layout):
     with store.load(source="first") as load:
-        load.replace("things", table(), partition_by)
+        load.replace("things", table(), layout)
     with store.load() as load:
         load.append("things", table((1, "a"), (2, "a"), (3, None)))
     for change in ([(1, "b"), (4, "b")], [], [(1, "c")]):
         with store.load(step=len(change)) as load:
             load.upsert("things", table(*change), ["id"])
+    compact(store, "things", max_small_files=0)
+    assert store.state("things").note == {"source": "first", "step": 1}
+    assert_same_rows(store.read("things"), [(1, "c"), (2, "a"), (3, None), (4, "b")])
 
-    expected = [(1, "c"), (2, "a"), (3, None), (4, "b")]
-    assert_same_rows(store.read("things"), expected)
-    compact(store, "things", max_folders=2)
-    state = store.state("things")
-    assert (len(state.rows), len(state.changes), state.note) == (1, 0, {"source": "first", "step": 1})
-    assert_same_rows(store.read("things"), expected)
 
-
-def test_unused_paths_are_all_that_no_reader_needs(store, table):
-    replaced = store.replace("things", table((1, "old")))
-    store.replace("others", table((2, "kept")))
-    store.replace("things", table((3, "new")))
-    with store.load() as running:
-        running.replace("things", table((4, "unpublished")))
-        folder, marker = store.unused_paths()
-    assert all(folder in path for path in replaced.inputFiles())
-    assert marker == str(min(Path(store.folder, "_published").glob("*.json")))
+def test_an_upsert_leaves_other_partitions_their_files_and_reads_stay_plain_scans(as_if_large, spark, store):
+    store.replace("things", spark.range(90).selectExpr("id", "id div 30 AS month"), Layout("month"))
+    before = data_files(store, "things")
+    with store.load() as load:
+        load.upsert("things", spark.sql("SELECT 40L AS id, 7L AS month"), ["id"], partitions=[1, 7])
+    assert {path.parent.name for path in before ^ data_files(store, "things")} == {"month=1", "month=7"}
+    assert "Exchange" not in plan_of(store.read("things"))
+    assert_same_rows(store.read("things"), [(id, 7 if id == 40 else id // 30) for id in range(90)])
+
+
+def test_compaction_merges_only_recent_files_and_keeps_their_order(store, table):
+    def append(*ids: int) -> set[Path]:
+        for id in ids:
+            with store.load() as load:
+                load.append("things", table((id, "a")), Layout("kind", ["id"]))
+            compact(store, "things", max_small_files=2)
+        return data_files(store, "things")
+
+    earlier = append(9, 8, 7, 6)
+    (merged,) = append(5, 3, 4) ^ earlier
+    assert len(earlier) == 2 and pq.read_table(merged)["id"].to_pylist() == [3, 4, 5]
+    assert_same_rows(store.read("things"), [(id, "a") for id in range(3, 10)])
+
+
+def test_a_load_costs_the_same_after_ten_thousand_others(store, table, monkeypatch):
+    def entries_listed_and_files_read() -> int:
+        costs, list_folder, read_text = [], Files._list, Files.read_text
+        with monkeypatch.context() as patch:
+            patch.setattr(Files, "_list", lambda *where: costs.append(len(list_folder(*where))) or list_folder(*where))
+            patch.setattr(Files, "read_text", lambda *where: costs.append(1) or read_text(*where))
+            with store.load() as load:
+                load.append("things", table((1, "a")))
+            compact(store, "things")
+        return sum(costs)
+
+    store.replace("things", table((0, "a")))
+    at_first = entries_listed_and_files_read()
+    for number in range(10_000):
+        Path(store.folder, "_retired", f"earlier-{number}").mkdir()
+    assert entries_listed_and_files_read() == at_first < 20
 
 
 def test_tables_read_the_same_without_their_unused_paths(spark, store, table, tmp_path):
@@ -68,25 +122,24 @@ def test_tables_read_the_same_without_their_unused_paths(spark, store, table, tm
             load.append("appended", table((step, "added")))
             load.upsert("merged", table((step % 2, f"version {step}")), ["id"])
             load.replace(f"replaced_{step % 3}", table((step, "whole")))
-        compact(store, "merged", max_folders=2)
-
-    unused = set(store.unused_paths())
-    assert unused
+        compact(store, "appended", max_small_files=1)
+    with store.load() as running:
+        running.replace("later", table((0, "unpublished")))
+        unused = {urlsplit(path).path for path in store.unused_paths()}
+    assert len(unused) == 5 and not any(running.name in path for path in unused)
 
     def left_out(folder: str, names: list[str]) -> list[str]:
         return [name for name in names if f"{folder}/{name}" in unused]
 
     tidied = Store(spark, shutil.copytree(store.folder, tmp_path / "tidied", ignore=left_out))
-    assert (tidied.tables(), tidied.unused_paths()) == (store.tables(), [])
+    assert tidied.tables() == store.tables()
     for name in store.tables():
         assert_same_rows(tidied.read(name), store.read(name))
 
 
-def test_a_slow_clock_neither_reorders_nor_merges_loads(spark, store, table, monkeypatch):
+def test_loads_of_different_tables_may_overlap(store, table):
     store.replace("things", table((1, "old")))
-    monkeypatch.setattr("time.time_ns", lambda: 0)
-    elsewhere = Store(spark, store.folder)
-    with elsewhere.load() as first, elsewhere.load() as second:
+    with store.load() as first, store.load() as second:
         first.replace("things", table((2, "new")))
         second.replace("others", table((3, "new")))
     assert_same_rows(store.read("things").union(store.read("others")), [(2, "new"), (3, "new")])

@@ -1,10 +1,9 @@
 """A stream ends with the batch result, whatever the batch boundaries, arrival order or restarts."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from martforge.mart import Mart
 from martforge.sources import review_records
@@ -12,10 +11,11 @@ from martforge.sources.files import Files
 from martforge.sources.raw import raw_stream
 from martforge.sources.schemas import LOADED_AT
 from martforge.sql_definitions import sql_named
-from martforge.streaming import sink
+from martforge.streaming import payments, revenue, sink
 from martforge.streaming.jobs import STREAMS
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.settings import sql_settings
+from tests.support.tables import awkward_marketplace, write_folder
 
 
 @pytest.fixture(autouse=True)
@@ -30,17 +30,19 @@ def crash(*_) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_crashes_before_and_after_publishing(spark, awkward, store, tmp_path, monkeypatch, name):
-    job, staging = STREAMS[name], Mart(spark, awkward).staged
+    job, mart = STREAMS[name], Mart(spark, awkward)
     rows = pq.read_table(f"{awkward}/raw_{job.table}.parquet")
     inbox = tmp_path / "source" / f"raw_{job.table}.parquet"
     inbox.mkdir(parents=True)
+    # The clock jumps back and forth from batch to batch.
+    monkeypatch.setattr(payments, "current_hour", lambda: F.abs(F.xxhash64(F.current_timestamp())))
 
     def arrive(part: int) -> None:
         # The rows' positions in their export are shuffled, so later parts overturn earlier ones.
         pq.write_table(rows.take(list(range(part, len(rows), 3))), inbox / f"{part}.parquet")
 
     def catch_up() -> None:
-        job.start(raw_stream(spark, str(inbox.parent), job.table, max_bytes=1), staging, store).awaitTermination()
+        job.start(raw_stream(spark, str(inbox.parent), job.table, max_bytes=1), mart, store).awaitTermination()
 
     for part, (owner, step) in enumerate([(sink, "compact"), (Files, "create_text")]):
         arrive(part)
@@ -51,7 +53,7 @@ def test_stream_survives_crashes_before_and_after_publishing(spark, awkward, sto
     catch_up()
     catch_up()
 
-    assert sum('"batch"' in marker.read_text() for marker in Path(store.folder, "_published").glob("*.json")) == 3
+    assert max(store.state(table).note.get("batch", 0) for table in store.tables()) == 2
     assert_same_table(job.result(store), run_sql(awkward, sql_named(f"stream_{name}")))
     if name == "review_ingest":
         staged = store.read(review_records.STAGED).drop(LOADED_AT)
@@ -68,14 +70,34 @@ def test_totals_add_up_when_rows_come_in_export_order(spark, sample, store, tmp_
     inbox.mkdir()
     for part, batch in enumerate((rows.slice(0, 3_001), rows.slice(0, 0), rows.slice(3_001))):
         pq.write_table(batch, inbox / f"{part}.parquet")
-        job.start(raw_stream(spark, str(tmp_path), job.table), Mart(spark, sample).staged, store).awaitTermination()
+        job.start(raw_stream(spark, str(tmp_path), job.table), Mart(spark, sample), store).awaitTermination()
     assert_same_table(job.result(store), run_sql(sample, sql_named(f"stream_{name}")))
 
 
 def test_lost_progress_is_refused_instead_of_repeating_rows(spark, awkward, store):
     with store.load(batch=7) as load:
         load.replace("reviews", spark.range(1))
-    query = STREAMS["clean_reviews"].start(raw_stream(spark, awkward, "reviews"), Mart(spark, awkward).staged, store)
+    query = STREAMS["clean_reviews"].start(raw_stream(spark, awkward, "reviews"), Mart(spark, awkward), store)
     with pytest.raises(StreamingQueryException, match="behind its tables"):
         query.awaitTermination()
     assert all(spark.conf.get(key, None) is None for key in sink.STATE_SETTINGS)
+
+
+def test_items_wait_for_late_orders_and_sellers_and_then_reach_the_totals(spark, awkward, store, tmp_path):
+    tables, job = awkward_marketplace(), STREAMS["daily_revenue"]
+    earlier = write_folder(tmp_path, tables | {name: tables[name][::2] for name in ("orders", "sellers")})
+    waiting = []
+    for folder in (earlier, awkward):
+        job.start(raw_stream(spark, awkward, job.table), Mart(spark, folder), store).awaitTermination()
+        assert_same_table(job.result(store), run_sql(folder, sql_named("stream_daily_revenue")))
+        waiting.append(revenue.waiting_items(store).count())
+    assert waiting[0] > waiting[1] > 0
+
+
+def test_review_state_holds_digests_and_no_texts(spark, awkward, store):
+    query = STREAMS["clean_reviews"].start(raw_stream(spark, awkward, "reviews"), Mart(spark, awkward), store)
+    query.awaitTermination()
+    for operator in (0, 1):
+        state = spark.read.format("statestore").load(f"{store.folder}/_progress/reviews", operatorId=operator)
+        assert set(state.schema["key"].dataType.names) <= {"digest", "salt"}
+        assert "string" not in state.schema.simpleString()

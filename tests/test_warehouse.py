@@ -1,7 +1,9 @@
 """The star schema: its calendar, its fact, safe refreshes and merges."""
 
 import re
+import shutil
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +16,11 @@ from martforge.quality.links import warehouse_findings
 from martforge.sources.store import NotLoadedError, Store
 from martforge.sql_definitions import sql_named
 from martforge.warehouse import merges
-from martforge.warehouse.dates import build_calendar
+from martforge.warehouse.dates import Calendar, build_calendar
 from martforge.warehouse.fact import purchased_between
 from martforge.warehouse.load import create_warehouse, is_loaded, read_star, refresh_warehouse
 from martforge.warehouse.queries import fact_order_items
+from martforge.warehouse.sales import VIEW_ATTRIBUTES, sales_from_star
 from martforge.warehouse.schema import DIM_DATE, DIM_SELLER, FACT, STAR
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.support.settings import losing_shuffle_files, plan_of
@@ -72,11 +75,21 @@ def test_refresh_refuses_an_absent_or_empty_calendar(spark, store, clean):
         refresh_warehouse(clean, store)
 
 
-def test_a_calendar_of_another_span_is_filled_afresh(spark, store):
-    with store.load(span="January") as load:
-        load.replace(DIM_DATE.name, build_calendar(spark, date(2020, 1, 1), date(2020, 1, 31)))
-    create_warehouse(store)
-    assert store.read(DIM_DATE.name).count() == 4_018
+def test_a_stored_calendar_keeps_its_span_until_another_is_given(store):
+    for calendar, days in [(Calendar(date(2020, 1, 1), date(2020, 1, 31)), 31), (None, 31), (Calendar(), 4_018)]:
+        create_warehouse(store, calendar)
+        assert store.read(DIM_DATE.name).count() == days
+
+
+def test_a_month_of_the_stored_star_is_joined_without_reading_any_other(as_if_large, spark, warehouse, clean, tmp_path):
+    def november(store: Store):
+        return sales_from_star(read_star(store), clean, *VIEW_ATTRIBUTES).where("year = 2022 AND month_num = 11")
+
+    copy = Store(spark, shutil.copytree(warehouse.folder, tmp_path / "copy"))
+    for file in Path(copy.path(FACT.name)).glob("*/*.parquet"):
+        if file.parent.name != "purchase_month=202211":
+            file.write_bytes(b"made-up damage, which fails any read")
+    assert rows_of(november(copy)) == rows_of(november(warehouse)) != []
 
 
 def test_refreshing_again_gives_the_same_rows_and_leaves_the_calendar_alone(as_if_large, warehouse, clean):
@@ -129,6 +142,18 @@ def test_constraint_check_finds_a_damaged_dimension(warehouse):
     )
 
 
+def test_constraint_check_counts_bad_keys_and_covers_the_calendar(warehouse):
+    star = read_star(warehouse)
+    star[FACT.name] = star[FACT.name].withColumn(FACT.key, F.col(FACT.key) + 7)
+    damage = {"month_name": F.expr("nullif(month_name, 'May')"), "quarter_name": F.repeat("quarter_name", 2)}
+    star[DIM_DATE.name] = star[DIM_DATE.name].withColumns(damage)
+    findings = warehouse_findings(star).where("violations > 0 AND (table_name = 'dim_date' OR rule = 'numbered')")
+    assert_same_rows(
+        findings.select("column_name", "rule", "violations"),
+        [(FACT.key, "numbered", 7), ("month_name", "null", 11 * 31), ("quarter_name", "length", 4_018)],
+    )
+
+
 def test_order_exports_merge_to_the_same_table_in_any_order_and_any_number_of_times(spark, store):
     def export(day: int | None, **statuses: str | None):
         stamp = day and datetime(2024, 1, day)
@@ -152,7 +177,8 @@ def test_order_exports_merge_to_the_same_table_in_any_order_and_any_number_of_ti
 
 
 def test_merging_deliveries_adds_no_row_and_a_second_time_changes_none(spark, awkward, warehouse, store):
-    before = store.replace("fact", warehouse.read(FACT.name))
+    before = warehouse.read(FACT.name)
+    store.replace("fact", before, warehouse.state(FACT.name).layout)
     orders = latest_versions(Mart(spark, awkward).staged("order_updates"))
     changed = merges.merge_deliveries(store, "fact", orders).count()
     assert 0 < changed == store.read("fact").exceptAll(before).count()
