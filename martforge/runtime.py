@@ -69,15 +69,25 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame],
     Within the block, the shuffle files of a step are freed as soon as the step is over, so the job
     needs disk for its largest step and not for all of them.
     """
-    folder, before = scratch_folder(spark, label), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    folder = scratch_folder(spark, label)
     try:
-        yield lambda rows: _through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+        with setting(spark, _FREE_SHUFFLE_FILES, "true"):
+            yield lambda rows: _through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
         Files(spark).remove(folder)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for the length of a block. Other threads see it too."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
