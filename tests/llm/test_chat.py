@@ -14,7 +14,8 @@ from tests.support.settings import largest_partition_share
 
 TURNS = "conv_id long, turn long, role string, text string, section string, formatted string"
 TAGGED = ChatTemplate(opening="<|start|>", separator="\n", closing="<|end|>", escape="~")
-FRAGMENTS = ["#", "### ", "User", ": ", "</turn>", "</tu", "rn>", "\\", "\n", "<|start|>", "<|end|>", "~", "@", "é", "%41"]
+FRAGMENTS = ["#", "### ", "User", ": ", "</turn>", "</tu", "rn>", "\\", "\n", "@", "é", "%41"]
+FRAGMENTS += [TAGGED.opening, TAGGED.closing, TAGGED.escape]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 

@@ -50,8 +50,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample, s
 def test_rare_languages_odd_rows_and_the_end_of_a_very_long_text(spark, model):
     assert model.languages == ("aa", "bb", "cc")
     long_text = sentence("aa", 1, 200) + " 0" * 400_000 + " " + sentence("cc", 1, 100_000)
-    rows = [(1, None), (2, ""), (3, "12 €!"), (None, sentence("bb", -1)), *[(4, sentence("aa", -2))] * 2, (5, long_text)]
-    docs = documents(spark, rows)
+    rows = [(1, None), (2, ""), (3, "12 €!"), (None, sentence("bb", -1)), *[(4, sentence("aa", -2))] * 2]
+    docs = documents(spark, [*rows, (5, long_text)])
     result = identify_language(docs, model)
     assert_same_rows(
         result.selectExpr("doc_id", "lang_pred", "score > 0 AND score <= 1"),

@@ -44,7 +44,7 @@ def test_random_lines(spark, as_if_large, min_lines, gram_lines):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "x\na\nb\nc"), (1, None), (2, ""), (3, "a\nb\nc"), (3, "a\nb\nc"), (4, "a\n\nb\nc\n"), (5, "z\n" * 7)]
+    rows = [(None, "x\na\nb\nc"), (1, None), (2, ""), *[(3, "a\nb\nc")] * 2, (4, "a\n\nb\nc\n"), (5, "z\n" * 7)]
     docs = documents(spark, rows)
     assert_same_rows(
         remove_repeated_lines(docs).select("doc_id", "text", "removed_runs.first", "removed_runs.last"),

@@ -19,7 +19,8 @@ from martforge.llm.packing.sequences import assemble_sequences, pack_pieces
 from tests.llm.corpus import documents, prose, table
 from tests.support.compare import assert_same_rows
 
-AWKWARD_TEXTS = ["", " \n", "It's  ΟΔΟΣ İ\t12,5 ", "a \u0301b\xa0c\x1fd\x0be\x85f", "x<|endoftext|> <|startoftext|>", "😀\0"]
+AWKWARD_TEXTS = ["", " \n", "It's  ΟΔΟΣ İ\t12,5 ", "a \u0301b\xa0c\x1fd\x0be\x85f", "😀\0"]
+AWKWARD_TEXTS += ["x<|endoftext|> <|startoftext|>"]
 
 
 def by_tokenizer(rows, tokenizer_file, max_length):
@@ -42,7 +43,7 @@ def count_gapless_sequences(placed, capacity):
     return len(sequences)
 
 
-def test_sample_has_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark, sample, sample_documents, tokenizer_folder):
+def test_sample_has_the_right_ids_in_nearly_the_fewest_sequences(spark, sample, sample_documents, tokenizer_folder):
     rows = [(row["doc_id"], row["text"]) for row in sample_documents]
     expected = list(by_tokenizer(rows, tokenizer_folder / queries.TOKENIZER_FILE, 2_048))
     placed = queries.packed_documents(spark, sample).collect()

@@ -29,10 +29,8 @@ def assert_split_only_when_oversized(sizes, limit):
 def test_sample_is_read_back_whole(spark, sample, sample_documents, monkeypatch):
     monkeypatch.setattr(queries, "SHARD_BYTES", 160_000)
     rows = queries.document_shards(spark, sample).collect()
-    expected = [
-        (row["doc_id"], 16 + len((row["text"] + row["lang"] + row["source"]).encode()), zlib.crc32(row["text"].encode()))
-        for row in sample_documents
-    ]
+    texts = [(row["doc_id"], row["text"].encode(), row["lang"] + row["source"]) for row in sample_documents]
+    expected = [(doc_id, 2 * 8 + len(text) + len(labels), zlib.crc32(text)) for doc_id, text, labels in texts]
     assert_same_rows([(row.doc_id, row.n_bytes, row.text_crc32) for row in rows], expected)
     assert max(shard_sizes(rows).values()) <= 160_000 and len({row.depth for row in rows}) > 1
     assert_split_only_when_oversized(shard_sizes(rows), 160_000)

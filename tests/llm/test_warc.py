@@ -48,13 +48,14 @@ def test_sample_with_copies_and_nulls(spark, sample, tmp_path, as_if_large):
     expected = []
     for page_id, payload in sorted(payloads.items()):
         first = firsts.setdefault(payload, page_id)
-        expected.append((page_id, len(payload), sha1(payload), *(("response", None), ("revisit", first))[first < page_id]))
+        record = ("revisit", first) if first < page_id else ("response", None)
+        expected.append((page_id, len(payload), sha1(payload), *record))
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)).drop("url"), expected)
 
 
 def test_odd_rows_round_trip_and_files_are_plain_warc(spark, tmp_path):
     long_html, site = "<p>ñ</p>" * 500_000, "http://example.org/"
-    rows = [(None, site, FORGED), (3, site, FORGED), (3, site, FORGED), (4, "a b", "x"), (5, "", "x"), (6, site, long_html)]
+    rows = [(None, site, FORGED), *[(3, site, FORGED)] * 2, (4, "a b", "x"), (5, "", "x"), (6, site, long_html)]
     pages, folder = table(spark, PAGES, rows), str(tmp_path / "archive")
     write_archive(pages, folder, datetime(2024, 5, 6, tzinfo=UTC), min_revisit_bytes=2, max_file_bytes=1, block_lines=2)
 
