@@ -43,7 +43,8 @@ def sales_from_star(star: Mapping[str, DataFrame], clean: Tables, *attributes: s
     hot = HotKeys(fact, ID_COLUMNS, star.get(HOT_KEYS))
     dates = star[DIM_DATE.name].select(F.col(DIM_DATE.key).alias("purchase_date_key"), *DATE_ATTRIBUTES)
     # With the month in the join, a filter on any date attribute keeps Spark from opening other months.
-    sales = lookup(fact, with_purchase_month(dates), [PURCHASE_MONTH, "purchase_date_key"], "inner", spread_by=ITEM_KEY)
+    # The calendar has a row per day, however large the fact is, so it is always broadcast.
+    sales = fact.join(F.broadcast(with_purchase_month(dates)), [PURCHASE_MONTH, "purchase_date_key"])
     for dimension in (DIM_SELLER, DIM_PRODUCT, DIM_CUSTOMER):
         sales = sales.where(f"{dimension.key} IS NOT NULL")
         if wanted := [name for name in attributes if name in dimension.columns]:

@@ -4,13 +4,14 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Observation
 
 from martforge.cleaning.jobs import JOBS, removal_accounts, run_cleaning
 from martforge.cleaning.order_items import clean_order_items
 from martforge.cleaning.orders import DURATIONS, TIMELINE_FLAGS, clean_orders
 from martforge.cleaning.parties import clean_customers
 from martforge.cleaning.payments import clean_payments
-from martforge.cleaning.products import ENGLISH_CATEGORY, clean_products, non_positive_sizes
+from martforge.cleaning.products import ENGLISH_CATEGORY, clean_products
 from martforge.cleaning.reviews import clean_reviews
 from martforge.mart import Mart
 from martforge.operators.rules import DataQualityError
@@ -87,7 +88,8 @@ def test_payments_are_keyed_by_the_number_not_its_spelling(spark):
 def test_sizes_come_from_the_category_median_else_the_overall_one(spark):
     rows = zip("abcde", ["Lampa ", "lampa", "lampa", None, "tuch"], [10.0, 20.0, 0.0, 90.0, math.nan])
     products = staged_tuples(spark, "products", *((*row, 1.0, 1.0, 1.0) for row in rows), ("a", "lampa", 1e6))
-    cleaned = clean_products(products, staged_tuples(spark, "categories", (" LAMPA", "lamps"), ("lampa", "lights")))
+    categories, invalid = staged_tuples(spark, "categories", (" LAMPA", "lamps"), ("lampa", "lights")), Observation()
+    cleaned = clean_products(products, categories, invalid)
     assert_same_rows(
         cleaned.select("product_id", ENGLISH_CATEGORY, "product_weight_g", "had_missing_physical_dimension"),
         [
@@ -98,7 +100,7 @@ def test_sizes_come_from_the_category_median_else_the_overall_one(spark):
             ("e", "unknown", 20.0, True),
         ],
     )
-    assert non_positive_sizes(products)["product_weight_g"] == 1
+    assert invalid.get["product_weight_g"] == 1
 
 
 def test_reviews_are_duplicates_only_if_equal_after_cleaning(spark):

@@ -22,6 +22,7 @@ from martforge.warehouse.load import create_warehouse, is_loaded, read_star, ref
 from martforge.warehouse.queries import fact_order_items
 from martforge.warehouse.sales import VIEW_ATTRIBUTES, sales_from_star
 from martforge.warehouse.schema import DIM_DATE, DIM_SELLER, FACT, STAR
+from martforge.warehouse.summaries import DAILY_SALES
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.support.settings import losing_shuffle_files, plan_of
 from tests.support.tables import staged, staged_tuples
@@ -41,7 +42,7 @@ def warehouse(spark, clean, tmp_path_factory):
 
 
 def contents(store: Store) -> dict[str, list[tuple]]:
-    return {name: rows_of(rows) for name, rows in read_star(store).items()}
+    return {name: rows_of(store.read(name)) for name in (*(table.name for table in STAR), DAILY_SALES)}
 
 
 def test_calendar_equals_pythons(spark):
