@@ -1,15 +1,24 @@
-"""Telling documents apart when ids are null or repeated, and joining findings back to them."""
+"""Telling documents apart when ids are null or repeated, and joining findings back to them.
 
-from collections.abc import Callable, Mapping
+Findings concern a minority of a corpus, but one that grows with it, so they are never broadcast. What is
+broadcast is a bit filter of fixed size, which keeps most other documents' texts out of the shuffle.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.operators.combine import quoted
+from martforge.runtime import spill
+
 Store = Callable[[DataFrame], DataFrame]
 
 # ``doc`` is the id, with null after all others; ``version`` separates different texts of one id.
 KEY = ["doc", "version"]
 _LAST_ID = 2**63 - 1
+# The filter has this many words of 64 bits at most. With more findings than bits, it lets most texts through.
+FILTER_WORDS = 2**21
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -26,15 +35,36 @@ def with_findings(
     ``findings`` has one row per key at most. The expressions may refer to both frames, as in
     ``findings["spans"]``; a document without findings sees nulls there.
     """
-    joined = docs.join(findings, _same_key(docs, findings), "left")
     carried = {name.lower(): docs[quoted(name)] for name in docs.columns}
     added = {name: column.alias(name) for name, column in columns.items()}
-    return (joined if keep is None else joined.where(keep)).select(*(carried | added).values())
 
+    def finished(rows: DataFrame, found: DataFrame) -> DataFrame:
+        joined = rows.join(found, _same_key(docs, findings), "left")
+        return (joined if keep is None else joined.where(keep)).select(*(carried | added).values())
+
+    concerned, others = sift(docs, _key(docs)[0], findings.select("doc"))
+    return finished(concerned, findings.hint("merge")).union(finished(others, findings.limit(0)))
+
+
+def sift(rows: DataFrame, value: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``value`` may be in the one column of ``wanted``, and those where it is not."""
 
-def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not in ``findings``."""
-    return docs.join(findings, _same_key(docs, findings), "left_anti")
+    def word_and_bit(of: Column) -> tuple[Column, Column]:
+        position = F.pmod(F.xxhash64(of), F.lit(64 * FILTER_WORDS))
+        return F.shiftright(position, 6), F.call_function("shiftleft", F.expr("1L"), (position % 64).cast("int"))
+
+    word, bit = word_and_bit(wanted[0])
+    words = spill(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = word_and_bit(value)
+    probed = rows.join(F.broadcast(words), word == words["word"], "left")
+    is_set, own = F.zeroifnull(words["bits"]).bitwiseAND(bit) != 0, [rows[quoted(name)] for name in rows.columns]
+    return probed.where(is_set).select(*own), probed.where(~is_set).select(*own)
+
+
+def having(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``keys``; little more than those is shuffled."""
+    candidates, _ = sift(rows, rows[key[0]], keys.select(key[0]))
+    return candidates.join(keys.hint("merge"), list(key), "left_semi")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -45,11 +75,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def quoted(name: str) -> str:
-    """A column name that may hold dots or spaces, in the form that Spark looks up literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _key(docs: DataFrame) -> tuple[Column, Column]:
     return F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST_ID)), F.xxhash64(docs["text"])
 

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.common.documents import KEY, keyed_texts, with_findings, without_findings
+from martforge.llm.common.documents import KEY, keyed_texts, with_findings
 from martforge.llm.common.hashing import sure_hits
 from martforge.runtime import spill, workspace
 
@@ -70,7 +70,8 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, containment: Containmen
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """The rows, unchanged, that ``flag_contaminated`` would not flag."""
-    return without_findings(docs, _contaminated(docs, items, containment))
+    found = _contaminated(docs, items, containment)
+    return with_findings(docs, found, {}, keep=found["containment"].isNull())
 
 
 def _contaminated(docs: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:

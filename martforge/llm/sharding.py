@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from martforge.llm.common.documents import quoted, unused_name
+from martforge.llm.common.documents import unused_name
+from martforge.operators.combine import quoted
 from martforge.runtime import workspace
 
 # The key gives the leading bits and the whole row the rest, so the rows of a hot key can be split too.
