@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.common.components import connected_components
-from martforge.llm.common.documents import Store, quoted, unused_name
+from martforge.llm.common.documents import Store, having, sift, unused_name
 from martforge.llm.near_dedup.sketches import Similarity, link_block, shingle_sets
+from martforge.operators.combine import quoted
 from martforge.operators.dedup import first_per_key, top_per_group
 from martforge.runtime import spill, workspace
 
@@ -44,7 +45,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sketches = store(shingle_sets(docs, similarity.shingle_words, similarity.sketch_size))
         distinct, links = _collapse_equal_sets(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), store)
         members = store(_neighbourhoods(_postings(distinct, similarity, store), store))
-        candidates = docs.select("doc_id", "text").join(members, "doc_id", "left_semi")
+        candidates = having(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), members, ["doc_id"])
         sets = store(first_per_key(shingle_sets(candidates, similarity.shingle_words), _SET, "n_shingles"))
 
         blocks = store(members.groupBy("centre").agg(_block_count(similarity).alias("blocks")))
@@ -65,10 +66,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each group, with all its columns: that with the smallest id, and then the smallest text."""
     groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
     special = spill(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    kept, repeated = docs.join(special, "doc_id", "left_anti"), special.where("kept")
-    if not repeated.isEmpty():
+    concerned, others = sift(docs, docs["doc_id"].cast("long"), special.select("doc_id"))
+    kept = others.unionByName(concerned.join(special.hint("merge"), "doc_id", "left_anti"))
+    if not (repeated := special.where("kept")).isEmpty():
         place = unused_name(docs, "place")
-        first = top_per_group(docs.join(repeated, "doc_id", "left_semi"), ["doc_id"], ["text"], 1, place)
+        first = top_per_group(concerned.join(repeated, "doc_id", "left_semi"), ["doc_id"], ["text"], 1, place)
         kept = kept.unionByName(first.drop(place))
     return kept.select(*map(quoted, docs.columns))
 
