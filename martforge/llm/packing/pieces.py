@@ -1,5 +1,6 @@
 """Tokenizing documents and cutting the long ones into pieces that fit a sequence."""
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -39,11 +40,14 @@ def token_pieces(
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has given this task one core, and each further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = (WordEncoder if by_word else Encoder)(definition.value)
         for batch in batches:
             for rows in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
                 ids = encoder.encode(batch["text"][rows].fill_null(""))
                 yield _cut(batch["doc_id"][rows].cast(pa.int64()), ids, max_length, end_id)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", "text")
     if by_word:
