@@ -137,14 +137,16 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         idf, active, sparse_weights = shared.value
-        weights = np.zeros((FEATURES, len(languages)), np.float32)
-        weights[active] = sparse_weights
+        # Features without weights all share a last row of zeros.
+        weights, row_of = np.pad(sparse_weights, [(0, 1), (0, 0)]), np.full(FEATURES, len(active), np.int32)
+        row_of[active] = np.arange(len(active))
         for texts in batches:
             logits = np.zeros((len(texts), len(languages)))
             for rows in text_slices(texts):
                 cells = tf_idf(count_ngrams(texts[rows], longest_gram), idf)
                 offsets = np.searchsorted(cells.rows, np.arange(rows.stop - rows.start + 1)).tolist()
-                logits[rows] = [cells.values[a:b] @ weights.take(cells.features[a:b], 0) for a, b in pairwise(offsets)]
+                used = row_of[cells.features]
+                logits[rows] = [cells.values[a:b] @ weights.take(used[a:b], axis=0) for a, b in pairwise(offsets)]
             has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
             lang = pc.if_else(has_letter, languages.take(logits.argmax(axis=1)), UNDETERMINED)
             score = pc.if_else(has_letter, softmax(logits).max(axis=1), 0.0)
