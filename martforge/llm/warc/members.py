@@ -12,8 +12,8 @@ _GZIP = 16 + zlib.MAX_WBITS
 class MemberWriter:
     """One new file in a shared folder.
 
-    It gets its name, a digest of its content, only when it is complete. A task that runs twice thus
-    writes the same file twice, and one that dies leaves a hidden file that nothing refers to.
+    It gets its name, a digest of its content, only when it is complete. So a task that runs twice
+    never changes a file that an index points into, and one that dies leaves only a hidden file.
     """
 
     def __init__(self, folder: str, level: int):
