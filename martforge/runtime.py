@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 from pathlib import PurePosixPath
 from typing import TypeVar
 from urllib.parse import urlsplit
@@ -20,6 +19,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The scratch folder that each application has made for itself, by its id and the shared folder.
+_run_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,14 +42,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. What is written there is removed when the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
-
-
-@cache
-def _run_folder(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared}/martforge/run-{uuid.uuid4().hex}"
-    Files(spark).create_temporary_folder(folder)
-    return folder
+    run = spark.sparkContext.applicationId, shared_folder(spark)
+    if run not in _run_folders:
+        folder = f"{run[1]}/martforge/run-{uuid.uuid4().hex}"
+        Files(spark).create_temporary_folder(folder)
+        _run_folders[run] = folder
+    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -107,8 +107,8 @@ def text_types():
         kinds = Counter(map(kind, texts))
         fitting = {"integer": kinds["integer"], "decimal": kinds["integer"] + kinds["decimal"], "time": kinds["time"]}
         needed = (len(texts), 0.95 * len(texts))
-        verdicts = (next((name for name in fitting if fitting[name] >= least), "text") for least in needed)
-        yield *column, *(kinds[name] for name in ("integer", "decimal", "time", "text")), *verdicts
+        types = (next((name for name in fitting if fitting[name] >= least), "text") for least in needed)
+        yield *column, *(kinds[name] for name in ("integer", "decimal", "time", "text")), *types
 
 
 def numeric():
