@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.common.documents import KEY, keyed_texts, with_findings
+from martforge.llm.common.documents import KEY, having, keyed_texts, with_findings
 from martforge.llm.common.hashing import sure_hits
 from martforge.runtime import spill, workspace
 
@@ -82,7 +82,7 @@ def _contaminated(docs: DataFrame, items: DataFrame, containment: Containment) -
 
         wanted = candidates.join(item_sets, "item").select(*KEY, "item", "item_id", "size", "shingles")
         wanted = wanted.withColumn("shingle", F.explode("shingles")).drop("shingles")
-        suspects, words = _at_each_shingle(texts.join(candidates, KEY, "left_semi"), width)
+        suspects, words = _at_each_shingle(having(texts, candidates, KEY), width)
         present = suspects.select(*KEY, F.concat_ws(" ", *words).alias("shingle"))
         return spill(
             wanted.join(present, [*KEY, "shingle"], "left_semi")
