@@ -67,17 +67,14 @@ def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     starts = f"slice(grams, 1, greatest(size(grams) - {min_lines - 1}, 0))"
     window = f"slice(grams, at + 1, {reach + 1})"
     minima = f"transform({starts}, (gram, at) -> at + int(array_position({window}, array_min({window}))) - 1)"
+    position = f"greatest(chosen - {reach}, 0)"
+    context = f"slice(lines, {position} + 1, chosen + {min_lines} - {position})"
+    entry = f"(grams[chosen] AS fingerprint, {position} AS position, {context} AS context)"
+    # Entries are completed before they become rows, or each row would carry a copy of all the text's lines.
     return (
         texts.select(*KEY, F.expr(lines).alias("lines"))
         .withColumn("grams", F.expr(grams))
-        .withColumn("chosen", F.explode(F.array_distinct(F.expr(minima))))
-        .withColumn("position", F.greatest(F.col("chosen") - reach, F.lit(0)))
-        .selectExpr(
-            *KEY,
-            "grams[chosen] AS fingerprint",
-            "position",
-            f"slice(lines, position + 1, chosen + {min_lines} - position) AS context",
-        )
+        .selectExpr(*KEY, f"inline(transform(array_distinct({minima}), chosen -> {entry}))")
     )
 
 

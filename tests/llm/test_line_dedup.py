@@ -59,7 +59,7 @@ def test_odd_rows(spark):
 
 
 def test_texts_of_very_many_lines(spark):
-    lines = words(60_000, "lines")
+    lines = words(300_000, "lines")
     interrupted = [f"changed {at}" if at % 5 == 0 else line for at, line in enumerate(lines)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(interrupted))]
     result = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text")
