@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.common.batches import map_rows
-from martforge.llm.common.documents import Store
+from martforge.llm.common.documents import Store, sift
 from martforge.llm.warc.index import search_index, write_index
 from martforge.llm.warc.members import MemberReader, MemberWriter
 from martforge.llm.warc.records import Page, format_record, parse_record, payload_digest, url_key
@@ -108,7 +108,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 record_type, page, digest, payload, original = parse_record(reader.read(*place))
                 yield *page, record_type, digest, payload, *(original or (None, None))
 
-    places = captures.select("file", "offset", "length").repartition("file", F.expr(f"offset div {READ_BYTES}"))
+    # Left to itself Spark would merge these partitions, as it sees only the places and not the records behind them.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = captures.select("file", "offset", "length").repartition(tasks, "file", F.expr(f"offset div {READ_BYTES}"))
     schema = (
         "page_id long, url string, record_type string, payload_digest string, payload binary, "
         "refers_to long, refers_to_url string"
@@ -130,7 +132,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, store: Store) -> D
         .agg(F.min("page").alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    return payloads.join(repeated, "content", "left").selectExpr(
+    concerned, others = sift(payloads, payloads["content"], repeated.select("content"))
+    return concerned.join(repeated.hint("merge"), "content", "left").unionByName(others, True).selectExpr(
         "page_id",
         "url",
         "payload",
