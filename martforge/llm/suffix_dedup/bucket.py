@@ -84,17 +84,19 @@ class Bucket:
         starts, ends = leads - columns[1::2] + 1, leads - columns[::2] + self._window_bytes
         return zip(rows.tolist(), starts.tolist(), ends.tolist())
 
-    def boundary_prefixes(self) -> Iterator[tuple[int, int]]:
-        """Segment and length of the prefixes whose windows may also lie in another bucket.
+    def boundary_windows(self) -> Iterator[tuple[int, int]]:
+        """Segment and start of one occurrence of each distinct window that may also lie in another bucket.
 
-        From the anchor on, those windows agree with the bucket's first or last suffix.
+        From the anchor on, such a window agrees with the bucket's first or last suffix.
         """
-        lengths = self._leads + self._edge_bytes
-        rows = np.flatnonzero(lengths >= self._window_bytes)
-        return zip(rows.tolist(), lengths[rows].tolist())
+        rows, columns = np.nonzero(self._witnesses())
+        return zip(rows.tolist(), (self._leads[rows] - columns).tolist())
 
-    def boundary_windows(self) -> Iterator[tuple[int, int]]:
-        """Segment and start of one occurrence of each distinct window in those prefixes."""
+    def boundary_prefixes(self) -> Iterator[tuple[int, int]]:
+        """Segment and length of prefixes that together hold all those windows."""
+        rows = np.flatnonzero(self._witnesses().any(axis=1))
+        return zip(rows.tolist(), (self._leads + self._edge_bytes)[rows].tolist())
+
+    def _witnesses(self) -> np.ndarray:
         at_boundary = np.arange(self._repeated.shape[1]) >= self._window_bytes - self._edge_bytes[:, None]
-        rows, columns = np.nonzero(self._first_of_kind & at_boundary)
-        return zip(rows.tolist(), (self._leads[rows] - columns).tolist())
+        return self._first_of_kind & at_boundary

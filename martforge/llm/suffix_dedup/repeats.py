@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.common.batches import map_rows, text_slices
-from martforge.llm.common.documents import KEY, Store, keyed_texts, with_findings
+from martforge.llm.common.documents import KEY, Store, keyed_texts, sift, with_findings
 from martforge.llm.suffix_dedup.anchors import anchor_bytes, find_segments
 from martforge.llm.suffix_dedup.bucket import Bucket
-from martforge.runtime import spill, workspace
+from martforge.runtime import setting, spill, workspace
 
+# Suffixes are long keys, so fewer are sampled for the splitters than Spark would by default.
+SAMPLES_PER_BUCKET = 16
 _SEGMENT = "doc long, version long, start long, end long, lead long, data binary"
 _SPAN = [*KEY, "start", "end"]
 
@@ -51,18 +53,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 8
 def _repeated_spans(texts: DataFrame, window_bytes: int, bucket_bytes: int, store: Store) -> DataFrame:
     """Spans, which may overlap, that together cover all repeated windows."""
 
-    def buckets_for(segments: DataFrame) -> int:
-        (size,) = segments.selectExpr("coalesce(sum(end - start), 1)").first()
-        return math.ceil(size / bucket_bytes)
+    def sort(rows: DataFrame, sized_like: DataFrame, is_last: bool) -> DataFrame:
+        (size,) = sized_like.selectExpr("coalesce(sum(end - start), 1)").first()
+        with setting(rows.sparkSession, "spark.sql.execution.rangeExchange.sampleSizePerPartition", SAMPLES_PER_BUCKET):
+            return store(_sort(rows, math.ceil(size / bucket_bytes), window_bytes, is_last))
 
     segments = store(find_segments(texts, window_bytes))
     periodic = segments.where("repeated_until > 0").select(*KEY, "start", F.col("repeated_until").alias("end"))
     recurring = store(segments.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     suspects = store(segments.join(recurring, "fingerprint", "left_semi").select(*_SPAN, "lead"))
 
-    forwards = store(_sort(_with_bytes(suspects, texts), buckets_for(suspects), window_bytes, is_last=False))
+    forwards = sort(_with_bytes(suspects, texts), suspects, is_last=False)
     mirrored = forwards.where("data IS NOT NULL")
-    backwards = store(_sort(mirrored, buckets_for(mirrored), window_bytes, is_last=True))
+    backwards = sort(mirrored, mirrored, is_last=True)
     # A window comes once at most from each bucket.
     holders = F.count("*").over(Window.partitionBy("data"))
     straddling = backwards.where("data IS NOT NULL").withColumn("holders", holders).where("holders > 1")
@@ -81,7 +84,9 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
                 yield from ((doc, version, start, end, lead, data[start:end]) for start, end, lead in places)
 
     places = segments.groupBy(*KEY).agg(F.collect_set(F.array("start", "end", "lead")).alias("places"))
-    return map_rows(texts.join(places, KEY).select(*KEY, F.col("text").cast("binary"), "places"), cut, _SEGMENT)
+    concerned, _ = sift(texts, texts["doc"], segments.select("doc"))
+    placed = concerned.join(places.hint("merge"), KEY)
+    return map_rows(placed.select(*KEY, F.col("text").cast("binary"), "places"), cut, _SEGMENT)
 
 
 def _sort(segments: DataFrame, buckets: int, window_bytes: int, is_last: bool) -> DataFrame:
