@@ -95,7 +95,7 @@ def update(spark: SparkSession, args: Namespace) -> None:
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Profile the staged tables; store the figures and write an HTML page per table."""
     store = Store(spark, f"{args.folder}/reports")
-    figures = save_report(store, "profile", full_report(ColumnSet.staged(Mart(spark, args.folder).staged)))
+    figures = save_report(store, "profile", full_report(ColumnSet.staged(Mart(spark, args.folder).exported)))
     print(*write_pages(figures, f"{store.folder}/pages/{store.state('profile').load}"), sep="\n")
 
 

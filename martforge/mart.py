@@ -104,6 +104,10 @@ class Mart:
         return list(views)
 
     def open_staged(self, table: str) -> DataFrame:
-        """A staged table as it is now; ``staged`` keeps giving the one it first opened."""
+        """A staged table's declared columns as they are now; ``staged`` keeps giving what it first opened."""
+        return declared_columns(self.exported)(table)
+
+    def exported(self, table: str) -> DataFrame:
+        """A staged table with every column that its export had."""
         staging = self.layers.staging
-        return declared_columns(staging.read)(table) if table in staging else read_raw(self.spark, self.folder, table)
+        return staging.read(table) if table in staging else read_raw(self.spark, self.folder, table)

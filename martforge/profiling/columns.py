@@ -6,6 +6,7 @@ the names are put back on the results. Whatever is broadcast in this package has
 column or pair of columns, however large the tables are.
 """
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
-from martforge.operators.combine import literal_table, union_all
+from martforge.operators.combine import literal_table, quoted, union_all
 from martforge.runtime import materialize
 from martforge.sources.raw import Tables, raw_name
 from martforge.sources.schemas import EXPORTS, business_columns
@@ -60,7 +61,7 @@ class ColumnSet:
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "ColumnSet":
         """All business columns of the tables, which are reported under their keys."""
-        tables = {name: rows.select(*business_columns(rows.columns)) for name, rows in tables.items()}
+        tables = {name: _with_plain_names(rows) for name, rows in tables.items()}
         fields = [(name, field.name, field.dataType) for name, rows in tables.items() for field in rows.schema]
         return cls(tables, tuple(ProfiledColumn(slot, *field) for slot, field in enumerate(fields)))
 
@@ -144,3 +145,14 @@ class ColumnSet:
         """As ``label`` for results with a row per column; a column without one gets a row of nulls."""
         names = self.names() if with_type else self.names().drop("data_type")
         return names.join(F.broadcast(results), SLOT, "left").drop(SLOT)
+
+
+def _with_plain_names(rows: DataFrame) -> DataFrame:
+    """The business columns, with an underscore for every space or sign in a name, and more if two then clash."""
+    plain = {}
+    for name in business_columns(rows.columns):
+        spelling = re.sub(r"\W", "_", name)
+        while spelling.lower() in plain:
+            spelling += "_"
+        plain[spelling.lower()] = f"{quoted(name)} AS {quoted(spelling)}"
+    return rows.selectExpr(*plain.values())

@@ -35,7 +35,7 @@ JOIN_IDS = {"order_items": ["order_id", "product_id", "seller_id"], "customers":
 
 
 def _columns(spark: SparkSession, folder: str, wanted: Wanted = tuple(EXPORTS)) -> ColumnSet:
-    return ColumnSet.staged(Mart(spark, folder).staged, wanted)
+    return ColumnSet.staged(Mart(spark, folder).exported, wanted)
 
 
 def profile_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,12 @@ def raw_name(table: str) -> str:
 
 def declared_columns(staging: Tables) -> Tables:
     """Staged tables without any further columns that their exports brought along."""
-    return lambda table: staging(table).select(*SCHEMAS[table].names)
+
+    def declared(table: str) -> DataFrame:
+        rows, names = staging(table), SCHEMAS[table].names
+        return rows if rows.columns == names else rows.selectExpr(*names)
+
+    return declared
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from martforge.runtime import concurrently, together
 from martforge.sources.raw import Tables
 from martforge.sources.store import Load, NotLoadedError, Store
 from martforge.warehouse.dates import Calendar, build_calendar
-from martforge.warehouse.dimensions import validate_dimension, write_dimension
+from martforge.warehouse.dimensions import LAYOUT, validate_dimension, with_key_block, write_dimension
 from martforge.warehouse.fact import ITEM_INPUTS, ORDER_INPUTS, build_fact, validate_fact, write_fact
 from martforge.warehouse.schema import DIM_DATE, DIMENSIONS, FACT, FOREIGN_KEYS, STAR, WarehouseTable
 from martforge.warehouse.summaries import HOT_KEYS, write_summaries
@@ -36,7 +36,10 @@ def create_warehouse(store: Store, calendar: Calendar | None = None) -> None:
     def create(table: WarehouseTable) -> None:
         if table.name not in store:
             with store.load(only_created=True) as load:
-                load.replace(table.name, table.empty(store.spark))
+                if table is FACT:
+                    write_fact(load, FACT.empty(store.spark))
+                else:
+                    load.replace(table.name, with_key_block(table, table.empty(store.spark)), LAYOUT)
 
     fill_calendar = partial(set_calendar, store, calendar or stored_calendar(store))
     together(store.spark, fill_calendar, *(partial(create, table) for table in (*DIMENSIONS, FACT)))

@@ -114,7 +114,7 @@ def test_full_report_of_empty_tables_says_that_they_are_empty(spark, empty):
 
 def test_any_table_can_be_profiled_and_its_page_escapes_the_values(spark, tmp_path):
     # The markup is made up for the test.
-    notes = spark.createDataFrame([("<script>",), ("<script>",), (None,)], "note string")
+    notes = spark.createDataFrame([("<script>",), ("<script>",), (None,)], ["the buyer's note."])
     (page,) = write_pages(full_report(ColumnSet.of({"notes": notes})), str(tmp_path / "pages"))
     html = (tmp_path / page).read_text(encoding="utf-8")
-    assert "&lt;script&gt;" in html and "<script>" not in html
+    assert "&lt;script&gt;" in html and "<script>" not in html and "the_buyer_s_note_" in html

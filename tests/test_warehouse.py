@@ -15,7 +15,7 @@ from martforge.operators.rules import DataQualityError
 from martforge.quality.links import warehouse_findings
 from martforge.sources.store import NotLoadedError, Store
 from martforge.sql_definitions import sql_named
-from martforge.warehouse import merges
+from martforge.warehouse import dimensions, merges
 from martforge.warehouse.dates import Calendar, build_calendar
 from martforge.warehouse.fact import purchased_between
 from martforge.warehouse.load import create_warehouse, is_loaded, read_star, refresh_warehouse
@@ -196,3 +196,15 @@ def test_a_second_delivery_keeps_existing_keys_and_numbers_new_ids_on(spark, sto
         store.read(DIM_SELLER.name).select("seller_key", "seller_id", "seller_city", "origin"),
         [(1, "m", "Old", "first"), (2, "t", None, "updated"), (3, "a", "New", "inserted"), (4, "z", "New", "inserted")],
     )
+
+
+def test_a_dimension_merge_rewrites_only_the_key_blocks_it_touches(spark, store, monkeypatch):
+    def merge(*ids: str) -> set[Path]:
+        delivery = clean_sellers(staged_tuples(spark, "sellers", *zip(ids)))
+        merges.merge_dimension(store, DIM_SELLER, delivery, strict=True)
+        return set(Path(store.path(DIM_SELLER.name)).glob("*/*.parquet"))
+
+    monkeypatch.setattr(dimensions, "KEYS_PER_BLOCK", 2)
+    create_warehouse(store)
+    assert {file.parent.name for file in merge(*"abcd") ^ merge("a", "e")} == {"key_block=0", "key_block=2"}
+    assert_same_rows(store.read(DIM_SELLER.name).select("seller_key", "seller_id"), enumerate("abcde", start=1))
