@@ -5,6 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
+
+# Spark shares the machine, so the time that an example takes says nothing.
+settings.register_profile("beside-spark", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside-spark")
 
 
 @pytest.fixture(scope="session")
