@@ -6,7 +6,6 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martforge.llm.chat.grammar import ChatTemplate, GrammarError, Turn
 from martforge.llm.common.batches import map_rows

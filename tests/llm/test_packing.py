@@ -1,6 +1,5 @@
 """Token pieces against the tokenizer itself, and packings against their lower bounds."""
 
-import random
 import zlib
 from collections import defaultdict
 from itertools import accumulate
