@@ -6,14 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # The arrays derived from this much text stay in the processor's cache.
 SLICE_BYTES = 2**18
 ROWS_AT_ONCE = 256
-OUTPUT_BYTES = 4 * 2**20
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python batches of ``BATCH_BYTES``, unless the user has chosen a size.
+
+    By default a batch of documents has tens of megabytes, and the buffers that both sides grow for it
+    stay with the executor and its idle workers afterwards.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -51,6 +62,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``transform`` as tuples, which travel to and from it in Arrow batches."""
+    use_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +83,7 @@ def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     for row in rows:
         chunk.append(row)
         size += 256 + sum(len(value) for value in row if isinstance(value, (str, bytes)))
-        if size >= OUTPUT_BYTES:
+        if size >= BATCH_BYTES:
             yield chunk
             chunk, size = [], 0
     if chunk:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.common.batches import text_slices
+from martforge.llm.common.batches import text_slices, use_small_batches
 from martforge.llm.language.features import FEATURES, count_ngrams, tf_idf
 from martforge.llm.language.ftrl import Example, Ftrl, fit_temperature, softmax
 from martforge.operators.dedup import first_per_key, top_per_group
@@ -49,6 +49,7 @@ def train_language_model(
         max_examples: The bound on the sample, shared equally by the languages, each of which gets one
             example at least. Texts are drawn by their hash and used whole; copies count once.
     """
+    use_small_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     sizes = dict(labelled.groupBy("lang").count().collect())
     languages, idf = tuple(sorted(sizes)), _inverse_document_frequencies(labelled, sum(sizes.values()), longest_gram)
@@ -132,6 +133,7 @@ def _vectors(sample: DataFrame, idf: np.ndarray, longest_gram: int) -> list[tupl
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    use_small_batches(docs.sparkSession)
     languages, longest_gram, context = pa.array(model.languages), model.longest_gram, docs.sparkSession.sparkContext
     shared = context.broadcast((model.idf, model.active_features, model.weights / model.temperature))
 

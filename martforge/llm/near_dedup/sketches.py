@@ -12,7 +12,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from martforge.llm.common.batches import offsets_of, run_starts, text_slices
+from martforge.llm.common.batches import offsets_of, run_starts, text_slices, use_small_batches
 from martforge.llm.common.hashing import shingle_hashes, sure_hits
 
 _NO_VALUE = np.iinfo(np.int64).max
@@ -67,6 +67,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int, retain: int | None = None)
                 }
                 yield pa.record_batch(columns)
 
+    use_small_batches(docs.sparkSession)
     schema = "doc_id long, n_shingles long, digest long, digest_rest long, hashes array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 

@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from martforge.llm.common.batches import offsets_of, ranges, text_slices
+from martforge.llm.common.batches import BATCH_BYTES, offsets_of, ranges, text_slices, use_small_batches
 from martforge.operators.skew import estimated_bytes
 
-TEXT_BYTES_AT_ONCE = 4 * 2**20
+# A little over a batch, so that a batch is normally taken whole.
+TEXT_BYTES_AT_ONCE = BATCH_BYTES * 5 // 4
 MAX_REMEMBERED_BYTES = 48 * 2**20
 # Small partitions are joined up to this size, so that a task meets the same words often enough.
 TASK_BYTES = 128 * 2**20
@@ -36,6 +37,7 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive.")
+    use_small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martforge.llm.common.batches import run_starts, text_bytes
+from martforge.llm.common.batches import run_starts, text_bytes, use_small_batches
 from martforge.llm.common.hashing import GOLDEN, LOW_BYTES, eight_bytes_at, span_hashes
 
 WINDOWS_AT_ONCE = 2**16
@@ -41,6 +41,7 @@ def find_segments(texts: DataFrame, window_bytes: int) -> DataFrame:
                 rows = found.pop("row")
                 yield pa.record_batch({"doc": batch["doc"].take(rows), "version": batch["version"].take(rows), **found})
 
+    use_small_batches(texts.sparkSession)
     schema = "doc long, version long, start long, end long, lead long, repeated_until long, fingerprint long"
     return texts.mapInArrow(run, schema)
 
