@@ -10,28 +10,41 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``node`` and the smallest node it can reach, ``root``, for all nodes but the roots themselves.
 
     ``links`` has two integer columns. In each round every node takes its smallest neighbour as its
-    parent and then moves up to its grandparent, while its other links move to the parents of their
-    ends (Liu and Tarjan, 2019). Links never multiply, a chain halves in each round, and a node with
-    very many links is met only in a partial aggregate and in joins that Spark can split.
+    parent. A leaf, which has no other neighbour, is set aside. Any other node moves up to its grandparent,
+    and its other links move to the parents of their ends (Liu and Tarjan, 2019). Links never multiply, a
+    chain halves in each round, and a node with very many links is met only in a partial aggregate and in
+    joins that Spark can split. In the end the leaves take their parents' roots, the latest first.
     """
-    links = store(_downward(links))
+    leaves, links = [], _downward(links)
     while True:
-        parents = store(links.groupBy("node").agg(F.min("other").alias("parent")))
+        links = store(links)
+        nodes = store(_parents(links))
+        leaves.append(nodes.where("is_leaf").select("node", "parent"))
+        parents = nodes.where("NOT is_leaf").select("node", "parent")
+        if parents.isEmpty():
+            break
         above = parents.toDF("other", "above")
-        raised = (
-            parents.toDF("node", "other")
-            .join(above, "other", "left")
-            .select("node", F.coalesce("above", "other").alias("other"), F.isnotnull("above").alias("moved"))
-        )
-        handed_up = _downward(
-            links.join(parents, "node")
-            .where("other != parent")
-            .join(above, "other", "left")
-            .select("parent", F.coalesce("above", "other"))
-        )
-        links = store(raised.union(handed_up.withColumn("moved", F.lit(True))))
-        if links.where("moved").isEmpty():
-            return parents.toDF("node", "root")
+        raised = parents.toDF("node", "other")
+        handed_up = links.join(parents, "node").where("other != parent").select("parent", "other")
+        moving = raised.union(handed_up).join(above, "other", "left")
+        links = _downward(moving.select("node", F.coalesce("above", "other")))
+
+    roots = leaves.pop()
+    while leaves:
+        known = store(roots).toDF("parent", "root")
+        attached = leaves.pop().join(known, "parent", "left")
+        roots = attached.selectExpr("node", "coalesce(root, parent) AS root").union(known)
+    return roots.toDF("node", "root")
+
+
+def _parents(links: DataFrame) -> DataFrame:
+    """Each node that has a smaller neighbour, with the smallest, and whether that is its only neighbour."""
+    return (
+        links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        .groupBy("node")
+        .agg(F.min("other").alias("parent"), F.expr("min(other) = max(other) AS is_leaf"))
+        .where("parent < node")
+    )
 
 
 def _downward(links: DataFrame) -> DataFrame:

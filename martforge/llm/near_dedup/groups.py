@@ -48,8 +48,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         candidates = having(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), members, ["doc_id"])
         sets = store(first_per_key(shingle_sets(candidates, similarity.shingle_words), _SET, "n_shingles"))
 
-        blocks = store(members.groupBy("centre").agg(_block_count(similarity).alias("blocks")))
-        compared = store(_compare(_own_blocks(members, blocks).join(sets, "doc_id"), similarity))
+        compared = store(_compare(_own_blocks(members, similarity, store).join(sets, "doc_id"), similarity))
         links = links.union(compared.select("doc_id", "label"))
         unsettled = store(compared.where("is_stray AND is_split").select("centre").distinct())
         if not unsettled.isEmpty():
@@ -115,10 +114,11 @@ def _block_count(similarity: Similarity, among: str = "true") -> Column:
     return F.ceil(F.sum(F.when(F.expr(among), F.least(weight, F.lit(0.5))).otherwise(0)))
 
 
-def _own_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
+def _own_blocks(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each member in one block of its neighbourhood, and the centre in all of them."""
+    crowded = store(members.groupBy("centre").agg(_block_count(similarity).alias("blocks")).where("blocks > 1"))
     rows = F.expr("if(doc_id = centre, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))")
-    placed = members.join(blocks, "centre").withColumn("row", F.explode(rows))
+    placed = members.join(crowded, "centre", "left").fillna(1, "blocks").withColumn("row", F.explode(rows))
     return placed.selectExpr("centre", "row", "row AS column", "doc_id", "true AS is_probe", "blocks > 1 AS is_split")
 
 

@@ -50,3 +50,14 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, shuffle):
     with workspace(spark, "test") as store:
         found = dict(connected_components(table(spark, "a long, b long", links), store).collect())
     assert found == {node: min(part) for part in (chain, star, ring) for node in part if node != min(part)}
+
+
+def test_components_of_a_sparse_random_graph(spark, as_if_large):
+    generator = random.Random(2)
+    links, roots = [generator.choices(range(400), k=2) for _ in range(260)], list(range(400))
+    for a, b in links:
+        low, high = sorted([roots[a], roots[b]])
+        roots = [low if root == high else root for root in roots]
+    with workspace(spark, "test") as store:
+        found = sorted(map(tuple, connected_components(table(spark, "a long, b long", links), store).collect()))
+    assert found == [(node, root) for node, root in enumerate(roots) if node != root]
