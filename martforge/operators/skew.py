@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
@@ -20,7 +20,7 @@ class HotKeys:
 
     Args:
         expected: Columns that will be asked about, so that one scan finds the hot keys of all.
-        saved: An earlier result of ``hot_key_shares`` for those columns, which makes any scan needless.
+        saved: An earlier result of ``commonest_keys`` for those columns, which makes any scan needless.
     """
 
     def __init__(self, rows: DataFrame, expected: Sequence[str] = (), saved: DataFrame | None = None):
@@ -42,22 +42,23 @@ class HotKeys:
 
     def _find(self, names: Sequence[str]) -> dict[str, dict[int, float]]:
         is_saved = self._saved is not None and names is self._expected
-        shares = self._saved if is_saved else hot_key_shares(self._rows, [name.split(",") for name in names])
-        found, partitions = {name: {} for name in names}, _sql_settings(self._rows).numShufflePartitions()
-        for name, key_hash, share in shares.collect():
-            if share * partitions > 0.5:
-                found[name][key_hash] = share * partitions
+        counted = self._saved if is_saved else commonest_keys(self._rows, [name.split(",") for name in names])
+        counts, found = counted.collect(), {name: {} for name in names}
+        per_partition = max((count for *_, count in counts), default=0) / shuffle_partitions(self._rows)
+        for name, key_hash, count in counts:
+            if name and count > per_partition / 2:
+                found[name][key_hash] = count / per_partition
         return found
 
 
-def hot_key_shares(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """For several keys, from one sample: the ``key``'s columns, and the ``hash`` and ``share`` of each hot value.
+def commonest_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """For several keys, from one sample: the ``key``'s columns, and the ``hash`` and ``count`` of its commonest values.
 
-    Fewer than two values per partition can each fill half of one, which bounds the result.
+    The row with an empty ``key`` counts the whole sample. Fewer than two values per partition can each
+    fill half of one, so all hot ones are among these.
     """
-    partitions = _sql_settings(rows).numShufflePartitions()
+    partitions = shuffle_partitions(rows)
     fraction = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1)
-    # The entry without a name counts the sample itself.
     entries = ["'', 0L", *(f"'{','.join(key)}', xxhash64({','.join(key)})" for key in keys)]
     return (
         rows.sample(min(1.0, max(MIN_SAMPLE_FRACTION, fraction)), seed=0)
@@ -67,8 +68,6 @@ def hot_key_shares(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
         .where(f"count >= {MIN_SAMPLED_ROWS}")
         .orderBy(F.desc("count"))
         .limit(2 * partitions * len(keys) + 1)
-        .select("key", "hash", (F.col("count") / F.max("count").over(Window.partitionBy(F.lit(0)))).alias("share"))
-        .where(f"key != '' AND share * {partitions} > 0.5")
     )
 
 
@@ -82,6 +81,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return _sql_settings(rows).numShufflePartitions()
+
+
 def _sql_settings(rows: DataFrame):
     """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
     return rows.sparkSession._jsparkSession.sessionState().conf()

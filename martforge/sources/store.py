@@ -20,12 +20,14 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martforge.operators.skew import estimated_bytes, shuffle_partitions
 from martforge.runtime import scratch_folder
 from martforge.sources.files import Files
 
 # Appended files under this size are merged, once, when this many have gathered.
 SMALL_FILE_BYTES = 32 * 2**20
 MAX_SMALL_FILES = 128
+REWRITE_BYTES_PER_TASK = 256 * 2**20
 ABANDONED_AFTER_SECONDS = 7 * 86_400
 _STATE, _MOVES = "_table.json", "_moves.json"
 _locks: dict[str, threading.RLock] = {}
@@ -209,12 +211,13 @@ class Load:
             partitions: Where the rows go and where their old versions lie, if that is not the same.
             layout: That of the table if it does not exist yet.
         """
-        if (state := self.store.state(table)) is None:
-            return self.replace(table, _in_ranges(rows, layout, key), layout)
-        if not (column := state.layout.partition_by):
+        state = self.store.state(table)
+        if not (column := (state.layout if state else layout).partition_by):
             partitions = None
         elif partitions is None:
             partitions = [value for (value,) in rows.select(column).distinct().collect()]
+        if state is None:
+            return self.replace(table, _in_ranges(rows, [*layout.order, *key], [rows], len(partitions or ())), layout)
         stored = self.store.read(table, partitions)
         merged = stored.join(rows, list(key), "left_anti").unionByName(rows.select(*stored.columns))
         if not column:
@@ -222,7 +225,8 @@ class Load:
 
         replaced = _partition_folders(self.store, table, state, partitions)
         small_files = [name for name in state.small_files if name.partition("/")[0] not in replaced]
-        written = self._write(table, _in_ranges(merged, state.layout, key), replace(state, small_files=small_files))
+        ranged = _in_ranges(merged, [*state.layout.order, *key], [stored, rows], len(partitions))
+        written = self._write(table, ranged, replace(state, small_files=small_files))
         self._partial_moves[table] = (replaced, [name for name in self._written_names(table) if "=" in name])
         return written
 
@@ -230,7 +234,7 @@ class Load:
         """Rewrite the small files that appends have left since this was last done, in the table's order."""
         state = self.store.state(table)
         rows = _scan(self.store.spark, self.store.path(table), state, state.small_files)
-        ordered = _in_ranges(rows, state.layout) if state.layout.order else rows.hint("rebalance")
+        ordered = _in_ranges(rows, state.layout.order, [rows]) if state.layout.order else rows.hint("rebalance")
         self._write(table, ordered, replace(state, small_files=()))
         self._partial_moves[table] = (state.small_files, list(self._written_files(table)))
 
@@ -282,9 +286,11 @@ def scratch_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, scratch_folder(spark, label))
 
 
-def _in_ranges(rows: DataFrame, layout: Layout, key: Sequence[str] = ()) -> DataFrame:
-    """Even ranges of the layout's order, so that a large partition is written by many tasks and a small by one."""
-    return rows.repartitionByRange(*dict.fromkeys([*layout.order, *key]))
+def _in_ranges(rows: DataFrame, order: Sequence[str], sources: Sequence[DataFrame], folders: int = 1) -> DataFrame:
+    """Even ranges, so that a large partition is written by many tasks and many small ones side by side."""
+    by_size = sum(map(estimated_bytes, sources)) // REWRITE_BYTES_PER_TASK + 1
+    tasks = max(by_size, min(folders, rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.repartitionByRange(min(tasks, shuffle_partitions(rows)), *dict.fromkeys(order))
 
 
 def _partition_folders(store: Store, table: str, state: TableState, partitions: Collection[int]) -> list[str]:

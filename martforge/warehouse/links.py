@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martforge.cleaning import order_items, orders, parties, products
 from martforge.cleaning.order_items import ITEM_KEY
 from martforge.operators.lookup import lookup
-from martforge.operators.skew import HotKeys
+from martforge.operators.skew import HotKeys, fits_broadcast
 from martforge.runtime import together
 from martforge.sources.raw import Tables
 from martforge.sources.schemas import SOURCE_ROW
@@ -48,7 +48,8 @@ def linked_items(staging: Tables, plan_orders: Callable[[], DataFrame], how: str
     Planning either side may wait for samples of hot keys, so ``plan_orders`` is called alongside.
     """
     staged = staging("order_items")
-    hot = HotKeys(staged, ITEM_LINKS)
+    # While even the products can be broadcast, only orders need a look for hot keys.
+    hot = HotKeys(staged, () if fits_broadcast(staging("products")) else ITEM_LINKS)
 
     def plan_items() -> DataFrame:
         with_sellers = _with_member(order_items.SCREEN.usable(staged), staging, DIM_SELLER, attributes, hot)

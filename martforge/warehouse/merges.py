@@ -17,6 +17,7 @@ from martforge.operators.combine import distinct_elements
 from martforge.operators.lookup import lookup, narrowed_to
 from martforge.operators.ordering import number_rows
 from martforge.operators.rules import Validation
+from martforge.operators.skew import shuffle_partitions
 from martforge.runtime import materialize, spill, together
 from martforge.sources.store import Layout, Load, Store
 from martforge.warehouse import dimensions
@@ -38,8 +39,11 @@ def with_order_history(orders: DataFrame) -> DataFrame:
 
 def store_for_merging(store: Store, table: str, orders: DataFrame, **note) -> None:
     """Replace a table by clean orders with their history columns, in a folder per purchase month."""
+    # Every month is shared out over an eighth of the tasks: a busy one is split, and none is scattered over all.
+    tasks = shuffle_partitions(orders)
+    share = F.pmod(F.xxhash64("order_id"), F.lit(max(tasks // 8, 1)))
     with store.load(**note) as load:
-        load.replace(table, with_order_history(orders).hint("rebalance", PURCHASE_MONTH), ORDER_LAYOUT)
+        load.replace(table, with_order_history(orders).repartition(tasks, PURCHASE_MONTH, share), ORDER_LAYOUT)
 
 
 def mergeable_orders(store: Store, table: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.skew import hot_key_shares
+from martforge.operators.skew import commonest_keys
 from martforge.runtime import together
 from martforge.sources.store import Load
 from martforge.warehouse.dates import Calendar
@@ -20,7 +20,7 @@ def write_summaries(load: Load, fact: DataFrame) -> None:
     together(
         fact.sparkSession,
         lambda: load.replace(DAILY_SALES, _totals_per_day(fact)),
-        lambda: load.replace(HOT_KEYS, hot_key_shares(fact, [[name] for name in ID_COLUMNS])),
+        lambda: load.replace(HOT_KEYS, commonest_keys(fact, [[name] for name in ID_COLUMNS])),
     )
 
 
