@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.common.documents import Store
+from martforge.llm.common.documents import Workspace
 
 
-def connected_components(links: DataFrame, store: Store) -> DataFrame:
+def connected_components(links: DataFrame, store: Workspace) -> DataFrame:
     """``node`` and the smallest node it can reach, ``root``, for all nodes but the roots themselves.
 
     ``links`` has two integer columns. In each round every node takes its smallest neighbour as its

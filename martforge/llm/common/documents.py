@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from martforge.operators.combine import quoted
 from martforge.runtime import spill
 
-Store = Callable[[DataFrame], DataFrame]
+# What ``runtime.workspace`` gives: it stores rows until the operator ends, and returns them as stored.
+Workspace = Callable[[DataFrame], DataFrame]
 
 # ``doc`` is the id, with null after all others; ``version`` separates different texts of one id.
 KEY = ["doc", "version"]

@@ -9,7 +9,7 @@ only to the earliest position that extends the same way. However common a run is
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.common.documents import KEY, Store, keyed_texts, with_findings
+from martforge.llm.common.documents import KEY, Workspace, keyed_texts, with_findings
 from martforge.runtime import spill, workspace
 
 
@@ -89,7 +89,7 @@ def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _later_passages(passages: DataFrame, min_lines: int, store: Store) -> DataFrame:
+def _later_passages(passages: DataFrame, min_lines: int, store: Workspace) -> DataFrame:
     """The passages that begin after the end of their earliest copy."""
     end = F.struct(*KEY, (F.col("position") + min_lines).alias("position"))
     earliest = store(passages.groupBy("passage").agg(F.min(end).alias("earliest_end")))

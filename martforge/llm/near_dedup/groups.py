@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.common.components import connected_components
-from martforge.llm.common.documents import Store, having, sift, unused_name
+from martforge.llm.common.documents import Workspace, having, sift, unused_name
 from martforge.llm.near_dedup.sketches import Similarity, link_block, shingle_sets
 from martforge.operators.combine import quoted
 from martforge.operators.dedup import first_per_key, top_per_group
@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select(*map(quoted, docs.columns))
 
 
-def _collapse_equal_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+def _collapse_equal_sets(sketches: DataFrame, store: Workspace) -> tuple[DataFrame, DataFrame]:
     """One sketch per distinct set, and a link to its document from every other that has the set."""
     digest = ["digest", "digest_rest"]
     distinct = store(first_per_key(sketches, digest, "doc_id"))
@@ -82,7 +82,7 @@ def _collapse_equal_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame,
     return distinct, sketches.join(firsts, digest).select("doc_id", "label")
 
 
-def _postings(sketches: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _postings(sketches: DataFrame, similarity: Similarity, store: Workspace) -> DataFrame:
     """The entries of the inverted lists.
 
     Two sketches that share n values still share the rarest of them after each drops its n - 1 commonest.
@@ -100,7 +100,7 @@ def _postings(sketches: DataFrame, similarity: Similarity, store: Store) -> Data
     )
 
 
-def _neighbourhoods(postings: DataFrame, store: Store) -> DataFrame:
+def _neighbourhoods(postings: DataFrame, store: Workspace) -> DataFrame:
     """The members of each centre's lists. The centre of a list is the member that overlaps others most."""
     lists = postings.groupBy("value").agg(
         F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"), F.count("*").alias("entries")
@@ -114,7 +114,7 @@ def _block_count(similarity: Similarity, among: str = "true") -> Column:
     return F.ceil(F.sum(F.when(F.expr(among), F.least(weight, F.lit(0.5))).otherwise(0)))
 
 
-def _own_blocks(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _own_blocks(members: DataFrame, similarity: Similarity, store: Workspace) -> DataFrame:
     """Each member in one block of its neighbourhood, and the centre in all of them."""
     crowded = store(members.groupBy("centre").agg(_block_count(similarity).alias("blocks")).where("blocks > 1"))
     rows = F.expr("if(doc_id = centre, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))")
@@ -141,7 +141,7 @@ def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity)
     return members.join(loners, _SET, "left_anti")
 
 
-def _stray_tiles(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _stray_tiles(members: DataFrame, similarity: Similarity, store: Workspace) -> DataFrame:
     """A tile for each block of strays, its row, with each block from that one on, its column."""
     strays, rest = _block_count(similarity, "is_stray"), _block_count(similarity, "NOT is_stray")
     blocks = store(members.groupBy("centre").agg(strays.alias("strays"), rest.alias("rest")).where("strays > 0"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.common.batches import map_rows, text_slices
-from martforge.llm.common.documents import KEY, Store, keyed_texts, sift, with_findings
+from martforge.llm.common.documents import KEY, Workspace, keyed_texts, sift, with_findings
 from martforge.llm.suffix_dedup.anchors import anchor_bytes, find_segments
 from martforge.llm.suffix_dedup.bucket import Bucket
 from martforge.runtime import setting, spill, workspace
@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 8
     return with_findings(docs, found, {"removed_spans": spans, "kept_bytes": kept_bytes})
 
 
-def _repeated_spans(texts: DataFrame, window_bytes: int, bucket_bytes: int, store: Store) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window_bytes: int, bucket_bytes: int, store: Workspace) -> DataFrame:
     """Spans, which may overlap, that together cover all repeated windows."""
 
     def sort(rows: DataFrame, sized_like: DataFrame, is_last: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.common.batches import map_rows
-from martforge.llm.common.documents import Store, sift
+from martforge.llm.common.documents import Workspace, sift
 from martforge.llm.warc.index import search_index, write_index
 from martforge.llm.warc.members import MemberReader, MemberWriter
 from martforge.llm.warc.records import Page, format_record, parse_record, payload_digest, url_key
@@ -118,7 +118,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     return map_rows(places.sortWithinPartitions("file", "offset"), read, schema)
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int, store: Store) -> DataFrame:
+def _with_originals(pages: DataFrame, min_revisit_bytes: int, store: Workspace) -> DataFrame:
     """Each page with its payload, whether it is a revisit, and the id and URL of the page it repeats."""
     # SHA-1 collisions can be made on purpose, so equality is not left to the digest in the records.
     payloads = (
