@@ -65,10 +65,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = pa.uint16() if max(self._tokenizer.get_vocab().values()) < 2**16 else pa.uint32()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A list of ids for each text."""
-        parts = [pa.array([], pa.list_(pa.uint32()))]
+        parts = [pa.array([], pa.list_(self._id_type))]
         for rows in text_slices(texts):
             encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
@@ -108,7 +109,7 @@ class WordEncoder(Encoder):
 
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, max_length: int, end_id: int) -> pa.RecordBatch:
     offsets = ids.offsets.to_numpy().astype(np.int64)
-    tokens = np.insert(ids.values.to_numpy(), offsets[1:], end_id).astype(_ID, copy=False)
+    tokens = np.insert(ids.values.to_numpy().astype(_ID), offsets[1:], end_id)
     sizes = np.diff(offsets) + 1
     counts = -(-sizes // max_length)
     owners, pieces = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
