@@ -67,6 +67,13 @@ class Directory:
             rows = rows.withColumn("shard", F.coalesce("shard", found)).drop(slot, found)
         return rows.drop(hashed)
 
+    def partition(self, assigned: DataFrame) -> DataFrame:
+        """Give each shard a partition to itself. Hashing the names would pile several shards on one task."""
+        number, names = unused_name(assigned, "number"), [bucket.name for bucket in self.buckets]
+        numbers = pa.table({"shard": names, number: pa.array(range(len(names)), pa.int32())})
+        numbered = assigned.join(F.broadcast(assigned.sparkSession.createDataFrame(numbers)), "shard")
+        return numbered.repartitionById(len(names), F.col(number)).select(*map(quoted, assigned.columns))
+
 
 def assign_shards(rows: DataFrame, key: Sequence[str], max_bytes: int = 256 * 2**20) -> DataFrame:
     """Add ``n_bytes``, the row's uncompressed size, and ``shard``, such that no shard exceeds ``max_bytes``.
@@ -75,6 +82,23 @@ def assign_shards(rows: DataFrame, key: Sequence[str], max_bytes: int = 256 * 2*
     key like any other. The one exception to the limit is a row that exceeds it alone or together with its
     exact copies, which no hash can separate: it gets a shard to itself.
     """
+    return _assign(rows, key, max_bytes)[0]
+
+
+def partition_shards(rows: DataFrame, key: Sequence[str], max_bytes: int = 256 * 2**20) -> DataFrame:
+    """As ``assign_shards``, with one partition per shard, so that the byte limit also bounds a task's work."""
+    assigned, directory = _assign(rows, key, max_bytes)
+    return directory.partition(assigned)
+
+
+def write_shards(rows: DataFrame, folder: str, key: Sequence[str], max_bytes: int = 256 * 2**20) -> DataFrame:
+    """Write each shard as one Parquet file, in ``shard=<name>`` under a new folder, and return them read back."""
+    shards = partition_shards(rows, key, max_bytes)
+    shards.write.partitionBy("shard").parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(shards.schema).parquet(folder)
+
+
+def _assign(rows: DataFrame, key: Sequence[str], max_bytes: int) -> tuple[DataFrame, Directory]:
     rows = rows.drop("n_bytes", "shard")
     values = {field.name: F.col(quoted(field.name)) for field in rows.schema}
     sizes = []
@@ -90,14 +114,7 @@ def assign_shards(rows: DataFrame, key: Sequence[str], max_bytes: int = 256 * 2*
     row_hash, sized = F.shiftleft(key_hash, ROW_BITS) + rest, rows.withColumn("n_bytes", sum(sizes))
     with workspace(rows.sparkSession, "sharding") as store:
         directory = build_directory(store(sized.select(row_hash.alias("hash"), "n_bytes")), max_bytes)
-    return directory.assign(sized, row_hash)
-
-
-def write_shards(rows: DataFrame, folder: str, key: Sequence[str], max_bytes: int = 256 * 2**20) -> DataFrame:
-    """Write each shard as one Parquet file, in ``shard=<name>`` under a new folder, and return them read back."""
-    assigned = assign_shards(rows, key, max_bytes)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(assigned.schema).parquet(folder)
+    return directory.assign(sized, row_hash), directory
 
 
 def build_directory(sizes: DataFrame, max_bytes: int) -> Directory:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from martforge.llm import queries
-from martforge.llm.sharding import KEY_BITS, assign_shards, write_shards
+from martforge.llm.sharding import KEY_BITS, assign_shards, partition_shards, write_shards
 from tests.llm.corpus import documents, prose, table
 from tests.support.compare import assert_same_rows
 
@@ -45,6 +45,14 @@ def test_a_hot_key_is_split_and_growth_only_extends_shard_names(spark, as_if_lar
     assert all(shard_of[row.text].startswith(row.shard) for row in before)
 
 
+def test_every_shard_is_the_work_of_one_task_that_has_no_other(spark):
+    docs = documents(spark, [(seed, prose(20, seed)) for seed in range(300)]).selectExpr("doc_id", "text AS number")
+    shards = partition_shards(docs, ["doc_id"], 3_000)
+    assert_same_rows(shards, assign_shards(docs, ["doc_id"], 3_000))
+    names, tasks = zip(*set(shards.selectExpr("shard", "spark_partition_id()").collect()))
+    assert len(set(names)) == len(set(tasks)) == len(names) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_rows_that_no_hash_can_separate_get_a_shard_to_themselves(spark, tmp_path):
     rows = [(1, "x" * 1_000_000), *[(2, "copy")] * 50, (3, None), (4, ""), (4, "same id")]
     docs = documents(spark, rows)
