@@ -2,13 +2,19 @@
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martforge.llm.chat.grammar import ChatTemplate, GrammarError, Turn
 from martforge.llm.common.batches import map_rows
+from martforge.runtime import spill
+
+_ORDER = ["conv_id", "section", "part"]
+_PART = "section long, part long, formatted string, loss_spans array<struct<start long, end long>>"
+_AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def format_chats(
@@ -22,8 +28,9 @@ def format_chats(
     Returns ``conv_id``, ``section``, ``part``, the ``formatted`` text and its ``loss_spans``: ``start`` and
     ``end`` in code points of each text of a role in ``loss_roles``, as the parser found them.
 
-    A conversation is its rows joined in the order of section and part. Most have one row. A section spans
-    ``section_turns`` turn numbers and a part that many turns, so a huge conversation spreads over tasks.
+    A conversation is its rows joined in the order of section and part. A section spans ``section_turns``
+    turn numbers and a part that many turns, so a huge conversation spreads over tasks. Most are a single
+    part of section 0, which a last column, ``is_whole``, tells.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text, and a
     repeated row is a further turn. Rows without a conversation id form one conversation.
@@ -31,28 +38,38 @@ def format_chats(
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, section), in_section in groupby(rows, itemgetter(0, 1)):
-            for part, numbered in groupby(enumerate(in_section), lambda entry: entry[0] // section_turns):
+            *_, first_role, _ = first = next(in_section)
+            is_whole = section == 0 and first_role is not None
+            spoken = in_section if first_role is None else chain([first], in_section)
+            for part, numbered in groupby(enumerate(spoken), lambda entry: entry[0] // section_turns):
                 source = [Turn(role, text) for _, (*_, role, text) in numbered]
                 formatted = template.render(source)
                 parsed = template.parse(formatted)
                 if [entry.turn for entry in parsed] != source:
                     raise GrammarError(f"Conversation {conv_id} does not read back as it was written.")
                 spans = [(start, end) for turn, start, end in parsed if turn.role in loss_roles]
-                yield conv_id, section, part, formatted, spans
-
+                yield conv_id, section, part, formatted, spans, is_whole
+
+    sectioned = turns.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        f"coalesce(turn div {section_turns}, {2**63 - 1}) AS section",
+        "turn",
+        "coalesce(role, '') AS role",
+        "coalesce(text, '') AS text",
+    )
+    # A row without turn or role sorts first in section 0, and gives notice that there are further parts.
+    notices = (
+        sectioned.groupBy("conv_id")
+        .agg(F.expr(f"bool_or(section != 0) OR count(*) > {section_turns} AS is_split"))
+        .where("is_split")
+        .selectExpr("conv_id", "0L AS section")
+    )
     ordered = (
-        turns.selectExpr(
-            "bigint(conv_id) AS conv_id",
-            f"coalesce(turn div {section_turns}, {2**63 - 1}) AS section",
-            "turn",
-            "coalesce(role, '') AS role",
-            "coalesce(text, '') AS text",
-        )
+        sectioned.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
-    schema = "conv_id long, section long, part long, formatted string, loss_spans array<struct<start long, end long>>"
-    return map_rows(ordered, render, schema)
+    return map_rows(ordered, render, f"conv_id long, {_PART}, is_whole boolean")
 
 
 def parse_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -70,8 +87,9 @@ def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     """Per conversation, counts and SHA-256 digests of what a reader of the formatted text gets.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss spans. A digest has to be taken in order, so a
-    conversation's parts stream through one task, one at a time.
+    ``loss_sha256`` cover the unescaped text under the loss spans. A whole conversation is read where
+    it lies. Only the parts of the others are shuffled: a digest has to be taken in order, so they stream
+    through one task, one at a time.
     """
 
     def audit(parts: Iterable[tuple]) -> tuple:
@@ -86,12 +104,15 @@ def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
             loss_chars, formatted_chars = loss_chars + len(learned), formatted_chars + len(formatted)
         return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
 
+    def audit_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for is_whole, conv_id, *part in rows:
+            yield (conv_id, audit([part]), *[None] * len(part)) if is_whole else (conv_id, None, *part)
+
     def audit_each(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((conv_id, *audit(parts)) for conv_id, parts in groupby(rows, itemgetter(0)))
 
-    order = ["conv_id", "section", "part"]
-    ordered = chats.select(*order, "formatted", "loss_spans").repartition("conv_id").sortWithinPartitions(*order)
-    schema = (
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
-    return map_rows(ordered, audit_each, schema)
+    parts = chats.select("is_whole", *_ORDER, "formatted", "loss_spans")
+    read = spill(map_rows(parts, audit_whole, f"conv_id long, audit struct<{_AUDIT}>, {_PART}"))
+    split = read.where("audit IS NULL").drop("audit").repartition("conv_id").sortWithinPartitions(*_ORDER)
+    whole = read.where("audit IS NOT NULL").select("conv_id", "audit.*")
+    return whole.union(map_rows(split, audit_each, f"conv_id long, {_AUDIT}"))

@@ -70,5 +70,14 @@ def test_a_huge_conversation_spreads_over_tasks_and_keeps_its_order(spark, as_if
     assert [(row.role, row.text) for row in sorted(parse_chats(chats).collect())] == [row[2:] for row in rows]
 
 
+def test_whole_and_split_conversations_are_told_apart_and_read_back_alike(spark):
+    numbers = {1: [0, 1, 2, 3], 2: [0, 1, 2, 3, 4], 3: [0, 0, 1, 1, 1], 4: [9], 5: [0, None], None: [0, 40]}
+    rows = [(conv_id, turn, "assistant", f"{turn}</turn>") for conv_id, turns in numbers.items() for turn in turns]
+    short, long = (format_chats(table(spark, TURNS, rows), section_turns=size) for size in (4, 64))
+    assert_same_rows(short.where("is_whole").select("conv_id"), [(1,)])
+    assert_same_rows(long.where("NOT is_whole").select("conv_id"), [(5,), (5,)])
+    assert_same_rows(audit_chats(short), audit_chats(long))
+
+
 def test_empty_table(spark):
     assert audit_chats(format_chats(table(spark, TURNS, []))).count() == 0
