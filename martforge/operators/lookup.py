@@ -24,6 +24,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     hot: HotKeys | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key.
 
@@ -38,9 +39,11 @@ def lookup(
             random number, so a task that is run again sends each row to the same place.
         hot: The hot keys of a cheaper table with about the key frequencies of ``rows``, such as
             the scan they come from. By default ``rows`` themselves are sampled.
+        sized_like: The table that ``table`` was derived from without gaining rows or width. Spark
+            estimates a join by the product of its sides, which makes even a small one seem huge.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if fits_broadcast(table):
+    if (sized_like is not None and fits_broadcast(sized_like)) or fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
     sizes = (hot or HotKeys(rows)).sizes(key)

@@ -68,4 +68,5 @@ def _with_member(
 ) -> DataFrame:
     flag = dimension.name.replace("dim_", "has_")
     members = known_members(staging, dimension, *attributes).withColumn(flag, F.lit(True))
-    return lookup(copies, members, dimension.natural_key, spread_by=[SOURCE_ROW], hot=hot)
+    staged = staging(dimension.clean_table)
+    return lookup(copies, members, dimension.natural_key, spread_by=[SOURCE_ROW], hot=hot, sized_like=staged)

@@ -47,6 +47,15 @@ def test_one_shuffle_by_order_serves_deduplication_the_join_and_the_order_count(
     assert [re.sub(r"#\d+", "", keys) for keys in shuffles if "order_id" in keys] == ["order_id", "order_id"]
 
 
+def test_items_are_not_shuffled_to_meet_a_small_table_of_translated_products(spark, sample):
+    plan = plan_of(warehouse.bi_fact_view(spark, sample))
+    assert re.findall(r"(\w+Join) \[product_id", plan) == ["BroadcastHashJoin"]
+
+
+def test_products_beyond_the_broadcast_threshold_are_shuffled(as_if_large, spark, sample):
+    assert "BroadcastHashJoin [product_id" not in plan_of(warehouse.bi_fact_view(spark, sample))
+
+
 @pytest.mark.parametrize(
     "report",
     [
