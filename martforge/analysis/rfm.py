@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martforge.dashboard import measures
 from martforge.functions.numbers import mean, percent, total
 from martforge.operators.ordering import values_at
-from martforge.runtime import materialize, together
+from martforge.runtime import materialize
 
 CUSTOMER = "customer_unique_id"
 SCORES = 5
@@ -39,16 +39,14 @@ def segment_customers(sales: DataFrame) -> DataFrame:
         )
     )
     customers = buyers.where(F.col(CUSTOMER).isNotNull())
-    cuts, [(most_recent,)] = together(
-        sales.sparkSession, lambda: _cut_points(customers), buyers.agg(F.min("recency")).collect
-    )
+    cuts, most_recent = _landmarks(buyers)
 
     def cuts_below(measure: str) -> Column:
         return sum(((F.col(measure) > cut).cast("int") for cut in cuts.get(measure, ())), F.lit(0))
 
     scored = customers.select(
         CUSTOMER,
-        (F.col("recency") - (most_recent or 0) + 1).alias("recency_days"),
+        (F.col("recency") - most_recent + 1).alias("recency_days"),
         "frequency",
         "monetary",
         (SCORES - cuts_below("recency")).alias("r_score"),
@@ -74,9 +72,13 @@ def summarize_segments(customers: DataFrame) -> DataFrame:
     )
 
 
-def _cut_points(customers: DataFrame) -> dict[str, list[float]]:
-    """For each measure, the values at the four inner quintile positions: twelve numbers in all."""
-    values = customers.unpivot([], ["recency", "frequency", "monetary"], "measure", "value")
-    counts = values.groupBy("measure", "value").agg(F.count("*").alias("rows"))
-    positions = {f"cut_{step}": F.expr(f"{step} * (group_rows - 1) DIV {SCORES}") for step in range(1, SCORES)}
-    return dict(values_at(counts, ["measure"], positions).select("measure", F.array(*positions)).collect())
+def _landmarks(buyers: DataFrame) -> tuple[dict[str, list[float]], int]:
+    """The customers' four inner quintiles of each measure, and the least recency, that of unnamed buyers included."""
+    group = ["is_named", "measure"]
+    marked = buyers.withColumn("is_named", F.isnotnull(CUSTOMER))
+    values = marked.unpivot("is_named", ["recency", "frequency", "monetary"], "measure", "value")
+    counts = values.groupBy(*group, "value").agg(F.count("*").alias("rows"))
+    positions = {f"cut_{step}": F.expr(f"{step} * (group_rows - 1) DIV {SCORES}") for step in range(SCORES)}
+    found = values_at(counts, group, positions).select(*group, F.array(*positions)).collect()
+    cuts = {measure: inner for is_named, measure, (_, *inner) in found if is_named}
+    return cuts, int(min((least for _, measure, (least, *_) in found if measure == "recency"), default=0))
