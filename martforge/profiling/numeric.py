@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.numbers import finite, ratio, variance
+from martforge.functions.numbers import finite, ratio
 from martforge.operators.combine import union_all
 from martforge.operators.ordering import exact_quantiles
 from martforge.profiling.columns import SLOT, ColumnSet
@@ -16,26 +16,33 @@ HISTOGRAM_BINS = 50
 def moments(columns: ColumnSet) -> DataFrame:
     """Per numeric column: counts, location, spread and shape, with the corrections for samples."""
     numbers = columns.numbers()
-    stats = (
-        numbers.cells()
-        .withColumn("value", finite(F.col("number")))
-        .groupBy(SLOT)
-        .agg(
-            F.expr("count(value) AS value_count"),
-            F.expr("count(number) - count(value) AS infinite_count"),
-            F.expr("count_if(value = 0) AS zero_count"),
-            F.expr("count_if(value < 0) AS negative_count"),
-            F.expr("sum(value) AS total"),
-            F.expr("avg(value) AS mean"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("max(value) - min(value) AS value_range"),
-            variance("value").alias("variance"),
-            F.sqrt(variance("value")).alias("std_dev"),
-            ratio(F.sqrt(variance("value")), F.avg("value")).alias("cv"),
-            F.expr("skewness(value) AS skewness"),
-            F.expr("kurtosis(value) AS kurtosis"),
-        )
+    cells = numbers.weighted_cells().withColumn("value", finite(F.col("number")))
+    size, total = _rows_where("value IS NOT NULL"), F.expr("sum(value * rows)")
+    mean = ratio(total, size)
+    if numbers.stored_counts is None:
+        spread, skewness, kurtosis = F.var_samp("value"), F.skewness("value"), F.kurtosis("value")
+    else:
+        # Those aggregates take no weights. Reading the counts twice is still cheaper than the tables once more.
+        cells = cells.join(F.broadcast(cells.groupBy(SLOT).agg(mean.alias("centre"))), SLOT)
+        second, third, fourth = (ratio(F.expr(f"sum(rows * pow(value - centre, {k}))"), size) for k in (2, 3, 4))
+        spread = second * ratio(size, size - 1)
+        skewness, kurtosis = ratio(third, second**1.5), ratio(fourth, second**2) - 3
+    variance = F.when(size > 1, F.when(F.expr("min(value) = max(value)"), 0.0).otherwise(spread))
+    stats = cells.groupBy(SLOT).agg(
+        size.alias("value_count"),
+        _rows_where("number IS NOT NULL AND value IS NULL").alias("infinite_count"),
+        _rows_where("value = 0").alias("zero_count"),
+        _rows_where("value < 0").alias("negative_count"),
+        total.alias("total"),
+        mean.alias("mean"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+        F.expr("max(value) - min(value) AS value_range"),
+        variance.alias("variance"),
+        F.sqrt(variance).alias("std_dev"),
+        ratio(F.sqrt(variance), mean).alias("cv"),
+        skewness.alias("skewness"),
+        kurtosis.alias("kurtosis"),
     )
     n = F.col("value_count").cast("double")
 
@@ -52,6 +59,10 @@ def moments(columns: ColumnSet) -> DataFrame:
     return numbers.one_row_each(corrected).fillna(0, counts)
 
 
+def _rows_where(condition: str) -> Column:
+    return F.expr(f"sum(if({condition}, rows, 0))")
+
+
 def quantiles(columns: ColumnSet) -> DataFrame:
     """Per numeric column: exact quantiles, interquartile range and median absolute deviation.
 

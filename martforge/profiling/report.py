@@ -61,10 +61,11 @@ def full_report(
         lambda: materialize(rows.all_repeated_rows(columns)),
         lambda: materialize(rows.pattern_counts(columns)),
     )
-    summary, types, moments = concurrently(
+    summary, types, moments = together(
         columns.spark,
-        lambda statistic: materialize(statistic(counted)),
-        (values.column_summary, text.hidden_types, numeric.moments),
+        lambda: materialize(values.column_summary(counted)),
+        lambda: materialize(text.hidden_types(counted)),
+        lambda: materialize(numeric.moments(numbers)),
     )
     times = _listed(columns, types.where(_IS_TIME))
     prose = _listed(columns, types.where(_IS_PROSE)).with_stored_counts()

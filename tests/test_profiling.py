@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from martforge.profiling import queries, sketches
+from martforge.mart import Mart
+from martforge.profiling import numeric, queries, sketches
 from martforge.profiling.columns import ColumnSet
 from martforge.profiling.pages import write_pages
 from martforge.profiling.report import full_report
 from martforge.sources.schemas import EXPORTS, business_columns
 from martforge.sql_definitions import sql_named
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.support.settings import plan_of
 
 
 def values_in(folder: str, table: str, column: str) -> list:
@@ -65,6 +67,12 @@ def test_sketches_hold_when_values_far_outnumber_their_size(spark):
     assert distinct == pytest.approx(400_002 - 1_700 - hot, rel=0.05)
 
 
+def test_moments_from_stored_counts_read_no_table_and_are_the_same(spark, any_folder):
+    moments = numeric.moments(ColumnSet.staged(Mart(spark, any_folder).staged).numbers().with_stored_counts())
+    assert "FileScan" not in plan_of(moments)
+    assert_same_table(moments, run_sql(any_folder, sql_named("profile_numeric")))
+
+
 def test_full_report_holds_every_section_and_the_figures_of_the_single_reports(spark, awkward):
     report = queries.profile_full_report(spark, awkward)
     assert report.select("section").distinct().count() == 22
@@ -72,6 +80,7 @@ def test_full_report_holds_every_section_and_the_figures_of_the_single_reports(s
     for section, definition, metric in [
         ("overview", "profile_overview", "duplicate_pct"),
         ("columns", "profile_staging", "distinct_pct"),
+        ("moments", "profile_numeric", "kurtosis"),
         ("quantiles", "profile_quantiles", "mad"),
         ("top_values", "profile_top_values", "share_pct"),
         ("correlation", "profile_correlation", "spearman"),
