@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.common.documents import KEY, having, keyed_texts, with_findings
+from martforge.llm.common.documents import KEY, having, keyed_texts, sift, with_findings
 from martforge.llm.common.hashing import sure_hits
 from martforge.runtime import spill, workspace
 
@@ -82,8 +82,7 @@ def _contaminated(docs: DataFrame, items: DataFrame, containment: Containment) -
 
         wanted = candidates.join(item_sets, "item").select(*KEY, "item", "item_id", "size", "shingles")
         wanted = wanted.withColumn("shingle", F.explode("shingles")).drop("shingles")
-        suspects, words = _at_each_shingle(having(texts, candidates, KEY), width)
-        present = suspects.select(*KEY, F.concat_ws(" ", *words).alias("shingle"))
+        present = _shingles_of_items(having(texts, candidates, KEY), item_sets, width)
         return spill(
             wanted.join(present, [*KEY, "shingle"], "left_semi")
             .groupBy(*KEY, "item", "item_id", "size")
@@ -104,6 +103,13 @@ def _at_each_shingle(texts: DataFrame, width: int) -> tuple[DataFrame, list[Colu
     return split.withColumn("at", F.explode(starts)), [F.get("words", F.col("at") + shift) for shift in range(width)]
 
 
+def _shingles_of_items(texts: DataFrame, item_sets: DataFrame, width: int) -> DataFrame:
+    """The texts' shingles that some item has, and hardly any others, so that a long text adds little to a shuffle."""
+    rows, words = _at_each_shingle(texts, width)
+    shingles = rows.select(*KEY, F.concat_ws(" ", *words).alias("shingle"))
+    return sift(shingles, shingles["shingle"], item_sets.select(F.explode("shingles")))[0]
+
+
 def _item_sets(items: DataFrame, width: int) -> DataFrame:
     rows, words = _at_each_shingle(items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text"), width)
     sets = rows.groupBy("item", "item_id").agg(
