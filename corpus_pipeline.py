@@ -25,7 +25,10 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that came before, drop what that leaves blank, and recount ``n_chars``."""
+    """Delete lines that came before, drop what that leaves blank, and recount ``n_chars``.
+
+    These are runs of three or more lines or of over 50 words, lines that five documents have, and whole texts.
+    """
     shortened = drop_repeated_lines(docs)
     return shortened.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shortened
 

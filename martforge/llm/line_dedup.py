@@ -4,6 +4,9 @@ A gram is a few consecutive lines. Of the grams in every window of ``min_lines``
 smallest hash is a fingerprint, so a run of that length has a fingerprint in common with all its copies.
 Positions that share a fingerprint are extended backwards and forwards, line by line, and each is joined
 only to the earliest position that extends the same way. However common a run is, the work stays linear.
+
+A shorter run fills no window, so it is a fingerprint of its own: every single line, every few lines that
+have enough words, and every text of so few lines.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +16,14 @@ from martforge.llm.common.documents import KEY, Workspace, keyed_texts, with_fin
 from martforge.runtime import spill, workspace
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete from ``text`` each run of ``min_lines`` or more lines that also stands, whole, earlier in the corpus.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 51, min_documents: int = 5
+) -> DataFrame:
+    """Delete from ``text`` the runs of lines that also stand, whole, earlier in the corpus.
+
+    Such a run goes if it has ``min_lines`` lines, or ``min_words`` words between ASCII white space on
+    however few lines. So does boilerplate, which is a line of any length that ``min_documents`` documents
+    have, and a whole text that has just the lines of an earlier one. The earliest copy of a line stays.
 
     Documents count in the order of their ids, with null last. Lines end at a line feed and are compared
     without the spaces, tabs and carriage returns around them. Blank lines neither count nor break a run,
@@ -22,9 +31,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     of each deleted run, counted from 0, and so is their total, ``n_removed_lines``.
 
     A null text stays null. Different texts of one id are ordered by their hash; rows equal in id and
-    text are treated alike, as neither is earlier.
+    text are treated alike, as neither is earlier, and count as one document.
     """
-    found = _repeated_runs(docs, min_lines, gram_lines)
+    found = _repeated_runs(docs, min_lines, gram_lines, min_words, min_documents)
     columns = {
         "text": _shortened(docs, found),
         "removed_runs": F.coalesce(found["runs"], F.array()),
@@ -33,21 +42,24 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     return with_findings(docs, found, columns)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 51, min_documents: int = 5
+) -> DataFrame:
     """As ``remove_repeated_lines``, but without further columns and without the rows that it leaves blank."""
-    found = _repeated_runs(docs, min_lines, gram_lines)
+    found = _repeated_runs(docs, min_lines, gram_lines, min_words, min_documents)
     text = _shortened(docs, found)
     return with_findings(docs, found, {"text": text}, keep=found["runs"].isNull() | text.rlike(r"\S"))
 
 
-def _repeated_runs(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame, min_lines: int, gram_lines: int, min_words: int, min_documents: int) -> DataFrame:
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be between 1 and min_lines.")
+    texts = keyed_texts(docs)
     with workspace(docs.sparkSession, "repeated-lines") as store:
-        fingerprints = store(winnow(keyed_texts(docs), min_lines, gram_lines))
+        fingerprints = store(winnow(texts, min_lines, gram_lines).unionByName(_short_runs(texts, min_lines, min_words)))
         shared = store(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-        passages = store(_extend(fingerprints.join(shared, "fingerprint", "left_semi"), min_lines))
-        return spill(_runs(_later_passages(passages, min_lines, store), min_lines))
+        passages = store(_extend(fingerprints.join(shared, "fingerprint", "left_semi")))
+        return spill(_runs(_later_passages(passages, min_documents, store)))
 
 
 def _shortened(docs: DataFrame, found: DataFrame) -> Column:
@@ -55,14 +67,22 @@ def _shortened(docs: DataFrame, found: DataFrame) -> Column:
     return F.when(found["runs"].isNull(), docs["text"]).otherwise(F.array_join(kept_lines, "\n"))
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    """Per text, the hash and number of its non-blank ``lines``, and how many ``words`` each has."""
+    numbered = r"transform(split(text, '\n'), (line, number) -> (btrim(line, ' \t\r') AS line, number AS number))"
+    return texts.selectExpr(*KEY, f"filter({numbered}, x -> x.line != '') AS filled").selectExpr(
+        *KEY,
+        "transform(filled, x -> (xxhash64(x.line) AS hash, x.number AS number)) AS lines",
+        r"transform(filled, x -> regexp_count(x.line, r'\S+')) AS words",
+    )
+
+
 def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     """The fingerprints of keyed texts, each with the ``context`` of lines that a window around it can reach.
 
-    ``position`` counts the non-blank lines before the context.
+    ``position`` counts the non-blank lines before the context, and ``length`` those of a window.
     """
     reach = min_lines - gram_lines
-    numbered = r"transform(split(text, '\n'), (line, number) -> (btrim(line, ' \t\r') AS line, number AS number))"
-    lines = f"transform(filter({numbered}, x -> x.line != ''), x -> (xxhash64(x.line) AS hash, x.number AS number))"
     grams = f"transform(lines, (line, at) -> xxhash64(slice(lines, at + 1, {gram_lines}).hash))"
     starts = f"slice(grams, 1, greatest(size(grams) - {min_lines - 1}, 0))"
     window = f"slice(grams, at + 1, {reach + 1})"
@@ -72,38 +92,66 @@ def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     entry = f"(grams[chosen] AS fingerprint, {position} AS position, {context} AS context)"
     # Entries are completed before they become rows, or each row would carry a copy of all the text's lines.
     return (
-        texts.select(*KEY, F.expr(lines).alias("lines"))
+        _lines(texts)
         .withColumn("grams", F.expr(grams))
         .selectExpr(*KEY, f"inline(transform(array_distinct({minima}), chosen -> {entry}))")
+        .withColumns({"length": F.lit(min_lines), "kind": F.lit("long")})
     )
 
 
-def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
-    """Every way of growing a match, to the left and to the right, into a passage of ``min_lines``."""
-    return matches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("context") - min_lines))).selectExpr(
+def _short_runs(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Fingerprints for runs of under ``min_lines``. Their ``kind`` is a long run, a short line or a whole text."""
+
+    def entry(position: str, length: str, kind: str) -> str:
+        context = f"slice(lines, {position} + 1, {length})"
+        return f"""(xxhash64({context}.hash, {kind}) AS fingerprint, {position} AS position,
+            {context} AS context, {length} AS length, {kind} AS kind)"""
+
+    kind = f"if(aggregate(slice(words, at + 1, n), 0, (a, b) -> a + b) >= {min_words}, 'long', 'short')"
+    lengths = f"filter(sequence(1, {min_lines}), n -> n < {min_lines} AND at + n <= size(lines))"
+    runs = f"flatten(transform(lines, (line, at) -> transform({lengths}, n -> (at AS at, n AS n, {kind} AS kind))))"
+    wanted = f"filter({runs}, run -> run.n = 1 OR run.kind = 'long')"
+    parts = f"transform({wanted}, run -> {entry('run.at', 'run.n', 'run.kind')})"
+    whole = entry("0", "size(lines)", "'whole'")
+    entries = f"concat({parts}, if(size(lines) BETWEEN 1 AND {min_lines - 1}, array({whole}), array()))"
+    return _lines(texts).selectExpr(*KEY, f"inline({entries})")
+
+
+def _extend(matches: DataFrame) -> DataFrame:
+    """Every way of growing a match, to the left and to the right, into a passage of its ``length``."""
+    return matches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("context") - F.col("length")))).selectExpr(
         *KEY,
-        f"slice(context, shift + 1, {min_lines}).hash AS passage",
+        "kind",
+        "slice(context, shift + 1, length).hash AS passage",
         "position + shift AS position",
+        "position + shift + length AS end",
         "context[shift].number AS first",
-        f"context[shift + {min_lines - 1}].number AS last",
+        "context[shift + length - 1].number AS last",
     )
 
 
-def _later_passages(passages: DataFrame, min_lines: int, store: Workspace) -> DataFrame:
-    """The passages that begin after the end of their earliest copy."""
-    end = F.struct(*KEY, (F.col("position") + min_lines).alias("position"))
-    earliest = store(passages.groupBy("passage").agg(F.min(end).alias("earliest_end")))
-    return passages.join(earliest, "passage").where(F.struct(*KEY, "position") >= F.col("earliest_end"))
+def _later_passages(passages: DataFrame, min_documents: int, store: Workspace) -> DataFrame:
+    """The passages that begin after the end of their earliest copy; of short lines, only the boilerplate."""
+    end = F.struct(*KEY, F.col("end").alias("position"))
+    holder = F.when(F.col("kind") == "short", F.struct(*KEY))
+    earliest = store(
+        passages.groupBy("passage", "kind")
+        .agg(F.min(end).alias("earliest_end"), F.count_distinct(holder).alias("holders"))
+        .where(f"kind != 'short' OR holders >= {min_documents}")
+        .drop("holders")
+    )
+    return passages.join(earliest, ["passage", "kind"]).where(F.struct(*KEY, "position") >= F.col("earliest_end"))
 
 
-def _runs(passages: DataFrame, min_lines: int) -> DataFrame:
+def _runs(passages: DataFrame) -> DataFrame:
     """Per document, the maximal runs that its passages form, and a flag for each line up to the last of them."""
     in_order = Window.partitionBy(*KEY).orderBy("position")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     flags = """flatten(transform(runs, (run, at) -> concat(
         array_repeat(false, run.first - coalesce(get(runs, at - 1).last + 1, 0)),
         array_repeat(true, run.last - run.first + 1))))"""
     return (
-        passages.withColumn("is_apart", F.col("position") > F.lag("position").over(in_order) + min_lines)
+        passages.withColumn("is_apart", F.col("position") > reached)
         .withColumn("run", F.count_if("is_apart").over(in_order))
         .groupBy(*KEY, "run")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))

@@ -88,7 +88,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came before, and which those were."""
+    """Each document without the long runs of lines, boilerplate and whole texts that came before, and how much went."""
     deduplicated = remove_repeated_lines(read_table(spark, folder, "documents"))
     return deduplicated.selectExpr("doc_id", "n_removed_lines", "bigint(size(removed_runs)) AS n_removed_runs", "text")
 

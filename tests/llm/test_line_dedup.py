@@ -1,6 +1,7 @@
 """Repeated runs of lines against a sequential pass over the corpus."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -8,20 +9,27 @@ import pytest
 from martforge.llm import queries
 from martforge.llm.common.documents import keyed_texts
 from martforge.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, winnow
-from tests.llm.corpus import documents, words
+from tests.llm.corpus import documents, prose, words
 from tests.support.compare import assert_same_rows
 
 
-def by_reading_in_order(rows, min_lines):
+def by_reading_in_order(rows, min_lines, min_words=51, min_documents=5):
     """Id, remaining text and number of removed lines, for rows with distinct ids."""
-    first_ends = {}
+    first_ends, first_ids = {}, {}
+    holders = Counter(line for _, text in rows for line in {line.strip(" \t\r") for line in text.split("\n")})
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for at in range(len(filled) - min_lines + 1):
-            numbers, passage = zip(*filled[at : at + min_lines])
-            if first_ends.setdefault(passage, (doc_id, at + min_lines)) <= (doc_id, at):
-                removed.update(numbers)
+        for length in range(1, min_lines + 1):
+            for at in range(len(filled) - length + 1):
+                numbers, passage = zip(*filled[at : at + length])
+                is_later = first_ends.setdefault(passage, (doc_id, at + length)) <= (doc_id, at)
+                is_long = length == min_lines or len(" ".join(passage).split()) >= min_words
+                is_boilerplate = length == 1 and holders[passage[0]] >= min_documents
+                if is_later and (is_long or is_boilerplate):
+                    removed.update(numbers)
+        if first_ids.setdefault(tuple(line for _, line in filled), doc_id) < doc_id:
+            removed.update(number for number, _ in filled)
         for (before, _), (after, _) in pairwise(filled):
             if {before, after} <= removed:
                 removed.update(range(before, after))
@@ -41,6 +49,38 @@ def test_random_lines(spark, as_if_large, min_lines, gram_lines):
     rows = [(doc_id, "\n".join(generator.choices(choices, k=generator.randrange(30)))) for doc_id in range(-5, 60)]
     result = remove_repeated_lines(documents(spark, rows), min_lines, gram_lines)
     assert_same_rows(result.select("doc_id", "text", "n_removed_lines"), by_reading_in_order(rows, min_lines))
+    # Each of these lines is boilerplate, which would hide a run that winnowing missed.
+    result = remove_repeated_lines(documents(spark, rows), min_lines, gram_lines, min_documents=len(rows) + 1)
+    expected = by_reading_in_order(rows, min_lines, min_documents=len(rows) + 1)
+    assert_same_rows(result.select("doc_id", "text", "n_removed_lines"), expected)
+
+
+@pytest.mark.parametrize("min_lines", [3, 5])
+def test_random_lines_of_unlike_length_and_frequency(spark, as_if_large, min_lines):
+    generator = random.Random(min_lines)
+    choices = ["", *(prose(generator.choice([1, 10, 25, 26, 50, 51]), seed) for seed in range(30))]
+    weights = [1 / rank for rank in range(1, len(choices) + 1)]
+    rows = [(at, "\n".join(generator.choices(choices, weights, k=generator.randrange(15)))) for at in range(150)]
+    result = remove_repeated_lines(documents(spark, rows), min_lines, min_documents=60)
+    expected = by_reading_in_order(rows, min_lines, min_documents=60)
+    assert_same_rows(result.select("doc_id", "text", "n_removed_lines"), expected)
+
+
+@pytest.mark.parametrize("line_words", [[60], [30, 30], [51], [50, 1], [60, 1]])
+def test_a_long_paragraph_goes_on_one_line_or_two(spark, line_words):
+    paragraph = "\n".join(prose(count, at) for at, count in enumerate(line_words))
+    rows = [(1, f"a\n{paragraph}\nb\n{paragraph}"), (2, f"c\n{paragraph}\nd"), (3, paragraph)]
+    result = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result, [(1, f"a\n{paragraph}\nb"), (2, "c\nd")])
+
+
+def test_a_short_repeat_goes_only_as_boilerplate_or_as_a_whole_text(spark):
+    rare = [(at, f"own {at}\n{prose(50, 'rare')}") for at in range(4)]
+    frequent = [(at, f"own {at}\nfooter") for at in range(10, 15)]
+    whole = [(20, "a\nb"), (21, "a\n\n b"), (22, "c"), (23, "c"), (24, "a")]
+    result = drop_repeated_lines(documents(spark, [*rare, rare[0], *frequent, *whole])).select("doc_id", "text")
+    shortened = [(at, f"own {at}") for at in range(11, 15)]
+    assert_same_rows(result, [*rare, rare[0], frequent[0], *shortened, *whole[::2]])
 
 
 def test_odd_rows(spark):
