@@ -4,6 +4,7 @@ Document frequencies are counted over all labelled documents. The weights and th
 on a bounded sample. The model's size depends on the number of languages only, so it is broadcast.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -11,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martforge.llm.common.batches import text_slices, use_small_batches
@@ -51,13 +52,15 @@ def train_language_model(
     """
     use_small_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    sizes = dict(labelled.groupBy("lang").count().collect())
-    languages, idf = tuple(sorted(sizes)), _inverse_document_frequencies(labelled, sum(sizes.values()), longest_gram)
+    labelled = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    bands = _bands(labelled)
+    languages = tuple(sorted({band.lang for band in bands}))
+    idf = _inverse_document_frequencies(labelled, sum(band.rows for band in bands), longest_gram)
     if not languages:
         return LanguageModel((), longest_gram, idf, np.zeros(0, int), np.zeros((0, 0), np.float32), 1.0)
 
     training, calibration = [], []
-    for place, lang, features, values in _vectors(_sample(labelled, sizes, max_examples), idf, longest_gram):
+    for place, lang, features, values in _vectors(_sample(labelled, bands, max_examples), idf, longest_gram):
         examples = training if place % CALIBRATION_PARTS else calibration
         examples.append(Example(features, values, languages.index(lang)))
     weights = learner.fit(training, FEATURES, len(languages))
@@ -99,13 +102,23 @@ def _inverse_document_frequencies(labelled: DataFrame, documents: int, longest_g
     return (1 + np.log((1 + documents) / (1 + holders))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
-    """Each language's share of the sample, numbered from 1 in ``place``."""
-    quota = max(max_examples // len(sizes), 1)
-    # Twice the quota is drawn, so that enough remains after copies, and only that much text is shuffled.
-    rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * quota / size for size in sizes.values()]))
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-    distinct = first_per_key(drawn.where(F.col("draw") < rates[F.col("lang")] * _DRAWS), ["lang", "draw"], "text")
+def _bands(labelled: DataFrame) -> list[Row]:
+    """How many ``rows`` and distinct ``draws`` each language has for each length of the draw in ``bits``, in order."""
+    bands = labelled.groupBy("lang", F.length(F.bin("draw")).alias("bits"))
+    return sorted(bands.agg(F.count("*").alias("rows"), F.count_distinct("draw").alias("draws")).collect())
+
+
+def _sample(labelled: DataFrame, bands: list[Row], max_examples: int) -> DataFrame:
+    """Each language's share of the sample, which is its smallest distinct draws, numbered from 1 in ``place``."""
+    quota = max(max_examples // len({band.lang for band in bands}), 1)
+    # Bands are taken until they fill the quota. Each about doubles the draws, so little more text is shuffled.
+    taken, bounds = Counter(), {}
+    for band in bands:
+        if taken[band.lang] < quota:
+            taken[band.lang] += band.draws
+            bounds[band.lang] = 2**band.bits
+    bound = F.map_from_arrays(F.lit(list(bounds)), F.lit(list(bounds.values())))[F.col("lang")]
+    distinct = first_per_key(labelled.where(F.col("draw") < bound), ["lang", "draw"], "text")
     return top_per_group(distinct, ["lang"], ["draw"], quota, "place")
 
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martforge.llm import queries
-from martforge.llm.language import features
+from martforge.llm.language import features, identify
 from martforge.llm.language.ftrl import Example, Ftrl, fit_temperature, softmax
 from martforge.llm.language.identify import identify_language, keep_identified, train_language_model
 from tests.llm.corpus import documents, table
@@ -62,6 +62,23 @@ def test_rare_languages_odd_rows_and_the_end_of_a_very_long_text(spark, model):
     assert_same_rows(kept.select("doc_id"), [(None,), (4,), (4,)])
 
 
+@pytest.mark.parametrize("quota", [1, 10, 40])
+def test_copies_do_not_shrink_a_share_of_the_sample(spark, monkeypatch, quota):
+    counts = {"aa": 200, "bb": 60, "cc": 20}
+    rows = [(sentence(lang, seed), lang) for lang, count in counts.items() for seed in range(count)]
+    vectorize, drawn = identify._vectors, []
+
+    def recording(sample, *settings):
+        drawn.extend(sample.select("text", "lang").collect())
+        return vectorize(sample, *settings)
+
+    monkeypatch.setattr(identify, "_vectors", recording)
+    trained = train_language_model(table(spark, LABELLED, rows + [rows[-1]] * 10_000), max_examples=3 * quota)
+    assert Counter(row.lang for row in drawn) == {lang: min(count, quota) for lang, count in counts.items()}
+    assert len(set(drawn)) == len(drawn)
+    assert identify_language(documents(spark, [(1, sentence("cc", -1))]), trained).first().lang_pred == "cc"
+
+
 def test_a_script_never_seen_is_rejected(spark, model):
     assert keep_identified(documents(spark, [(1, "αβγδεζηθικλμνξοπρστυφχψω")]), model).count() == 0
 
