@@ -8,6 +8,8 @@ line alone is a malformed entry.
 Most lines could stand inside a quoted field. Call the others stops. A record of several lines runs from
 a stop that opens a field to the very next stop, if that one ends the record. So all that one block must
 tell the next is whether a record is open, and that follows from a small summary of each block.
+
+The files are read again for every step instead of being copied, so they must not change during a load.
 """
 
 from dataclasses import dataclass
@@ -16,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.operators.lookup import lookup
-from martforge.runtime import spill
+from martforge.operators.skew import fits_broadcast
+from martforge.runtime import spill, with_fixed_splits
 
 # Possessive throughout, so that matching takes linear time and no stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -49,19 +52,17 @@ class CsvFiles:
 
 def read_entries(spark: SparkSession, path: str) -> CsvFiles:
     """The entries of a file, or of all files below a folder. They don't depend on how Spark splits the files."""
-    # Block bounds depend on the cluster's size at the time of the read, so the lines are read once.
-    lines = spill(_classified_lines(spark, path))
+    lines = _classified(_read_lines(spark, path))
     blocks = spill(_blocks(lines))
-    placed = lookup(lines, blocks.drop("opening_line"), _BLOCK, spread_by=["serial"]).withColumn(
-        "line", F.col("serial") + F.col("shift")
-    )
-    alone = placed.where("NOT may_span")
+    placed = _placed(lines, blocks)
     if blocks.where("may_span").isEmpty():
-        entries = _of_one_line(alone)
+        entries = _of_one_line(placed)
     else:
-        joined = _with_record_starts(placed.where("may_span"))
-        alone = alone.unionByName(joined.where("first_line IS NULL").select(*alone.columns))
-        entries = _of_one_line(alone).unionByName(_of_several_lines(joined.where("first_line IS NOT NULL")))
+        spanned = spill(_spanned_lines(lines, blocks))
+        # Where the join has to shuffle, the lines that no longer record can hold stay out of it.
+        in_doubt = F.lit(True) if fits_broadcast(spanned) else F.expr("may_span AND (has_odd_quotes OR NOT is_stop)")
+        alone, joined = (placed.where(in_doubt).join(spanned, "position", how) for how in ("left_anti", "inner"))
+        entries = _of_one_line(placed.where(~in_doubt).unionByName(alone)).unionByName(_of_several_lines(joined))
     sizes = blocks.groupBy("file").agg(F.sum("lines").alias("lines"), F.max("opening_line").alias("opening_line"))
     return CsvFiles(entries.withColumn("position", F.expr("earlier_lines + first_line")).drop("earlier_lines"), sizes)
 
@@ -77,27 +78,36 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
-def _classified_lines(spark: SparkSession, path: str) -> DataFrame:
-    text = F.col("value")
-    has_odd_quotes = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines with their block and a ``serial`` that counts up within it, the same on every read."""
     return (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        with_fixed_splits(spark)
+        .read.text(path, lineSep="\n", recursiveFileLookup=True)
         .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            text,
-            text.rlike(_WHOLE).alias("is_whole"),
-            (has_odd_quotes | ~text.rlike(_STAYS_OPEN)).alias("is_stop"),
-            (has_odd_quotes & text.rlike(_OPENS)).alias("opens"),
-            (has_odd_quotes & text.rlike(_CLOSES)).alias("closes"),
+            "value",
         )
         .withColumn("block", F.expr(f"serial div {BLOCK_LINES}"))
     )
 
 
+def _classified(lines: DataFrame) -> DataFrame:
+    text = F.col("value")
+    has_odd_quotes = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    return lines.withColumns(
+        {
+            "has_odd_quotes": has_odd_quotes,
+            "is_stop": has_odd_quotes | ~text.rlike(_STAYS_OPEN),
+            "opens": has_odd_quotes & text.rlike(_OPENS),
+            "closes": has_odd_quotes & text.rlike(_CLOSES),
+        }
+    )
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: how its lines are numbered, and what it must know of the stops before and after it.
+    """Per block: how its lines are numbered, and what it must know of the stops before it.
 
     After a stop that cannot open a record none is open, and after one that can only open, one is. A stop
     that can do both flips the state. So the state is that of the last plain stop, flipped since.
@@ -107,7 +117,7 @@ def _blocks(lines: DataFrame) -> DataFrame:
         F.expr("min(serial) AS first_serial"),
         F.expr("min_by(value, serial) FILTER (WHERE split = 0) AS first_text"),
         F.expr("max(serial) FILTER (WHERE is_stop) AS last_stop"),
-        F.expr("min_by(closes, serial) FILTER (WHERE is_stop) AS first_closes"),
+        F.expr("min(serial) FILTER (WHERE is_stop) AS first_stop"),
         F.expr("max(struct(serial, opens)) FILTER (WHERE is_stop AND NOT (opens AND closes)) AS last_plain"),
         F.expr("collect_list(serial) FILTER (WHERE opens AND closes) AS flips"),
         F.expr("bool_or(opens) AS any_opens"),
@@ -115,7 +125,6 @@ def _blocks(lines: DataFrame) -> DataFrame:
     # These windows run over one row per block.
     in_file = Window.partitionBy("file").orderBy("split", "block")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    after = before.orderBy(F.desc("split"), F.desc("block"))
     flips_to_last_plain = "flips_before + size(filter(flips, flip -> flip < last_plain.serial))"
     return (
         summaries.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(before)))
@@ -130,35 +139,45 @@ def _blocks(lines: DataFrame) -> DataFrame:
             "starts_open",
             F.expr("starts_open OR any_opens AS may_span"),
             F.max(F.col("last_stop") + F.col("shift")).over(before).alias("stop_before"),
-            F.last("first_closes", True).over(after).alias("closes_after"),
+            "first_stop",
             F.expr("sum(lines) OVER (ORDER BY file, split, block) - lines - lines_before AS earlier_lines"),
             F.when(F.col("lines_before") == 0, _without_line_end(F.col("first_text"))).alias("opening_line"),
         )
     )
 
 
-def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Add ``first_line``: where the record of several lines starts that a line is part of, if any."""
-    before = Window.partitionBy(*_BLOCK).orderBy("serial").rowsBetween(Window.unboundedPreceding, -1)
-    after = before.orderBy(F.desc("serial"))
-    unflipped = F.expr("if(is_stop AND NOT (opens AND closes), int(opens) + flips_before, NULL)")
-    ends_record = F.expr("if(is_stop, closes, NULL)")
-    first_line = """CASE
-        WHEN was_open AND if(is_stop, closes, next_closes) THEN last_stop
-        WHEN opens AND next_closes THEN line END"""
+def _placed(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add what is known of each line's block, its number as ``line``, and its ``position`` among all files."""
+    placed = lookup(lines, blocks.drop("opening_line"), _BLOCK, "inner", spread_by=["serial"])
+    return placed.selectExpr("*", "serial + shift AS line", "earlier_lines + serial + shift AS position")
+
+
+def _spanned_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``position`` of every line in a record of several lines, and that record's ``first_line``.
+
+    Only the stops that can open or close a record are shuffled, without their text. Any other stop shows
+    as a gap in their ranks, and leaves no record open.
+    """
+    stops = lines.where("is_stop").withColumn("rank", F.monotonically_increasing_id()).where("opens OR closes")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("serial")
+    # Null straight after a stop that flips the state; the ranks then count the flips.
+    was_open = """CASE
+        WHEN serial = first_stop THEN int(starts_open)
+        WHEN NOT (previous.rank <=> rank - 1) THEN 0
+        WHEN NOT (previous.opens AND previous.closes) THEN int(previous.opens) END"""
     return (
-        lines.withColumn("flips_before", F.count_if(F.expr("opens AND closes")).over(before))
-        .withColumn("unflipped", F.coalesce(F.last(unflipped, True).over(before), F.expr("int(starts_open)")))
-        .withColumn("was_open", F.expr("(unflipped + flips_before) % 2 = 1"))
-        .withColumn("last_stop", F.coalesce(F.max(F.expr("if(is_stop, line, NULL)")).over(before), "stop_before"))
-        .withColumn("next_closes", F.coalesce(F.last(ends_record, True).over(after), "closes_after"))
-        .withColumn("first_line", F.expr(first_line))
+        _placed(stops, blocks)
+        .withColumn("previous", F.lag(F.struct("rank", "line", "opens", "closes")).over(in_block))
+        .withColumn("unflipped", F.last(F.expr(f"{was_open} - rank"), True).over(in_block))
+        .where("closes AND (unflipped + rank) % 2 = 1")
+        .withColumn("first_line", F.coalesce("previous.line", "stop_before"))
+        .selectExpr("explode(sequence(earlier_lines + first_line, position)) AS position", "first_line")
     )
 
 
 def _of_one_line(lines: DataFrame) -> DataFrame:
-    columns = ["file", "earlier_lines", "line AS first_line", "1L AS line_count", "is_whole AS is_well_formed"]
-    return lines.select(*map(F.expr, columns), _without_line_end(F.col("value")).alias("record"))
+    text, place = F.col("value"), map(F.expr, ["file", "earlier_lines", "line AS first_line", "1L AS line_count"])
+    return lines.select(*place, text.rlike(_WHOLE).alias("is_well_formed"), _without_line_end(text).alias("record"))
 
 
 def _of_several_lines(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from martforge.sources.raw import read_raw
 from martforge.sources.schemas import EXPORTS, LOADED_AT
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.csv_text import entries_of
-from tests.support.settings import sql_settings
+from tests.support.settings import plan_of, sql_settings
 from tests.support.tables import RECORDS, as_loaded_from_csv, staged
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
@@ -258,3 +258,17 @@ def test_a_very_long_comment_full_of_quotes_stays_whole(spark, store):
     records = staged(spark, "review_csv", {"file_name": "2023.csv", "record": record})
     reviews = review_records.stage_review_records(records, store)
     assert rows_of(reviews.select("review_comment_message")) == [(comment,)]
+
+
+def test_lines_are_neither_copied_nor_sorted_for_one_record_of_two_lines(spark, export):
+    entries = csv_entries.read_entries(spark, export('a,b\n1,"two\nlines"\n' + "2,x\n" * 50, "plain.csv")).entries
+    assert any(path.endswith("plain.csv") for path in entries.inputFiles())
+    assert "Window" not in plan_of(entries)
+    assert_same_rows(entries.where("line_count > 1").select("first_line", "record"), [(2, '1,"two\nlines"')])
+
+
+def test_entries_hold_without_broadcasts_and_when_splits_would_change(spark, export, as_if_large):
+    text = "".join(random.Random(7).choices(['"', '"', "\n", "\n", '"\n', ",", "a", '"b"\n', '""', ',"'], k=3_000))
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        entries = csv_entries.read_entries(spark, export(text)).entries
+    assert_same_rows(entries.select("first_line", "line_count", "record", "is_well_formed"), list(entries_of(text)))
