@@ -20,6 +20,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martforge.operators.combine import union_all
 from martforge.operators.skew import estimated_bytes, shuffle_partitions
 from martforge.runtime import scratch_folder
 from martforge.sources.files import Files
@@ -28,6 +29,8 @@ from martforge.sources.files import Files
 SMALL_FILE_BYTES = 32 * 2**20
 MAX_SMALL_FILES = 128
 REWRITE_BYTES_PER_TASK = 256 * 2**20
+# Short rows take ten times their size on disk to sort, so a task's share is limited in rows as well.
+REWRITE_ROWS_PER_TASK = 2**18
 ABANDONED_AFTER_SECONDS = 7 * 86_400
 _STATE, _MOVES = "_table.json", "_moves.json"
 _locks: dict[str, threading.RLock] = {}
@@ -290,7 +293,8 @@ def _in_ranges(rows: DataFrame, order: Sequence[str], sources: Sequence[DataFram
     """Even ranges, so that a large partition is written by many tasks and many small ones side by side."""
     by_size = sum(map(estimated_bytes, sources)) // REWRITE_BYTES_PER_TASK + 1
     tasks = max(by_size, min(folders, rows.sparkSession.sparkContext.defaultParallelism))
-    return rows.repartitionByRange(min(tasks, shuffle_partitions(rows)), *dict.fromkeys(order))
+    by_rows = union_all(source.select() for source in sources).count() // REWRITE_ROWS_PER_TASK + 1
+    return rows.repartitionByRange(max(by_rows, min(tasks, shuffle_partitions(rows))), *dict.fromkeys(order))
 
 
 def _partition_folders(store: Store, table: str, state: TableState, partitions: Collection[int]) -> list[str]:

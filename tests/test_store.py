@@ -143,3 +143,11 @@ def test_loads_of_different_tables_may_overlap(store, table):
         first.replace("things", table((2, "new")))
         second.replace("others", table((3, "new")))
     assert_same_rows(store.read("things").union(store.read("others")), [(2, "new"), (3, "new")])
+
+
+def test_short_rows_of_one_partition_are_written_by_as_many_tasks_as_they_need(spark, store):
+    rows = spark.range(600_000).selectExpr("id", "1 AS hour")
+    with store.load() as load:
+        load.upsert("t", rows, ["id"], [1], Layout("hour"))
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(store, "t")]
+    assert sum(sizes) == 600_000 and max(sizes) < 300_000
