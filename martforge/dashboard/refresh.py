@@ -13,12 +13,15 @@ from martforge.forecasting.series import daily_series
 from martforge.functions.times import month_label
 from martforge.operators.combine import literal_table, union_all
 from martforge.operators.dedup import last_per_key
-from martforge.runtime import concurrently
+from martforge.operators.skew import HotKeys
+from martforge.runtime import concurrently, spill
 from martforge.sources.store import Layout, Store
 
 log = logging.getLogger(__name__)
 
 SECTIONS, PAYMENT_TAB, FORECAST_TAB = "sections", "payment_tab", "forecast_tab"
+# Counting orders keeps an entry per section, label and order in memory, so a task gets only so many sales.
+SALES_PER_TASK = 2**16
 
 
 def dashboard_sections(sales: DataFrame, payments: DataFrame, selection: Selection) -> DataFrame:
@@ -33,10 +36,12 @@ def dashboard_sections(sales: DataFrame, payments: DataFrame, selection: Selecti
         "customer_state": F.col("customer_state"),
         "seller_state": F.col("seller_state"),
     }
-    # Unlike grouping sets, a generator keeps the sales' partitioning, which may already be by order.
-    entries = (part for section, label in labels.items() for part in (F.lit(section), label))
+    measured = ("order_id", "total_item_value", "delivery_date_key", "days_to_deliver", "delivered_on_time")
+    selected = selection.apply(sales).select(*measured, *(label.alias(section) for section, label in labels.items()))
+    # Unlike grouping sets, a generator keeps the sales' partitioning by order.
+    entries = (part for section in labels for part in (F.lit(section), F.col(section)))
     sold = (
-        selection.apply(sales)
+        _in_bounded_tasks(selected)
         .select("*", F.stack(F.lit(len(labels)), *entries).alias("section", "label"))
         .groupBy("section", "label")
         .agg(
@@ -99,6 +104,14 @@ def refresh_dashboard(
     return sections
 
 
+def _in_bounded_tasks(sales: DataFrame) -> DataFrame:
+    """The sales in as many partitions as their number calls for; by order, unless one order is very large."""
+    stored = spill(sales)
+    tasks = stored.count() // SALES_PER_TASK + 1
+    is_skewed = tasks > 1 and HotKeys(stored).sizes(["order_id"])
+    return stored.repartition(tasks) if is_skewed else stored.repartition(tasks, "order_id")
+
+
 def _figures(section: str, table: DataFrame, is_estimate: bool) -> DataFrame:
     """A row per cell of a table whose first column labels its rows; a cell is a ``value`` or an ``estimate``."""
     names = table.columns[1:]

@@ -7,13 +7,14 @@ from decimal import Decimal
 import pytest
 
 from martforge.cleaning.payments import clean_payments
-from martforge.dashboard import reports
+from martforge.dashboard import refresh, reports
 from martforge.dashboard.queries import dashboard_payments_forecast, order_counts_approx
 from martforge.dashboard.refresh import SECTIONS, refresh_dashboard
 from martforge.dashboard.selection import UNFILTERED, Selection
 from martforge.forecasting.queries import forecast_holdout, forecast_revenue
 from martforge.sql_definitions import sql_named
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.support.settings import plan_of
 from tests.support.tables import staged_tuples
 
 
@@ -129,3 +130,12 @@ def test_payment_and_forecast_tabs_hold_the_figures_of_their_own_reports(spark,
         *cells("accuracy", accuracy.toArrow(), True),
     ]
     assert_same_rows(dashboard_payments_forecast(spark, any_folder), expected)
+
+
+def test_sections_are_counted_in_more_tasks_as_sales_grow(spark, sales, monkeypatch):
+    payments = clean_payments(staged_tuples(spark, "payments"))
+    in_one_task = rows_of(refresh.dashboard_sections(sales, payments, UNFILTERED))
+    monkeypatch.setattr(refresh, "SALES_PER_TASK", 1)
+    sections = refresh.dashboard_sections(sales, payments, UNFILTERED)
+    assert f", {sales.count() + 1}), REPARTITION_BY_NUM" in plan_of(sections)
+    assert_same_rows(sections, in_one_task)
