@@ -3,7 +3,7 @@
 import logging
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ class Rule:
     """A rule about a column, as the SQL aggregates that count the rows breaking it and those examined.
 
     If ``counted`` is given, ``violations`` only tells cheaply whether there are any. ``counted`` then takes
-    the table's size and gives the rule that counts them.
+    the table's size and gives the rule that counts them. An ``upper_bound`` is a cheaper aggregate that is never
+    below ``violations``, which need not be counted where it is 0.
     """
 
     column: str
@@ -37,6 +38,7 @@ class Rule:
     rows_checked: str = "count(*)"
     needs_shuffle: bool = False
     counted: Callable[[int], "Rule"] | None = None
+    upper_bound: str | None = None
 
     @property
     def label(self) -> str:
@@ -60,9 +62,13 @@ def in_range(allowed: str, *columns: str) -> list[Rule]:
 
 
 def unique(*key: str) -> Rule:
-    """No two rows share the key; every copy after the first is a violation."""
+    """No two rows share the key; every copy after the first is a violation.
+
+    Keys with different hashes differ, so the keys themselves are shuffled only if some hash repeats.
+    """
     columns = ",".join(key)
-    return Rule(columns, "unique", f"count(*) - count(DISTINCT struct({columns}))", needs_shuffle=True)
+    copies, hash_copies = (f"count(*) - count(DISTINCT {form}({columns}))" for form in ("struct", "xxhash64"))
+    return Rule(columns, "unique", copies, needs_shuffle=True, upper_bound=hash_copies)
 
 
 def numbered(column: str) -> Rule:
@@ -107,13 +113,15 @@ def validate(subject: str, rows: DataFrame, rules: Sequence[Rule], strict: bool
     """Check the rules now. Broken ones are logged, or raised in strict mode."""
 
     def count(in_pass: list[Rule]) -> dict[str, int]:
-        counters = (f"{rule.violations} AS `{rule.label}`" for rule in in_pass)
+        counters = (f"{rule.upper_bound or rule.violations} AS `{rule.label}`" for rule in in_pass)
         return rows.selectExpr("count(*) AS rows", *counters).first().asDict()
 
     counts = ChainMap(*concurrently(rows.sparkSession, count, _passes(rules)))
     for rule in rules:
         if rule.counted and counts[rule.label]:
             counts |= count([rule.counted(counts["rows"])])
+        elif rule.upper_bound and counts[rule.label]:
+            counts |= count([replace(rule, upper_bound=None)])
     violations = {rule.label: counts[rule.label] for rule in rules if counts[rule.label]}
     report_violations(subject, violations, strict)
     return Validation(counts["rows"], violations)

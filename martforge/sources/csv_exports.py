@@ -82,10 +82,10 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of part files that ``stage_csv`` reads back without loss."""
     # Unquoted, a row of nulls in a table of one column would be a blank line, which readers skip.
-    rows.write.options(**DIALECT, quoteAll=True).csv(path)
+    rows.write.options(**DIALECT, quoteAll=True).csv(path, compression=compression)
 
 
 def stage_exports(paths: Mapping[str, str], store: Store, strict: bool = False) -> dict[str, Validation]:

@@ -32,6 +32,8 @@ REWRITE_BYTES_PER_TASK = 256 * 2**20
 # Short rows take ten times their size on disk to sort, so a task's share is limited in rows as well.
 REWRITE_ROWS_PER_TASK = 2**18
 ABANDONED_AFTER_SECONDS = 7 * 86_400
+# Ids make up most of the tables' bytes, and Snappy, the default, can hardly shorten them.
+PARQUET_CODEC = "zstd"
 _STATE, _MOVES = "_table.json", "_moves.json"
 _locks: dict[str, threading.RLock] = {}
 
@@ -257,7 +259,8 @@ class Load:
 
     def _write(self, table: str, rows: DataFrame, state: TableState) -> DataFrame:
         layout, rows = state.layout, rows.to(StructType.fromJson(state.schema).toNullable())
-        writer = (rows.sortWithinPartitions(*layout.order) if layout.sort_by else rows).write.options(**layout.options)
+        options = {"compression": PARQUET_CODEC, **layout.options}
+        writer = (rows.sortWithinPartitions(*layout.order) if layout.sort_by else rows).write.options(**options)
         writer.parquet(f"{self.folder}/{table}", partitionBy=layout.partition_by)
         self.tables[table] = state
         return _scan(self.store.spark, f"{self.folder}/{table}", state)

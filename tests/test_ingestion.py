@@ -272,3 +272,11 @@ def test_entries_hold_without_broadcasts_and_when_splits_would_change(spark, exp
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         entries = csv_entries.read_entries(spark, export(text)).entries
     assert_same_rows(entries.select("first_line", "line_count", "record", "is_well_formed"), list(entries_of(text)))
+
+
+def test_a_compressed_export_becomes_a_zstd_table_of_the_same_rows(spark, store, tmp_path):
+    rows, path = [(1, "two\nlines"), (2, None)], tmp_path / "notes.csv"
+    write_csv(spark.createDataFrame(rows, "id int, note string"), str(path), "gzip")
+    stage_csv("notes", str(path), store, strict=True)
+    assert list(path.glob("*.csv.gz")) and list(Path(store.path("notes")).glob("*.zstd.parquet"))
+    assert_same_rows(store.read("notes").drop(LOADED_AT), rows)

@@ -1,5 +1,7 @@
 """The building blocks give exact results, and stay balanced when one key holds most rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark import TaskContext
@@ -146,3 +148,14 @@ def test_numbered_rule_counts_gaps_and_repeats(spark, keys, misplaced):
     rows, numbered = spark.createDataFrame(zip(keys), "key int"), [rules.numbered("key")]
     assert rules.validate("keys", rows, numbered).violations == ({"key:numbered": misplaced} if misplaced else {})
     assert rules.check(rows, numbered).first().violations == misplaced
+
+
+def test_unique_keys_are_compared_in_full_only_if_their_hashes_repeat(spark):
+    rule = rules.unique("a", "b")
+    # A hash skips nulls, so these two different keys share one.
+    rows = spark.createDataFrame([(1, None), (None, 1)], "a int, b int")
+    assert rows.selectExpr(rule.upper_bound).first()[0] == 1
+    assert rules.validate("t", rows, [rule]).violations == {}
+    assert rules.validate("t", rows.union(rows), [rule]).violations == {"a,b:unique": 2}
+    never_counted = replace(rule, violations="max(raise_error('counted'))")
+    assert rules.validate("t", rows.fillna(0), [never_counted]).violations == {}
