@@ -18,11 +18,18 @@ from martforge.warehouse.load import create_warehouse, stored_calendar, write_st
 def publish_all(staging: Tables, layers: Layers, strict: bool = False) -> None:
     """Build the seven clean tables and the star from staging, check them, and only then publish them.
 
-    In strict mode, any finding about the clean layer or the fact refuses the whole load, and the
-    ``DataQualityError`` names the broken rules. Otherwise findings are logged.
+    In strict mode, any finding about the clean layer or the fact refuses the whole load before a table is
+    written, and the ``DataQualityError`` names the broken rules. Otherwise findings are logged.
     """
     spark = layers.clean.spark
     create_warehouse(layers.warehouse)
+    if strict:
+        in_clean, in_fact = together(
+            spark,
+            lambda: broken_rules(clean_layer_findings(staging, cleaned(staging))),
+            lambda: broken_rules(fact_findings(item_links(staging), stored_calendar(layers.warehouse))),
+        )
+        report_violations("The load", in_clean | in_fact, strict)
     with layers.warehouse.load() as star_load, layers.clean.load() as clean_load:
 
         def write(table: str) -> DataFrame:
@@ -30,15 +37,7 @@ def publish_all(staging: Tables, layers: Layers, strict: bool = False) -> None:
             validate(f"clean {table}", written, JOBS[table].rules.all)
             return written
 
-        clean = dict(zip(JOBS, concurrently(spark, write, JOBS))).get
-        if strict:
-            in_clean, in_fact = together(
-                spark,
-                lambda: broken_rules(clean_layer_findings(staging, clean)),
-                lambda: broken_rules(fact_findings(item_links(staging), stored_calendar(layers.warehouse))),
-            )
-            report_violations("The load", in_clean | in_fact, strict)
-        write_star(star_load, clean)
+        write_star(star_load, dict(zip(JOBS, concurrently(spark, write, JOBS))).get)
 
 
 def with_order_updates(staging: Tables) -> Tables:

@@ -123,3 +123,10 @@ def test_each_path_shows_the_last_accepted_load(request, spark, tmp_path, name,
     loads = [(1, "published", plain), (2, "published", updated), (3, last_outcome, updated)]
     expected = [(number, *row[:2], outcome, *row[2:]) for number, outcome, rows in loads for row in rows]
     assert_same_rows(publish_layers(spark, folder), expected)
+
+
+def test_a_refused_load_writes_no_table(spark, tmp_path):
+    source = Mart(spark, write_folder(tmp_path / "raw", WITH_GAPS))
+    with pytest.raises(DataQualityError):
+        publish_all(source.staged, Layers.under(spark, str(tmp_path / "mart")), strict=True)
+    assert not list((tmp_path / "mart" / "clean").rglob("*.parquet"))
