@@ -39,9 +39,8 @@ def update_star(
     spark, stored = store.spark, store.read(FACT.name)
     unresolved = stored.where(" OR ".join(f"{dimension.key} IS NULL" for dimension in DIMENSIONS)).select("order_id")
     affected = spill(order_ids.union(unresolved).distinct())
-    orders, items = concurrently(
-        spark, lambda table: spill(clean(table).join(affected, "order_id", "left_semi")), ("orders", "order_items")
-    )
+    needed = clean("orders").select(*fact.ORDER_INPUTS, MONTHS_SO_FAR), clean("order_items").select(*fact.ITEM_INPUTS)
+    orders, items = concurrently(spark, lambda rows: spill(rows.join(affected, "order_id", "left_semi")), needed)
     months = distinct_elements(orders, MONTHS_SO_FAR)
 
     with store.load() as load:

@@ -130,3 +130,15 @@ def test_a_refused_load_writes_no_table(spark, tmp_path):
     with pytest.raises(DataQualityError):
         publish_all(source.staged, Layers.under(spark, str(tmp_path / "mart")), strict=True)
     assert not list((tmp_path / "mart" / "clean").rglob("*.parquet"))
+
+
+def test_a_merge_moves_only_the_clean_columns_that_the_fact_needs(spark, mart, monkeypatch):
+    moved, spill = set(), incremental.spill
+
+    def noting_columns(rows):
+        moved.update(rows.columns)
+        return spill(rows)
+
+    monkeypatch.setattr(incremental, "spill", noting_columns)
+    assert merge_delivery(mart.layers, {}).changed_items == 0
+    assert "price" in moved and not moved & {"order_status", "shipping_limit_date"}
