@@ -28,22 +28,17 @@ def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def of_table(table: str, rows: DataFrame) -> DataFrame:
         described = [(position, name, data_type) for position, (name, data_type) in enumerate(rows.dtypes, start=1)]
-        # Adding zero turns -0.0 into 0.0. Integers are told apart as text, since doubles would merge large ones.
-        cells = ", ".join(
-            f"{position}, string({quoted(name)} + 0), double({quoted(name)})"
-            if data_type in ("int", "bigint", "double")
-            else f"{position}, string({quoted(name)}), double(NULL)"
-            for position, name, data_type in described
-        )
+        cells = ", ".join(f"{position}, {_cell(quoted(name), data_type)}" for position, name, data_type in described)
         counts = (
-            rows.selectExpr(f"stack({len(described)}, {cells}) AS (position, text, number)")
-            .groupBy("position", "text", "number")
+            rows.selectExpr(f"stack({len(described)}, {cells}) AS (position, text, whole, number)")
+            .groupBy("position", "text", "whole", "number")
             .count()
+            .withColumn("number", F.expr("coalesce(number, double(whole))"))
             .groupBy("position")
             .agg(
                 F.expr("sum(count) AS row_count"),
-                F.expr("sum(count) FILTER (WHERE text IS NULL) AS null_count"),
-                F.expr("count(text) AS distinct_count"),
+                F.expr("sum(count) FILTER (WHERE text IS NULL AND number IS NULL) AS null_count"),
+                F.expr("count_if(text IS NOT NULL OR number IS NOT NULL) AS distinct_count"),
                 F.expr("min(number) AS min_number"),
                 F.expr("max(number) AS max_number"),
             )
@@ -80,3 +75,12 @@ def layer_totals(layers: Layers, names: Sequence[str] = Layers._fields) -> DataF
 
     wanted = [entry for entry in tables if entry[0] in names]
     return union_all(concurrently(layers.clean.spark, lambda entry: totals(*entry), wanted))
+
+
+def _cell(column: str, data_type: str) -> str:
+    """SQL for a value as text, integer and double, two of them null. Doubles alone would merge large integers."""
+    if data_type in ("int", "bigint"):
+        return f"string(NULL), bigint({column}), double(NULL)"
+    if data_type == "double":
+        return f"string(NULL), bigint(NULL), {column}"
+    return f"string({column}), bigint(NULL), double(NULL)"

@@ -75,7 +75,14 @@ def split_fields(record: Column) -> Column:
         return F.when(field.startswith('"'), inner).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
+    # If all fields are quoted and none holds a quote or line break, a plain split does, which is far quicker.
+    field_per_line = F.replace(F.substr(record, F.lit(2), F.length(record) - 2), F.lit('","'), F.lit("\n"))
+    is_enclosed = record.startswith('"') & record.endswith('"') & ~record.contains("\n")
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(is_enclosed & ~field_per_line.contains('"'), F.split(field_per_line, "\n"))
+        .otherwise(F.transform(as_written, unquoted))
+    )
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:

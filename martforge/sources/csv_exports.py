@@ -57,6 +57,8 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 MALFORMED, FIELD_COUNT = "record:malformed", "record:field_count"
+# So many entries are looked at first, to spare the whole file the tests for types that they already rule out.
+PREVIEW_ENTRIES = 1_000
 
 
 class ExportError(Exception):
@@ -195,20 +197,26 @@ def _with_fields(entries: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _learned_types(entries: DataFrame, fields: Sequence[str]) -> dict[str, str]:
     """The first type that all values of each text column have; double if it has no values."""
+    previewed = _common_types(entries.limit(PREVIEW_ENTRIES), fields)
+    # No later value can make a string column anything else. Every other column is decided by the whole file.
+    return previewed | _common_types(entries, [field for field in fields if previewed[field] != "string"])
 
-    def learned(text: Column) -> Column:
-        def always(holds: Column) -> Column:
-            return F.bool_and(text.isNull() | holds)
 
-        return (
-            F.when(F.count(text) == 0, "double")
-            .when(always(text.rlike(r"\A *+[+-]?[0-9]++ *+\z") & text.try_cast("bigint").isNotNull()), "bigint")
-            .when(always(parse_number(text).isNotNull()), "double")
-            .when(always(text.rlike(r"(?i)\A(?:true|false)\z")), "boolean")
-            .otherwise("string")
+def _common_types(entries: DataFrame, fields: Sequence[str]) -> dict[str, str]:
+    integer, decimal, boolean, other = 1, 2, 4, 8
+
+    def kinds(text: Column) -> Column:
+        return F.bit_or(
+            F.when(text.isNull(), 0)
+            .when(text.rlike(r"\A *+[+-]?[0-9]++ *+\z") & text.try_cast("bigint").isNotNull(), integer)
+            .when(parse_number(text).isNotNull(), decimal)
+            .when(text.rlike(r"(?i)\A(?:true|false)\z"), boolean)
+            .otherwise(other)
         )
 
-    return entries.agg(*(learned(F.col(name)).alias(name) for name in fields)).first().asDict() if fields else {}
+    types = {0: "double", integer: "bigint", decimal: "double", integer | decimal: "double", boolean: "boolean"}
+    found = entries.agg(*(kinds(F.col(name)) for name in fields)).first() if fields else ()
+    return {name: types.get(kind or 0, "string") for name, kind in zip(fields, found)}
 
 
 def _typed(field: str, data_type: str) -> str:
