@@ -14,7 +14,7 @@ from martforge.dashboard.selection import UNFILTERED, Selection
 from martforge.forecasting.queries import forecast_holdout, forecast_revenue
 from martforge.sql_definitions import sql_named
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.support.settings import plan_of
+from tests.support.settings import largest_partition_share, plan_of
 from tests.support.tables import staged_tuples
 
 
@@ -139,3 +139,12 @@ def test_sections_are_counted_in_more_tasks_as_sales_grow(spark, sales, monkeypa
     sections = refresh.dashboard_sections(sales, payments, UNFILTERED)
     assert f", {sales.count() + 1}), REPARTITION_BY_NUM" in plan_of(sections)
     assert_same_rows(sections, in_one_task)
+
+
+def test_a_very_large_order_is_shared_out_and_counted_once(spark, sales, store, monkeypatch):
+    monkeypatch.setattr(refresh, "SALES_PER_TASK", 500)
+    orders = spark.range(4_000).selectExpr("string(if(id % 2 = 0, 0, id)) AS order_id")
+    many = orders.crossJoin(sales.drop("order_id").limit(1))
+    assert largest_partition_share(refresh._in_bounded_tasks(many)) < 0.2
+    sections = refresh_dashboard(many, clean_payments(staged_tuples(spark, "payments")), UNFILTERED, store)
+    assert_same_rows(sections.where("section = 'total'").select("order_count", "row_count"), [(2_001, 4_000)])
