@@ -15,6 +15,8 @@ from martforge.dashboard.order_sketches import roll_up_orders, summarize_orders
 from martforge.dashboard.refresh import FORECAST_TAB, PAYMENT_TAB, refresh_dashboard
 from martforge.dashboard.selection import FILTER_ATTRIBUTES, UNFILTERED, Selection
 from martforge.mart import Mart
+from martforge.operators.sizing import bounded_tasks
+from martforge.runtime import materialize
 from martforge.sources.store import scratch_store
 from martforge.warehouse.dates import build_calendar
 
@@ -89,7 +91,9 @@ def monthly_delivery(spark: SparkSession, folder: str, selection: Selection = UN
 
 def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Payment value and installment use by payment method."""
-    return reports.payment_summary(Mart(spark, folder).clean("payments"))
+    payments = Mart(spark, folder).clean("payments")
+    with bounded_tasks(payments):
+        return materialize(reports.payment_summary(payments))
 
 
 def filter_options(spark: SparkSession, folder: str, selection: Selection = NARROW_SELECTION) -> DataFrame:

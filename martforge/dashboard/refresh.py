@@ -13,6 +13,7 @@ from martforge.forecasting.series import daily_series
 from martforge.functions.times import month_label
 from martforge.operators.combine import literal_table, union_all
 from martforge.operators.dedup import last_per_key
+from martforge.operators.sizing import bounded_tasks
 from martforge.operators.skew import HotKeys
 from martforge.runtime import concurrently, spill
 from martforge.sources.store import Layout, Store
@@ -93,10 +94,11 @@ def refresh_dashboard(
     Given all sales as ``history``, the payment and forecast tabs are replaced in the same step. No
     selection affects those, so a refresh that only changes the selection can leave them out.
     """
-    tables = {SECTIONS: lambda: dashboard_sections(sales, payments, selection)}
+    inputs, tables = [sales, payments], {SECTIONS: lambda: dashboard_sections(sales, payments, selection)}
     if history is not None:
+        inputs.append(history)
         tables |= {PAYMENT_TAB: lambda: payment_tab(payments), FORECAST_TAB: lambda: forecast_tab(history)}
-    with store.load() as load:
+    with bounded_tasks(*inputs), store.load() as load:
         concurrently(store.spark, lambda table: load.replace(table, tables[table](), Layout("section")), tables)
     sections = store.read(SECTIONS)
     if sections.where("section = 'total' AND row_count > 0").isEmpty():

@@ -5,17 +5,21 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from martforge.cleaning.payments import clean_payments
 from martforge.dashboard import refresh, reports
-from martforge.dashboard.queries import dashboard_payments_forecast, order_counts_approx
+from martforge.dashboard.queries import dashboard_payments_forecast, order_counts_approx, payment_summary
 from martforge.dashboard.refresh import SECTIONS, refresh_dashboard
-from martforge.dashboard.selection import UNFILTERED, Selection
+from martforge.dashboard.selection import FILTER_ATTRIBUTES, UNFILTERED, Selection
 from martforge.forecasting.queries import forecast_holdout, forecast_revenue
+from martforge.mart import Mart
+from martforge.operators import sizing
 from martforge.sql_definitions import sql_named
 from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.support.settings import largest_partition_share, plan_of
-from tests.support.tables import staged_tuples
+from tests.support.settings import largest_partition_share, plan_of, sql_settings
+from tests.support.tables import staged_tuples, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +39,29 @@ def sales(spark):
     return spark.createDataFrame(rows, columns).selectExpr("*", *calendar)
 
 
+@pytest.fixture
+def many_orders(spark, tmp_path, monkeypatch):
+    """4,000 orders of one item and one payment: enough for many tasks, in a session that shuffles into one."""
+    order = {"customer_id": "c", "order_purchase_timestamp": "2022-11-25 10:00:00"}
+    item = {"order_item_id": 1, "product_id": "p", "seller_id": "s", "price": 2.0, "freight_value": 0.0}
+    payment = {"payment_sequential": "1", "payment_type": "voucher", "payment_installments": "1", "payment_value": "2"}
+    tables = {
+        table: [row | {"order_id": f"o{n}"} for n in range(4_000)]
+        for table, row in {"orders": order, "order_items": item, "payments": payment}.items()
+    }
+    tables |= {"customers": [{"customer_id": "c"}], "products": [{"product_id": "p"}], "sellers": [{"seller_id": "s"}]}
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 2**13)
+    one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with sql_settings(spark, one_task):
+        yield write_folder(tmp_path, tables)
+
+
+def with_task_sizes(rows, seen: Observation):
+    """The same rows; once they are computed, ``seen`` holds the ``most`` that one task had."""
+    numbered = rows.withColumn("place_in_task", F.monotonically_increasing_id() % 2**33 + 1)
+    return numbered.observe(seen, F.max("place_in_task").alias("most")).drop("place_in_task")
+
+
 @pytest.mark.parametrize(
     ("selection", "orders"),
     [
@@ -148,3 +175,36 @@ def test_a_very_large_order_is_shared_out_and_counted_once(spark, sales, store,
     assert largest_partition_share(refresh._in_bounded_tasks(many)) < 0.2
     sections = refresh_dashboard(many, clean_payments(staged_tuples(spark, "payments")), UNFILTERED, store)
     assert_same_rows(sections.where("section = 'total'").select("order_count", "row_count"), [(2_001, 4_000)])
+
+
+def test_a_refresh_joins_sales_and_counts_payments_in_tasks_of_bounded_size(spark, many_orders, store):
+    mart, sold, paid = Mart(spark, many_orders), Observation(), Observation()
+    sales = with_task_sizes(mart.sales(*FILTER_ATTRIBUTES), sold)
+    sections = refresh_dashboard(sales, with_task_sizes(mart.clean("payments"), paid), UNFILTERED, store)
+    assert sold.get["most"] < 1_000
+    assert paid.get["most"] < 1_000
+    assert_same_rows(
+        sections.where("section IN ('total', 'payment_type')").select("label", "amount", "order_count"),
+        [("all", 8_000.0, 4_000), ("voucher", 8_000.0, 4_000)],
+    )
+
+
+def test_the_payment_summary_is_counted_in_tasks_of_bounded_size(spark, many_orders, monkeypatch):
+    summarize, shares = reports.payment_summary, []
+
+    def watched(payments):
+        shares.append(largest_partition_share(payments))
+        return summarize(payments)
+
+    monkeypatch.setattr(reports, "payment_summary", watched)
+    assert_same_rows(payment_summary(spark, many_orders).select("payment_type", "order_count"), [("voucher", 4_000)])
+    assert max(shares) < 0.25
+
+
+def test_bounding_tasks_keeps_finer_settings_and_restores_the_others_after_a_failure(spark, many_orders):
+    splits, merged = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with sql_settings(spark, {splits: "4k", merged: "1g"}):
+        with pytest.raises(ZeroDivisionError), sizing.bounded_tasks(Mart(spark, many_orders).staged("orders")):
+            assert (spark.conf.get(splits), spark.conf.get(merged)) == ("4k", str(sizing.BYTES_PER_TASK))
+            raise ZeroDivisionError
+        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(merged)) == ("1", "1g")
